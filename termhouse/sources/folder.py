@@ -38,8 +38,7 @@ class Folder:
         """The ``source_file`` of each file without bytes. Spark lists those, but its readers give them no row."""
         files = self.files(pattern)
         # One JVM call for the whole listing, where DataFrame.inputFiles makes two for each file.
-        java = self.spark._jvm.java
-        uris = java.lang.String.join("\n", java.util.Arrays.asList(files._jdf.inputFiles()))
+        uris = self.spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).mkString("\n")
         paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris.split("\n") if uri]
         listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
         return listed.select(self._source_file()).join(files, "source_file", "left_anti")
