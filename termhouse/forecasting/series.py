@@ -56,7 +56,7 @@ def smoothing_forecast(silver: Silver, years: int = 3, level_weight: float = 0.5
     return (
         enrollment_series(silver)
         .groupBy(*SERIES)
-        .agg(F.expr("array_sort(collect_list(struct(year_start, total_enrolled))) AS history"))
+        .agg(F.expr("sort_array(collect_list(struct(year_start, total_enrolled))) AS history"))
         .selectExpr(*SERIES, f"{smoothed} AS last")
         .withColumn("horizon", F.expr(f"explode(sequence(1, {years}))"))
         .selectExpr(

@@ -1,6 +1,7 @@
 """What the text cells of a sheet mean.
 
 A cell is *missing* if it is null, empty or a null token, and *blank* if it is missing or only white space.
+The expressions that every load runs avoid lambdas, which would take their stage out of generated code.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Possessive quantifiers keep matching linear on very long cells.
-NUMBER = r"(?i)\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]++)?|inf|infinity)\z"
-PLAIN_COUNT = r"\A[0-9]{1,9}\z"
+# In Java, \d is an ASCII digit. Possessive quantifiers keep matching linear on very long cells.
+NUMBER = r"(?i)\A[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity)\z"
+PLAIN_COUNT = r"\A\d{1,9}\z"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -27,46 +28,40 @@ def _is_present(cell: str) -> str:
     return f"coalesce({cell} NOT IN ('', {quoted_list(NULL_TOKENS)}), false)"
 
 
-def _cell_at(cells: str, position: str) -> str:
-    cell = f"get({cells}, {position})"
-    return f"CASE WHEN {_is_present(cell)} THEN {cell} END"
-
-
 def is_data_row_sql(cells: str) -> str:
-    """SQL for whether any cell of a row, under a header or not, holds something."""
-    return f"exists({cells}, cell -> {_is_present('cell')})"
+    """SQL for whether any cell of a row, under a header or not, holds something. The first one usually does."""
+    filled = f"array_except({cells}, array(NULL, '', {quoted_list(NULL_TOKENS)}))"
+    return f"({_is_present(f'get({cells}, 0)')} OR array_size({filled}) > 0)"
 
 
 def cell_at(cells: str, position: str) -> Column:
     """The untrimmed cell at a zero-based position; null if it is missing or the row has no such position."""
-    return F.expr(_cell_at(cells, position))
-
-
-def cells_at(cells: str, positions: str) -> Column:
-    return F.expr(f"transform({positions}, place -> {_cell_at(cells, 'place')})")
+    cell = f"get({cells}, {position})"
+    return F.expr(f"CASE WHEN {_is_present(cell)} THEN {cell} END")
 
 
-def numbers_in(cells: str) -> Column:
-    """Read an array of cells as doubles: null for a blank cell, NaN for text that is no number.
+def number_in(cell: str) -> Column:
+    """Read a cell as a double: null if it is blank, NaN if it is text that is no number.
 
     Commas are ignored. The pattern guards the cast, which on its own would accept ``1d`` and ``2f``.
     """
-    digits = trim_sql("replace(cell, ',', '')")
-    return F.expr(f"""
-        transform({cells}, cell -> CASE
-            WHEN cell RLIKE {quoted(PLAIN_COUNT)} THEN double(int(cell))
-            WHEN cell IS NULL OR {trim_sql("cell")} = '' THEN NULL
-            WHEN {digits} RLIKE {quoted(NUMBER)} THEN double({digits})
-            ELSE double('NaN')
-        END)""")
+    digits = trim_sql(f"replace({cell}, ',', '')")
+    return F.expr(f"""CASE
+        WHEN {cell} RLIKE {quoted(PLAIN_COUNT)} THEN double(int({cell}))
+        WHEN {digits} RLIKE {quoted(NUMBER)} THEN double({digits})
+        WHEN {trim_sql(cell)} != '' THEN double('NaN')
+    END""")
 
 
-def is_out_of_range(number: Column) -> Column:
+def is_out_of_range(number: str) -> Column:
     """Whether a number, cut toward zero, is too large for Bronze's 32-bit counts. Never null."""
-    return F.coalesce(~F.isnan(number) & ((number >= INT_MAX + 1.0) | (number <= INT_MIN - 1.0)), F.lit(False))
+    return F.expr(f"NOT isnan({number}) AND ({number} >= {INT_MAX + 1} OR {number} <= {INT_MIN - 1}) IS TRUE")
 
 
 def row_fingerprint(cells: str) -> Column:
     """A SHA-256 that two rows share if they are equal cell by cell, all missing cells being alike."""
-    spelled = f"transform({cells}, cell -> if({_is_present('cell')}, concat(octet_length(cell), ':', cell, ';'), '-'))"
-    return F.expr(f"unhex(sha2(trim(TRAILING '-' FROM array_join({spelled}, '')), 256))")
+    # This byte never occurs in UTF-8, so no cell can imitate the border between two cells.
+    border = "string(X'FF')"
+    is_token = f"octet_length(cell) <= {max(map(len, NULL_TOKENS))} AND cell IN ({quoted_list(NULL_TOKENS)})"
+    joined = f"array_join(transform({cells}, cell -> if({is_token}, NULL, cell)), {border}, '')"
+    return F.expr(f"unhex(sha2(trim(TRAILING {border} FROM {joined}), 256))")

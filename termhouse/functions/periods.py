@@ -47,7 +47,7 @@ def sort_keys_between(after: str, before: str) -> Column:
 
 def is_valid_academic_year(text: str = "academic_year") -> Column:
     """Whether the text is exactly two consecutive four-digit years around a hyphen. Never null."""
-    shape = quoted(r"\A[0-9]{4}-[0-9]{4}\z")
+    shape = quoted(r"\A\d{4}-\d{4}\z")
     return F.expr(f"if({text} RLIKE {shape}, int(right({text}, 4)) = int(left({text}, 4)) + 1, false)")
 
 

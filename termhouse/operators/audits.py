@@ -12,7 +12,7 @@ from termhouse.functions.spellings import NOT_SPECIFIED
 from termhouse.operators import ordering
 from termhouse.operators.bronze import active
 from termhouse.operators.common import computed_once, is_done, union_all
-from termhouse.operators.silver import clean, read_spellings, standardize
+from termhouse.operators.silver import KEY_HASH, MATCHING_KEY, clean, read_spellings, standardize
 from termhouse.operators.totals import Silver, calendar, totals
 from termhouse.tables import CLASS, NATURAL_KEY, PERIOD
 from termhouse.template import ENROLLMENT, OUTCOMES, Sheet
@@ -111,10 +111,10 @@ def batch_lineage(silver: Silver, ingestion_log: DataFrame, transformation_log:
 
 def integrity_problems(silver: Silver) -> DataFrame:
     """One row per stored Silver row and problem: repeated keys, malformed periods, disagreement with a lookup."""
-    key = ["target_table", *NATURAL_KEY]
+    key = [*MATCHING_KEY, "target_table"]
     keyed = _silver_rows(
         silver, "id", *CLASS, "coalesce(major, '') AS major", f"coalesce(gender, '{NOT_SPECIFIED}') AS gender"
-    )
+    ).selectExpr("*", KEY_HASH)
     repeated = keyed.groupBy(*key).agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS copies")).where("copies > 1")
     repeats = keyed.join(repeated, key).where("id > first_id").selectExpr("target_table", "id", "'repeated_key' AS problem")
 

@@ -50,14 +50,13 @@ def typed_rows(decisions: DataFrame, rows: DataFrame, sheet: Sheet) -> DataFrame
     of_sheet = f"sheet_name = {quoted(sheet.name)}"
     lineage = ("batch_id", "ingested_at")
     loading = decisions.where(f"{of_sheet} AND rows_loaded > 0").select(*SHEET, "header", "id_offset", *lineage)
-    named = sheets.data_rows(loading, rows.where(of_sheet))
     return (
-        computed_once(named.selectExpr("id_offset + row_no AS id", *SHEET, "row_no", *lineage, *TEXT_COLUMNS, "numbers"))
+        sheets.numeric_rows(loading, rows.where(of_sheet))
         .where(~sheets.is_rejected())
         .withColumns({column: trimmed_or_null(column) for column in TEXT_COLUMNS})
         .selectExpr(
-            "* EXCEPT (numbers)",
-            *(f"int(numbers[{at}]) AS {count}" for at, count in enumerate(sheet.counts)),
+            *("id_offset + row_no AS id", "source_file", "row_no", *lineage, *TEXT_COLUMNS),
+            *(f"int(get(numbers, {at})) AS {count}" for at, count in enumerate(sheet.counts)),
             *("false AS is_deleted", "timestamp(NULL) AS deleted_at"),
         )
     )
@@ -65,7 +64,7 @@ def typed_rows(decisions: DataFrame, rows: DataFrame, sheet: Sheet) -> DataFrame
 
 def rejected_rows(submitted: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of these sheets that have a count out of range, with their raw cells."""
-    named = sheets.data_rows(submitted.select(*SHEET, "header"), rows)
+    named = sheets.numeric_rows(submitted.select(*SHEET, "header"), rows)
     return named.where(sheets.is_rejected()).select(*REJECTED_ROWS.columns)
 
 
@@ -74,7 +73,7 @@ def text_rows(submitted: DataFrame, rows: DataFrame) -> DataFrame:
     return sheets.data_rows(submitted.select(*SHEET, "header"), rows).select(
         *(*SHEET, "row_no"),
         *(trimmed_or_null(column).alias(column) for column in TEXT_COLUMNS),
-        *(trimmed_or_null(sheets.count_cell(count, "counts")).alias(count) for count in ALL_COUNTS),
+        *(trimmed_or_null(sheets.count_cell(count)).alias(count) for count in ALL_COUNTS),
     )
 
 
@@ -82,11 +81,11 @@ def count_conversions(submitted: DataFrame, rows: DataFrame) -> DataFrame:
     """What becomes of every count cell that is not plain digits, and whether its row is rejected."""
     verdict = (
         F.when(F.isnan("number"), "not_number")
-        .when(cells.is_out_of_range(F.col("number")), "out_of_range")
+        .when(cells.is_out_of_range("number"), "out_of_range")
         .otherwise("converted")
     )
     return (
-        sheets.data_rows(submitted, rows)
+        sheets.numeric_rows(submitted, rows)
         .withColumn("row_rejected", sheets.is_rejected())
         .selectExpr(*SHEET, "row_no", "row_rejected", "counts", "posexplode(numbers) AS (place, number)")
         .where(f"number IS NOT NULL AND counts[place] NOT RLIKE {quoted(cells.PLAIN_COUNT)}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key once, partitioned so that a join on it needs no second shuffle. ``distinct`` reorders long keys."""
+    return rows.groupBy(*key).count().drop("count")
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Make later filters and joins use the columns' values instead of deriving them again.
 
     Spark pushes a condition down by copying the expressions behind it, which repeats costly parsing for
-    every row. It does not push one past a generator, so each row goes through one unchanged.
+    every row. It does not push one past a generator, so each row goes through one unchanged. That also
+    starts a new method in the generated code, which matters because the JVM doesn't compile very long ones.
     """
     return rows.selectExpr("inline(array(struct(*)))")
 

@@ -88,7 +88,7 @@ def text_column_profile(bronze: Mapping[Sheet, DataFrame], precision: int = 15)
     Bronze is read once: the overall figures merge the monthly HyperLogLog sketches, whose standard error is
     about 0.6% at the default precision. Values are hashed first because the sketch would ignore empty text.
     """
-    month = F.left(periods.utc_date("ingested_at").cast("string"), F.lit(7)).alias("month")
+    month = F.trunc(periods.utc_date("ingested_at"), "month").alias("month")
     rows = union_all(
         table.select(F.lit(sheet.bronze.name).alias("source_table"), month, *TEXT_COLUMNS)
         for sheet, table in bronze.items()
@@ -105,7 +105,7 @@ def text_column_profile(bronze: Mapping[Sheet, DataFrame], precision: int = 15)
         rows.groupBy("source_table", "month")
         .agg(F.expr("count(*) AS rows"), F.expr(f"array({per_column}) AS columns"))
         .selectExpr("source_table", "month", "rows", "inline(columns)")
-        .withColumn("load_month", F.expr("explode(array(month, 'all'))"))
+        .withColumn("load_month", F.expr("explode(array(left(string(month), 7), 'all'))"))
         .groupBy("source_table", "load_month", "column_name")
         .agg(
             F.expr("sum(rows) AS row_count"),

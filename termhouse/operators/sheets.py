@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from termhouse.functions import cells
 from termhouse.functions.text import quoted, quoted_list, trim_sql
+from termhouse.operators.common import computed_once
 from termhouse.sources.snapshot import Snapshot
 from termhouse.tables import SHEET_ROWS, TEXT_COLUMNS, WORKBOOKS
 from termhouse.template import HEADERS, SHEETS, Sheet
@@ -47,15 +48,11 @@ def headers_of(columns: Callable[[Sheet], tuple[str, ...]]) -> str:
 
 def template_sheets(workbooks: DataFrame) -> DataFrame:
     """One row per workbook and template sheet, with its trimmed ``header``, which is null if the sheet is absent."""
-    return workbooks.selectExpr(
-        "source_file", "sheets", f"explode(array({quoted_list(sheet.name for sheet in SHEETS)})) AS sheet_name"
-    ).selectExpr(
-        *SHEET,
-        f"""get(transform(
-            filter(sheets, sheet -> sheet.sheet_name = sheet_name), sheet -> {header_names("sheet.header_cells")}
-        ), 0) AS header""",
-        "sheets.sheet_name AS sheet_names",
-    )
+    names = f"explode(array({quoted_list(sheet.name for sheet in SHEETS)})) AS sheet_name"
+    named = "filter(sheets, sheet -> sheet.sheet_name = sheet_name)"
+    header = f"get(transform({named}, sheet -> {header_names('sheet.header_cells')}), 0) AS header"
+    expected = workbooks.selectExpr("source_file", "sheets", names)
+    return computed_once(expected.selectExpr(*SHEET, header, "sheets.sheet_name AS sheet_names"))
 
 
 def header_names(header_cells: str) -> str:
@@ -83,8 +80,8 @@ def complete_sheets(workbooks: DataFrame) -> DataFrame:
 def data_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """The data rows of ``sheets``, with their cells found by each sheet's own header.
 
-    Adds the seven text columns, untrimmed and null where missing, and the sheet's count columns in template
-    order as ``counts`` (text) and ``numbers``. Other columns of ``sheets`` are passed on.
+    Adds the seven text columns, untrimmed and null where missing, and the sheet's count cells in template order
+    as ``counts``. Other columns of ``sheets`` are passed on.
     """
     text_headers = f"array({quoted_list(HEADERS[column] for column in TEXT_COLUMNS)})"
     place = "name -> int(array_position(header, name)) - 1"
@@ -93,29 +90,29 @@ def data_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
         f"transform({text_headers}, {place}) AS text_places",
         f"transform({headers_of(lambda sheet: sheet.counts)}, {place}) AS count_places",
     )
-    return (
-        rows.where(cells.is_data_row_sql("cells"))
-        .join(layouts, SHEET)
-        .withColumns(
-            {
-                # Spark splits an oversized file over several join tasks only if no later grouping relies on
-                # the join's partitioning. Restating a key makes sure that none does.
-                "sheet_name": F.expr(by_sheet(lambda sheet: quoted(sheet.name))),
-                **{column: cells.cell_at("cells", f"text_places[{at}]") for at, column in enumerate(TEXT_COLUMNS)},
-                "counts": cells.cells_at("cells", "count_places"),
-            }
-        )
-        .withColumn("numbers", cells.numbers_in("counts"))
-        .drop("text_places", "count_places")
-    )
+    named = {
+        # Spark splits an oversized file over several join tasks only if no later grouping relies on the
+        # join's partitioning. Restating a key makes sure that none does.
+        "sheet_name": F.expr(by_sheet(lambda sheet: quoted(sheet.name))),
+        **{column: cells.cell_at("cells", f"get(text_places, {at})") for at, column in enumerate(TEXT_COLUMNS)},
+        "counts": F.array(*(cells.cell_at("cells", f"get(count_places, {at})") for at in range(MOST_COUNTS))),
+    }
+    placed = rows.where(cells.is_data_row_sql("cells")).join(layouts, SHEET)
+    return computed_once(placed.withColumns(named).drop("text_places", "count_places"))
+
+
+def numeric_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+    """``data_rows`` with their ``counts`` also read as ``numbers``."""
+    numbers = F.array(*(cells.number_in(f"get(counts, {at})") for at in range(MOST_COUNTS)))
+    return computed_once(data_rows(sheets, rows).withColumn("numbers", numbers))
 
 
-def count_cell(count: str, array: str) -> str:
-    """SQL for one count column's entry in ``counts`` or ``numbers``; null on the sheet that doesn't have it."""
+def count_cell(count: str) -> str:
+    """SQL for one count column's entry in ``counts``; null on the sheet that doesn't have it."""
     sheet = next(sheet for sheet in SHEETS if count in sheet.counts)
-    return f"CASE WHEN sheet_name = {quoted(sheet.name)} THEN get({array}, {sheet.counts.index(count)}) END"
+    return f"CASE WHEN sheet_name = {quoted(sheet.name)} THEN get(counts, {sheet.counts.index(count)}) END"
 
 
 def is_rejected() -> Column:
-    """Whether a data row has a count that Bronze cannot hold."""
-    return F.exists("numbers", cells.is_out_of_range)
+    """Whether a numeric row has a count that Bronze cannot hold."""
+    return F.greatest(*(cells.is_out_of_range(f"get(numbers, {at})") for at in range(MOST_COUNTS)))

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from termhouse.functions import periods, rates, spellings
 from termhouse.functions.spellings import NOT_SPECIFIED
 from termhouse.functions.text import labels_where, trimmed_or_null
-from termhouse.operators.common import computed_once, is_done, union_all
+from termhouse.operators.common import computed_once, distinct_keys, is_done, union_all
 from termhouse.operators.totals import calendar
 from termhouse.tables import ALL_COUNTS, NATURAL_KEY, PERIOD, TEXT_COLUMNS
 from termhouse.template import SHEETS, Sheet
 
+# Sorts and merge joins settle nearly every comparison on a leading hash, without touching the six key columns.
+KEY_HASH = f"hash({', '.join(NATURAL_KEY)}) AS key_hash"
+MATCHING_KEY = ["key_hash", *NATURAL_KEY]
+
 
 def with_period(rows: DataFrame, year: str = "academic_year", semester: str = "semester") -> DataFrame:
     """Read two typed columns into ``academic_year``, ``year_start``, ``year_end`` and ``semester``."""
@@ -62,6 +66,7 @@ def standardize(bronze: DataFrame, sheet: Sheet) -> DataFrame:
             "reasons",
             "CASE WHEN reasons != '' THEN original END AS original",
         )
+        .selectExpr("*", KEY_HASH)
     )
 
 
@@ -86,7 +91,7 @@ def latest_per_key(rows: DataFrame, sheet: Sheet, *aggregates: Column) -> DataFr
     An aggregate rather than a window: each task sends on one row per key, however often a key repeats.
     """
     latest = F.expr(f"max(struct(ingested_at, id, batch_id, college, {', '.join(sheet.counts)})) AS latest")
-    return rows.groupBy(*NATURAL_KEY).agg(latest, *aggregates).selectExpr("* EXCEPT (latest)", "latest.*")
+    return rows.groupBy(*MATCHING_KEY).agg(latest, *aggregates).selectExpr("* EXCEPT (latest)", "latest.*")
 
 
 def waiting(bronze: DataFrame, transformation_log: DataFrame, sheet: Sheet) -> DataFrame:
@@ -128,21 +133,21 @@ def new_programs(standardized: Mapping[Sheet, DataFrame], known: DataFrame, dura
     )
 
 
-def _with_matching_key(stored: DataFrame) -> DataFrame:
+def with_matching_key(stored: DataFrame) -> DataFrame:
     """Spell a stored row's key as incoming rows do, keeping what it really says in ``stored_*``."""
     return stored.selectExpr(
         "* EXCEPT (major, gender)",
         *("major AS stored_major", "gender AS stored_gender"),
         *("coalesce(major, '') AS major", f"coalesce(gender, '{NOT_SPECIFIED}') AS gender"),
-    )
+    ).selectExpr("*", KEY_HASH)
 
 
 def not_replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows, exactly as they are, whose natural key no incoming row has."""
     return (
-        _with_matching_key(stored)
-        .join(incoming.select(*NATURAL_KEY).distinct(), list(NATURAL_KEY), "left_anti")
-        .drop("major", "gender")
+        with_matching_key(stored)
+        .join(distinct_keys(incoming, MATCHING_KEY), MATCHING_KEY, "left_anti")
+        .drop("key_hash", "major", "gender")
         .withColumnsRenamed({"stored_major": "major", "stored_gender": "gender"})
     )
 
@@ -155,11 +160,11 @@ def merge(
     A replacing row takes over the lowest id among those it replaces; an inserted row has no id yet.
     The lookups must already know every period and program of the clean rows.
     """
-    replaced = _with_matching_key(stored).groupBy(*NATURAL_KEY).agg(F.min("id").alias("id"))
+    replaced = with_matching_key(stored).groupBy(*MATCHING_KEY).agg(F.min("id").alias("id"))
     incoming = (
         latest_per_key(clean(standardized), sheet)
         .drop("id", "ingested_at")
-        .join(replaced, list(NATURAL_KEY), "left")
+        .join(replaced, MATCHING_KEY, "left")
         .join(calendar(academic_periods, *PERIOD, "id AS period_id"), list(PERIOD))
         .join(programs.selectExpr("program_code", "id AS program_id"), "program_code")
         .withColumnRenamed("batch_id", "bronze_batch_id")
@@ -183,28 +188,22 @@ def merge_audit(stored: DataFrame, standardized: DataFrame, sheet: Sheet) -> Dat
     A batch applies its last clean row per key. The first batch to apply a key that isn't stored inserts it,
     and every other application is an update.
     """
-    applied = clean(standardized).groupBy(*NATURAL_KEY, "batch_id").agg(F.expr("max(struct(ingested_at, id)) AS at"))
+    applied = clean(standardized).groupBy(*MATCHING_KEY, "batch_id").agg(F.expr("max(struct(ingested_at, id)) AS at"))
     inserted = (
-        applied.groupBy(*NATURAL_KEY)
+        applied.groupBy(*MATCHING_KEY)
         .agg(F.expr("min_by(batch_id, at) AS batch_id"))
-        .join(_with_matching_key(stored).select(*NATURAL_KEY).distinct(), list(NATURAL_KEY), "left_anti")
+        .join(distinct_keys(with_matching_key(stored), MATCHING_KEY), MATCHING_KEY, "left_anti")
     )
     tallies = (
-        standardized.selectExpr("batch_id", "if(reasons = '', 'clean', 'unclean') AS tally"),
-        applied.selectExpr("batch_id", "'applied' AS tally"),
-        inserted.selectExpr("batch_id", "'inserted' AS tally"),
+        standardized.select("batch_id", "reasons"),
+        applied.select("batch_id", "at"),
+        inserted.selectExpr("batch_id", "true AS is_new"),
     )
-    return (
-        union_all(tallies)
-        .groupBy("batch_id")
-        .agg(*(F.expr(f"count_if(tally = '{name}') AS {name}") for name in ("clean", "unclean", "applied", "inserted")))
-        .selectExpr(
-            f"'{sheet.silver.name}' AS target_table",
-            "batch_id AS bronze_batch_id",
-            "clean + unclean AS rows_processed",
-            "inserted AS rows_inserted",
-            "applied - inserted AS rows_updated",
-            "clean + unclean - applied AS rows_skipped",
-            "if(unclean > 0, 'partial', 'success') AS status",
-        )
+    return union_all(tallies).groupBy(F.expr("batch_id AS bronze_batch_id")).agg(
+        F.expr(f"'{sheet.silver.name}' AS target_table"),
+        F.expr("count(reasons) AS rows_processed"),
+        F.expr("count(is_new) AS rows_inserted"),
+        F.expr("count(at) - count(is_new) AS rows_updated"),
+        F.expr("count(reasons) - count(at) AS rows_skipped"),
+        F.expr("if(bool_or(reasons != ''), 'partial', 'success') AS status"),
     )

@@ -60,7 +60,6 @@ def sheet_statistics(rows: DataFrame) -> DataFrame:
             _per_count("count({})", "filled_counts"),
             _per_count("count_if(isnan({}))", "not_numeric"),
             _per_count("count_if({} < 0)", "negative"),
-            F.expr("count(academic_year) AS year_values"),
             F.count_if(~spellings.has_academic_year("academic_year")).alias("unreadable_years"),
         )
         .withColumns(
@@ -100,7 +99,7 @@ def judge_sheets(submitted: DataFrame, rows: DataFrame) -> DataFrame:
         "required_empty": "array_min(filled_required) = 0",
     }
     return (
-        submitted.join(sheet_statistics(sheets.data_rows(layouts, rows)), SHEET, "left")
+        submitted.join(sheet_statistics(sheets.numeric_rows(layouts, rows)), SHEET, "left")
         .withColumns(
             {"row_count": F.expr("coalesce(row_count, 0)"), "lacks_columns": F.array_size(sheets.missing_columns()) > 0}
         )
@@ -161,7 +160,7 @@ def column_findings(workbooks: DataFrame) -> DataFrame:
 
 
 def _checkable_rows(inbox: Inbox) -> DataFrame:
-    return sheets.data_rows(sheets.complete_sheets(inbox.workbooks), inbox.rows)
+    return sheets.numeric_rows(sheets.complete_sheets(inbox.workbooks), inbox.rows)
 
 
 def required_column_findings(inbox: Inbox) -> DataFrame:
@@ -188,7 +187,7 @@ def _first_rows(rows: DataFrame, group: list[str], limit: int) -> DataFrame:
 
 
 def _examples(text: str, condition: str = "true") -> Column:
-    listed = f"array_sort(collect_list(CASE WHEN {condition} THEN struct(row_no, {text}) END))"
+    listed = f"sort_array(collect_list(CASE WHEN {condition} THEN struct(row_no, {text}) END))"
     return F.expr(f"nullif(array_join({listed}.{text}, ' | '), '') AS examples")
 
 
@@ -217,13 +216,11 @@ def count_column_findings(inbox: Inbox) -> DataFrame:
 
 def academic_year_findings(inbox: Inbox) -> DataFrame:
     """Unreadable academic years per well-formed sheet, and whether a glance at its first cells would show one."""
-    rows = _checkable_rows(inbox)
-    years = computed_once(
-        rows.select(*SHEET, "row_no", "academic_year", spellings.has_academic_year("academic_year").alias("readable"))
-    ).where("academic_year IS NOT NULL")
-    glance = f"slice(array_sort(collect_list(struct(row_no, readable))), 1, {SPOT_CHECK_CELLS})"
+    rows = sheets.data_rows(sheets.complete_sheets(inbox.workbooks), inbox.rows)
+    years = rows.select(*SHEET, "row_no", "academic_year", spellings.has_academic_year("academic_year").alias("readable"))
+    glance = f"slice(sort_array(collect_list(struct(row_no, readable))), 1, {SPOT_CHECK_CELLS})"
     firsts = (
-        _first_rows(years, [*SHEET, "readable"], SPOT_CHECK_CELLS)
+        _first_rows(years.where("academic_year IS NOT NULL"), [*SHEET, "readable"], SPOT_CHECK_CELLS)
         .groupBy(*SHEET)
         .agg(
             _examples("academic_year", f"NOT readable AND position <= {EXAMPLES}"),
@@ -231,12 +228,10 @@ def academic_year_findings(inbox: Inbox) -> DataFrame:
         )
     )
     return (
-        sheet_statistics(rows)
+        years.groupBy(*SHEET)
+        .agg(F.expr("count(academic_year) AS value_count"), F.expr("count_if(NOT readable) AS unreadable_count"))
         .join(firsts, SHEET, "left")
-        .selectExpr(
-            *(*SHEET, "year_values AS value_count", "unreadable_years AS unreadable_count", "examples"),
-            "coalesce(spot_check_warns, false) AS spot_check_warns",
-        )
+        .fillna({"spot_check_warns": False})
     )
 
 

@@ -3,3 +3,23 @@
 Queries that write never touch the snapshot: they work in a new warehouse in the shared scratch folder.
 Beside each module, ``*_sql.py`` states the same results as DuckDB SQL, which the tests compare against.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def defined_in(module: ModuleType) -> dict[str, Query]:
+    """A module's queries by name: its public functions whose first parameter is ``spark``."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(function).parameters), None) == "spark"
+    }

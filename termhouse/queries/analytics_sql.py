@@ -278,3 +278,10 @@ WITH {SILVER}
 SELECT college, count(DISTINCT (program_code, {_TERM})) AS line_count, count(DISTINCT program_code) AS program_count,
     {sums("total_enrolled")}, sum(graduates)::BIGINT AS total_graduates, sum(dropouts)::BIGINT AS total_dropouts
 FROM used GROUP BY ALL"""
+
+# The exact figures that approx_rate_quantiles estimates from.
+SORTED_DROPOUT_RATES = f"""
+WITH {SILVER}
+SELECT {_TERM}, year_level, list_sort(list(least(100 * dropouts / total_enrolled, 100))) AS rates
+FROM (SELECT {_TERM}, program_code, year_level, gender, {_HEADLINE} FROM silver GROUP BY ALL)
+WHERE total_enrolled > 0 GROUP BY ALL"""

@@ -9,6 +9,7 @@ from termhouse.queries.common_sql import (
     OUTCOME_COUNTS,
     PERIOD_LABEL,
     SILVER,
+    TEXTS,
     each,
     percent,
     sums,
@@ -181,3 +182,12 @@ WITH unknown AS (
 SELECT unknown_code, row_count, min(program_code) AS suggested_code, min(distance) AS edit_distance,
     count(program_code) AS candidate_count
 FROM unknown LEFT JOIN nearest USING (unknown_code) GROUP BY ALL"""
+
+# The exact figures that approx_bronze_profile estimates.
+EXACT_BRONZE_PROFILE = f"""
+WITH {BRONZE}
+SELECT source_table, coalesce(month, 'all') AS load_month, column_name, count(*) AS row_count,
+    count(*) - count(text) AS null_count, count(DISTINCT text) AS distinct_count
+FROM (SELECT source_table, strftime(make_timestamp(epoch_us(ingested_at)), '%Y-%m') AS month,
+          unnest({TEXTS}) AS column_name, unnest([{each("@", TEXTS)}]) AS text FROM bronze)
+GROUP BY source_table, column_name, ROLLUP (month)"""

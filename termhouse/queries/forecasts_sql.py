@@ -67,3 +67,24 @@ WITH {SERIES}, errors AS (
 SELECT college, method_name, count(*) AS test_points, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse,
     sum(abs(miss)) / nullif(sum(y), 0) AS wape
 FROM errors GROUP BY 1, 2"""
+
+# The three learned queries without their last column, which is the one that a model produces.
+HELD_OUT_ENROLLMENT = f"""
+WITH {SERIES}
+SELECT program_code, semester, year_start, y::BIGINT AS actual_enrolled,
+    (lag(y) OVER (PARTITION BY program_code, semester ORDER BY year_start))::BIGINT AS baseline_enrolled
+FROM series QUALIFY year_start = max(year_start) OVER () AND baseline_enrolled IS NOT NULL"""
+
+HELD_OUT_DROPOUT_RATES = f"""
+WITH {SILVER}
+SELECT program_code, semester, year_level, year_start, sum(total_enrolled)::BIGINT AS total_enrolled,
+    least(100 * sum(dropouts) / sum(total_enrolled), 100) AS actual_rate
+FROM used GROUP BY 1, 2, 3, 4 HAVING sum(total_enrolled) > 0 QUALIFY year_start = max(year_start) OVER ()"""
+
+PROGRAM_RATIOS = f"""
+WITH {SILVER}
+SELECT program_code, least(sum(new_students) / sum(total_enrolled), 1) AS intake_ratio,
+    least(sum(dropouts) / sum(total_enrolled), 1) AS dropout_ratio,
+    least(sum(graduates) / sum(total_enrolled), 1) AS graduation_ratio,
+    least(sum(shifters_out) / sum(total_enrolled), 1) AS shift_ratio
+FROM used GROUP BY ALL HAVING sum(total_enrolled) > 0"""

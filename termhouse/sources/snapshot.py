@@ -1,39 +1,44 @@
-"""A read-only folder with one Parquet file or folder per table, such as ``silver_enrollment.parquet``."""
+"""Read-only access to a folder of tables.
 
-from __future__ import annotations
+The folder is either a warehouse, which is seen as it was last published, or has one Parquet file or folder per
+table, such as ``silver_enrollment.parquet``.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termhouse.sources.files import literal_path
 from termhouse.sources.scratch import scratch_folder
-from termhouse.sources.warehouse import Warehouse
+from termhouse.sources.warehouse import Warehouse, scan
 from termhouse.tables import Table
 
 
-@dataclass(frozen=True)
 class Snapshot:
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self._published = Warehouse(spark, str(folder))
 
-    def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.dataset}.parquet"
+    def paths(self, table: Table) -> list[str]:
+        if self._published.version:
+            return list(self._published.parts(table).values())
+        return [f"{self._published.root}/{table.dataset}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(literal_path(self.path(table)))
+        return scan(self.spark, table, self.paths(table))
 
     def stream(self, table: Table, bytes_per_increment: int = 1 << 40) -> DataFrame:
-        """The table as a stream of its files, including those that are added later."""
+        """A Parquet table as a stream of its files, including those that are added later."""
+        if self._published.version:
+            raise ValueError("a warehouse's files cannot be streamed, since some of them are not published")
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        pattern = f"{literal_path(str(self.folder))}/{{{table.dataset}}}.parquet"
-        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_increment)
-        return reader.parquet(pattern)
+        pattern = f"{literal_path(self._published.root)}/{{{table.dataset}}}.parquet"
+        return self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_increment).parquet(pattern)
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A new warehouse in the shared scratch folder that starts with these tables and no others."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         with warehouse.transaction():
             for table in tables:
-                warehouse.adopt(table, self.path(table))
+                warehouse.adopt(table, *self.paths(table))
         return warehouse

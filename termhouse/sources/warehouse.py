@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from termhouse.sources.files import Files, literal_path
 from termhouse.tables import Table
 
-ADOPTED = "adopted"
+_ADOPTED = "adopted-"
+
+
+def scan(spark: SparkSession, table: Table, paths: Iterable[str]) -> DataFrame:
+    """Read Parquet files or folders with the table's declared schema. No paths give an empty table."""
+    if escaped := [literal_path(path) for path in paths]:
+        return spark.read.schema(table.schema).parquet(*escaped)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 class Warehouse:
@@ -36,6 +44,11 @@ class Warehouse:
         else:
             self._listing = {"version": 0, "parts": {}, "ids": {}, "marks": {}}
 
+    @property
+    def version(self) -> int:
+        """How many times the warehouse has been published."""
+        return self._listing["version"]
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish the block's writes together, or none of them if it fails. Inner blocks join the outer one."""
@@ -71,35 +84,37 @@ class Warehouse:
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its parts. Later writes don't change what the DataFrame holds."""
         folders = self.parts(table)
-        return self._scan(table, folders.values() if parts is None else [folders[part] for part in parts])
+        return scan(self.spark, table, folders.values() if parts is None else [folders[part] for part in parts])
 
     def last_id(self, table: Table) -> int:
         """The highest id in use. Ids only grow, so only the latest write has to be looked at."""
         floor, folders = self._listing["ids"].get(table.name, (0, []))
-        highest = self._scan(table, folders).agg(F.max(table.id_column)).first()[0] if folders else None
+        highest = scan(self.spark, table, folders).agg(F.max(table.id_column)).first()[0] if folders else None
         return max(floor, highest or 0)
 
     def parts_for(self, table: Table, rows: DataFrame) -> list[str]:
         """The parts in which ``rows`` belong: those of their years, or all if the table isn't split by year."""
         parts = self.parts(table)
-        if not table.year or not parts or ADOPTED in parts:
+        if not table.year or not parts or any(part.startswith(_ADOPTED) for part in parts):
             return list(parts)
         named = rows.selectExpr(f"concat('year=', {table.year}) AS part").distinct()
         return [row.part for row in named.where(F.col("part").isin(*parts)).collect()]
 
     def parts_holding(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The parts of an appended table that have any of the rows which ``pick`` keeps."""
-        parts = {folder.rpartition("/")[2]: part for part, folder in self.parts(table).items()}
-        if len(parts) < 2:
-            return list(parts.values())
-        placed = self.read(table).withColumn("folder", F.element_at(F.split("_metadata.file_path", "/"), -2))
-        return sorted({parts.get(row.folder, ADOPTED) for row in pick(placed).select("folder").distinct().collect()})
-
-    def adopt(self, table: Table, path: str) -> None:
+        """The appended parts that have any of the rows which ``pick`` keeps, and all adopted parts."""
+        adopted = [part for part in self.parts(table) if part.startswith(_ADOPTED)]
+        appended = {path.rpartition("/")[2]: part for part, path in self.parts(table).items() if part not in adopted}
+        if not appended:
+            return adopted
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        found = pick(self.read(table, appended.values()).withColumn("folder", folder)).select("folder").distinct()
+        return adopted + [appended[row.folder] for row in found.collect()]
+
+    def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor ever changed."""
         with self.transaction():
-            self._listing["parts"][table.name] = {ADOPTED: path}
-            self._listing["ids"][table.name] = (0, [path])
+            self._listing["parts"][table.name] = {f"{_ADOPTED}{uuid4().hex}": path for path in paths}
+            self._listing["ids"][table.name] = (0, paths)
 
     def clear(self, table: Table) -> None:
         with self.transaction():
@@ -134,7 +149,7 @@ class Warehouse:
             self._listing["parts"][table.name] = remaining | written
             if table.id_column:
                 self._listing["ids"][table.name] = (last_id, list(written.values()))
-        return self._scan(table, written.values())
+        return scan(self.spark, table, written.values())
 
     def _write(self, table: Table, rows: DataFrame, last_id: int, name: str | None) -> dict[str, str]:
         write_id = uuid4().hex
@@ -154,10 +169,3 @@ class Warehouse:
             return {name or write_id: folder}
         rows.write.partitionBy("year").parquet(folder)
         return {year: f"{folder}/{year}" for year in self._files.names(folder, "year=*")}
-
-    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        paths = [literal_path(folder) for folder in folders]
-        if paths:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
-        return self.spark.sql(f"SELECT {nulls} WHERE false")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -15,11 +16,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from termhouse.session import build_session
 from termhouse.tables import Table
+from tests.odd_tables import OddTables
 
 NOON = datetime(2026, 3, 2, 12, tzinfo=UTC)
 
 
+def local_session() -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
+        # Tests run thousands of tiny plans, for which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    spark = build_session("local[*]", settings)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def run_together(jobs: Mapping[Hashable, Callable[[], DataFrame]]) -> dict[Hashable, Future[pa.Table]]:
+    """Collect many results at once. Small queries spend most of their time planning, on a single core."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(lambda job=job: job().toArrow()) for key, job in jobs.items()}
+
+
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -46,6 +75,10 @@ def write_snapshot(folder: Path, tables: Mapping[Table, Iterable[Mapping]]) -> s
     return str(folder)
 
 
+def write_odd_snapshot(folder: Path) -> str:
+    return write_snapshot(folder, OddTables(seed=1).build())
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with each table of a snapshot folder as a view."""
     with duckdb.connect() as database:
