@@ -88,7 +88,7 @@ def enrollment_model(silver: Silver, models: str) -> DataFrame:
     # Rounding hides the last digits, which depend on the order in which tasks' sums were added up.
     predicted = "round(greatest((1 + baseline_enrolled) * exp(prediction - undone) - 1, 0), 4)"
     return _fit_and_predict(rows, features, label, weight, f"{models}/enrollment").selectExpr(
-        *(*SERIES, "year_start", "total_enrolled AS actual_enrolled", "baseline_enrolled"),
+        *SERIES, "year_start", "total_enrolled AS actual_enrolled", "baseline_enrolled",
         f"{predicted} AS predicted_enrolled",
     )
 
@@ -125,6 +125,6 @@ def dropout_model(silver: Silver, models: str) -> DataFrame:
     # Clipping keeps rare collapses from pulling every prediction up.
     label = _clipped("actual_rate - program_rate", 5)
     return _fit_and_predict(rows, features, label, "total_enrolled", f"{models}/dropout_rate").selectExpr(
-        *(*SERIES, "year_level", "year_start", "total_enrolled", "actual_rate"),
+        *SERIES, "year_level", "year_start", "total_enrolled", "actual_rate",
         "round(least(greatest(program_rate + prediction, 0), 100), 4) AS predicted_rate",
     )

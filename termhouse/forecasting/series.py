@@ -60,7 +60,7 @@ def smoothing_forecast(silver: Silver, years: int = 3, level_weight: float = 0.5
         .selectExpr(*SERIES, f"{smoothed} AS last")
         .withColumn("horizon", F.expr(f"explode(sequence(1, {years}))"))
         .selectExpr(
-            *(*SERIES, "horizon", "last.year + horizon AS forecast_year"),
+            *SERIES, "horizon", "last.year + horizon AS forecast_year",
             "greatest(last.level + horizon * last.trend, 0) AS forecast_enrolled",
         )
     )
@@ -94,7 +94,7 @@ def cohort_projection(silver: Silver, years: int = 4) -> DataFrame:
         .withColumn("horizon", F.expr(f"explode(sequence(1, {years}))"))
         .withColumn("year_level", F.expr(f"explode(sequence(1, {len(levels)}))"))
         .selectExpr(
-            *("program_code", "horizon", "year_level", "base.year_start + horizon AS forecast_year"),
+            "program_code", "horizon", "year_level", "base.year_start + horizon AS forecast_year",
             f"""aggregate(
                 slice(ratios, {origin}, year_level - {origin}),
                 double(element_at(base.sizes, {origin})),

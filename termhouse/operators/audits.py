@@ -11,7 +11,7 @@ from termhouse.functions import periods, row_warnings
 from termhouse.functions.spellings import NOT_SPECIFIED
 from termhouse.operators import ordering
 from termhouse.operators.bronze import active
-from termhouse.operators.common import computed_once, is_done, union_all
+from termhouse.operators.common import computed_once, is_done, skew_join, union_all
 from termhouse.operators.silver import KEY_HASH, MATCHING_KEY, clean, read_spellings, standardize
 from termhouse.operators.totals import Silver, calendar, totals
 from termhouse.tables import CLASS, NATURAL_KEY, PERIOD
@@ -63,8 +63,8 @@ def pending_batches(bronze: Mapping[Sheet, DataFrame], transformation_log: DataF
         .join(tried, _BATCH, "left")
         .where("done IS NOT TRUE")
         .selectExpr(
-            *(*_BATCH, "active_rows", "first_ingested", "coalesce(attempts, 0) AS attempts"),
-            *("last.status AS last_status", "last.error_message AS last_error"),
+            *_BATCH, "active_rows", "first_ingested", "coalesce(attempts, 0) AS attempts",
+            "last.status AS last_status", "last.error_message AS last_error",
         )
     )
 
@@ -101,8 +101,8 @@ def batch_lineage(silver: Silver, ingestion_log: DataFrame, transformation_log:
         reach.join(loads, "bronze_batch_id", "left")
         .join(runs, "bronze_batch_id", "left")
         .selectExpr(
-            *("bronze_batch_id", "load.source_file", "load.started_at AS load_started", "last_transformed"),
-            *("enrollment_rows", "outcome_rows", "program_count", "coalesce(failures, 0) AS failed_transformations"),
+            "bronze_batch_id", "load.source_file", "load.started_at AS load_started", "last_transformed",
+            "enrollment_rows", "outcome_rows", "program_count", "coalesce(failures, 0) AS failed_transformations",
             """(enrollment_rows = 0 OR enrollment_logged IS TRUE) AND (outcome_rows = 0 OR outcomes_logged IS TRUE)
             AS fully_logged""",
         )
@@ -116,7 +116,7 @@ def integrity_problems(silver: Silver) -> DataFrame:
         silver, "id", *CLASS, "coalesce(major, '') AS major", f"coalesce(gender, '{NOT_SPECIFIED}') AS gender"
     ).selectExpr("*", KEY_HASH)
     repeated = keyed.groupBy(*key).agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS copies")).where("copies > 1")
-    repeats = keyed.join(repeated, key).where("id > first_id").selectExpr("target_table", "id", "'repeated_key' AS problem")
+    repeats = skew_join(keyed, repeated, key).where("id > first_id")
 
     known_periods = calendar(silver.periods, "id AS period_id", *PERIOD, "true AS period_known")
     catalogue = silver.programs.selectExpr("id AS program_id", "program_code AS listed_code", "college AS listed_college")
@@ -131,10 +131,10 @@ def integrity_problems(silver: Silver) -> DataFrame:
     return (
         _silver_rows(silver, "id", "period_id", "program_id", *PERIOD, "program_code", "college")
         .join(known_periods, ["period_id", *PERIOD], "left")
-        .join(catalogue, "program_id", "left")
+        .transform(skew_join, catalogue, ["program_id"], "left")
         .select("target_table", "id", problem)
         .where("problem IS NOT NULL")
-        .unionByName(repeats)
+        .unionByName(repeats.selectExpr("target_table", "id", "'repeated_key' AS problem"))
     )
 
 
@@ -166,13 +166,15 @@ def outcome_warnings(silver: Silver) -> DataFrame:
 def revision_history(bronze: DataFrame) -> DataFrame:
     """Every head count that a group has been reported with, and from when to when it stood."""
     rows = standardize(active(bronze), ENROLLMENT)
-    reports = clean(computed_once(rows.select(*NATURAL_KEY, "total_enrolled", "batch_id", "ingested_at", "id", "reasons")))
+    # A crowded group has a crowded program and major, and those two are far cheaper to read than the whole key.
+    is_crowded = ordering.crowded(rows, ["program_code", "major"])
+    reports = computed_once(rows.select(*MATCHING_KEY, "total_enrolled", "batch_id", "ingested_at", "id", "reasons"))
     return (
-        ordering.versions(reports, NATURAL_KEY, time="ingested_at", tie="id", value="total_enrolled")
+        ordering.versions(clean(reports), MATCHING_KEY, "ingested_at", "id", "total_enrolled", is_crowded)
         .withColumn("major", F.expr("nullif(major, '')"))
         .selectExpr(
-            *(*NATURAL_KEY, "version_no", "total_enrolled"),
+            *NATURAL_KEY, "version_no", "total_enrolled",
             "bigint(total_enrolled) - previous_value AS enrolled_change",
-            *("batch_id", "ingested_at AS valid_from", "valid_to"),
+            "batch_id", "ingested_at AS valid_from", "valid_to",
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termhouse.functions import cells
 from termhouse.functions.text import quoted, trimmed_or_null
 from termhouse.operators import sheets
-from termhouse.operators.common import computed_once, is_done
+from termhouse.operators.common import is_done, skew_join
 from termhouse.operators.ordering import in_slices, with_totals_before
 from termhouse.operators.sheets import SHEET
 from termhouse.sources.scratch import Scratch
@@ -55,9 +55,9 @@ def typed_rows(decisions: DataFrame, rows: DataFrame, sheet: Sheet) -> DataFrame
         .where(~sheets.is_rejected())
         .withColumns({column: trimmed_or_null(column) for column in TEXT_COLUMNS})
         .selectExpr(
-            *("id_offset + row_no AS id", "source_file", "row_no", *lineage, *TEXT_COLUMNS),
+            "id_offset + row_no AS id", "source_file", "row_no", *lineage, *TEXT_COLUMNS,
             *(f"int(get(numbers, {at})) AS {count}" for at, count in enumerate(sheet.counts)),
-            *("false AS is_deleted", "timestamp(NULL) AS deleted_at"),
+            "false AS is_deleted", "timestamp(NULL) AS deleted_at",
         )
     )
 
@@ -71,7 +71,7 @@ def rejected_rows(submitted: DataFrame, rows: DataFrame) -> DataFrame:
 def text_rows(submitted: DataFrame, rows: DataFrame) -> DataFrame:
     """Data rows under all seventeen template columns, as trimmed text and without any validation."""
     return sheets.data_rows(submitted.select(*SHEET, "header"), rows).select(
-        *(*SHEET, "row_no"),
+        *SHEET, "row_no",
         *(trimmed_or_null(column).alias(column) for column in TEXT_COLUMNS),
         *(trimmed_or_null(sheets.count_cell(count)).alias(count) for count in ALL_COUNTS),
     )
@@ -91,11 +91,11 @@ def count_conversions(submitted: DataFrame, rows: DataFrame) -> DataFrame:
         .where(f"number IS NOT NULL AND counts[place] NOT RLIKE {quoted(cells.PLAIN_COUNT)}")
         .withColumn("verdict", verdict)
         .selectExpr(
-            *(*SHEET, "row_no"),
+            *SHEET, "row_no",
             f"get({sheets.headers_of(lambda sheet: sheet.counts)}, place) AS column_name",
             "counts[place] AS raw_text",
             "CASE WHEN verdict = 'converted' THEN int(number) END AS count_value",
-            *("verdict", "row_rejected"),
+            "verdict", "row_rejected",
         )
     )
 
@@ -112,10 +112,10 @@ def abandoned_batches(ingestion_log: DataFrame) -> DataFrame:
 
 
 def soft_delete(bronze: DataFrame, batches: DataFrame, at: datetime) -> DataFrame:
-    """Flag the active rows of ``batches``, which lists each ``batch_id`` once, as deleted. No row is removed."""
+    """Flag the active rows of ``batches`` as deleted. No row is removed."""
     withdrawn = F.expr("listed IS NOT NULL AND NOT is_deleted")
     return (
-        bronze.join(batches.selectExpr("batch_id", "true AS listed"), "batch_id", "left")
+        skew_join(bronze, batches.selectExpr("batch_id", "true AS listed").distinct(), ["batch_id"], "left")
         .withColumns(
             {
                 "is_deleted": F.col("is_deleted") | withdrawn,

@@ -84,7 +84,7 @@ def graduation(census: DataFrame, programs: DataFrame) -> DataFrame:
     )
     last_census = cohorts.agg(F.max("last_counted")).scalar()
     return cohorts.where("cohort_size > 0").select(
-        *("program_code", "admission_year", "cohort_size", "graduates", "on_time_graduates"),
+        "program_code", "admission_year", "cohort_size", "graduates", "on_time_graduates",
         rates.capped_percent("graduates", "cohort_size").alias("graduation_rate"),
         rates.capped_percent("on_time_graduates", "cohort_size").alias("on_time_rate"),
         (F.expr("admission_year + duration_years - 1") <= last_census).alias("is_mature"),

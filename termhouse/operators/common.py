@@ -19,6 +19,28 @@ def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().drop("count")
 
 
+def skew_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, with a ``lookup`` that has each key once.
+
+    Spark broadcasts the lookup if it is small, and otherwise splits an oversized partition over many tasks. But
+    it splits only if both sides come straight from a shuffle and nothing later relies on their partitioning,
+    which rules out the usual "aggregate and join back". Joining on the key's hash as well ensures both.
+    """
+    hashed = f"hash({', '.join(key)}) AS join_hash"
+    joined = rows.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), ["join_hash", *key], how)
+    return joined.drop("join_hash")
+
+
+def having_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Either side may repeat a key any number of times."""
+    return skew_join(rows, distinct_keys(others, key), key, "left_semi")
+
+
+def lacking_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key doesn't occur in ``others``. Either side may repeat a key any number of times."""
+    return skew_join(rows, distinct_keys(others, key), key, "left_anti")
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Make later filters and joins use the columns' values instead of deriving them again.
 

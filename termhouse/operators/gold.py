@@ -199,9 +199,9 @@ def enrollment_summary(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     return labelled(facts, dimensions).selectExpr(
         "period_label",
         *PERIOD,
-        *("college", "program_code", "program_name", "level_name AS year_level", "gender"),
-        *("total_enrolled", "new_students", "transferees", "returnees", "graduates", "dropouts"),
-        *("dropout_rate", "graduation_rate", "retention_rate", "refreshed_at"),
+        "college", "program_code", "program_name", "level_name AS year_level", "gender",
+        "total_enrolled", "new_students", "transferees", "returnees", "graduates", "dropouts",
+        "dropout_rate", "graduation_rate", "retention_rate", "refreshed_at",
     )
 
 
@@ -209,7 +209,7 @@ def program_kpis(performance: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The program comparison view: totals, mean rates and trends with their labels."""
     return labelled(performance, dimensions).selectExpr(
         *PERIOD,
-        *("period_label", "college", "program_code", "program_name"),
+        "period_label", "college", "program_code", "program_name",
         *HEADLINE_TOTALS,
         *(f"avg_{rate}" for rate in AVERAGED_RATES),
         *TRENDS,

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from termhouse.operators.common import skew_join
 from termhouse.sources.scratch import Scratch
 
 _VALUES_PER_BAND = 1 << 16
@@ -83,27 +84,34 @@ def with_next_event(rows: DataFrame, events: DataFrame, key: Sequence[str], sinc
         .join(after_minute, [*key, "minute"])
         .selectExpr(*key, f"instant AS {since}", f"coalesce(in_minute, after_minute) AS {event}")
     )
-    return rows.join(upcoming, [*key, since], "left")
+    return skew_join(rows, upcoming, [*key, since], "left")
 
 
-def versions(
-    rows: DataFrame, key: Sequence[str], time: str, tie: str, value: str, rows_per_task: int = 1_000_000
-) -> DataFrame:
-    """Reduce each key's timeline to the rows at which ``value``, never null, changes.
+def crowded(rows: DataFrame, columns: Sequence[str], rows_per_task: int = 1_000_000) -> Column | None:
+    """A condition that holds for all values of ``columns`` with too many rows for one task; None if there are none.
 
-    Adds ``version_no``, ``previous_value`` and ``valid_to``, the time of the next version. A first pass counts
-    rows per hash bucket of the key; only the keys of overfull buckets pay for being sliced.
+    Rows are counted in a fixed number of hash buckets, which bounds both the shuffle and what is collected.
     """
-    bucket = F.expr(f"pmod(xxhash64({', '.join(key)}), {_KEY_BUCKETS})")
+    bucket = F.expr(f"pmod(xxhash64({', '.join(columns)}), {_KEY_BUCKETS})")
     sizes = dict(rows.groupBy(bucket).count().collect())
     limit = rows_per_task + 2 * sum(sizes.values()) // _KEY_BUCKETS
     overfull = [number for number, size in sizes.items() if size > limit]
-    if not overfull:
+    return bucket.isin(overfull) if overfull else None
+
+
+def versions(
+    rows: DataFrame, key: Sequence[str], time: str, tie: str, value: str, is_crowded: Column | None
+) -> DataFrame:
+    """Reduce each key's timeline, ordered by ``time`` and ``tie``, to the rows at which ``value`` changes.
+
+    Adds ``version_no``, ``previous_value`` and ``valid_to``, the time of the next version. ``value`` must not be
+    null. Only the keys that ``crowded`` picks out pay for being sliced.
+    """
+    if is_crowded is None:
         return _versions_within(rows, key, time, tie, value)
-    is_long = bucket.isin(overfull)
-    sliced = in_slices(rows.where(is_long), [*key, time, tie], Scratch(rows.sparkSession))
+    sliced = in_slices(rows.where(is_crowded), [*key, time, tie], Scratch(rows.sparkSession))
     mended = _mend_cuts(_versions_within(sliced, [*key, "slice"], time, tie, value), key, time, value)
-    return _versions_within(rows.where(~is_long), key, time, tie, value).unionByName(mended)
+    return _versions_within(rows.where(~is_crowded), key, time, tie, value).unionByName(mended)
 
 
 def _versions_within(rows: DataFrame, key: Sequence[str], time: str, tie: str, value: str) -> DataFrame:

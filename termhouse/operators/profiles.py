@@ -34,7 +34,7 @@ def resolved_periods(bronze: Mapping[Sheet, DataFrame], academic_periods: DataFr
         period_spellings(bronze)
         .join(calendar(academic_periods, *PERIOD, "id AS period_id"), list(PERIOD), "left")
         .select(
-            *("raw_year", "raw_semester", "row_count", "academic_year", "year_start", "year_end", "semester"),
+            "raw_year", "raw_semester", "row_count", "academic_year", "year_start", "year_end", "semester",
             periods.is_valid_academic_year().alias("valid_year"),
             periods.sort_key().alias("sort_key"),
             periods.period_label().alias("period_label"),
@@ -56,12 +56,12 @@ def value_spellings(bronze: Mapping[Sheet, DataFrame]) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
         .withColumn("known", known)
         .select(
-            *("field_name", "spelling"),
+            "field_name", "spelling",
             F.when(F.expr("field_name = 'gender'"), spellings.gender("spelling"))
             .otherwise(F.col("known"))
             .alias("standard_value"),
             F.expr("known IS NOT NULL AS recognized"),
-            *("row_count", "file_count"),
+            "row_count", "file_count",
         )
     )
 

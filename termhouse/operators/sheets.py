@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termhouse.functions import cells
 from termhouse.functions.text import quoted, quoted_list, trim_sql
-from termhouse.operators.common import computed_once
+from termhouse.operators.common import computed_once, skew_join
 from termhouse.sources.snapshot import Snapshot
 from termhouse.tables import SHEET_ROWS, TEXT_COLUMNS, WORKBOOKS
 from termhouse.template import HEADERS, SHEETS, Sheet
@@ -90,15 +90,10 @@ def data_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
         f"transform({text_headers}, {place}) AS text_places",
         f"transform({headers_of(lambda sheet: sheet.counts)}, {place}) AS count_places",
     )
-    named = {
-        # Spark splits an oversized file over several join tasks only if no later grouping relies on the
-        # join's partitioning. Restating a key makes sure that none does.
-        "sheet_name": F.expr(by_sheet(lambda sheet: quoted(sheet.name))),
-        **{column: cells.cell_at("cells", f"get(text_places, {at})") for at, column in enumerate(TEXT_COLUMNS)},
-        "counts": F.array(*(cells.cell_at("cells", f"get(count_places, {at})") for at in range(MOST_COUNTS))),
-    }
-    placed = rows.where(cells.is_data_row_sql("cells")).join(layouts, SHEET)
-    return computed_once(placed.withColumns(named).drop("text_places", "count_places"))
+    counts = F.array(*(cells.cell_at("cells", f"get(count_places, {at})") for at in range(MOST_COUNTS)))
+    texts = {column: cells.cell_at("cells", f"get(text_places, {at})") for at, column in enumerate(TEXT_COLUMNS)}
+    placed = skew_join(rows.where(cells.is_data_row_sql("cells")), layouts, SHEET)
+    return computed_once(placed.withColumns({**texts, "counts": counts}).drop("text_places", "count_places"))
 
 
 def numeric_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from termhouse.functions import periods, rates, spellings
 from termhouse.functions.spellings import NOT_SPECIFIED
 from termhouse.functions.text import labels_where, trimmed_or_null
-from termhouse.operators.common import computed_once, distinct_keys, is_done, union_all
+from termhouse.operators.common import computed_once, distinct_keys, is_done, lacking_keys_in, skew_join, union_all
 from termhouse.operators.totals import calendar
 from termhouse.tables import ALL_COUNTS, NATURAL_KEY, PERIOD, TEXT_COLUMNS
 from termhouse.template import SHEETS, Sheet
@@ -60,8 +61,8 @@ def standardize(bronze: DataFrame, sheet: Sheet) -> DataFrame:
         read_spellings(bronze.selectExpr("*", f"struct({', '.join(sheet.columns)}) AS original"))
         .withColumn("reasons", labels_where(faults))
         .selectExpr(
-            *("id", "batch_id", "source_file", "ingested_at", *PERIOD, "year_start", "year_end"),
-            *("program_code", "program_name", "college", "coalesce(major, '') AS major", "year_level", "gender"),
+            "id", "batch_id", "source_file", "ingested_at", *PERIOD, "year_start", "year_end",
+            "program_code", "program_name", "college", "coalesce(major, '') AS major", "year_level", "gender",
             *(f"coalesce({count}, 0) AS {count}" for count in sheet.counts),
             "reasons",
             "CASE WHEN reasons != '' THEN original END AS original",
@@ -97,7 +98,7 @@ def latest_per_key(rows: DataFrame, sheet: Sheet, *aggregates: Column) -> DataFr
 def waiting(bronze: DataFrame, transformation_log: DataFrame, sheet: Sheet) -> DataFrame:
     """The rows of the batches that no finished run has taken into this sheet's Silver table."""
     done = transformation_log.where(is_done()).where(f"target_table = '{sheet.silver.name}'")
-    return bronze.join(done.selectExpr("bronze_batch_id AS batch_id"), "batch_id", "left_anti")
+    return lacking_keys_in(bronze, done.selectExpr("bronze_batch_id AS batch_id"), ["batch_id"])
 
 
 def new_periods(named: DataFrame, known: DataFrame) -> DataFrame:
@@ -127,8 +128,8 @@ def new_programs(standardized: Mapping[Sheet, DataFrame], known: DataFrame, dura
         .agg(F.min("sighting").alias("first"))
         .join(known, "program_code", "left_anti")
         .selectExpr(
-            *("program_code", "first.program_name", "first.college", "string(NULL) AS department"),
-            *(f"{duration_years} AS duration_years", "true AS is_active", "now() AS created_at", "now() AS updated_at"),
+            "program_code", "first.program_name", "first.college", "string(NULL) AS department",
+            f"{duration_years} AS duration_years", "true AS is_active", "now() AS created_at", "now() AS updated_at",
         )
     )
 
@@ -137,23 +138,27 @@ def with_matching_key(stored: DataFrame) -> DataFrame:
     """Spell a stored row's key as incoming rows do, keeping what it really says in ``stored_*``."""
     return stored.selectExpr(
         "* EXCEPT (major, gender)",
-        *("major AS stored_major", "gender AS stored_gender"),
-        *("coalesce(major, '') AS major", f"coalesce(gender, '{NOT_SPECIFIED}') AS gender"),
+        "major AS stored_major", "gender AS stored_gender",
+        "coalesce(major, '') AS major", f"coalesce(gender, '{NOT_SPECIFIED}') AS gender",
     ).selectExpr("*", KEY_HASH)
 
 
 def not_replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows, exactly as they are, whose natural key no incoming row has."""
     return (
-        with_matching_key(stored)
-        .join(distinct_keys(incoming, MATCHING_KEY), MATCHING_KEY, "left_anti")
+        lacking_keys_in(with_matching_key(stored), incoming, NATURAL_KEY)
         .drop("key_hash", "major", "gender")
         .withColumnsRenamed({"stored_major": "major", "stored_gender": "gender"})
     )
 
 
 def merge(
-    stored: DataFrame, standardized: DataFrame, sheet: Sheet, academic_periods: DataFrame, programs: DataFrame, at: Column
+    stored: DataFrame,
+    standardized: DataFrame,
+    sheet: Sheet,
+    academic_periods: DataFrame,
+    programs: DataFrame,
+    at: datetime,
 ) -> DataFrame:
     """The Silver rows after the latest clean row of each key has replaced all stored rows with that key.
 
@@ -166,12 +171,12 @@ def merge(
         .drop("id", "ingested_at")
         .join(replaced, MATCHING_KEY, "left")
         .join(calendar(academic_periods, *PERIOD, "id AS period_id"), list(PERIOD))
-        .join(programs.selectExpr("program_code", "id AS program_id"), "program_code")
+        .transform(skew_join, programs.selectExpr("program_code", "id AS program_id"), ["program_code"])
         .withColumnRenamed("batch_id", "bronze_batch_id")
         .withColumns(
             {
                 "major": F.expr("nullif(major, '')"),
-                "transformed_at": at,
+                "transformed_at": F.lit(at),
                 "merge_action": F.expr("if(id IS NULL, 'inserted', 'updated')"),
             }
         )

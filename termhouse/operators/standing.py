@@ -59,7 +59,7 @@ def risk_summary(silver: Silver, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
         )
         .withColumn("all_bands", F.sum("total_enrolled").over(Window.partitionBy("college", *PERIOD)))
         .select(
-            *("college", *PERIOD, "risk_level", "group_count", "total_enrolled"),
+            "college", *PERIOD, "risk_level", "group_count", "total_enrolled",
             rates.percent("total_enrolled", "all_bands").alias("enrolled_share"),
             "top_score",
             F.expr("worst.program_code AS top_program_code"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.functions import rates
+from termhouse.operators.common import skew_join
 from termhouse.operators.ordering import ranks_of_values
 from termhouse.operators.totals import Silver, program_histories, program_totals, totals
 from termhouse.sources.scratch import materialize
@@ -39,8 +40,8 @@ def institution_summary(silver: Silver) -> DataFrame:
         )
         .withColumns(rates.outcome_rates())
         .select(
-            *(*PERIOD, "scope_level", "college", "department", "program_count", *counts),
-            *("graduation_rate", "dropout_rate", "retention_rate"),
+            *PERIOD, "scope_level", "college", "department", "program_count", *counts,
+            "graduation_rate", "dropout_rate", "retention_rate",
         )
     )
 
@@ -59,9 +60,9 @@ def gender_breakdown(silver: Silver) -> DataFrame:
             "everyone", F.expr("max(if(gender = 'All', struct(total_enrolled, dropout_rate), NULL))").over(all_genders)
         )
         .select(
-            *(*PROGRAM_PERIOD, "gender", *_HEADLINE_COUNTS),
+            *PROGRAM_PERIOD, "gender", *_HEADLINE_COUNTS,
             rates.percent("total_enrolled", "everyone.total_enrolled").alias("enrolled_share"),
-            *("dropout_rate", "graduation_rate"),
+            "dropout_rate", "graduation_rate",
             F.expr(f"CAST(dropout_rate - everyone.dropout_rate AS {RATE}) AS dropout_gap"),
         )
     )
@@ -90,7 +91,7 @@ def program_ranking(silver: Silver) -> DataFrame:
     entries = programs.selectExpr("*", f"stack({len(contests)}, {listed}) AS (contest, field, score)")
     group = [*PERIOD, "contest", "field"]
     return (
-        entries.join(ranks_of_values(entries, group, "score"), [*group, "score"])
+        skew_join(entries, ranks_of_values(entries, group, "score"), [*group, "score"])
         .groupBy(*described)
         .agg(*(F.expr(f"max(if(contest = '{contest}', rank, NULL)) AS {contest}") for contest in contests))
     )
@@ -107,7 +108,7 @@ def admission_funnel(enrollment: DataFrame) -> DataFrame:
             F.count_if(rates.accepts_more_than_applied()).alias("suspect_rows"),
         )
         .select(
-            *("academic_year", "program_code", "applicants", "accepted_applicants", "entrants"),
+            "academic_year", "program_code", "applicants", "accepted_applicants", "entrants",
             rates.acceptance_rate().alias("acceptance_rate"),
             rates.percent("entrants", "accepted_applicants").alias("yield_rate"),
             "suspect_rows",
@@ -125,8 +126,8 @@ def shifter_balance(silver: Silver) -> DataFrame:
     )
     # A college may have any number of programs, so its total is aggregated and joined, not windowed.
     outflows = balances.groupBy("college", "year_start").agg(F.sum("shifters_out").alias("college_outflow"))
-    return balances.join(outflows, ["college", "year_start"]).select(
-        *("program_code", "year_start", "college", "shifters_in", "shifters_out", "net_balance", "cumulative_balance"),
+    return skew_join(balances, outflows, ["college", "year_start"]).select(
+        "program_code", "year_start", "college", "shifters_in", "shifters_out", "net_balance", "cumulative_balance",
         rates.percent("shifters_out", "college_outflow").alias("outflow_share"),
     )
 

@@ -44,7 +44,7 @@ def calendar_trend(silver: Silver) -> DataFrame:
         )
         .withColumn("term_before", F.expr("if(reported.sort_key = previous_sort_key, reported.total_enrolled, NULL)"))
         .select(
-            *("program_code", "sort_key", "total_enrolled", "previous_sort_key"),
+            "program_code", "sort_key", "total_enrolled", "previous_sort_key",
             periods.year_of("previous_sort_key").alias("previous_year_start"),
             periods.semester_of("previous_sort_key").alias("previous_semester"),
             rates.change_percent("total_enrolled", "term_before").alias("term_change_pct"),
@@ -67,8 +67,8 @@ def missing_periods(silver: Silver) -> DataFrame:
         .withColumns({"year_start": periods.year_of("sort_key"), "semester": periods.semester_of("sort_key")})
         .join(calendar(held, "year_start", "semester", "true AS held"), ["year_start", "semester"], "left")
         .selectExpr(
-            *("program_code", "sort_key", "year_start", "semester"),
-            *("held IS NOT NULL AS term_known", "last_reported", "next_reported"),
+            "program_code", "sort_key", "year_start", "semester",
+            "held IS NOT NULL AS term_known", "last_reported", "next_reported",
         )
     )
 
@@ -98,8 +98,8 @@ def headcount_reconciliation(silver: Silver) -> DataFrame:
         .where(f"semester != {SUMMER} AND opening IS NOT NULL")
         .withColumn("expected_enrolled", F.expr("opening - net_departures + arrivals"))
         .selectExpr(
-            *("program_code", "year_start", "semester", "opening", "net_departures", "arrivals"),
-            *("expected_enrolled", "total_enrolled", "total_enrolled - expected_enrolled AS unexplained"),
+            "program_code", "year_start", "semester", "opening", "net_departures", "arrivals",
+            "expected_enrolled", "total_enrolled", "total_enrolled - expected_enrolled AS unexplained",
         )
     )
 
@@ -152,7 +152,7 @@ def outliers(silver: Silver, min_years: int = 5, max_score: float = 5) -> DataFr
         .where(f"years >= {min_years}")
         .withColumn("median_deviation", F.median(F.expr("abs(total_enrolled - median_enrolled)")).over(series))
         .selectExpr(
-            *(*key, "year_start", "total_enrolled", "median_enrolled", "median_deviation"),
+            *key, "year_start", "total_enrolled", "median_enrolled", "median_deviation",
             "(total_enrolled - median_enrolled) / greatest(median_deviation, 1) AS outlier_score",
         )
         .where(f"abs(outlier_score) > {max_score}")

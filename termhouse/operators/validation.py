@@ -12,7 +12,7 @@ from termhouse.functions import cells, spellings
 from termhouse.functions.rates import rounded_ratio_sql
 from termhouse.functions.text import labels_where, quoted, quoted_list, trim_sql
 from termhouse.operators import sheets
-from termhouse.operators.common import computed_once
+from termhouse.operators.common import computed_once, skew_join
 from termhouse.operators.sheets import MOST_COUNTS, SHEET, Inbox, by_sheet, headers_of
 from termhouse.template import REQUIRED_TEXT, SHEETS, Sheet
 
@@ -129,7 +129,7 @@ def validate(inbox: Inbox) -> DataFrame:
         .join(repeating, SHEET, "left")
         .withColumn("extra_columns", sheets.extra_columns())
         .select(
-            *(*SHEET, "row_count", "errors"),
+            *SHEET, "row_count", "errors",
             labels_where(warnings).alias("warnings"),
             F.expr("bool_and(errors = '')").over(Window.partitionBy("source_file")).alias("file_valid"),
         )
@@ -207,7 +207,7 @@ def count_column_findings(inbox: Inbox) -> DataFrame:
         .selectExpr(
             *SHEET,
             f"get({headers_of(lambda sheet: sheet.counts)}, place) AS column_name",
-            *("value_count", "not_numeric", "negative_count", "examples"),
+            "value_count", "not_numeric", "negative_count", "examples",
             """CASE WHEN not_numeric + negative_count > 0 THEN 'error' WHEN value_count = 0 THEN 'warning' ELSE 'ok'
             END AS severity""",
         )
@@ -251,8 +251,8 @@ def _repeated_rows(fingerprints: DataFrame) -> DataFrame:
 def duplicate_row_findings(inbox: Inbox) -> DataFrame:
     """Every row that repeats an earlier row of its sheet.
 
-    Only fingerprints are shuffled. Sets of copies are aggregated and joined back, which Spark can split.
+    Only fingerprints are shuffled. Sets of copies are aggregated and joined back, so none is sorted in one task.
     """
     fingerprints = _fingerprints(inbox.rows)
     repeated = _repeated_rows(fingerprints).join(sheets.present_sheets(inbox.workbooks).select(*SHEET), SHEET)
-    return fingerprints.join(repeated, [*SHEET, "fingerprint"]).where("row_no > first_row_no").drop("fingerprint")
+    return skew_join(fingerprints, repeated, [*SHEET, "fingerprint"]).where("row_no > first_row_no").drop("fingerprint")

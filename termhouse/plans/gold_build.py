@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.operators import gold
-from termhouse.operators.common import union_all
+from termhouse.operators.common import skew_join, union_all
 from termhouse.operators.gold import Dimensions
 from termhouse.operators.totals import Silver, calendar
 from termhouse.session import concurrently
@@ -166,7 +166,7 @@ def _refresh(warehouse: Warehouse, silver: Silver, dimensions: Dimensions, stale
             return
 
         def of_stale(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("academic_year").isin(years)).join(stale, list(PROGRAM_PERIOD), "left_semi")
+            return skew_join(rows.where(F.col("academic_year").isin(years)), stale, PROGRAM_PERIOD, "left_semi")
 
         changed = silver._replace(enrollment=of_stale(silver.enrollment), outcomes=of_stale(silver.outcomes))
         facts = scratch.materialize(refreshed_now(gold.fact_metrics(changed, dimensions)))

@@ -68,12 +68,11 @@ def quarantine(warehouse: Warehouse, standardized: Mapping[Sheet, DataFrame]) ->
     return warehouse.append(QUARANTINE, unclean)
 
 
-def log_batches(warehouse: Warehouse, standardized: Mapping[Sheet, DataFrame], started: datetime) -> DataFrame:
-    """Log what merging each batch does to Silver as it is stored now, and return the entries."""
-    audit = union_all(
-        silver.merge_audit(warehouse.read(sheet.silver, warehouse.parts_for(sheet.silver, rows)), rows, sheet)
-        for sheet, rows in standardized.items()
-    )
+def log_batches(
+    warehouse: Warehouse, stored: Mapping[Sheet, DataFrame], standardized: Mapping[Sheet, DataFrame], started: datetime
+) -> DataFrame:
+    """Log what merging each batch does to the ``stored`` Silver rows, and return the entries."""
+    audit = union_all(silver.merge_audit(stored[sheet], rows, sheet) for sheet, rows in standardized.items())
     times = {"error_message": F.lit(None), "started_at": F.lit(started), "completed_at": F.now()}
     return warehouse.append(TRANSFORMATION_LOG, audit.withColumns(times))
 
@@ -89,20 +88,27 @@ def _transform(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame]) -> datet
     spark = warehouse.spark
     with warehouse.transaction(), Scratch(spark) as scratch:
         standardized = standardize_once(bronze, scratch)
+        years = {sheet: warehouse.parts_for(sheet.silver, silver.clean(rows)) for sheet, rows in standardized.items()}
+        stored = {sheet: warehouse.read(sheet.silver, years[sheet]) for sheet in bronze}
+
+        def upsert(sheet: Sheet) -> None:
+            lookups = warehouse.read(ACADEMIC_PERIODS), warehouse.read(PROGRAMS)
+            merged = silver.merge(stored[sheet], standardized[sheet], sheet, *lookups, started)
+            warehouse.replace(sheet.silver, years[sheet], merged)
+            warehouse.set_mark(_parts_seen(sheet), list(warehouse.parts(sheet.bronze)))
+
+        def register_and_upsert() -> None:
+            concurrently(
+                spark,
+                lambda: register_periods(warehouse, union_all(standardized.values())),
+                lambda: register_programs(warehouse, standardized),
+            )
+            concurrently(spark, *(partial(upsert, sheet) for sheet in bronze))
+
         concurrently(
             spark,
-            lambda: register_periods(warehouse, union_all(standardized.values())),
-            lambda: register_programs(warehouse, standardized),
+            register_and_upsert,
             lambda: quarantine(warehouse, standardized),
-            lambda: log_batches(warehouse, standardized, started),
+            lambda: log_batches(warehouse, stored, standardized, started),
         )
-        concurrently(spark, *(partial(_upsert, warehouse, *rows, started) for rows in standardized.items()))
     return started
-
-
-def _upsert(warehouse: Warehouse, sheet: Sheet, standardized: DataFrame, at: datetime) -> None:
-    years = warehouse.parts_for(sheet.silver, silver.clean(standardized))
-    lookups = warehouse.read(ACADEMIC_PERIODS), warehouse.read(PROGRAMS)
-    merged = silver.merge(warehouse.read(sheet.silver, years), standardized, sheet, *lookups, F.lit(at))
-    warehouse.replace(sheet.silver, years, merged)
-    warehouse.set_mark(_parts_seen(sheet), list(warehouse.parts(sheet.bronze)))

@@ -21,7 +21,6 @@ from termhouse.tables import (
     PERIOD,
     PROGRAMS,
     SILVER_ENROLLMENT,
-    SILVER_OUTCOMES,
     TRANSFORMATION_LOG,
 )
 from termhouse.template import ENROLLMENT, OUTCOMES, Sheet
@@ -57,11 +56,12 @@ def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 def silver_transformation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Log what merging each waiting batch would do to Silver, in a copy of the log, and return the entries."""
     snapshot, started = Snapshot(spark, folder), datetime.now(UTC)
-    warehouse = snapshot.working_copy(SILVER_ENROLLMENT, SILVER_OUTCOMES, TRANSFORMATION_LOG)
+    warehouse = snapshot.working_copy(TRANSFORMATION_LOG)
     log = warehouse.read(TRANSFORMATION_LOG)
     waiting = {sheet: silver.waiting(active(rows), log, sheet) for sheet, rows in both_tables(snapshot).items()}
+    stored = {sheet: snapshot.read(sheet.silver) for sheet in waiting}
     with Scratch(spark) as scratch:
-        entries = silver_merge.log_batches(warehouse, silver_merge.standardize_once(waiting, scratch), started)
+        entries = silver_merge.log_batches(warehouse, stored, silver_merge.standardize_once(waiting, scratch), started)
     counts = ("rows_processed", "rows_inserted", "rows_updated", "rows_skipped")
     return entries.select("target_table", "bronze_batch_id", *counts, "status")
 

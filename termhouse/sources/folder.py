@@ -47,7 +47,8 @@ class Folder:
         # A stream would otherwise ignore files whose modification time is a week behind the newest one's.
         options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, "maxFileAge": "36500d"}
         files = reader.format("binaryFile").schema(_BINARY_FILES).options(**options).load(literal_path(self.path))
-        return files.select(self._source_file(), "*")
+        # A filter on the metadata's size is applied to the listing, before any task is started.
+        return files.select(self._source_file(), "*").withColumn("length", F.col("_metadata.file_size"))
 
     def _source_file(self) -> Column:
         root = Files(self.spark, self.path).qualified(self.path).rstrip("/")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termhouse.operators.common import skew_join
 from termhouse.sources.files import Files, literal_path
 
 REPORT_COLUMNS = {
@@ -53,7 +54,7 @@ def write_college_reports(lines: DataFrame, programs: DataFrame, exports: str, p
     # The task count is spelled out because the cost lies in creating files, which adaptive coalescing ignores.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.join(file_counts.withColumn("report", _report_name()), "college")
+        skew_join(lines, file_counts.withColumn("report", _report_name()), ["college"])
         .repartition(tasks, "report", F.expr("pmod(xxhash64(program_code), file_count)"))
         .select("report", *REPORT_COLUMNS)
         .sortWithinPartitions("report", "program_code", "academic_year", "semester")

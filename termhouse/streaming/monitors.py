@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termhouse.functions import periods, rates
-from termhouse.operators.common import is_done, union_all
+from termhouse.operators.common import having_keys_in, is_done, union_all
 from termhouse.operators.ordering import with_next_event
 from termhouse.session import concurrently
 from termhouse.sources.scratch import Scratch
@@ -78,8 +78,8 @@ def monitor_transformation_delay(
     def match(increment: DataFrame, scratch: Scratch) -> None:
         arrived = scratch.materialize(increment)
         new_runs = arrived.where("log_id IS NULL").select(*runs.columns)
-        earlier_runs = warehouse.read(FINISHED_RUNS).join(arrived.select(*_BATCH).distinct(), _BATCH, "left_semi")
-        reopened = warehouse.read(TRANSFORMATION_DELAYS).join(new_runs.select(*_BATCH).distinct(), _BATCH, "left_semi")
+        earlier_runs = having_keys_in(warehouse.read(FINISHED_RUNS), arrived, _BATCH)
+        reopened = having_keys_in(warehouse.read(TRANSFORMATION_DELAYS), new_runs, _BATCH)
         affected = union_all(rows.select(*loads.columns) for rows in (arrived.where("log_id IS NOT NULL"), reopened))
         matched = delays(affected, union_all([earlier_runs, new_runs]), allowed_hours)
         rows, keys = (frame.withColumn("load_year", load_year) for frame in (matched, affected))

@@ -23,7 +23,7 @@ CODES = ["BSCS", "BSIT", "BSGS", "AB", "A", "bscs", "BSÉD", " BSCS", "", LONG_C
 COLLEGES = ["Law", "law", " Law ", 'Arts, "Letters"\r\nand\nMusic\r', "Ciências/工学=1%", "", "\\N", "#" + "Long " * 90]
 PERIODS = [
     *((f"{year}-{year + 1}", semester, year) for year in range(2015, 2024) for semester in (1, 2, 3)),
-    *(("2018-2020", 1, 2018), ("2018-2017", 2, 2018), ("2021-2022", 4, 2021), ("1999-1900", 1, 1999), ("", 0, 2016)),
+    ("2018-2020", 1, 2018), ("2018-2017", 2, 2018), ("2021-2022", 4, 2021), ("1999-1900", 1, 1999), ("", 0, 2016),
 ]
 PERIODS.remove(("2017-2018", 3, 2017))
 

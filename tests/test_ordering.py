@@ -59,5 +59,8 @@ def test_versions_are_the_same_with_and_without_slicing(many_slices, rows_per_ta
         earlier, later = [None, *(row[3] for row in changes)], [*(row[1] for row in changes[1:]), None]
         expected += [(key, row[2], at + 1, earlier[at], later[at]) for at, row in enumerate(changes)]
     random.shuffle(rows)
-    found = ordering.versions(frame(many_slices, "k string, t int, n int, v int", rows), ["k"], "t", "n", "v", rows_per_task)
+    timelines = frame(many_slices, "k string, t int, n int, v int", rows)
+    is_crowded = ordering.crowded(timelines, ["k"], rows_per_task)
+    assert (is_crowded is None) == (rows_per_task > len(hot))
+    found = ordering.versions(timelines, ["k"], "t", "n", "v", is_crowded)
     assert_same_rows(rows_of(found, "k", "n", "version_no", "previous_value", "valid_to"), expected)
