@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.forecasting.series import SERIES, enrollment_series
@@ -44,7 +44,8 @@ def _fit_and_predict(rows: DataFrame, features: Sequence[str], label: str, weigh
     training = union_all([examples, neutral]).withColumn("features", array_to_vector("features"))
     path = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(training.checkpoint()).save(path)
-    return LinearRegressionModel.load(path).transform(rows.where("held_out").withColumn("features", array_to_vector(values)))
+    held_out = rows.where("held_out").withColumn("features", array_to_vector(values))
+    return LinearRegressionModel.load(path).transform(held_out)
 
 
 def _clipped(value: str, limit: float) -> str:
@@ -108,7 +109,7 @@ def dropout_model(silver: Silver, models: str) -> DataFrame:
     norms = classes.where("NOT held_out").groupBy("semester", "year_level")
     norms = F.broadcast(norms.agg(F.expr("sum(dropouts) / sum(total_enrolled) AS norm")))
 
-    def record(*within: str):
+    def record(*within: str) -> Column:
         earlier = Window.partitionBy("program_code", *within).orderBy("year_start")
         earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
         observed, expected = (F.expr(f"sum({count})").over(earlier) for count in ("dropouts", "norm * total_enrolled"))

@@ -25,7 +25,8 @@ from termhouse.operators.totals import Silver, program_totals, sum_by
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEASURES = ("total_enrolled", "graduates", "dropouts")
-_SERIES = ("scope_level", "college", "program_code", "measure")
+_SCOPE = ("scope_level", "college", "program_code")
+_SERIES = (*_SCOPE, "measure")
 _FORECASTS = ", ".join(
     [
         *(f"{column} string" for column in _SERIES),
@@ -44,23 +45,23 @@ _SERIES_PER_FIT = 2_000
 
 def term_series(silver: Silver) -> DataFrame:
     """One row per active program or college and measure, with its ``terms`` (counted from year 0) and ``values``."""
-    scopes = "stack(2, 'program', program_code, is_active, 'college', NULL, true) AS (scope_level, program_code, wanted)"
+    scopes = "stack(2, 'program', program_code, is_active, 'college', NULL, true) AS (scope_level, program_code, kept)"
     terms = (
         program_totals(silver, ("year_start", "semester"), MEASURES, ["college", "is_active"])
         .where(periods.is_valid_semester())
         .where("total_enrolled > 0")
         .selectExpr("college", f"year_start * {SUMMER} + semester - 1 AS term", *MEASURES, scopes)
-        .where("wanted")
+        .where("kept")
     )
     by_measure = ", ".join(f"'{measure}', history.{measure}" for measure in MEASURES)
     # Fitting costs far more per byte than adaptive coalescing assumes, so the task count is spelled out.
     tasks = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sum_by(terms, (*_SERIES[:-1], "term"), MEASURES)
-        .repartition(tasks, *_SERIES[:-1])
-        .groupBy(*_SERIES[:-1])
+        sum_by(terms, (*_SCOPE, "term"), MEASURES)
+        .repartition(tasks, *_SCOPE)
+        .groupBy(*_SCOPE)
         .agg(F.expr(f"sort_array(collect_list(struct(term, {', '.join(MEASURES)}))) AS history"))
-        .selectExpr(*_SERIES[:-1], "history.term AS terms", f"stack({len(MEASURES)}, {by_measure}) AS (measure, values)")
+        .selectExpr(*_SCOPE, "history.term AS terms", f"stack({len(MEASURES)}, {by_measure}) AS (measure, values)")
     )
 
 

@@ -23,7 +23,9 @@ def enrollment_series(silver: Silver, attributes: Sequence[str] = ()) -> DataFra
 
 def trend_fit(silver: Silver) -> DataFrame:
     """The least-squares line through each series, extended by one year. A single year forecasts itself."""
-    covariance = "covar_pop(year_start, total_enrolled)"
+    # In floating point, one enormous figure would drown a small covariance.
+    exact = "CAST(total_enrolled AS decimal(19, 0))"
+    covariance = f"(double(count(*) * sum(year_start * {exact}) - sum(year_start) * sum({exact})) / pow(count(*), 2))"
     return (
         enrollment_series(silver)
         .groupBy(*SERIES)
@@ -40,7 +42,9 @@ def trend_fit(silver: Silver) -> DataFrame:
     )
 
 
-def smoothing_forecast(silver: Silver, years: int = 3, level_weight: float = 0.5, trend_weight: float = 0.3) -> DataFrame:
+def smoothing_forecast(
+    silver: Silver, years: int = 3, level_weight: float = 0.5, trend_weight: float = 0.3
+) -> DataFrame:
     """Holt's exponential smoothing with a trend. Through an absent year, the level coasts along the trend."""
     expected = "(state.level + (seen.year_start - state.year) * state.trend)"
     surprise = f"(seen.total_enrolled - {expected})"

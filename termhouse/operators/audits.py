@@ -12,7 +12,7 @@ from termhouse.functions.spellings import NOT_SPECIFIED
 from termhouse.operators import ordering
 from termhouse.operators.bronze import active
 from termhouse.operators.common import computed_once, is_done, skew_join, union_all
-from termhouse.operators.silver import KEY_HASH, MATCHING_KEY, clean, read_spellings, standardize
+from termhouse.operators.silver import KEY_BY_PROGRAM, KEY_HASH, MATCHING_KEY, clean, read_spellings, standardize
 from termhouse.operators.totals import Silver, calendar, totals
 from termhouse.tables import CLASS, NATURAL_KEY, PERIOD
 from termhouse.template import ENROLLMENT, OUTCOMES, Sheet
@@ -116,10 +116,12 @@ def integrity_problems(silver: Silver) -> DataFrame:
         silver, "id", *CLASS, "coalesce(major, '') AS major", f"coalesce(gender, '{NOT_SPECIFIED}') AS gender"
     ).selectExpr("*", KEY_HASH)
     repeated = keyed.groupBy(*key).agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS copies")).where("copies > 1")
-    repeats = skew_join(keyed, repeated, key).where("id > first_id")
+    repeats = skew_join(keyed, repeated, [*KEY_BY_PROGRAM, "target_table"]).where("id > first_id")
 
     known_periods = calendar(silver.periods, "id AS period_id", *PERIOD, "true AS period_known")
-    catalogue = silver.programs.selectExpr("id AS program_id", "program_code AS listed_code", "college AS listed_college")
+    catalogue = silver.programs.selectExpr(
+        "id AS program_id", "program_code AS listed_code", "college AS listed_college"
+    )
     checks = {
         "invalid_year": ~periods.is_valid_academic_year(),
         "invalid_semester": ~periods.is_valid_semester(),

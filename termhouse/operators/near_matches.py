@@ -24,8 +24,8 @@ def _signatures(codes: DataFrame, code: str, distance: int, edited: bool) -> Dat
     chunk lies past the end and is empty.
     """
     growths = "array(-1, 0, 1)" if edited else "array(0)"
-    last_first = CHUNKS - distance
-    seconds, second_growths = (f"sequence(first + 1, {CHUNKS - 1})", growths) if distance == 2 else (f"array({CHUNKS})", "array(0)")
+    seconds = f"sequence(first + 1, {CHUNKS - 1})" if distance == 2 else f"array({CHUNKS})"
+    second_growths = growths if distance == 2 else "array(0)"
 
     def start_of(chunk: str) -> str:
         return f"int(least({chunk}, {CHUNKS}) * size div {CHUNKS})"
@@ -34,7 +34,7 @@ def _signatures(codes: DataFrame, code: str, distance: int, edited: bool) -> Dat
     between = f"substr({code}, {start_of('first + 1')} + growth + 1, {start_of('second')} - {start_of('first + 1')})"
     after = f"right({code}, size - {start_of('second + 1')})"
     return (
-        codes.selectExpr(code, f"explode(sequence(0, {last_first})) AS first")
+        codes.selectExpr(code, f"explode(sequence(0, {CHUNKS - distance})) AS first")
         .selectExpr("*", f"explode({seconds}) AS second")
         .selectExpr("*", f"explode({growths}) AS growth")
         .selectExpr("*", f"explode({second_growths}) AS second_growth")

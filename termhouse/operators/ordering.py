@@ -87,7 +87,7 @@ def with_next_event(rows: DataFrame, events: DataFrame, key: Sequence[str], sinc
     return skew_join(rows, upcoming, [*key, since], "left")
 
 
-def crowded(rows: DataFrame, columns: Sequence[str], rows_per_task: int = 1_000_000) -> Column | None:
+def crowded(rows: DataFrame, columns: Sequence[str], rows_per_task: int = 250_000) -> Column | None:
     """A condition that holds for all values of ``columns`` with too many rows for one task; None if there are none.
 
     Rows are counted in a fixed number of hash buckets, which bounds both the shuffle and what is collected.

@@ -45,7 +45,11 @@ def resolved_periods(bronze: Mapping[Sheet, DataFrame], academic_periods: DataFr
 
 def value_spellings(bronze: Mapping[Sheet, DataFrame]) -> DataFrame:
     """Every spelling of semester, year level and gender, and whether the spelling lists know it."""
-    readers = {"semester": spellings.semester, "year_level": spellings.year_level, "gender": spellings.recognized_gender}
+    readers = {
+        "semester": spellings.semester,
+        "year_level": spellings.year_level,
+        "gender": spellings.recognized_gender,
+    }
     known = F.coalesce(
         *(F.when(F.expr(f"field_name = '{field}'"), read("spelling").cast("string")) for field, read in readers.items())
     )

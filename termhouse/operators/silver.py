@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from termhouse.functions import periods, rates, spellings
 from termhouse.functions.spellings import NOT_SPECIFIED
 from termhouse.functions.text import labels_where, trimmed_or_null
-from termhouse.operators.common import computed_once, distinct_keys, is_done, lacking_keys_in, skew_join, union_all
+from termhouse.operators.common import (
+    computed_once,
+    distinct_keys,
+    is_done,
+    key_hash,
+    lacking_keys_in,
+    skew_join,
+    union_all,
+)
 from termhouse.operators.totals import calendar
 from termhouse.tables import ALL_COUNTS, NATURAL_KEY, PERIOD, TEXT_COLUMNS
 from termhouse.template import SHEETS, Sheet
 
-# Sorts and merge joins settle nearly every comparison on a leading hash, without touching the six key columns.
-KEY_HASH = f"hash({', '.join(NATURAL_KEY)}) AS key_hash"
+KEY_BY_PROGRAM = list(dict.fromkeys(["program_code", *NATURAL_KEY]))
+KEY_HASH = f"{key_hash(KEY_BY_PROGRAM)} AS key_hash"
 MATCHING_KEY = ["key_hash", *NATURAL_KEY]
 
 
@@ -146,7 +154,7 @@ def with_matching_key(stored: DataFrame) -> DataFrame:
 def not_replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows, exactly as they are, whose natural key no incoming row has."""
     return (
-        lacking_keys_in(with_matching_key(stored), incoming, NATURAL_KEY)
+        lacking_keys_in(with_matching_key(stored), incoming, KEY_BY_PROGRAM)
         .drop("key_hash", "major", "gender")
         .withColumnsRenamed({"stored_major": "major", "stored_gender": "gender"})
     )

@@ -98,13 +98,14 @@ def judge_sheets(submitted: DataFrame, rows: DataFrame) -> DataFrame:
         "not_numeric": "array_max(not_numeric) > 0",
         "required_empty": "array_min(filled_required) = 0",
     }
+    errors = F.when(F.expr("well_formed"), labels_where(cell_errors)).otherwise(labels_where(form_errors))
     return (
         submitted.join(sheet_statistics(sheets.numeric_rows(layouts, rows)), SHEET, "left")
         .withColumns(
             {"row_count": F.expr("coalesce(row_count, 0)"), "lacks_columns": F.array_size(sheets.missing_columns()) > 0}
         )
         .withColumn("well_formed", F.expr("row_count > 0 AND NOT lacks_columns"))
-        .withColumn("errors", F.when(F.expr("well_formed"), labels_where(cell_errors)).otherwise(labels_where(form_errors)))
+        .withColumn("errors", errors)
     )
 
 
@@ -113,12 +114,11 @@ def judge_workbooks(inbox: Inbox) -> DataFrame:
     return judge_sheets(_opened(inbox.workbooks), inbox.rows).withColumn("errors", F.coalesce("file_error", "errors"))
 
 
-def validate(inbox: Inbox) -> DataFrame:
-    """Error and warning codes per workbook and template sheet, and whether the workbook may be loaded."""
-    repeating = _repeated_rows(_fingerprints(inbox.rows)).select(*SHEET).distinct().withColumn("repeats", F.lit(True))
+def _with_warnings(inbox: Inbox) -> DataFrame:
+    repeats = _repeated_rows(_fingerprints(inbox.rows)).groupBy(*SHEET).agg(F.expr("sum(copies - 1) AS repeats"))
     warnings = {
         "count_empty": "well_formed AND array_min(filled_counts) = 0",
-        "duplicate_rows": "well_formed AND repeats",
+        "duplicate_rows": "well_formed AND repeats > 0",
         "extra_columns": "array_size(extra_columns) > 0",
         "few_rows": f"row_count BETWEEN 1 AND {FEW_ROWS}",
         "required_sparse": f"well_formed AND exists(filled_required, filled -> {_is_sparse('filled')})",
@@ -126,13 +126,48 @@ def validate(inbox: Inbox) -> DataFrame:
     }
     return (
         judge_workbooks(inbox)
-        .join(repeating, SHEET, "left")
+        .join(repeats, SHEET, "left")
         .withColumn("extra_columns", sheets.extra_columns())
-        .select(
-            *SHEET, "row_count", "errors",
-            labels_where(warnings).alias("warnings"),
-            F.expr("bool_and(errors = '')").over(Window.partitionBy("source_file")).alias("file_valid"),
-        )
+        .withColumn("warnings", labels_where(warnings))
+    )
+
+
+def validate(inbox: Inbox) -> DataFrame:
+    """Error and warning codes per workbook and template sheet, and whether the workbook may be loaded."""
+    file_valid = F.expr("bool_and(errors = '')").over(Window.partitionBy("source_file"))
+    return _with_warnings(inbox).select(*SHEET, "row_count", "errors", "warnings", file_valid.alias("file_valid"))
+
+
+def messages(inbox: Inbox) -> DataFrame:
+    """One sentence for each code that ``validate`` reports, telling the sender what to correct."""
+    counts, required = headers_of(lambda sheet: sheet.counts), headers_of(lambda sheet: sheet.required)
+
+    def columns(headers: str, tallies: str, condition: str) -> str:
+        return f"array_join(zip_with({headers}, {tallies}, (name, n) -> CASE WHEN {condition} THEN name END), ', ')"
+
+    sentences = {
+        "bad_suffix": "'The file name must end in .xlsx or .xls'",
+        "unreadable": "'The file cannot be opened'",
+        "missing_sheet": "'The workbook has no sheet with exactly this name'",
+        "missing_columns": "'Columns to add: ' || array_join(sort_array(missing_columns), ', ')",
+        "no_rows": "'The sheet has no data rows'",
+        "required_empty": f"'Required but blank throughout: ' || {columns(required, 'filled_required', 'n = 0')}",
+        "not_numeric": f"'Text where a number belongs: ' || {columns(counts, 'not_numeric', 'n > 0')}",
+        "negative": f"'Counts below zero: ' || {columns(counts, 'negative', 'n > 0')}",
+        "extra_columns": "'Columns that will be ignored: ' || array_join(sort_array(extra_columns), ', ')",
+        "few_rows": "'Unusually few data rows: ' || row_count",
+        "required_sparse": f"'Required but often blank: ' || {columns(required, 'filled_required', _is_sparse('n'))}",
+        "count_empty": f"'Counts that are blank throughout: ' || {columns(counts, 'filled_counts', 'n = 0')}",
+        "duplicate_rows": "'Rows that repeat an earlier one: ' || repeats",
+        "year_format": "'Academic years not written like 2023-2024: ' || unreadable_years",
+    }
+    sentence = " ".join(f"WHEN '{code}' THEN {text}" for code, text in sentences.items())
+    return (
+        _with_warnings(inbox)
+        .selectExpr("*", "stack(2, 'error', errors, 'warning', warnings) AS (severity, codes)")
+        .withColumn("code", F.expr("explode(split(nullif(codes, ''), ','))"))
+        .withColumn("missing_columns", sheets.missing_columns())
+        .selectExpr(*SHEET, "severity", "code", f"CASE code {sentence} END AS message")
     )
 
 
@@ -217,7 +252,7 @@ def count_column_findings(inbox: Inbox) -> DataFrame:
 def academic_year_findings(inbox: Inbox) -> DataFrame:
     """Unreadable academic years per well-formed sheet, and whether a glance at its first cells would show one."""
     rows = sheets.data_rows(sheets.complete_sheets(inbox.workbooks), inbox.rows)
-    years = rows.select(*SHEET, "row_no", "academic_year", spellings.has_academic_year("academic_year").alias("readable"))
+    years = rows.withColumn("readable", spellings.has_academic_year("academic_year"))
     glance = f"slice(sort_array(collect_list(struct(row_no, readable))), 1, {SPOT_CHECK_CELLS})"
     firsts = (
         _first_rows(years.where("academic_year IS NOT NULL"), [*SHEET, "readable"], SPOT_CHECK_CELLS)

@@ -94,6 +94,13 @@ def refreshed_now(rows: DataFrame) -> DataFrame:
     return rows.withColumn("refreshed_at", F.lit(datetime.now(UTC)))
 
 
+def upsert_measures(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Store facts or totals with the time of the refresh, replacing the rows that have the same keys."""
+    with Scratch(warehouse.spark) as scratch:
+        stamped = refreshed_now(rows)
+        warehouse.upsert(table, scratch.materialize(stamped) if warehouse.parts(table) else stamped)
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Offer the two dashboard views over the stored tables to this session's SQL."""
     dimensions = Dimensions.read(warehouse)
@@ -215,12 +222,12 @@ def _refresh_rollups(
         neighbours = untouched.join(stale, "program_id", "left_semi").withColumn("stored_trends", trends)
         histories = gold.with_trends(union_all([recomputed, neighbours]), dimensions.time)
         changed = histories.where(~trends.eqNullSafe(F.col("stored_trends")))
-        warehouse.upsert(PROGRAM_PERFORMANCE, scratch.materialize(refreshed_now(changed)))
+        upsert_measures(warehouse, PROGRAM_PERFORMANCE, changed)
 
     def refresh_colleges() -> None:
         same_periods = untouched.join(calendar(stale.select("time_id").distinct(), "time_id"), "time_id")
         colleges = gold.college_summary(union_all([recomputed, same_periods]), dimensions)
         changed = colleges.join(stale.select(*COLLEGE_SUMMARY.key).distinct(), list(COLLEGE_SUMMARY.key))
-        warehouse.upsert(COLLEGE_SUMMARY, scratch.materialize(refreshed_now(changed)))
+        upsert_measures(warehouse, COLLEGE_SUMMARY, changed)
 
     concurrently(warehouse.spark, refresh_programs, refresh_colleges)

@@ -17,7 +17,8 @@ from termhouse.queries.common_sql import (
 )
 
 _READ = f"WITH {BRONZE}, {CLEANING}"
-_WAITS = f"NOT EXISTS (FROM transformation_log WHERE {DONE} AND bronze_batch_id = batch_id AND target_table = silver_table)"
+_WAITS = f"""NOT EXISTS (
+    FROM transformation_log WHERE {DONE} AND bronze_batch_id = batch_id AND target_table = silver_table)"""
 _SAME_KEY = " AND ".join(f"s.{column} IS NOT DISTINCT FROM n.{column}" for column in KEY.split(", "))
 
 SILVER_ENROLLMENT_TRANSFORM = f"""{_READ}

@@ -84,7 +84,7 @@ bronze AS (
 )"""
 
 _FAULTS = {
-    **{column: f"{column} IS NULL" for column in ("academic_year", "semester", "program_code", "year_level", "college")},
+    **{name: f"{name} IS NULL" for name in ("academic_year", "semester", "program_code", "year_level", "college")},
     "negative_count": " OR ".join(f"{count} < 0" for count in COUNTS),
 }
 

@@ -6,11 +6,13 @@ SERIES = f"""{SILVER}, series AS (
     SELECT college, program_code, semester, year_start, sum(total_enrolled)::DOUBLE AS y FROM enrolled GROUP BY ALL
 )"""
 
+_MOMENT = "(count(*) * sum({0}::HUGEINT * {1}::HUGEINT) - sum({0}::HUGEINT) * sum({1}::HUGEINT))::DOUBLE"
+_XX, _XY, _YY = (_MOMENT.format(*pair) for pair in (("year_start",) * 2, ("year_start", "y"), ("y", "y")))
+
 ENROLLMENT_TREND_FIT = f"""
 WITH {SERIES}
 SELECT program_code, semester, count(*)::INT AS year_count, max(year_start) + 1 AS forecast_year,
-    CASE WHEN count(*) > 1 THEN regr_slope(y, year_start) END AS slope,
-    CASE WHEN min(y) < max(y) THEN regr_r2(y, year_start) END AS r_squared,
+    {_XY} / nullif({_XX}, 0) AS slope, slope * {_XY} / nullif({_YY}, 0) AS r_squared,
     greatest(avg(y) + coalesce(slope, 0) * (forecast_year - avg(year_start)), 0) AS forecast_enrolled
 FROM series GROUP BY program_code, semester"""
 

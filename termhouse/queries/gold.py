@@ -48,21 +48,21 @@ def _star(spark: SparkSession, folder: str) -> tuple[Warehouse, Dimensions, Data
 def gold_fact_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact table and return it: counts and rates per period, program, year level and gender."""
     warehouse, _, facts = _star(spark, folder)
-    warehouse.overwrite(FACT_METRICS, refreshed_now(facts))
+    gold_build.upsert_measures(warehouse, FACT_METRICS, facts)
     return by_natural_key(warehouse, FACT_METRICS)
 
 
 def gold_program_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Write the program totals and return them, with mean rates and the change since the preceding period."""
     warehouse, dimensions, facts = _star(spark, folder)
-    warehouse.overwrite(PROGRAM_PERFORMANCE, refreshed_now(gold.program_performance(facts, dimensions)))
+    gold_build.upsert_measures(warehouse, PROGRAM_PERFORMANCE, gold.program_performance(facts, dimensions))
     return by_natural_key(warehouse, PROGRAM_PERFORMANCE)
 
 
 def gold_college_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Write the summary per college and period and return it."""
     warehouse, dimensions, facts = _star(spark, folder)
-    warehouse.overwrite(COLLEGE_SUMMARY, refreshed_now(gold.college_summary(gold.program_rollup(facts), dimensions)))
+    gold_build.upsert_measures(warehouse, COLLEGE_SUMMARY, gold.college_summary(gold.program_rollup(facts), dimensions))
     return by_natural_key(warehouse, COLLEGE_SUMMARY)
 
 

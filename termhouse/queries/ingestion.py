@@ -24,6 +24,11 @@ def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validate(Inbox.read(Snapshot(spark, folder)))
 
 
+def validation_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every validation error and warning as a sentence that names the columns to correct."""
+    return validation.messages(Inbox.read(Snapshot(spark, folder)))
+
+
 def check_sheet_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Absent sheets, and missing or unexpected columns."""
     return validation.column_findings(Snapshot(spark, folder).read(WORKBOOKS))
@@ -66,6 +71,16 @@ def bronze_appended_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bronze_ingestion_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the uploaded workbooks and return the log entries that this added, with the reason for each failure."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.working_copy(INGESTION_LOG)
+    earlier = warehouse.parts(INGESTION_LOG)
+    bronze_load.load_workbooks(warehouse, Inbox.read(snapshot))
+    added = warehouse.read(INGESTION_LOG, warehouse.parts(INGESTION_LOG).keys() - earlier.keys())
+    return added.select("source_file", "target_table", "status", "rows_inserted", "rows_rejected", "error_message")
+
+
 def count_cell_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the rows with a count out of range, and show what each irregular count cell turns into."""
     snapshot = Snapshot(spark, folder)

@@ -1,6 +1,6 @@
 """The results of ``ingestion.py`` as DuckDB SQL."""
 
-from termhouse.queries.common_sql import BRONZE, DONE, WORKBOOK_CELLS, YEAR_PATTERN, codes
+from termhouse.queries.common_sql import BRONZE, COUNTS, DONE, TEXTS, WORKBOOK_CELLS, YEAR_PATTERN, codes
 
 _EXPECTED_SHEETS = """(
     SELECT source_file, sheets IS NULL AS unreadable, unnest(['Enrollment_Flow', 'Student_Outcomes']) AS sheet_name
@@ -34,6 +34,45 @@ FROM (SELECT source_file, sheet_name, if(stopped IS NULL, row_count, 0) AS row_c
           coalesce(stopped, {codes(_ERRORS)}) AS errors, if(stopped IS NULL, {codes(_WARNINGS)}, '') AS warnings
       FROM staged)"""
 
+_NAMES = "string_agg(column_name, ', ' ORDER BY {})"
+_IN_TEMPLATE_ORDER = _NAMES.format(f"list_position({TEXTS + COUNTS}, lower(regexp_replace(column_name, '[ /]', '_')))")
+_FACTS = f"{_IN_TEMPLATE_ORDER} FROM column_facts t WHERE"
+_FINDINGS = f"{_NAMES.format('column_name')} FROM column_findings t WHERE finding ="
+_DETAILS = {
+    "missing_columns": ("Columns to add", f"{_FINDINGS} 'missing_column'"),
+    "extra_columns": ("Columns that will be ignored", f"{_FINDINGS} 'extra_column'"),
+    "required_empty": ("Required but blank throughout", f"{_FACTS} is_required AND value_count = 0"),
+    "required_sparse": (
+        "Required but often blank",
+        f"{_FACTS} is_required AND value_count > 0 AND 4 * blank_count > value_count",
+    ),
+    "not_numeric": ("Text where a number belongs", f"{_FACTS} not_numeric > 0"),
+    "negative": ("Counts below zero", f"{_FACTS} negative_count > 0"),
+    "count_empty": ("Counts that are blank throughout", f"{_FACTS} is_count AND value_count = 0"),
+    "duplicate_rows": ("Rows that repeat an earlier one", "count(*) FROM data_rows t WHERE row_no > first_row_no"),
+    "year_format": (
+        "Academic years not written like 2023-2024",
+        "sum(unreadable_count) FROM column_facts t WHERE true",
+    ),
+}
+_SAME_SHEET = "t.source_file = v.source_file AND t.sheet_name = v.sheet_name"
+_SENTENCES = " ".join(
+    f"WHEN '{code}' THEN '{text}: ' || (SELECT {detail} AND {_SAME_SHEET})"
+    for code, (text, detail) in _DETAILS.items()
+)
+VALIDATION_MESSAGES = f"""
+WITH report AS ({VALIDATE_WORKBOOKS}), {WORKBOOK_CELLS}, coded AS (
+    SELECT *, 'error' AS severity, unnest(string_split(errors, ',')) AS code FROM report
+    UNION ALL SELECT *, 'warning', unnest(string_split(warnings, ',')) FROM report
+)
+SELECT source_file, sheet_name, severity, code, CASE code {_SENTENCES}
+    WHEN 'bad_suffix' THEN 'The file name must end in .xlsx or .xls'
+    WHEN 'unreadable' THEN 'The file cannot be opened'
+    WHEN 'missing_sheet' THEN 'The workbook has no sheet with exactly this name'
+    WHEN 'no_rows' THEN 'The sheet has no data rows'
+    WHEN 'few_rows' THEN 'Unusually few data rows: ' || row_count END AS message
+FROM coded v WHERE code != ''"""
+
 CHECK_SHEET_COLUMNS = f"""
 WITH {WORKBOOK_CELLS}
 SELECT *, if(finding = 'extra_column', 'warning', 'error') AS severity FROM column_findings
@@ -93,6 +132,16 @@ FROM uploads LEFT JOIN sheet_facts USING (source_file) GROUP BY source_file, val
 
 BRONZE_APPENDED_ROWS = f"WITH {WORKBOOK_CELLS} FROM typed WHERE source_file NOT IN {_LOADED_NAMES}"
 
+BRONZE_INGESTION_AUDIT = f"""
+WITH faults AS (
+    SELECT source_file, string_agg(sheet_name || ': ' || errors, '; ' ORDER BY sheet_name) AS error_message
+    FROM ({VALIDATE_WORKBOOKS}) WHERE errors != '' GROUP BY source_file
+)
+SELECT source_file, unnest(['bronze.enrollment_flow', 'bronze.student_outcomes']) AS target_table, status,
+    unnest([enrollment_loaded, outcomes_loaded]) AS rows_inserted,
+    unnest([enrollment_rejected, outcomes_rejected]) AS rows_rejected, error_message
+FROM ({BRONZE_LOAD_WORKBOOKS}) LEFT JOIN faults USING (source_file)"""
+
 COUNT_CELL_CONVERSION = f"""
 WITH {WORKBOOK_CELLS}
 SELECT source_file, sheet_name, row_no, column_name, cell AS raw_text, try_cast(trunc(number) AS INT) AS count_value,

@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files whose modification time is a week behind the newest one's.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers don't take it for a glob pattern."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termhouse.sources.files import Files, literal_path
+from termhouse.sources.files import ANY_FILE_AGE, Files, literal_path
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -44,8 +44,7 @@ class Folder:
         return listed.select(self._source_file()).join(files, "source_file", "left_anti")
 
     def _load(self, reader, pattern: str) -> DataFrame:
-        # A stream would otherwise ignore files whose modification time is a week behind the newest one's.
-        options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, "maxFileAge": "36500d"}
+        options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, **ANY_FILE_AGE}
         files = reader.format("binaryFile").schema(_BINARY_FILES).options(**options).load(literal_path(self.path))
         # A filter on the metadata's size is applied to the listing, before any task is started.
         return files.select(self._source_file(), "*").withColumn("length", F.col("_metadata.file_size"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termhouse.sources.files import literal_path
+from termhouse.sources.files import ANY_FILE_AGE, literal_path
 from termhouse.sources.scratch import scratch_folder
 from termhouse.sources.warehouse import Warehouse, scan
 from termhouse.tables import Table
@@ -33,7 +33,8 @@ class Snapshot:
             raise ValueError("a warehouse's files cannot be streamed, since some of them are not published")
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
         pattern = f"{literal_path(self._published.root)}/{{{table.dataset}}}.parquet"
-        return self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_increment).parquet(pattern)
+        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_increment)
+        return reader.options(**ANY_FILE_AGE).parquet(pattern)
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A new warehouse in the shared scratch folder that starts with these tables and no others."""

@@ -71,7 +71,9 @@ def monitor_transformation_delay(
     runs = (
         transformation_log.where(is_done())
         .where("startswith(target_table, 'silver.')")
-        .selectExpr("bronze_batch_id AS batch_id", "replace(target_table, 'silver.', 'bronze.') AS target_table", "started_at")
+        .selectExpr(
+            "bronze_batch_id AS batch_id", "replace(target_table, 'silver.', 'bronze.') AS target_table", "started_at"
+        )
     )
     load_year = F.year(periods.utc_date("loaded_at"))
 

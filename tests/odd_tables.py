@@ -33,7 +33,10 @@ SPELLINGS = {
         ["2021-2022", "SY 2021–22", "2022/2023", "ay2022 — 23"],
         ["1999-00", "0999-1000", "2021-202", "12021-20225", f"2021{WIDE_SPACE}-\x8522", "2021-2", "２０２１-２２", "next"],
     ),
-    "semester": (["1", " 1ST Semester\xa0", "Sem 2", "MIDYEAR"], ["4", "sem  1", "1.0", f"{LINE_BREAK}summer", "SÜMMER"]),
+    "semester": (
+        ["1", " 1ST Semester\xa0", "Sem 2", "MIDYEAR"],
+        ["4", "sem  1", "1.0", f"{LINE_BREAK}summer", "SÜMMER"],
+    ),
     "college_department": (["Law", " Arts\t"], ["Ciências, \"x\"\ny", WIDE_SPACE]),
     "program_course": (
         ["BSCS", "b.s. cs", "BS-IT", "new one"],
@@ -46,7 +49,21 @@ SPELLINGS = {
 EMPTY_CELLS = [None, "", " ", "\xa0", "N/A", "null", "#N/A N/A", "nan"]
 ODD_NUMBERS = ["1,200", "12.9", " 7 ", "+3", "1e2", ".5", "5.", "-0", "0000000012", "2147483647.9", "-1e-999", "1,,2"]
 HUGE_NUMBERS = ["inf", "+Infinity", "3000000000", "2147483648", "1E999", "9" * 400]
-BAD_NUMBERS = ["1d", "2f", "1 200", "1_000", " N/A ", "-3.7", "-0.4", "-inf", "-2147483648.5", "-2147483649", ",", "NAN", "0x1p3"]
+BAD_NUMBERS = [
+    "1d",
+    "2f",
+    "1 200",
+    "1_000",
+    " N/A ",
+    "-3.7",
+    "-0.4",
+    "-inf",
+    "-2147483648.5",
+    "-2147483649",
+    ",",
+    "NAN",
+    "0x1p3",
+]
 
 
 class OddTables:
@@ -168,7 +185,11 @@ class OddTables:
         hashed = self.pick([export, self.pick(exports)])["csv_text"]
         return {
             **self.attempt(),
-            **({"batch_id": self.batches[1], "status": "failed"} if self.rarely() else {"batch_id": self.pick(self.batches[2:])}),
+            **(
+                {"batch_id": self.batches[1], "status": "failed"} if self.rarely() else {
+                    "batch_id": self.pick(self.batches[2:])
+                }
+            ),
             "source_file": self.pick([export["file_path"], self.pick(workbooks)["source_file"]]),
             "target_table": self.pick(SHEETS).bronze.name,
             "rows_rejected": self.count(),
@@ -203,7 +224,10 @@ class OddTables:
             "ingested_at": self.instant(),
             "batch_id": self.pick(self.batches),
             **{column: self.spelling(column, 0.12) for column in SPELLINGS},
-            **{count: self.pick([None, None, -1, -(2**31)]) if self.rarely(0.04) else self.count() for count in sheet.counts},
+            **{
+                count: self.pick([None, None, -1, -(2**31)]) if self.rarely(0.04) else self.count()
+                for count in sheet.counts
+            },
             "is_deleted": self.rarely(),
             "deleted_at": self.pick([None, self.instant(), datetime(2026, 10, 1, tzinfo=UTC)]),
         }

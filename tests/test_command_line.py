@@ -40,9 +40,15 @@ def test_upload_correct_and_withdraw(spark, command, tmp_path):
 
     upload(uploads / "a correction.xlsx", {"total_enrolled": "400"}, {"program_course": "AB", "total_enrolled": "7"})
     command("run", warehouse, "--uploads", uploads, "--triggered-by", "schedule")
-    assert rows_of(command("sql", warehouse, enrolled)) == [("Computing", "Computer Science", 400), ("Science", "AB", 7)]
+    assert rows_of(command("sql", warehouse, enrolled)) == [
+        ("Computing", "Computer Science", 400),
+        ("Science", "AB", 7),
+    ]
     runs = command("runs", warehouse).where("completed_at > started_at").drop("started_at", "completed_at")
-    assert rows_of(runs) == [(1, "first", "manual", "success", None, 2, 2, 3), (2, None, "schedule", "success", None, 6, 4, 6)]
+    assert rows_of(runs) == [
+        (1, "first", "manual", "success", None, 2, 2, 3),
+        (2, None, "schedule", "success", None, 6, 4, 6),
+    ]
     assert dict(rows_of(command("files", warehouse), "source_file", "total_rows")) == {
         "a correction.xlsx": 4,
         "invalid [1].xlsx": 0,

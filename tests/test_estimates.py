@@ -25,7 +25,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     for key, (count, *quantiles) in estimated.items():
         assert count == len(exact[key]) and quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            lowest, highest = max(math.floor((share - 0.005) * count), 1), min(math.ceil((share + 0.005) * count), count)
+            lowest = max(math.floor((share - 0.005) * count), 1)
+            highest = min(math.ceil((share + 0.005) * count), count)
             assert exact[key][lowest - 1] <= value <= exact[key][highest - 1]
 
 

@@ -31,7 +31,11 @@ def test_csv_exports_come_back_cell_for_cell(spark, tmp_path, whole_file_bytes):
     texts = ["plain", "", "a,b", 'say "hi"', '"', "two\nlines", "\r\n\r\n", " é研 ", '",\n"', "many lines\n" * 150]
     expected_rows, expected_files = [], []
     (tmp_path / "enrollment_flow").mkdir()
-    for stem, ending, mark, size in (("a+b %41 [x]", "\n", "", 40), ("b", "\r\n", BYTE_ORDER_MARK, 40), ("c", "\n", "", 0)):
+    for stem, ending, mark, size in (
+        ("a+b %41 [x]", "\n", "", 40),
+        ("b", "\r\n", BYTE_ORDER_MARK, 40),
+        ("c", "\n", "", 0),
+    ):
         rows = [random.choices(texts, k=random.randint(0, 4)) for _ in range(size)]
         text = io.StringIO()
         csv.writer(text, lineterminator=ending).writerows([["One, two", " Three\n"], *rows])

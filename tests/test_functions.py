@@ -56,11 +56,20 @@ def test_academic_years(spark):
 
 
 def test_other_spellings(spark):
-    check(spark, "text string", spellings.semester("text"), {" 1ST Semester ": 1, "Sem 2": 2, "midyear": 3, "4th": None})
+    check(
+        spark, "text string", spellings.semester("text"), {" 1ST Semester ": 1, "Sem 2": 2, "midyear": 3, "4th": None}
+    )
     check(spark, "text string", spellings.year_level("text"), {"Freshman": 1, "year 5": 5, "7": None, None: None})
     unspecified = dict.fromkeys(["n/a", "", "xyz", None], "Not Specified")
-    check(spark, "text string", spellings.gender("text"), {"M": "Male", "female": "Female", "Other": "Other", **unspecified})
-    check(spark, "text string", spellings.program_code("text"), {"b.s. cs_1": "BSCS1", "ßé": None, "--": None, None: None})
+    check(
+        spark,
+        "text string",
+        spellings.gender("text"),
+        {"M": "Male", "female": "Female", "Other": "Other", **unspecified},
+    )
+    check(
+        spark, "text string", spellings.program_code("text"), {"b.s. cs_1": "BSCS1", "ßé": None, "--": None, None: None}
+    )
 
 
 def test_numbers_in_cells(spark):
@@ -78,14 +87,18 @@ def test_range_is_judged_after_cutting_toward_zero(spark):
 def test_fingerprints_tell_rows_apart_except_for_missing_cells(spark):
     alike = [["a", None, "b"], ["a", "N/A", "b", ""], ["a", "", "b", None, "null"]]
     unlike = [["a", "b"], ["ab"], ["a", " ", "b"], ["A", None, "b"], [None, "a", "b"], ["a", None, "bÿ"]]
-    prints = [bytes(value) for value in values(spark, "row array<string>", alike + unlike, cells.row_fingerprint("row"))]
+    prints = [
+        bytes(value) for value in values(spark, "row array<string>", alike + unlike, cells.row_fingerprint("row"))
+    ]
     assert len(set(prints[: len(alike)])) == 1
     assert len(set(prints)) == 1 + len(unlike)
 
 
 def test_period_arithmetic(spark):
     check(spark, "key int", periods.previous_sort_key("key"), {20231: 20223, 20232: 20231, 20233: 20232, None: None})
-    check(spark, "key int", F.array(periods.year_of("key"), periods.semester_of("key")), {20232: [2023, 2], -7: [-1, 3]})
+    check(
+        spark, "key int", F.array(periods.year_of("key"), periods.semester_of("key")), {20232: [2023, 2], -7: [-1, 3]}
+    )
     between = periods.sort_keys_between("a", "b")
     check(spark, "a int, b int", between, {(20222, 20232): [20223, 20231], (20223, 20231): []})
     labels = {("2023-2024", 3): "AY 2023-2024 Summer", ("x", 4): "AY x Semester 4", ("x", None): None}
@@ -138,17 +151,24 @@ def test_progression(spark):
     check(spark, "level int, years int", standing.level_gap("level", "years"), {(6, 9): 2, (1, -1): 2, (1, 3): -2})
     check(spark, "level int, years int", standing.is_irregular("level", "years"), {(5, 5): False, (4, 5): True})
     remaining = standing.semesters_remaining()
-    check(spark, "year_level int, duration_years int, semester int", remaining, {(1, 4, 1): 8, (4, 4, 2): 1, (6, 4, 1): 0})
+    check(
+        spark, "year_level int, duration_years int, semester int", remaining, {(1, 4, 1): 8, (4, 4, 2): 1, (6, 4, 1): 0}
+    )
 
 
 @pytest.mark.parametrize(
     "limits",
-    [DEFAULT_THRESHOLDS, Thresholds(max_program_years=4, dropout_weight=0.625, shifter_weight=0.3333, low_risk_max=0.1)],
+    [
+        DEFAULT_THRESHOLDS,
+        Thresholds(max_program_years=4, dropout_weight=0.625, shifter_weight=0.3333, low_risk_max=0.1),
+    ],
 )
 def test_risk_scores_equal_exact_fractions(spark, limits):
     random = Random(3)
     classes = [(1, 4, 0, 4), (1, 8, 5, 8), (6, 1, 1, 0), (6, 10**15, 10**15, 10**15 - 1)]
-    classes += [(random.randint(1, 6), random.randint(1, 64), random.randint(0, 70), random.randint(0, 70)) for _ in range(3000)]
+    classes += [
+        (random.randint(1, 6), random.randint(1, 64), random.randint(0, 70), random.randint(0, 70)) for _ in range(3000)
+    ]
     scored = frame(spark, "year_level int, total_enrolled bigint, dropouts bigint, shifters_out bigint", classes)
     scored = scored.withColumns(risk.risk_columns(limits)).withColumn("band", risk.risk_level(thresholds=limits))
     weights = [Fraction(str(weight)) for weight in (limits.dropout_weight, limits.gap_weight, limits.shifter_weight)]

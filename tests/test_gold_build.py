@@ -25,7 +25,7 @@ def assert_complete(warehouse, folder: str) -> None:
     assert_matches_sql(by_natural_key(warehouse, COLLEGE_SUMMARY), gold_sql.GOLD_COLLEGE_SUMMARY, folder)
 
 
-def test_a_refresh_takes_in_late_rows_and_newly_known_keys_and_then_has_nothing_to_do(spark, warehouse, silver, odd_folder):
+def test_a_refresh_takes_in_late_rows_and_newly_known_keys_once(spark, warehouse, silver, odd_folder):
     is_late = F.expr("program_code = 'BSIT' AND academic_year = '2018-2019' AND year_level = 1")
     arrival = F.when(is_late, F.expr("TIMESTAMP '2030-01-01'")).otherwise(F.col("transformed_at"))
     early = silver._replace(

@@ -48,7 +48,8 @@ def test_the_dropout_model_beats_the_mean_without_seeing_the_answer(spark, folde
     assert students @ abs(predicted - actual) < 0.75 * students @ abs(np.average(actual, weights=students) - actual)
 
     altered = silver._replace(outcomes=inflated_in_latest_year(silver.outcomes, "dropouts"))
-    assert rows_of(models.dropout_model(altered, str(tmp_path)).drop("actual_rate")) == rows_of(result.drop("actual_rate"))
+    again = models.dropout_model(altered, str(tmp_path))
+    assert rows_of(again.drop("actual_rate")) == rows_of(result.drop("actual_rate"))
 
 
 def test_peer_groups_are_tight(spark, folder):

@@ -28,7 +28,9 @@ def test_no_candidate_is_missed_at_any_length(spark):
             code = code[:at] + random.choice(["", "A", "X"]) + code[at + random.randint(0, 1) :]
         return code
 
-    catalogue = {"".join(random.choices("AB1é", [9, 9, 9, 1], k=size)) for size in [*range(22), 45, 90] for _ in range(4)}
+    catalogue = {
+        "".join(random.choices("AB1é", [9, 9, 9, 1], k=size)) for size in [*range(22), 45, 90] for _ in range(4)
+    }
     unknown = {mistyped(code) for code in sorted(catalogue) for _ in range(12)} - catalogue - {""}
     expected = []
     for code in unknown:
@@ -37,6 +39,8 @@ def test_no_candidate_is_missed_at_any_length(spark):
         nearest = [known for known in catalogue if distances[known] == least]
         expected.append((code, min(nearest), least, len(nearest)) if least <= 2 else (code, None, None, 0))
 
-    found = nearest_programs(frame(spark, "unknown_code string", zip(unknown)), frame(spark, "program_code string", zip(catalogue)))
+    found = nearest_programs(
+        frame(spark, "unknown_code string", zip(unknown)), frame(spark, "program_code string", zip(catalogue))
+    )
     assert_same_rows(rows_of(found), expected)
     assert {row[2] for row in expected} == {1, 2, None}

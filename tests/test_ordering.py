@@ -30,7 +30,10 @@ def test_totals_carry_across_slices(many_slices):
 
 def test_ranks_carry_across_bands(spark):
     random = Random(2)
-    rows = [(random.choice("aab"), random.choice([-70_000, -1, 0, 5, 65_535, 65_536, 2**40]) + random.randint(0, 2)) for _ in range(200)]
+    rows = [
+        (random.choice("aab"), random.choice([-70_000, -1, 0, 5, 65_535, 65_536, 2**40]) + random.randint(0, 2))
+        for _ in range(200)
+    ]
     expected = {(group, value, 1 + sum(g == group and v > value for g, v in rows)) for group, value in rows}
     assert set(rows_of(ordering.ranks_of_values(frame(spark, "g string, v bigint", rows), ["g"], "v"))) == expected
 
@@ -40,7 +43,9 @@ def test_next_event_is_the_first_at_or_after_each_row(spark):
     rows = [(n, random.choice("aaabc"), minutes(random.randint(0, 80) / 4)) for n in range(150)]
     events = [(random.choice("aaab"), minutes(random.randint(0, 70) / 4)) for _ in range(30)]
     joined = ordering.with_next_event(
-        frame(spark, "n int, k string, since timestamp", rows), frame(spark, "k string, at timestamp", events), ["k"], "since", "at"
+        frame(spark, "n int, k string, since timestamp", rows), frame(
+            spark, "k string, at timestamp", events
+        ), ["k"], "since", "at"
     )
     expected = [(n, min((at for k, at in events if k == key and at >= since), default=None)) for n, key, since in rows]
     assert_same_rows(rows_of(joined, "n", "at"), expected)

@@ -128,7 +128,10 @@ def standardized_rows(spark, folder):
 @pytest.mark.parametrize(
     "query",
     [
-        *(QUERIES[name] for name in ("validate_workbooks", "count_cell_conversion", "risk_summary", "view_program_kpis")),
+        *(
+            QUERIES[name]
+            for name in ("validate_workbooks", "count_cell_conversion", "risk_summary", "view_program_kpis")
+        ),
         standardized_rows,
     ],
 )

@@ -6,7 +6,14 @@ import pytest
 
 from termhouse.plans.silver_merge import merge_silver
 from termhouse.sources.warehouse import Warehouse
-from termhouse.tables import ACADEMIC_PERIODS, BRONZE_ENROLLMENT, PROGRAMS, QUARANTINE, SILVER_ENROLLMENT, TRANSFORMATION_LOG
+from termhouse.tables import (
+    ACADEMIC_PERIODS,
+    BRONZE_ENROLLMENT,
+    PROGRAMS,
+    QUARANTINE,
+    SILVER_ENROLLMENT,
+    TRANSFORMATION_LOG,
+)
 from tests.submissions import USUAL
 from tests.support import frame, minutes, rows_of
 
@@ -21,7 +28,9 @@ class StopsAfterSilver(Warehouse):
 
 def arrive(warehouse: Warehouse, batch: int, *rows: dict) -> None:
     lineage = {"source_file": "a.xlsx", "batch_id": f"b{batch}", "ingested_at": minutes(batch), "is_deleted": False}
-    warehouse.append(BRONZE_ENROLLMENT, frame(warehouse.spark, BRONZE_ENROLLMENT, [USUAL | lineage | row for row in rows]))
+    warehouse.append(
+        BRONZE_ENROLLMENT, frame(warehouse.spark, BRONZE_ENROLLMENT, [USUAL | lineage | row for row in rows])
+    )
 
 
 def test_batches_merge_once_even_across_a_stop(spark, warehouse):
@@ -30,7 +39,9 @@ def test_batches_merge_once_even_across_a_stop(spark, warehouse):
     first_ids = dict(rows_of(warehouse.read(SILVER_ENROLLMENT), "academic_year", "id"))
     untouched_year = warehouse.parts(SILVER_ENROLLMENT)["year=2020"]
 
-    arrive(warehouse, 2, {"total_enrolled": 12, "program_course": "bscs"}, {"program_course": "AB", "semester": "summer"})
+    arrive(
+        warehouse, 2, {"total_enrolled": 12, "program_course": "bscs"}, {"program_course": "AB", "semester": "summer"}
+    )
     with pytest.raises(KeyboardInterrupt):
         merge_silver(StopsAfterSilver(spark, warehouse.root))
     warehouse = Warehouse(spark, warehouse.root)
@@ -46,7 +57,9 @@ def test_batches_merge_once_even_across_a_stop(spark, warehouse):
     assert rows_of(silver, "period_id", "academic_year", "semester") == rows_of(
         warehouse.read(ACADEMIC_PERIODS), "id", "academic_year", "semester"
     )
-    assert set(rows_of(silver, "program_id", "program_code")) == set(rows_of(warehouse.read(PROGRAMS), "id", "program_code"))
+    assert set(rows_of(silver, "program_id", "program_code")) == set(
+        rows_of(warehouse.read(PROGRAMS), "id", "program_code")
+    )
     assert rows_of(warehouse.read(QUARANTINE), "reasons", "semester", "applicants", "total_enrolled") == [
         ("semester,negative_count", " Fall ", -1, None)
     ]

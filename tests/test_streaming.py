@@ -68,7 +68,9 @@ def feed(spark, odd_folder, tmp_path):
 
 
 def test_live_silver_and_totals(feed, odd_folder):
-    warehouse = feed(lambda into, *streams: follow_bronze(into, dict(zip(SHEETS, streams))), BRONZE_ENROLLMENT, BRONZE_OUTCOMES)
+    warehouse = feed(
+        lambda into, *streams: follow_bronze(into, dict(zip(SHEETS, streams))), BRONZE_ENROLLMENT, BRONZE_OUTCOMES
+    )
     outcomes = warehouse.read(LIVE_OUTCOMES).drop("college", "bronze_id")
     assert_matches_sql(outcomes, streams_sql.STREAM_SILVER_UPSERT, odd_folder)
     assert_matches_sql(warehouse.read(LIVE_PROGRAM_TOTALS), streams_sql.STREAM_PROGRAM_TOTALS, odd_folder)

@@ -47,7 +47,8 @@ def test_ids_are_never_used_twice_and_adopted_files_stay_as_they_are(spark, ware
     for texts in (["a", "b"], [], ["c"]):
         warehouse.append(NOTES, notes(spark, *texts))
     ids = dict(rows_of(warehouse.read(NOTES), "note", "id"))
-    assert len(set(ids.values())) == 4 and ids["adopted"] < min(ids["a"], ids["b"]) <= max(ids["a"], ids["b"]) < ids["c"]
+    assert len(set(ids.values())) == 4
+    assert ids["adopted"] < min(ids["a"], ids["b"]) <= max(ids["a"], ids["b"]) < ids["c"]
     warehouse.overwrite(NOTES, notes(spark))
     assert rows_of(spark.read.parquet(source)) == [(70, "adopted")]
 
@@ -70,7 +71,9 @@ def test_scratch_removes_its_own_folder_only(spark):
 
 def test_scratch_follows_the_cluster_setting_and_has_no_local_fallback_there():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:/shared/"}), "x").startswith("hdfs:/shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
