@@ -41,9 +41,9 @@ def _fit_and_predict(rows: DataFrame, features: Sequence[str], label: str, weigh
     )
     # One neutral example lets the fit succeed even when there is no earlier year.
     neutral = rows.sparkSession.sql(f"SELECT array_repeat(0D, {len(features)}) AS features, 0D AS label, 1D AS weight")
-    training = union_all([examples, neutral]).withColumn("features", array_to_vector("features"))
+    training = materialize(union_all([examples, neutral])).withColumn("features", array_to_vector("features"))
     path = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(training.checkpoint()).save(path)
+    LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(training).save(path)
     held_out = rows.where("held_out").withColumn("features", array_to_vector(values))
     return LinearRegressionModel.load(path).transform(held_out)
 

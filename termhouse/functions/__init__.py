@@ -1 +1,5 @@
-"""Business rules as column expressions. Each function takes column names and returns a Column."""
+"""Business rules as column expressions. Each function takes column names and returns a Column.
+
+Longer formulas are written as one SQL expression: built from Column operators, each would cost hundreds of
+calls into the JVM before the query even starts. Functions whose names end in ``_sql`` return such text.
+"""

@@ -19,22 +19,14 @@ def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().drop("count")
 
 
-def key_hash(key: Sequence[str]) -> str:
-    """SQL for a hash to put before a long key, so that sorts settle nearly every comparison on one number.
-
-    Its upper half depends on the first column alone. Related rows thus stay together, and compress well.
-    """
-    return f"shiftleft(bigint(hash({key[0]})), 32) | shiftrightunsigned(xxhash64({', '.join(key)}), 32)"
-
-
 def skew_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold any share, with a ``lookup`` that has each key once.
 
     Spark broadcasts the lookup if it is small, and otherwise splits an oversized partition over many tasks. But
     it splits only if both sides come straight from a shuffle and nothing later relies on their partitioning,
-    which rules out the usual "aggregate and join back". Joining on the key's hash as well ensures both.
+    which rules out the usual "aggregate and join back". Joining on one redundant column more ensures both.
     """
-    hashed = f"{key_hash(key)} AS join_hash"
+    hashed = f"hash({key[0]}) AS join_hash"
     joined = rows.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), ["join_hash", *key], how)
     return joined.drop("join_hash")
 

@@ -1,10 +1,13 @@
 """Finding the catalogue codes nearest to mistyped ones, without comparing all pairs.
 
 Cut a catalogue code into a fixed number of chunks. Two edits can spoil at most two of them, so a code within
-distance 2 agrees with it on everything outside some two chunks. Each catalogue code is filed under what is
-left of it for every choice of spoiled chunks; each unknown code looks up the same remainders, for every way
-in which the edits could have changed the chunks' lengths. Codes meet only if they agree on nearly all their
-characters, no candidate is missed, and the work per code grows only linearly with its length.
+distance 2 agrees with it on everything outside some two chunks. Each catalogue code is filed under a signature
+of what is left of it, for every choice of spoiled chunks. Each unknown code looks up the same signatures, for
+every way in which the edits could have changed the chunks' lengths. No candidate is missed, and the work per
+code grows only linearly with its length.
+
+Many long codes may differ only within two chunks. Such a crowd is not compared pair by pair: the same cut is
+applied again to those two chunks alone, until the crowd has dispersed or only true neighbours are left.
 """
 
 from __future__ import annotations
@@ -12,16 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termhouse.operators.common import skew_join, union_all
 from termhouse.sources.scratch import materialize
 
 CHUNKS = 9
+CROWD = 100
 
 
-def _signatures(codes: DataFrame, code: str, distance: int, edited: bool) -> DataFrame:
-    """Hashes of a code without the chunks ``first`` and ``second``.
+def _cut(codes: DataFrame, distance: int, edited: bool) -> DataFrame:
+    """For every choice of the chunks ``first`` and ``second`` of ``text``, hash the rest into ``signature``.
 
-    An ``edited`` code tries each way in which those may have grown by -1, 0 or 1. For distance 1, the second
-    chunk lies past the end and is empty.
+    The two chunks become the new ``text``. An ``edited`` code tries each way in which they may have grown by
+    -1, 0 or 1. For distance 1, the second chunk lies past the end and is empty.
     """
     growths = "array(-1, 0, 1)" if edited else "array(0)"
     seconds = f"sequence(first + 1, {CHUNKS - 1})" if distance == 2 else f"array({CHUNKS})"
@@ -30,24 +35,58 @@ def _signatures(codes: DataFrame, code: str, distance: int, edited: bool) -> Dat
     def start_of(chunk: str) -> str:
         return f"int(least({chunk}, {CHUNKS}) * size div {CHUNKS})"
 
-    before = f"left({code}, {start_of('first')})"
-    between = f"substr({code}, {start_of('first + 1')} + growth + 1, {start_of('second')} - {start_of('first + 1')})"
-    after = f"right({code}, size - {start_of('second + 1')})"
+    borders = [
+        "0",
+        start_of("first"),
+        f"{start_of('first + 1')} + growth",
+        f"{start_of('second')} + growth",
+        f"{start_of('second + 1')} + growth + second_growth",
+        "length(text)",
+    ]
+    before, first, between, second, after = (
+        f"substr(text, {start} + 1, {end} - ({start}))" for start, end in zip(borders, borders[1:])
+    )
     return (
-        codes.selectExpr(code, f"explode(sequence(0, {CHUNKS - distance})) AS first")
+        codes.selectExpr("*", f"explode(sequence(0, {CHUNKS - distance})) AS first")
         .selectExpr("*", f"explode({seconds}) AS second")
         .selectExpr("*", f"explode({growths}) AS growth")
         .selectExpr("*", f"explode({second_growths}) AS second_growth")
-        .selectExpr("*", f"length({code}) - growth - second_growth AS size")
-        .selectExpr(code, f"xxhash64(size, first, second, {before}, {between}, {after}) AS signature")
+        .selectExpr("*", "length(text) - growth - second_growth AS size")
+        .withColumns(
+            {
+                "signature": F.expr(f"xxhash64(signature, size, first, second, {before}, {between}, {after})"),
+                "text": F.expr(f"concat({first}, {second})"),
+            }
+        )
+        .select(*codes.columns)
     )
 
 
-def _candidates(unknown: DataFrame, catalogue: DataFrame, distance: int) -> DataFrame:
+def candidate_pairs(unknown: DataFrame, programs: DataFrame, distance: int, crowd: int = CROWD) -> DataFrame:
+    """Pairs of ``unknown_code`` and ``program_code``, some repeated, among which are all within ``distance``."""
+    probes = unknown.selectExpr("unknown_code", "unknown_code AS text", "0L AS signature")
+    entries = programs.selectExpr("program_code", "program_code AS text", "0L AS signature")
+    pairs = []
+    while True:
+        probes, entries = _cut(probes, distance, edited=True), _cut(entries, distance, edited=False)
+        crowds = entries.where(f"length(text) > {distance}").groupBy("signature").count().where(f"count > {crowd}")
+        if crowds.isEmpty():
+            return union_all([*pairs, _meeting(probes, entries)])
+        crowds = materialize(crowds)
+        pairs.append(_meeting(probes, skew_join(entries, crowds, ["signature"], "left_anti")))
+        probes, entries = (
+            materialize(skew_join(side, crowds, ["signature"], "left_semi")) for side in (probes, entries)
+        )
+
+
+def _meeting(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    # Each code turns into dozens of signatures, which the size estimate behind a broadcast would miss.
+    return probes.join(entries.hint("merge"), "signature").select("unknown_code", "program_code")
+
+
+def _nearest(unknown: DataFrame, programs: DataFrame, distance: int, crowd: int) -> DataFrame:
     return (
-        _signatures(unknown, "unknown_code", distance, edited=True)
-        # Each code turns into dozens of signatures, which the planner's size estimate would miss.
-        .join(_signatures(catalogue, "program_code", distance, edited=False).hint("merge"), "signature")
+        candidate_pairs(unknown, programs, distance, crowd)
         .where(f"levenshtein(unknown_code, program_code, {distance}) = {distance}")
         .groupBy("unknown_code")
         .agg(
@@ -58,13 +97,13 @@ def _candidates(unknown: DataFrame, catalogue: DataFrame, distance: int) -> Data
     )
 
 
-def nearest_programs(unknown: DataFrame, programs: DataFrame) -> DataFrame:
+def nearest_programs(unknown: DataFrame, programs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """For each ``unknown_code``, the smallest of the nearest catalogue codes within edit distance 2.
 
     Most slips are a single edit, and far more codes lie two edits away than one. So the wider search runs only
     for the codes that the narrow one leaves without a candidate.
     """
     unknown = materialize(unknown)
-    near = materialize(_candidates(unknown, programs, 1))
-    farther = _candidates(unknown.join(near, "unknown_code", "left_anti"), programs, 2)
+    near = materialize(_nearest(unknown, programs, 1, crowd))
+    farther = _nearest(unknown.join(near, "unknown_code", "left_anti"), programs, 2, crowd)
     return unknown.join(near.unionByName(farther), "unknown_code", "left").fillna({"candidate_count": 0})

@@ -14,19 +14,18 @@ from termhouse.functions.text import labels_where, trimmed_or_null
 from termhouse.operators.common import (
     computed_once,
     distinct_keys,
+    having_keys_in,
     is_done,
-    key_hash,
     lacking_keys_in,
     skew_join,
     union_all,
 )
 from termhouse.operators.totals import calendar
-from termhouse.tables import ALL_COUNTS, NATURAL_KEY, PERIOD, TEXT_COLUMNS
+from termhouse.tables import ALL_COUNTS, PERIOD, TEXT_COLUMNS
 from termhouse.template import SHEETS, Sheet
 
-KEY_BY_PROGRAM = list(dict.fromkeys(["program_code", *NATURAL_KEY]))
-KEY_HASH = f"{key_hash(KEY_BY_PROGRAM)} AS key_hash"
-MATCHING_KEY = ["key_hash", *NATURAL_KEY]
+# The natural key with its most selective column first, on which sorts then settle nearly every comparison.
+MATCHING_KEY = ["program_code", *PERIOD, "major", "year_level", "gender"]
 
 
 def with_period(rows: DataFrame, year: str = "academic_year", semester: str = "semester") -> DataFrame:
@@ -66,16 +65,15 @@ def standardize(bronze: DataFrame, sheet: Sheet) -> DataFrame:
     faults = {column: f"{column} IS NULL" for column in (*PERIOD, "program_code", "year_level", "college")}
     faults["negative_count"] = f"least({', '.join(sheet.counts)}) < 0"
     return (
-        read_spellings(bronze.selectExpr("*", f"struct({', '.join(sheet.columns)}) AS original"))
+        read_spellings(bronze.selectExpr("*", f"struct(source_file, {', '.join(sheet.columns)}) AS original"))
         .withColumn("reasons", labels_where(faults))
         .selectExpr(
-            "id", "batch_id", "source_file", "ingested_at", *PERIOD, "year_start", "year_end",
+            "id", "batch_id", "ingested_at", *PERIOD, "year_start", "year_end",
             "program_code", "program_name", "college", "coalesce(major, '') AS major", "year_level", "gender",
             *(f"coalesce({count}, 0) AS {count}" for count in sheet.counts),
             "reasons",
             "CASE WHEN reasons != '' THEN original END AS original",
         )
-        .selectExpr("*", KEY_HASH)
     )
 
 
@@ -85,11 +83,11 @@ def clean(standardized: DataFrame) -> DataFrame:
 
 def quarantined(standardized: DataFrame, sheet: Sheet) -> DataFrame:
     """The unclean rows as they were typed, with every reason."""
-    judged = computed_once(standardized.select("id", "batch_id", "source_file", "reasons", "ingested_at", "original"))
+    judged = computed_once(standardized.select("id", "batch_id", "reasons", "ingested_at", "original"))
     return judged.where("reasons != ''").selectExpr(
         f"'{sheet.bronze.name}' AS source_table",
         "* EXCEPT (original)",
-        *(f"original.{column}" for column in TEXT_COLUMNS),
+        *(f"original.{column}" for column in ("source_file", *TEXT_COLUMNS)),
         *(f"original.{count}" if count in sheet.counts else f"int(NULL) AS {count}" for count in ALL_COUNTS),
     )
 
@@ -142,20 +140,25 @@ def new_programs(standardized: Mapping[Sheet, DataFrame], known: DataFrame, dura
     )
 
 
-def with_matching_key(stored: DataFrame) -> DataFrame:
+def _with_matching_key(stored: DataFrame) -> DataFrame:
     """Spell a stored row's key as incoming rows do, keeping what it really says in ``stored_*``."""
     return stored.selectExpr(
         "* EXCEPT (major, gender)",
         "major AS stored_major", "gender AS stored_gender",
         "coalesce(major, '') AS major", f"coalesce(gender, '{NOT_SPECIFIED}') AS gender",
-    ).selectExpr("*", KEY_HASH)
+    )
+
+
+def replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows whose natural key an incoming row has, with that key spelled as incoming rows spell it."""
+    return having_keys_in(_with_matching_key(stored), incoming, MATCHING_KEY)
 
 
 def not_replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows, exactly as they are, whose natural key no incoming row has."""
     return (
-        lacking_keys_in(with_matching_key(stored), incoming, KEY_BY_PROGRAM)
-        .drop("key_hash", "major", "gender")
+        lacking_keys_in(_with_matching_key(stored), incoming, MATCHING_KEY)
+        .drop("major", "gender")
         .withColumnsRenamed({"stored_major": "major", "stored_gender": "gender"})
     )
 
@@ -173,11 +176,12 @@ def merge(
     A replacing row takes over the lowest id among those it replaces; an inserted row has no id yet.
     The lookups must already know every period and program of the clean rows.
     """
-    replaced = with_matching_key(stored).groupBy(*MATCHING_KEY).agg(F.min("id").alias("id"))
+    arrived = clean(standardized)
+    inherited_ids = replaced(stored, arrived).groupBy(*MATCHING_KEY).agg(F.min("id").alias("id"))
     incoming = (
-        latest_per_key(clean(standardized), sheet)
+        latest_per_key(arrived, sheet)
         .drop("id", "ingested_at")
-        .join(replaced, MATCHING_KEY, "left")
+        .join(inherited_ids, MATCHING_KEY, "left")
         .join(calendar(academic_periods, *PERIOD, "id AS period_id"), list(PERIOD))
         .transform(skew_join, programs.selectExpr("program_code", "id AS program_id"), ["program_code"])
         .withColumnRenamed("batch_id", "bronze_batch_id")
@@ -189,7 +193,7 @@ def merge(
             }
         )
     )
-    merged = union_all([not_replaced(stored, clean(standardized)), incoming])
+    merged = union_all([not_replaced(stored, arrived), incoming])
     if "acceptance_rate" in sheet.silver.columns:
         return merged.withColumn("acceptance_rate", rates.acceptance_rate())
     return merged
@@ -201,11 +205,12 @@ def merge_audit(stored: DataFrame, standardized: DataFrame, sheet: Sheet) -> Dat
     A batch applies its last clean row per key. The first batch to apply a key that isn't stored inserts it,
     and every other application is an update.
     """
-    applied = clean(standardized).groupBy(*MATCHING_KEY, "batch_id").agg(F.expr("max(struct(ingested_at, id)) AS at"))
+    arrived = clean(standardized)
+    applied = arrived.groupBy(*MATCHING_KEY, "batch_id").agg(F.expr("max(struct(ingested_at, id)) AS at"))
     inserted = (
         applied.groupBy(*MATCHING_KEY)
         .agg(F.expr("min_by(batch_id, at) AS batch_id"))
-        .join(distinct_keys(with_matching_key(stored), MATCHING_KEY), MATCHING_KEY, "left_anti")
+        .join(distinct_keys(replaced(stored, arrived), MATCHING_KEY), MATCHING_KEY, "left_anti")
     )
     tallies = (
         standardized.select("batch_id", "reasons"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.functions import rates, risk, standing
-from termhouse.operators.totals import Silver, program_totals, totals
+from termhouse.operators.totals import Silver, program_histories, program_totals, totals
 from termhouse.tables import CLASS, GROUP, PERIOD, PROGRAM_PERIOD
 from termhouse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -23,7 +23,7 @@ def status_flags(silver: Silver, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
 def status_counts(silver: Silver, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Groups, programs and students per college, period and status. A group counts under each of its statuses."""
     return (
-        program_totals(silver, (*PERIOD, "year_level", "gender"), _STATUS_COUNTS, ["college"])
+        program_histories(silver, (*PERIOD, "year_level", "gender"), _STATUS_COUNTS, ["college"])
         .withColumn("status", F.explode(F.split(standing.statuses(thresholds), ",")))
         .where("status != ''")
         .groupBy("college", *PERIOD, "status")

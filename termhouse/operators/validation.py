@@ -290,4 +290,4 @@ def duplicate_row_findings(inbox: Inbox) -> DataFrame:
     """
     fingerprints = _fingerprints(inbox.rows)
     repeated = _repeated_rows(fingerprints).join(sheets.present_sheets(inbox.workbooks).select(*SHEET), SHEET)
-    return skew_join(fingerprints, repeated, [*SHEET, "fingerprint"]).where("row_no > first_row_no").drop("fingerprint")
+    return skew_join(fingerprints, repeated, ["fingerprint", *SHEET]).where("row_no > first_row_no").drop("fingerprint")

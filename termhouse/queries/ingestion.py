@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from termhouse.operators import audits, bronze, ledger, sheets, validation
-from termhouse.operators.common import union_all
+from termhouse.operators.common import having_keys_in, union_all
 from termhouse.operators.sheets import Inbox
 from termhouse.plans import bronze_load
 from termhouse.sources.scratch import materialize
@@ -86,8 +86,10 @@ def count_cell_conversion(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     inbox = Inbox.read(snapshot)
     submitted = sheets.present_sheets(inbox.workbooks)
-    snapshot.working_copy().append(REJECTED_ROWS, bronze.rejected_rows(submitted, inbox.rows))
-    return bronze.count_conversions(submitted, inbox.rows)
+    conversions = materialize(bronze.count_conversions(submitted, inbox.rows))
+    with_rejects = having_keys_in(submitted, conversions.where("row_rejected"), sheets.SHEET)
+    snapshot.working_copy().append(REJECTED_ROWS, bronze.rejected_rows(with_rejects, inbox.rows))
+    return conversions
 
 
 def export_hash_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and an interrupted overwrite loses the table.
 So every write goes to a new folder, and a numbered JSON listing says which folders, called *parts*, make up
-each table. Publishing the next listing switches all tables at once. One job writes at a time.
+each table. Publishing the next listing switches all tables at once.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -20,6 +22,7 @@ from termhouse.sources.files import Files, literal_path
 from termhouse.tables import Table
 
 _ADOPTED = "adopted-"
+_PUBLISHING = Lock()
 
 
 def scan(spark: SparkSession, table: Table, paths: Iterable[str]) -> DataFrame:
@@ -30,19 +33,26 @@ def scan(spark: SparkSession, table: Table, paths: Iterable[str]) -> DataFrame:
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job changed a table that this one has written too. Nothing was published; run the job again."""
+
+
 class Warehouse:
-    """The tables under ``root``, as last published. A folder that doesn't exist yet is an empty warehouse."""
+    """One job's view of the tables under ``root``. A folder that doesn't exist yet is an empty warehouse.
+
+    Jobs may run side by side, each with a view of its own, as long as they write different tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._files = Files(spark, self.root)
+        self._files = Files(spark, root)
+        self.root = self._files.qualified(root)
+        self._listing = self._latest_listing()
         self._in_transaction = False
-        latest = self._files.last_name(f"{self.root}/listings", "*.json")
-        if latest:
-            self._listing = json.loads(self._files.read_text(f"{self.root}/listings/{latest}"))
-        else:
-            self._listing = {"version": 0, "parts": {}, "ids": {}, "marks": {}}
+
+    def reopened(self) -> Warehouse:
+        """A new view, which includes whatever other jobs have published in the meantime."""
+        return Warehouse(self.spark, self.root)
 
     @property
     def version(self) -> int:
@@ -55,16 +65,14 @@ class Warehouse:
         if self._in_transaction:
             yield
             return
-        before = json.dumps(self._listing)
+        before = deepcopy(self._listing)
         self._in_transaction = True
         try:
             yield
-            if json.dumps(self._listing) != before:
-                self._listing["version"] += 1
-                path = f"{self.root}/listings/{self._listing['version']:012d}.json"
-                self._files.publish_text(path, json.dumps(self._listing, indent=1))
+            if self._listing != before:
+                self._publish(before)
         except BaseException:
-            self._listing = json.loads(before)
+            self._listing = before
             raise
         finally:
             self._in_transaction = False
@@ -79,7 +87,7 @@ class Warehouse:
 
     def parts(self, table: Table) -> dict[str, str]:
         """The table's folders by part name: one per append, or one per year if it is stored by year."""
-        return dict(self._listing["parts"].get(table.name, {}))
+        return {part: self._located(path) for part, path in self._listing["parts"].get(table.name, {}).items()}
 
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its parts. Later writes don't change what the DataFrame holds."""
@@ -89,8 +97,10 @@ class Warehouse:
     def last_id(self, table: Table) -> int:
         """The highest id in use. Ids only grow, so only the latest write has to be looked at."""
         floor, folders = self._listing["ids"].get(table.name, (0, []))
-        highest = scan(self.spark, table, folders).agg(F.max(table.id_column)).first()[0] if folders else None
-        return max(floor, highest or 0)
+        if not folders:
+            return floor
+        latest_write = scan(self.spark, table, map(self._located, folders))
+        return max(floor, latest_write.agg(F.max(table.id_column)).first()[0] or 0)
 
     def parts_for(self, table: Table, rows: DataFrame) -> list[str]:
         """The parts in which ``rows`` belong: those of their years, or all if the table isn't split by year."""
@@ -112,13 +122,14 @@ class Warehouse:
 
     def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor ever changed."""
+        located = [Files(self.spark, path).qualified(path) for path in paths]
         with self.transaction():
-            self._listing["parts"][table.name] = {f"{_ADOPTED}{uuid4().hex}": path for path in paths}
-            self._listing["ids"][table.name] = (0, paths)
+            self._listing["parts"][table.name] = {f"{_ADOPTED}{uuid4().hex}": path for path in located}
+            self._listing["ids"][table.name] = [0, located]
 
     def clear(self, table: Table) -> None:
         with self.transaction():
-            self._listing["parts"].pop(table.name, None)
+            self._listing["parts"][table.name] = {}
 
     def append(self, table: Table, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add rows as a new part, which may be given a name."""
@@ -141,19 +152,19 @@ class Warehouse:
         """Store ``rows`` in place of ``parts``, and return them as stored."""
         last_id = self.last_id(table) if table.id_column else 0
         written = self._write(table, rows, last_id, name)
-        replaced = set(parts)
-        remaining = {part: folder for part, folder in self.parts(table).items() if part not in replaced}
+        stored, replaced = self._listing["parts"].get(table.name, {}), set(parts)
+        remaining = {part: folder for part, folder in stored.items() if part not in replaced}
         if clashes := remaining.keys() & written.keys():
             raise ValueError(f"{table.name} already has the parts {sorted(clashes)}")
         with self.transaction():
             self._listing["parts"][table.name] = remaining | written
             if table.id_column:
-                self._listing["ids"][table.name] = (last_id, list(written.values()))
-        return scan(self.spark, table, written.values())
+                self._listing["ids"][table.name] = [last_id, list(written.values())]
+        return scan(self.spark, table, map(self._located, written.values()))
 
     def _write(self, table: Table, rows: DataFrame, last_id: int, name: str | None) -> dict[str, str]:
         write_id = uuid4().hex
-        folder = f"{self.root}/{table.name.replace('.', '/')}/{write_id}"
+        folder = f"./{table.name.replace('.', '/')}/{write_id}"
         values = {column: column for column in table.columns}
         if table.id_column and table.id_column not in rows.columns:
             values[table.id_column] = "NULL"
@@ -165,7 +176,31 @@ class Warehouse:
             fresh = f"{last_id}L + 1 + monotonically_increasing_id()"
             rows = rows.withColumn(table.id_column, F.expr(f"coalesce({table.id_column}, {fresh})"))
         if not table.year:
-            rows.write.parquet(folder)
+            rows.write.parquet(self._located(folder))
             return {name or write_id: folder}
-        rows.write.partitionBy("year").parquet(folder)
-        return {year: f"{folder}/{year}" for year in self._files.names(folder, "year=*")}
+        rows.write.partitionBy("year").parquet(self._located(folder))
+        return {year: f"{folder}/{year}" for year in self._files.names(self._located(folder), "year=*")}
+
+    def _located(self, path: str) -> str:
+        """The warehouse lists its own folders relative to its root, so that it can be copied or moved."""
+        return self.root + path[1:] if path.startswith("./") else path
+
+    def _latest_listing(self) -> dict[str, Any]:
+        if name := self._files.last_name(f"{self.root}/listings", "*.json"):
+            return json.loads(self._files.read_text(f"{self.root}/listings/{name}"))
+        return {"version": 0, "parts": {}, "ids": {}, "marks": {}}
+
+    def _publish(self, before: dict[str, Any]) -> None:
+        """Apply this view's changes since ``before`` to the latest listing, and store that as the next one."""
+        with _PUBLISHING:
+            latest = self._latest_listing()
+            for section in ("parts", "ids", "marks"):
+                for name, value in self._listing[section].items():
+                    if value != before[section].get(name):
+                        if latest[section].get(name) != before[section].get(name):
+                            raise ConcurrentWrite(f"another job has changed {name}")
+                        latest[section][name] = value
+            latest["version"] += 1
+            path = f"{self.root}/listings/{latest['version']:012d}.json"
+            self._files.publish_text(path, json.dumps(latest, indent=1))
+        self._listing = latest

@@ -23,7 +23,7 @@ def pick_up_exports(
     copy loads anything twice.
     """
 
-    def load(delivered: DataFrame, scratch: Scratch) -> None:
+    def load(warehouse: Warehouse, delivered: DataFrame, scratch: Scratch) -> None:
         empty = folder.empty_files(csv_exports.PATTERN).join(warehouse.read(LOAD_DECISIONS), "source_file", "left_anti")
         exports = csv_exports.parse(delivered, empty, scratch)
         if not exports.files.isEmpty():

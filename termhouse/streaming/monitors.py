@@ -35,7 +35,7 @@ def daily_loads(ingestion_log: DataFrame) -> DataFrame:
 def monitor_ingestion(warehouse: Warehouse, ingestion_log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``daily_loads`` stored. Spark's state is two rows a day; only the days that changed are upserted."""
 
-    def store(changed_days: DataFrame, scratch: Scratch) -> None:
+    def store(warehouse: Warehouse, changed_days: DataFrame, scratch: Scratch) -> None:
         warehouse.upsert(DAILY_LOADS, scratch.materialize(changed_days))
 
     return increments.start(daily_loads(ingestion_log), warehouse, "ingestion_monitor", store, every, "update")
@@ -77,7 +77,7 @@ def monitor_transformation_delay(
     )
     load_year = F.year(periods.utc_date("loaded_at"))
 
-    def match(increment: DataFrame, scratch: Scratch) -> None:
+    def match(warehouse: Warehouse, increment: DataFrame, scratch: Scratch) -> None:
         arrived = scratch.materialize(increment)
         new_runs = arrived.where("log_id IS NULL").select(*runs.columns)
         earlier_runs = having_keys_in(warehouse.read(FINISHED_RUNS), arrived, _BATCH)

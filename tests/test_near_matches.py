@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from random import Random
 
-from termhouse.operators.near_matches import nearest_programs
+import pytest
+
+from termhouse.operators.near_matches import CROWD, candidate_pairs, nearest_programs
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -19,7 +21,12 @@ def distance(left: str, right: str) -> int:
     return costs[-1]
 
 
-def test_no_candidate_is_missed_at_any_length(spark):
+def code_frames(spark, unknown, catalogue):
+    return frame(spark, "unknown_code string", zip(unknown)), frame(spark, "program_code string", zip(catalogue))
+
+
+@pytest.mark.parametrize("crowd", [CROWD, 0], ids=["direct", "refined"])
+def test_no_candidate_is_missed_at_any_length(spark, crowd):
     random = Random(7)
 
     def mistyped(code: str) -> str:
@@ -39,8 +46,18 @@ def test_no_candidate_is_missed_at_any_length(spark):
         nearest = [known for known in catalogue if distances[known] == least]
         expected.append((code, min(nearest), least, len(nearest)) if least <= 2 else (code, None, None, 0))
 
-    found = nearest_programs(
-        frame(spark, "unknown_code string", zip(unknown)), frame(spark, "program_code string", zip(catalogue))
-    )
+    found = nearest_programs(*code_frames(spark, unknown, catalogue), crowd=crowd)
     assert_same_rows(rows_of(found), expected)
     assert {row[2] for row in expected} == {1, 2, None}
+
+
+def test_codes_that_share_a_long_prefix_are_not_all_compared(spark):
+    random = Random(8)
+    catalogue = sorted({"BACHELOROFSCIENCE" * 4 + "".join(random.choices("ABCDEFGH", k=7)) for _ in range(300)})
+    unknown = [code[:-2] + "XY" for code in catalogue[::6]]
+    pairs = candidate_pairs(*code_frames(spark, unknown, catalogue), distance=2).distinct()
+    compared = set(rows_of(pairs))
+    assert compared >= {
+        (code, known) for code in unknown for known in catalogue if distance(code[-9:], known[-9:]) <= 2
+    }
+    assert len(compared) < 3 * len(unknown)

@@ -44,7 +44,7 @@ def test_batches_merge_once_even_across_a_stop(spark, warehouse):
     )
     with pytest.raises(KeyboardInterrupt):
         merge_silver(StopsAfterSilver(spark, warehouse.root))
-    warehouse = Warehouse(spark, warehouse.root)
+    warehouse = warehouse.reopened()
     assert rows_of(warehouse.read(SILVER_ENROLLMENT), "total_enrolled") == [(0,), (10,)]
 
     merge_silver(warehouse)

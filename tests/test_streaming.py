@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from termhouse.operators import ledger
 from termhouse.queries import cleaning_sql, streams_sql
+from termhouse.sources.files import Files
 from termhouse.sources.folder import Folder
 from termhouse.sources.snapshot import Snapshot
 from termhouse.sources.warehouse import Warehouse
@@ -34,58 +37,60 @@ from tests.support import assert_matches_sql, rows_of
 WAVES = 3
 
 
-def stopping_after_publishing(warehouse: Warehouse) -> Warehouse:
-    """The job dies once its tables are published, but before Spark has noted that the increment is done."""
-    publish = warehouse._files.publish_text
+def start_all(spark, warehouse: Warehouse, arrivals: Path) -> list[StreamingQuery]:
+    stream = Snapshot(spark, str(arrivals)).stream
+    return [
+        follow_bronze(warehouse, {sheet: stream(sheet.bronze) for sheet in SHEETS}),
+        monitors.monitor_ingestion(warehouse, stream(INGESTION_LOG)),
+        monitors.monitor_transformation_delay(warehouse, stream(INGESTION_LOG), stream(TRANSFORMATION_LOG)),
+    ]
 
-    def publish_and_stop(path: str, text: str) -> None:
-        publish(path, text)
-        raise OSError("stopped")
 
-    warehouse._files.publish_text = publish_and_stop
-    return warehouse
+@pytest.fixture(scope="module")
+def fed(spark, odd_folder, tmp_path_factory) -> Warehouse:
+    """One warehouse that three streams have written side by side.
 
+    In the second wave each job dies once its tables are published, but before Spark has noted that it is done.
+    """
+    warehouse, arrivals = Warehouse(spark, str(tmp_path_factory.mktemp("live"))), tmp_path_factory.mktemp("arrivals")
+    publish = Files.publish_text
 
-@pytest.fixture
-def feed(spark, odd_folder, tmp_path):
-    def in_waves(start, *tables) -> Warehouse:
-        root, arrivals = str(tmp_path / "warehouse"), tmp_path / "arrivals"
-        for wave in range(WAVES):
-            for table in tables:
-                name = f"{table.dataset}.parquet"
-                (arrivals / name).mkdir(parents=True, exist_ok=True)
-                pq.write_table(pq.read_table(Path(odd_folder, name))[wave::WAVES], arrivals / name / f"{wave}.parquet")
-            streams = [Snapshot(spark, str(arrivals)).stream(table) for table in tables]
-            if wave == 1:
-                with pytest.raises(StreamingQueryException):
-                    start(stopping_after_publishing(Warehouse(spark, root)), *streams).awaitTermination()
-            else:
-                start(Warehouse(spark, root), *streams).awaitTermination()
-            assert Warehouse(spark, root).version == wave + 1
-        return Warehouse(spark, root)
+    def publish_and_stop(files: Files, path: str, text: str) -> None:
+        publish(files, path, text)
+        raise OSError("stopped")
 
-    return in_waves
+    for wave in range(WAVES):
+        for table in (BRONZE_ENROLLMENT, BRONZE_OUTCOMES, INGESTION_LOG, TRANSFORMATION_LOG):
+            name = f"{table.dataset}.parquet"
+            (arrivals / name).mkdir(exist_ok=True)
+            pq.write_table(pq.read_table(Path(odd_folder, name))[wave::WAVES], arrivals / name / f"{wave}.parquet")
+        with pytest.MonkeyPatch.context() as patch:
+            if wave == 1:
+                patch.setattr(Files, "publish_text", publish_and_stop)
+            for query in start_all(spark, warehouse, arrivals):
+                with pytest.raises(StreamingQueryException, match="stopped") if wave == 1 else nullcontext():
+                    query.awaitTermination()
+        assert warehouse.reopened().version == 3 * (wave + 1)
+    return warehouse.reopened()
 
 
-def test_live_silver_and_totals(feed, odd_folder):
-    warehouse = feed(
-        lambda into, *streams: follow_bronze(into, dict(zip(SHEETS, streams))), BRONZE_ENROLLMENT, BRONZE_OUTCOMES
-    )
-    outcomes = warehouse.read(LIVE_OUTCOMES).drop("college", "bronze_id")
+def test_live_silver(fed, odd_folder):
+    outcomes = fed.read(LIVE_OUTCOMES).drop("college", "bronze_id")
     assert_matches_sql(outcomes, streams_sql.STREAM_SILVER_UPSERT, odd_folder)
-    assert_matches_sql(warehouse.read(LIVE_PROGRAM_TOTALS), streams_sql.STREAM_PROGRAM_TOTALS, odd_folder)
-    quarantined = warehouse.read(LIVE_QUARANTINE).select("source_table", "id", "batch_id", "source_file", "reasons")
+    quarantined = fed.read(LIVE_QUARANTINE).select("source_table", "id", "batch_id", "source_file", "reasons")
     assert_matches_sql(quarantined, cleaning_sql.SILVER_QUARANTINE, odd_folder)
 
 
-def test_ingestion_monitor(feed, odd_folder):
-    warehouse = feed(monitors.monitor_ingestion, INGESTION_LOG)
-    assert_matches_sql(warehouse.read(DAILY_LOADS), streams_sql.STREAM_INGESTION_MONITOR, odd_folder)
+def test_live_totals(fed, odd_folder):
+    assert_matches_sql(fed.read(LIVE_PROGRAM_TOTALS), streams_sql.STREAM_PROGRAM_TOTALS, odd_folder)
+
+
+def test_ingestion_monitor(fed, odd_folder):
+    assert_matches_sql(fed.read(DAILY_LOADS), streams_sql.STREAM_INGESTION_MONITOR, odd_folder)
 
 
-def test_transformation_delay_monitor(feed, odd_folder):
-    warehouse = feed(monitors.monitor_transformation_delay, INGESTION_LOG, TRANSFORMATION_LOG)
-    delays = warehouse.read(TRANSFORMATION_DELAYS).drop("load_year")
+def test_transformation_delay_monitor(fed, odd_folder):
+    delays = fed.read(TRANSFORMATION_DELAYS).drop("load_year")
     assert_matches_sql(delays, streams_sql.STREAM_TRANSFORMATION_DELAY, odd_folder)
 
 
@@ -93,9 +98,8 @@ def test_export_pickup_loads_each_content_once(spark, warehouse, tmp_path):
     inbox = tmp_path / "exports"
 
     def restart() -> Warehouse:
-        reopened = Warehouse(spark, warehouse.root)
-        pick_up_exports(reopened, Folder(spark, str(inbox))).awaitTermination()
-        return reopened
+        pick_up_exports(warehouse.reopened(), Folder(spark, str(inbox))).awaitTermination()
+        return warehouse.reopened()
 
     lines = sheet_lines(ENROLLMENT, {}, {"applicants": "3000000000"})
     deliver(inbox, ENROLLMENT, "first", lines)

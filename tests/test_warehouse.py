@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from termhouse.sources.scratch import Scratch, scratch_folder
-from termhouse.sources.warehouse import Warehouse
+from termhouse.sources.warehouse import ConcurrentWrite, Warehouse
 from termhouse.tables import Table
 from tests.support import frame, rows_of
 
@@ -26,18 +27,26 @@ def test_a_failed_transaction_publishes_nothing(spark, warehouse):
         warehouse.overwrite(NOTES, notes(spark, "lost"))
         warehouse.set_mark("progress", 1)
         assert rows_of(warehouse.read(NOTES), "note") == [("lost",)]
-        assert rows_of(Warehouse(spark, warehouse.root).read(NOTES), "note") == [("kept",)]
+        assert rows_of(warehouse.reopened().read(NOTES), "note") == [("kept",)]
         raise KeyboardInterrupt
-    for view in (warehouse, Warehouse(spark, warehouse.root)):
+    for view in (warehouse, warehouse.reopened()):
         assert (rows_of(view.read(NOTES), "note"), view.mark("progress")) == ([("kept",)], None)
 
 
-def test_a_second_writer_is_refused(spark, warehouse):
-    rival = Warehouse(spark, warehouse.root)
-    warehouse.set_mark("winner", "first")
-    with pytest.raises(FileExistsError):
-        rival.set_mark("winner", "second")
-    assert Warehouse(spark, warehouse.root).mark("winner") == "first"
+def test_jobs_may_write_different_tables_side_by_side_but_not_the_same(spark, warehouse):
+    neighbour, rival = warehouse.reopened(), warehouse.reopened()
+    warehouse.append(NOTES, notes(spark, "first"))
+    neighbour.upsert(YEARLY, frame(spark, YEARLY, [("a", 2020, 1)]))
+    with pytest.raises(ConcurrentWrite, match=NOTES.name):
+        rival.append(NOTES, notes(spark, "second"))
+    assert rows_of(warehouse.reopened().read(NOTES), "note") == [("first",)]
+    assert rows_of(warehouse.reopened().read(YEARLY)) == [("a", 2020, 1)]
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "original")).append(NOTES, notes(spark, "a"))
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "original", tmp_path / "copy")))
+    assert rows_of(copy.read(NOTES), "note", "contains(_metadata.file_path, '/copy/')") == [("a", True)]
 
 
 def test_ids_are_never_used_twice_and_adopted_files_stay_as_they_are(spark, warehouse, tmp_path):
