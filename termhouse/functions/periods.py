@@ -13,6 +13,7 @@ ONE_YEAR = 10
 
 
 def semester_label(semester: str = "semester") -> Column:
+    """Such as ``Summer``; a number without a name reads ``Semester 4``."""
     named = " ".join(f"WHEN {number} THEN {quoted(label)}" for number, label in SEMESTER_LABELS.items())
     return F.expr(f"CASE {semester} {named} ELSE concat('Semester ', {semester}) END")
 
@@ -23,14 +24,17 @@ def period_label(academic_year: str = "academic_year", semester: str = "semester
 
 
 def sort_key(year_start: str = "year_start", semester: str = "semester") -> Column:
+    """The starting year followed by the semester's digit."""
     return F.expr(f"{year_start} * {ONE_YEAR} + {semester}")
 
 
 def year_of(key: str) -> Column:
+    """The starting year in a sort key."""
     return F.expr(f"int(floor({key} / {ONE_YEAR}))")
 
 
 def semester_of(key: str) -> Column:
+    """The semester in a sort key."""
     return F.expr(f"pmod({key}, {ONE_YEAR})")
 
 
@@ -52,10 +56,12 @@ def is_valid_academic_year(text: str = "academic_year") -> Column:
 
 
 def is_valid_semester(semester: str = "semester") -> Column:
+    """Whether it is one of the calendar's three terms. Never null."""
     return F.expr(f"{semester} IS NOT NULL AND {semester} BETWEEN 1 AND {SUMMER}")
 
 
 def is_valid_year_level(level: str = "year_level") -> Column:
+    """Whether it is a level from 1 to 6. Never null."""
     return F.expr(f"{level} IS NOT NULL AND {level} BETWEEN 1 AND 6")
 
 

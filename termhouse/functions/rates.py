@@ -38,6 +38,7 @@ def percent(part: str, whole: str) -> Column:
 
 
 def capped_percent(part: str, whole: str) -> Column:
+    """``percent``, but at most 100."""
     return percent(f"if({part} > {whole}, {whole}, {part})", whole)
 
 
@@ -53,6 +54,7 @@ def mean_rate(rate: str) -> Column:
 
 
 def acceptance_rate(accepted: str = "accepted_applicants", applicants: str = "applicants") -> Column:
+    """The share of applicants who were accepted. Not capped, so that slips stay visible."""
     return percent(accepted, applicants)
 
 
@@ -62,14 +64,17 @@ def accepts_more_than_applied(accepted: str = "accepted_applicants", applicants:
 
 
 def dropout_rate(dropouts: str = "dropouts", enrolled: str = "total_enrolled") -> Column:
+    """The share of the enrolled who dropped out during the term."""
     return capped_percent(dropouts, enrolled)
 
 
 def graduation_rate(graduates: str = "graduates", enrolled: str = "total_enrolled") -> Column:
+    """The share of the enrolled who graduated in the term. ``cohorts.graduation`` follows whole cohorts."""
     return capped_percent(graduates, enrolled)
 
 
 def retention_rate(dropouts: str = "dropouts", enrolled: str = "total_enrolled") -> Column:
+    """The share of the enrolled who did not drop out."""
     return percent(f"if({dropouts} > {enrolled}, 0, {enrolled} - {dropouts})", enrolled)
 
 
@@ -79,6 +84,7 @@ def outcome_rates() -> dict[str, Column]:
 
 
 def net_shifter_balance(shifters_in: str = "shifters_in", shifters_out: str = "shifters_out") -> Column:
+    """Positive if more students changed into the program than out of it."""
     return F.expr(f"{shifters_in} - {shifters_out}")
 
 

@@ -46,18 +46,22 @@ def _look_up(text: str, spellings: dict[int, tuple[str, ...]] | dict[str, tuple[
 
 
 def semester(text: str) -> Column:
+    """1, 2, or 3 for the summer."""
     return _look_up(text, SEMESTERS)
 
 
 def year_level(text: str) -> Column:
+    """1 to 6."""
     return _look_up(text, YEAR_LEVELS)
 
 
 def recognized_gender(text: str) -> Column:
+    """The standard gender, but null for a spelling that isn't listed."""
     return _look_up(text, GENDERS)
 
 
 def gender(text: str) -> Column:
+    """The standard gender; ``Not Specified`` for anything unlisted."""
     return F.coalesce(recognized_gender(text), F.lit(NOT_SPECIFIED))
 
 
@@ -67,14 +71,17 @@ def program_code(text: str) -> Column:
 
 
 def has_academic_year(text: str) -> Column:
+    """Whether an academic year can be read from the text."""
     return F.expr(f"{text} RLIKE {quoted(ACADEMIC_YEAR)}")
 
 
 def year_start(text: str) -> Column:
+    """The year in which the academic year opens."""
     return F.expr(f"int(nullif(regexp_extract({text}, {quoted(ACADEMIC_YEAR)}, 1), ''))")
 
 
 def year_end_digits(text: str) -> Column:
+    """The closing year as it was typed, in two to four digits."""
     return F.expr(f"nullif(regexp_extract({text}, {quoted(ACADEMIC_YEAR)}, 2), '')")
 
 
@@ -84,4 +91,5 @@ def year_end(start: str, end_digits: str) -> Column:
 
 
 def academic_year(start: str, end: str) -> Column:
+    """The standard form, such as ``2023-2024``."""
     return F.expr(f"concat({start}, '-', {end})")

@@ -37,6 +37,7 @@ def students_under(status: str) -> Column:
 
 
 def is_super_senior(level: str = "year_level", duration: str = "duration_years") -> Column:
+    """Whether the level lies beyond the program's own length."""
     return F.expr(f"{level} > {duration}")
 
 
@@ -46,6 +47,7 @@ def is_irregular(level: str, years: str, thresholds: Thresholds = DEFAULT_THRESH
 
 
 def expected_level(years: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
+    """The level of a student who is on track in a standard program."""
     last = thresholds.standard_program_years
     return F.expr(f"CASE WHEN {years} < 1 THEN 1 WHEN {years} > {last} THEN {last} ELSE {years} END")
 

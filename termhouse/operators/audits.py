@@ -14,6 +14,7 @@ from termhouse.operators.bronze import active
 from termhouse.operators.common import computed_once, is_done, skew_join, union_all
 from termhouse.operators.silver import MATCHING_KEY, clean, read_spellings, standardize
 from termhouse.operators.totals import Silver, calendar, totals
+from termhouse.sources.scratch import materialize
 from termhouse.tables import CLASS, NATURAL_KEY, PERIOD
 from termhouse.template import ENROLLMENT, OUTCOMES, Sheet
 
@@ -116,7 +117,7 @@ def integrity_problems(silver: Silver) -> DataFrame:
         silver, "id", *CLASS, "coalesce(major, '') AS major", f"coalesce(gender, '{NOT_SPECIFIED}') AS gender"
     )
     repeated = keyed.groupBy(*key).agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS copies")).where("copies > 1")
-    repeats = skew_join(keyed, repeated, key).where("id > first_id")
+    repeats = skew_join(keyed, materialize(repeated), key).where("id > first_id")
 
     known_periods = calendar(silver.periods, "id AS period_id", *PERIOD, "true AS period_known")
     catalogue = silver.programs.selectExpr(

@@ -37,6 +37,8 @@ HEADLINE_TOTALS = ("total_enrolled", "total_graduates", "total_dropouts")
 
 
 class Dimensions(NamedTuple):
+    """The three dimension tables, as stored and thus with their ids."""
+
     time: DataFrame
     program: DataFrame
     year_level: DataFrame
@@ -94,6 +96,7 @@ def program_dimension(programs: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def year_level_dimension(spark: SparkSession) -> DataFrame:
+    """The six year levels. Each level's number serves as its id."""
     rows = ", ".join(f"({level}, {level}, '{name}', {irregular})" for level, name, irregular in YEAR_LEVELS)
     return spark.sql(f"VALUES {rows} AS levels ({', '.join(DIM_YEAR_LEVEL.columns)})").coalesce(1)
 
@@ -167,6 +170,7 @@ def with_trends(rollup: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 
 def program_performance(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows of the program table: ``program_rollup`` with its trends."""
     return with_trends(program_rollup(facts), dimensions.time)
 
 

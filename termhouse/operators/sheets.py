@@ -61,14 +61,17 @@ def header_names(header_cells: str) -> str:
 
 
 def missing_columns() -> Column:
+    """The template headers that the sheet's ``header`` lacks."""
     return F.expr(f"array_except({headers_of(lambda sheet: sheet.columns)}, header)")
 
 
 def extra_columns() -> Column:
+    """The distinct names in ``header`` that the sheet's template doesn't have."""
     return F.expr(f"array_remove(array_except(header, {headers_of(lambda sheet: sheet.columns)}), '')")
 
 
 def present_sheets(workbooks: DataFrame) -> DataFrame:
+    """The template sheets that the workbooks really have."""
     return template_sheets(workbooks).where("array_contains(sheet_names, sheet_name)").select(*SHEET, "header")
 
 

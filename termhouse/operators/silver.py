@@ -78,6 +78,7 @@ def standardize(bronze: DataFrame, sheet: Sheet) -> DataFrame:
 
 
 def clean(standardized: DataFrame) -> DataFrame:
+    """The standardized rows that may enter Silver."""
     return standardized.where("reasons = ''")
 
 
@@ -101,10 +102,17 @@ def latest_per_key(rows: DataFrame, sheet: Sheet, *aggregates: Column) -> DataFr
     return rows.groupBy(*MATCHING_KEY).agg(latest, *aggregates).selectExpr("* EXCEPT (latest)", "latest.*")
 
 
-def waiting(bronze: DataFrame, transformation_log: DataFrame, sheet: Sheet) -> DataFrame:
-    """The rows of the batches that no finished run has taken into this sheet's Silver table."""
+def finished_batches(bronze: DataFrame, transformation_log: DataFrame, sheet: Sheet) -> DataFrame:
+    """The batches among these rows that a finished run has already taken into this sheet's Silver table."""
     done = transformation_log.where(is_done()).where(f"target_table = '{sheet.silver.name}'")
-    return lacking_keys_in(bronze, done.selectExpr("bronze_batch_id AS batch_id"), ["batch_id"])
+    return bronze.select("batch_id").distinct().join(
+        done.selectExpr("bronze_batch_id AS batch_id").distinct(), "batch_id"
+    )
+
+
+def waiting(bronze: DataFrame, finished: DataFrame) -> DataFrame:
+    """The rows of all batches but the ``finished`` ones."""
+    return lacking_keys_in(bronze, finished, ["batch_id"])
 
 
 def new_periods(named: DataFrame, known: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from termhouse.functions import cells, spellings
 from termhouse.functions.rates import rounded_ratio_sql
 from termhouse.functions.text import labels_where, quoted, quoted_list, trim_sql
 from termhouse.operators import sheets
-from termhouse.operators.common import computed_once, skew_join
+from termhouse.operators.common import computed_once, having_keys_in, skew_join
 from termhouse.operators.sheets import MOST_COUNTS, SHEET, Inbox, by_sheet, headers_of
+from termhouse.sources.scratch import materialize
 from termhouse.template import REQUIRED_TEXT, SHEETS, Sheet
 
 WORKBOOK_NAME = r"(?i)\.xlsx?\z"
@@ -286,8 +287,14 @@ def _repeated_rows(fingerprints: DataFrame) -> DataFrame:
 def duplicate_row_findings(inbox: Inbox) -> DataFrame:
     """Every row that repeats an earlier row of its sheet.
 
-    Only fingerprints are shuffled. Sets of copies are aggregated and joined back, so none is sorted in one task.
+    Sets of copies are found by aggregating fingerprints, so none is sorted in one task. A second pass names
+    their members, and looks only at the sheets that have any.
     """
-    fingerprints = _fingerprints(inbox.rows)
-    repeated = _repeated_rows(fingerprints).join(sheets.present_sheets(inbox.workbooks).select(*SHEET), SHEET)
-    return skew_join(fingerprints, repeated, ["fingerprint", *SHEET]).where("row_no > first_row_no").drop("fingerprint")
+    listed = sheets.present_sheets(inbox.workbooks).select(*SHEET)
+    repeated = materialize(skew_join(_repeated_rows(_fingerprints(inbox.rows)), listed, SHEET))
+    suspects = _fingerprints(having_keys_in(inbox.rows, repeated, SHEET))
+    return (
+        skew_join(suspects, repeated, ["fingerprint", *SHEET])
+        .where("row_no > first_row_no")
+        .select(*SHEET, "row_no", "first_row_no", "copies")
+    )

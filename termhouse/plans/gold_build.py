@@ -71,11 +71,13 @@ def refresh_gold(warehouse: Warehouse, silver: Silver) -> GoldRun:
 
 
 def sync_time_dimension(warehouse: Warehouse, periods: DataFrame) -> DataFrame:
-    return warehouse.overwrite(DIM_TIME, gold.time_dimension(periods, warehouse.read(DIM_TIME)))
+    """Upsert the periods into the time dimension, and return it."""
+    return _store_dimension(warehouse, DIM_TIME, gold.time_dimension(periods, warehouse.read(DIM_TIME)))
 
 
 def sync_program_dimension(warehouse: Warehouse, programs: DataFrame) -> DataFrame:
-    return warehouse.overwrite(DIM_PROGRAM, gold.program_dimension(programs, warehouse.read(DIM_PROGRAM)))
+    """Upsert the catalogue into the program dimension, and return it."""
+    return _store_dimension(warehouse, DIM_PROGRAM, gold.program_dimension(programs, warehouse.read(DIM_PROGRAM)))
 
 
 def sync_dimensions(warehouse: Warehouse, silver: Silver) -> Dimensions:
@@ -91,6 +93,7 @@ def sync_dimensions(warehouse: Warehouse, silver: Silver) -> Dimensions:
 
 
 def refreshed_now(rows: DataFrame) -> DataFrame:
+    """Add ``refreshed_at``, the same instant however often the rows are computed."""
     return rows.withColumn("refreshed_at", F.lit(datetime.now(UTC)))
 
 
@@ -130,13 +133,20 @@ def table_report(warehouse: Warehouse) -> DataFrame:
     return union_all(reports)
 
 
+def _store_dimension(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    with warehouse.transaction():
+        # Unless a build follows and renews the mark, the next refresh cannot tell what changed and must rebuild.
+        warehouse.set_mark(SILVER_SEEN, None)
+        return warehouse.overwrite(table, rows)
+
+
 def _build(warehouse: Warehouse, silver: Silver, seen: int | None) -> GoldRun:
     started = time.monotonic()
     try:
         with warehouse.transaction():
             before = Dimensions.read(warehouse)
             dimensions, newest = concurrently(
-                warehouse.spark, lambda: sync_dimensions(warehouse, silver), lambda: _newest_change(silver)
+                warehouse.spark, lambda: sync_dimensions(warehouse, silver), lambda: _newest_change(silver, seen)
             )
             if seen is None or _regrouped(before, dimensions):
                 _rebuild(warehouse, silver, dimensions)
@@ -150,12 +160,14 @@ def _build(warehouse: Warehouse, silver: Silver, seen: int | None) -> GoldRun:
     return GoldRun(time.monotonic() - started)
 
 
-def _silver_keys(silver: Silver) -> DataFrame:
-    return union_all(rows.select(*PROGRAM_PERIOD, "transformed_at") for rows in (silver.enrollment, silver.outcomes))
+def _silver_keys(silver: Silver, after: int | None = None) -> DataFrame:
+    keys = union_all(rows.select(*PROGRAM_PERIOD, "transformed_at") for rows in (silver.enrollment, silver.outcomes))
+    return keys if after is None else keys.where(f"transformed_at > timestamp_micros({after})")
 
 
-def _newest_change(silver: Silver) -> int | None:
-    return _silver_keys(silver).selectExpr("unix_micros(max(transformed_at))").first()[0]
+def _newest_change(silver: Silver, seen: int | None) -> int | None:
+    newest = _silver_keys(silver, after=seen).selectExpr("unix_micros(max(transformed_at))").first()[0]
+    return seen if newest is None else newest
 
 
 def _rebuild(warehouse: Warehouse, silver: Silver, dimensions: Dimensions) -> None:
@@ -194,14 +206,13 @@ def _regrouped(before: Dimensions, after: Dimensions) -> bool:
 
 def _stale_groups(silver: Silver, seen: int, before: Dimensions, after: Dimensions) -> DataFrame:
     """The periods and programs that have new rows, or older rows that a new dimension row now resolves."""
-    keys = _silver_keys(silver)
+    causes = [_silver_keys(silver, after=seen)]
     new_periods = after.time.join(before.time, "time_id", "left_anti")
+    if not new_periods.isEmpty():
+        causes.append(_silver_keys(silver).join(calendar(new_periods, *PERIOD), list(PERIOD), "left_semi"))
     new_programs = after.program.join(before.program, "program_id", "left_anti")
-    causes = (
-        keys.where(f"transformed_at > timestamp_micros({seen})"),
-        keys.join(calendar(new_periods, *PERIOD), list(PERIOD), "left_semi"),
-        keys.select(*PROGRAM_PERIOD).distinct().join(new_programs, "program_code", "left_semi"),
-    )
+    if not new_programs.isEmpty():
+        causes.append(_silver_keys(silver).select(*PROGRAM_PERIOD).distinct().join(new_programs, "program_code"))
     return (
         union_all(cause.select(*PROGRAM_PERIOD) for cause in causes)
         .distinct()

@@ -25,17 +25,17 @@ def merge_silver(warehouse: Warehouse, sheets: Sequence[Sheet] = SHEETS) -> date
 
     Parts of Bronze that an earlier run went through are not opened again.
     """
-    log = warehouse.read(TRANSFORMATION_LOG)
-    waiting = {}
+    unseen = {}
     for sheet in sheets:
-        if unseen := sorted(warehouse.parts(sheet.bronze).keys() - warehouse.mark(_parts_seen(sheet), [])):
-            waiting[sheet] = silver.waiting(active(warehouse.read(sheet.bronze, unseen)), log, sheet)
-    return _transform(warehouse, waiting)
+        if parts := sorted(warehouse.parts(sheet.bronze).keys() - warehouse.mark(_parts_seen(sheet), [])):
+            unseen[sheet] = warehouse.read(sheet.bronze, parts)
+    with Scratch(warehouse.spark) as scratch:
+        return _transform(warehouse, waiting_rows(warehouse, unseen, scratch), scratch)
 
 
 def rebuild_silver(warehouse: Warehouse, sheets: Sequence[Sheet] = SHEETS) -> datetime:
     """Make Silver anew from all active Bronze rows. This is how withdrawn batches leave Silver."""
-    with warehouse.transaction():
+    with warehouse.transaction(), Scratch(warehouse.spark) as scratch:
         for sheet in sheets:
             warehouse.clear(sheet.silver)
         if warehouse.parts(QUARANTINE):
@@ -43,7 +43,23 @@ def rebuild_silver(warehouse: Warehouse, sheets: Sequence[Sheet] = SHEETS) -> da
             warehouse.overwrite(QUARANTINE, warehouse.read(QUARANTINE).where(~rebuilt))
         # Rows may vanish, which a Gold refresh would not notice.
         warehouse.set_mark(SILVER_SEEN, None)
-        return _transform(warehouse, {sheet: active(warehouse.read(sheet.bronze)) for sheet in sheets})
+        return _transform(warehouse, {sheet: active(warehouse.read(sheet.bronze)) for sheet in sheets}, scratch)
+
+
+def waiting_rows(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratch: Scratch) -> dict[Sheet, DataFrame]:
+    """The active rows of the batches that the transformation log doesn't show as finished.
+
+    The log is large, but few of a new load's batches are in it. Storing those first lets Spark broadcast them.
+    """
+
+    def waiting(sheet: Sheet) -> DataFrame:
+        rows = active(bronze[sheet])
+        if not warehouse.parts(TRANSFORMATION_LOG):
+            return rows
+        finished = silver.finished_batches(rows, warehouse.read(TRANSFORMATION_LOG), sheet)
+        return silver.waiting(rows, scratch.materialize(finished))
+
+    return dict(zip(bronze, concurrently(warehouse.spark, *(partial(waiting, sheet) for sheet in bronze))))
 
 
 def standardize_once(bronze: Mapping[Sheet, DataFrame], scratch: Scratch) -> dict[Sheet, DataFrame]:
@@ -81,12 +97,12 @@ def _parts_seen(sheet: Sheet) -> str:
     return f"{sheet.silver.name}.bronze_parts_seen"
 
 
-def _transform(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame]) -> datetime:
+def _transform(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratch: Scratch) -> datetime:
     started = datetime.now(UTC)
     if not bronze:
         return started
     spark = warehouse.spark
-    with warehouse.transaction(), Scratch(spark) as scratch:
+    with warehouse.transaction():
         standardized = standardize_once(bronze, scratch)
         years = {sheet: warehouse.parts_for(sheet.silver, silver.clean(rows)) for sheet, rows in standardized.items()}
         stored = {sheet: warehouse.read(sheet.silver, years[sheet]) for sheet in bronze}

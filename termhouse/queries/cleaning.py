@@ -23,7 +23,7 @@ from termhouse.tables import (
     SILVER_ENROLLMENT,
     TRANSFORMATION_LOG,
 )
-from termhouse.template import ENROLLMENT, OUTCOMES, Sheet
+from termhouse.template import ENROLLMENT, OUTCOMES, SHEETS, Sheet
 
 
 def _rebuilt(spark: SparkSession, folder: str, sheet: Sheet, *derived: str) -> DataFrame:
@@ -57,10 +57,9 @@ def silver_transformation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Log what merging each waiting batch would do to Silver, in a copy of the log, and return the entries."""
     snapshot, started = Snapshot(spark, folder), datetime.now(UTC)
     warehouse = snapshot.working_copy(TRANSFORMATION_LOG)
-    log = warehouse.read(TRANSFORMATION_LOG)
-    waiting = {sheet: silver.waiting(active(rows), log, sheet) for sheet, rows in both_tables(snapshot).items()}
-    stored = {sheet: snapshot.read(sheet.silver) for sheet in waiting}
+    stored = {sheet: snapshot.read(sheet.silver) for sheet in SHEETS}
     with Scratch(spark) as scratch:
+        waiting = silver_merge.waiting_rows(warehouse, both_tables(snapshot), scratch)
         entries = silver_merge.log_batches(warehouse, stored, silver_merge.standardize_once(waiting, scratch), started)
     counts = ("rows_processed", "rows_inserted", "rows_updated", "rows_skipped")
     return entries.select("target_table", "bronze_batch_id", *counts, "status")

@@ -18,6 +18,7 @@ YEAR_PATTERN = f"'([0-9]{{4}}){SPACE}*[-–—/]{SPACE}*([0-9]{{2,4}})'"
 
 
 def each(pattern: str, columns: list[str]) -> str:
+    """The pattern once for each column, which takes the place of ``@``."""
     return ", ".join(pattern.replace("@", column) for column in columns)
 
 
@@ -30,6 +31,7 @@ def trim(text: str) -> str:
 
 
 def percent(part: str, whole: str) -> str:
+    """A percentage rounded half away from zero, in 128-bit integers."""
     size = f"(20000 * abs({part})::HUGEINT + ({whole})) // nullif(2 * ({whole})::HUGEINT, 0)"
     return f"((sign({part}) * ({size}))::DECIMAL(30, 0) * 0.01)::DECIMAL(18, 2)"
 
@@ -43,6 +45,7 @@ def mean(rate: str) -> str:
 
 
 def codes(conditions: dict[str, str]) -> str:
+    """The codes whose conditions hold, joined by commas."""
     cases = ", ".join(f"CASE WHEN {condition} THEN '{code}' END" for code, condition in conditions.items())
     return f"concat_ws(',', {cases})"
 

@@ -15,6 +15,8 @@ from termhouse.tables import Table
 
 
 class Snapshot:
+    """The tables in ``folder``, read with their declared schemas."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self._published = Warehouse(spark, str(folder))

@@ -43,6 +43,10 @@ def test_csv_exports_come_back_cell_for_cell(spark, tmp_path, whole_file_bytes):
         (tmp_path / name).write_bytes(content)
         expected_files.append((name, hashlib.sha256(content).hexdigest(), ["One, two", "Three"]))
         expected_rows += [(name, row_no, without_empty_tail(row)) for row_no, row in enumerate(filter(any, rows), 1)]
+    name, content = "enrollment_flow/stray quote.csv", b'size\n5" disk,x\n' + b"next\n" * 30
+    (tmp_path / name).write_bytes(content)
+    expected_files.append((name, hashlib.sha256(content).hexdigest(), ["size"]))
+    expected_rows += [(name, 1, ['5" disk', "x"]), *((name, row_no, ["next"]) for row_no in range(2, 32))]
     (tmp_path / "enrollment_flow/empty.csv").touch()
     expected_files.append(("enrollment_flow/empty.csv", hashlib.sha256().hexdigest(), []))
     for ignored in ("stray.csv", "enrollment_flow/notes.txt", "enrollment_flow/.uploading.csv"):

@@ -56,7 +56,8 @@ def skewed_folder(odd_folder, tmp_path_factory) -> str:
 
 def waiting_rows(spark, folder):
     read = Snapshot(spark, folder).read
-    return silver.waiting(read(BRONZE_ENROLLMENT), read(TRANSFORMATION_LOG), ENROLLMENT)
+    rows = read(BRONZE_ENROLLMENT)
+    return silver.waiting(rows, silver.finished_batches(rows, read(TRANSFORMATION_LOG), ENROLLMENT))
 
 
 def soft_deleted_rows(spark, folder):
@@ -70,18 +71,20 @@ def kept_rows(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "query",
+    "query, joins_on_hot_key",
     [
-        *(QUERIES[name] for name in ("validate_workbooks", "check_duplicate_rows", "silver_integrity_audit")),
-        waiting_rows,
-        soft_deleted_rows,
-        kept_rows,
+        (QUERIES["validate_workbooks"], 1),
+        (QUERIES["check_duplicate_rows"], 2),
+        (QUERIES["silver_integrity_audit"], 2),
+        (waiting_rows, 1),
+        (soft_deleted_rows, 1),
+        (kept_rows, 1),
     ],
 )
-def test_joins_split_a_hot_key(spark, skewed_folder, plan, query):
+def test_joins_split_a_hot_key(spark, skewed_folder, plan, query, joins_on_hot_key):
     result = query(session_with(spark, NOTHING_IS_SMALL), skewed_folder)
     result.toArrow()
-    assert plan(result).count("skew=true") == (2 if query.__name__ == "silver_integrity_audit" else 1)
+    assert plan(result).count("skew=true") == joins_on_hot_key
 
 
 @pytest.mark.parametrize(
