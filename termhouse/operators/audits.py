@@ -130,13 +130,13 @@ def integrity_problems(silver: Silver) -> DataFrame:
         "program_mismatch": F.expr("program_code IS DISTINCT FROM listed_code"),
         "college_mismatch": F.expr("college IS DISTINCT FROM listed_college"),
     }
-    problem = F.explode(F.array(*(F.when(fails, name) for name, fails in checks.items()))).alias("problem")
+    failed = F.concat_ws(",", *(F.when(fails, name) for name, fails in checks.items()))
     return (
         _silver_rows(silver, "id", "period_id", "program_id", *PERIOD, "program_code", "college")
         .join(known_periods, ["period_id", *PERIOD], "left")
         .transform(skew_join, catalogue, ["program_id"], "left")
-        .select("target_table", "id", problem)
-        .where("problem IS NOT NULL")
+        .withColumn("failed", failed)
+        .selectExpr("target_table", "id", "explode(split(nullif(failed, ''), ',')) AS problem")
         .unionByName(repeats.selectExpr("target_table", "id", "'repeated_key' AS problem"))
     )
 

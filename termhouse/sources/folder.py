@@ -37,7 +37,7 @@ class Folder:
     def empty_files(self, pattern: str = "*") -> DataFrame:
         """The ``source_file`` of each file without bytes. Spark lists those, but its readers give them no row."""
         files = self.files(pattern)
-        # One JVM call for the whole listing, where DataFrame.inputFiles makes two for each file.
+        # Spark already holds these names. This fetches them in one JVM call; inputFiles makes two per file.
         uris = self.spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).mkString("\n")
         paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris.split("\n") if uri]
         listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

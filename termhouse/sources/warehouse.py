@@ -108,6 +108,7 @@ class Warehouse:
         if not table.year or not parts or any(part.startswith(_ADOPTED) for part in parts):
             return list(parts)
         named = rows.selectExpr(f"concat('year=', {table.year}) AS part").distinct()
+        # Here and below, at most one short row per part is collected.
         return [row.part for row in named.where(F.col("part").isin(*parts)).collect()]
 
     def parts_holding(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> list[str]:

@@ -154,12 +154,13 @@ def _silver(name: str, dataset: str, measures: dict[str, str]) -> Table:
 
 
 def _live(name: str, counts: tuple[str, ...]) -> Table:
+    """A stream's state: the winning Bronze row of each key. Read it with ``live_silver.current_rows``."""
     columns = {
         **_NATURAL_KEY_COLUMNS,
         "college": "string",
         **_of("int", *counts),
-        "bronze_id": "bigint",
-        "bronze_batch_id": "string",
+        "id": "bigint",
+        "batch_id": "string",
         "ingested_at": "timestamp",
         "rows_seen": "bigint",
     }
@@ -185,6 +186,8 @@ SILVER_OUTCOMES = _silver("silver.student_outcomes", "silver_outcomes", _of("int
 QUARANTINE = _quarantine("silver.quarantine")
 LIVE_ENROLLMENT = _live("silver.live_enrollment_flow", ENROLLMENT_COUNTS)
 LIVE_OUTCOMES = _live("silver.live_student_outcomes", OUTCOME_COUNTS)
+LIVE_ENROLLMENT_CHANGES = Table("silver.live_enrollment_flow_changes", LIVE_ENROLLMENT.columns)
+LIVE_OUTCOME_CHANGES = Table("silver.live_student_outcomes_changes", LIVE_OUTCOMES.columns)
 LIVE_QUARANTINE = _quarantine("silver.live_quarantine")
 ACADEMIC_PERIODS = Table(
     "silver.academic_periods",

@@ -42,6 +42,7 @@ class Sheet:
     bronze: Table
     silver: Table
     live: Table
+    live_changes: Table
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -56,6 +57,7 @@ ENROLLMENT = Sheet(
     bronze=tables.BRONZE_ENROLLMENT,
     silver=tables.SILVER_ENROLLMENT,
     live=tables.LIVE_ENROLLMENT,
+    live_changes=tables.LIVE_ENROLLMENT_CHANGES,
 )
 OUTCOMES = Sheet(
     name="Student_Outcomes",
@@ -65,5 +67,6 @@ OUTCOMES = Sheet(
     bronze=tables.BRONZE_OUTCOMES,
     silver=tables.SILVER_OUTCOMES,
     live=tables.LIVE_OUTCOMES,
+    live_changes=tables.LIVE_OUTCOME_CHANGES,
 )
 SHEETS = (ENROLLMENT, OUTCOMES)

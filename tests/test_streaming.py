@@ -18,13 +18,12 @@ from termhouse.sources.snapshot import Snapshot
 from termhouse.sources.warehouse import Warehouse
 from termhouse.streaming import monitors
 from termhouse.streaming.export_pickup import pick_up_exports
-from termhouse.streaming.live_silver import follow_bronze
+from termhouse.streaming.live_silver import current_rows, follow_bronze
 from termhouse.tables import (
     BRONZE_ENROLLMENT,
     BRONZE_OUTCOMES,
     DAILY_LOADS,
     INGESTION_LOG,
-    LIVE_OUTCOMES,
     LIVE_PROGRAM_TOTALS,
     LIVE_QUARANTINE,
     TRANSFORMATION_DELAYS,
@@ -34,13 +33,13 @@ from termhouse.template import ENROLLMENT, OUTCOMES, SHEETS
 from tests.submissions import deliver, sheet_lines
 from tests.support import assert_matches_sql, rows_of
 
-WAVES = 3
+WAVES = 4
 
 
 def start_all(spark, warehouse: Warehouse, arrivals: Path) -> list[StreamingQuery]:
     stream = Snapshot(spark, str(arrivals)).stream
     return [
-        follow_bronze(warehouse, {sheet: stream(sheet.bronze) for sheet in SHEETS}),
+        follow_bronze(warehouse, {sheet: stream(sheet.bronze) for sheet in SHEETS}, fold_every=2),
         monitors.monitor_ingestion(warehouse, stream(INGESTION_LOG)),
         monitors.monitor_transformation_delay(warehouse, stream(INGESTION_LOG), stream(TRANSFORMATION_LOG)),
     ]
@@ -75,7 +74,8 @@ def fed(spark, odd_folder, tmp_path_factory) -> Warehouse:
 
 
 def test_live_silver(fed, odd_folder):
-    outcomes = fed.read(LIVE_OUTCOMES).drop("college", "bronze_id")
+    assert len(fed.parts(OUTCOMES.live_changes)) == 1, "three waves are folded in, and the last is not"
+    outcomes = current_rows(fed, OUTCOMES).drop("college", "bronze_id")
     assert_matches_sql(outcomes, streams_sql.STREAM_SILVER_UPSERT, odd_folder)
     quarantined = fed.read(LIVE_QUARANTINE).select("source_table", "id", "batch_id", "source_file", "reasons")
     assert_matches_sql(quarantined, cleaning_sql.SILVER_QUARANTINE, odd_folder)
