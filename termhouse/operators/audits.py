@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,18 +166,25 @@ def outcome_warnings(silver: Silver) -> DataFrame:
     return overcounted_groups(silver).select(*NATURAL_KEY, F.explode(row_warnings.outcome_warnings()).alias("warning"))
 
 
-def revision_history(bronze: DataFrame) -> DataFrame:
+def revision_history(bronze: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """Every head count that a group has been reported with, and from when to when it stood."""
+
+    def history(rows: DataFrame, find_versions: Callable[..., DataFrame]) -> DataFrame:
+        reports = rows.select(*MATCHING_KEY, "total_enrolled", "batch_id", "ingested_at", "id", "reasons")
+        return (
+            find_versions(clean(computed_once(reports)), MATCHING_KEY, "ingested_at", "id", "total_enrolled")
+            .withColumn("major", F.expr("nullif(major, '')"))
+            .selectExpr(
+                *NATURAL_KEY, "version_no", "total_enrolled",
+                "bigint(total_enrolled) - previous_value AS enrolled_change",
+                "batch_id", "ingested_at AS valid_from", "valid_to",
+            )
+        )
+
     rows = standardize(active(bronze), ENROLLMENT)
     # A crowded group has a crowded program and major, and those two are far cheaper to read than the whole key.
-    is_crowded = ordering.crowded(rows, ["program_code", "major"])
-    reports = computed_once(rows.select(*MATCHING_KEY, "total_enrolled", "batch_id", "ingested_at", "id", "reasons"))
-    return (
-        ordering.versions(clean(reports), MATCHING_KEY, "ingested_at", "id", "total_enrolled", is_crowded)
-        .withColumn("major", F.expr("nullif(major, '')"))
-        .selectExpr(
-            *NATURAL_KEY, "version_no", "total_enrolled",
-            "bigint(total_enrolled) - previous_value AS enrolled_change",
-            "batch_id", "ingested_at AS valid_from", "valid_to",
-        )
-    )
+    is_crowded = ordering.crowded(rows, ["program_code", "major"], rows_per_task)
+    if is_crowded is None:
+        return history(rows, ordering.versions)
+    usual = history(rows.where(~is_crowded), ordering.versions)
+    return usual.unionByName(history(rows.where(is_crowded), ordering.versions_in_slices))

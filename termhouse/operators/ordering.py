@@ -87,7 +87,7 @@ def with_next_event(rows: DataFrame, events: DataFrame, key: Sequence[str], sinc
     return skew_join(rows, upcoming, [*key, since], "left")
 
 
-def crowded(rows: DataFrame, columns: Sequence[str], rows_per_task: int = 250_000) -> Column | None:
+def crowded(rows: DataFrame, columns: Sequence[str], rows_per_task: int) -> Column | None:
     """A condition that holds for all values of ``columns`` with too many rows for one task; None if there are none.
 
     Rows are counted in a fixed number of hash buckets, which bounds both the shuffle and what is collected.
@@ -99,22 +99,12 @@ def crowded(rows: DataFrame, columns: Sequence[str], rows_per_task: int = 250_00
     return bucket.isin(overfull) if overfull else None
 
 
-def versions(
-    rows: DataFrame, key: Sequence[str], time: str, tie: str, value: str, is_crowded: Column | None
-) -> DataFrame:
+def versions(rows: DataFrame, key: Sequence[str], time: str, tie: str, value: str) -> DataFrame:
     """Reduce each key's timeline, ordered by ``time`` and ``tie``, to the rows at which ``value`` changes.
 
     Adds ``version_no``, ``previous_value`` and ``valid_to``, the time of the next version. ``value`` must not be
-    null. Only the keys that ``crowded`` picks out pay for being sliced.
+    null. Each key is sorted in one task, so give the ``crowded`` ones to ``versions_in_slices`` instead.
     """
-    if is_crowded is None:
-        return _versions_within(rows, key, time, tie, value)
-    sliced = in_slices(rows.where(is_crowded), [*key, time, tie], Scratch(rows.sparkSession))
-    mended = _mend_cuts(_versions_within(sliced, [*key, "slice"], time, tie, value), key, time, value)
-    return _versions_within(rows.where(~is_crowded), key, time, tie, value).unionByName(mended)
-
-
-def _versions_within(rows: DataFrame, key: Sequence[str], time: str, tie: str, value: str) -> DataFrame:
     timeline = Window.partitionBy(*key).orderBy(time, tie)
     return (
         rows.withColumn("previous_value", F.lag(value).over(timeline))
@@ -123,6 +113,12 @@ def _versions_within(rows: DataFrame, key: Sequence[str], time: str, tie: str, v
     )
 
 
+def versions_in_slices(rows: DataFrame, key: Sequence[str], time: str, tie: str, value: str) -> DataFrame:
+    """The same rows as ``versions``, for timelines of any length, at the price of further shuffles."""
+    sliced = in_slices(rows, [*key, time, tie], Scratch(rows.sparkSession))
+    return _mend_cuts(versions(sliced, [*key, "slice"], time, tie, value), key, time, value)
+
+
 def _mend_cuts(local: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
     """Join up versions that were found slice by slice.
 

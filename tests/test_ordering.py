@@ -8,9 +8,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from termhouse.operators import ordering
+from termhouse.operators import audits, ordering
+from termhouse.queries.cleaning_sql import BRONZE_REVISION_HISTORY
 from termhouse.sources.scratch import Scratch
-from tests.support import assert_same_rows, frame, minutes, rows_of, session_with
+from termhouse.sources.snapshot import Snapshot
+from termhouse.tables import BRONZE_ENROLLMENT
+from tests.support import assert_matches_sql, assert_same_rows, frame, minutes, rows_of, session_with
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +54,8 @@ def test_next_event_is_the_first_at_or_after_each_row(spark):
     assert_same_rows(rows_of(joined, "n", "at"), expected)
 
 
-@pytest.mark.parametrize("rows_per_task", [50, 10_000])
-def test_versions_are_the_same_with_and_without_slicing(many_slices, rows_per_task):
+@pytest.mark.parametrize("find_versions", [ordering.versions, ordering.versions_in_slices])
+def test_versions_are_the_same_with_and_without_slicing(many_slices, find_versions):
     random = Random(4)
     # The hot key has a run that spans several slices, and a stretch in which nearly every row changes.
     hot = [0] * 200 + random.choices([0, 1, 2], k=200) + [5] * 100
@@ -64,8 +67,16 @@ def test_versions_are_the_same_with_and_without_slicing(many_slices, rows_per_ta
         earlier, later = [None, *(row[3] for row in changes)], [*(row[1] for row in changes[1:]), None]
         expected += [(key, row[2], at + 1, earlier[at], later[at]) for at, row in enumerate(changes)]
     random.shuffle(rows)
-    timelines = frame(many_slices, "k string, t int, n int, v int", rows)
-    is_crowded = ordering.crowded(timelines, ["k"], rows_per_task)
-    assert (is_crowded is None) == (rows_per_task > len(hot))
-    found = ordering.versions(timelines, ["k"], "t", "n", "v", is_crowded)
+    found = find_versions(frame(many_slices, "k string, t int, n int, v int", rows), ["k"], "t", "n", "v")
     assert_same_rows(rows_of(found, "k", "n", "version_no", "previous_value", "valid_to"), expected)
+
+
+def test_only_crowded_keys_are_picked_out(spark):
+    rows = spark.range(900).selectExpr("if(id < 300, 'hot', string(id)) AS k")
+    assert set(rows_of(rows.where(ordering.crowded(rows, ["k"], rows_per_task=100)))) == {("hot",)}
+    assert ordering.crowded(rows, ["k"], rows_per_task=1000) is None
+
+
+def test_the_revision_history_is_the_same_when_some_groups_are_sliced(many_slices, odd_folder):
+    bronze = Snapshot(many_slices, odd_folder).read(BRONZE_ENROLLMENT)
+    assert_matches_sql(audits.revision_history(bronze, rows_per_task=100), BRONZE_REVISION_HISTORY, odd_folder)

@@ -22,6 +22,7 @@ LONGEST_COMPILED_METHOD = 8000
 # As on a cluster where no table is small, scaled down so that a few thousand rows count as skew.
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.minPartitionNum": "8",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
