@@ -26,6 +26,7 @@ CREDIBLE_DROPOUTS = 5
 
 
 def _with_holdout(rows: DataFrame) -> DataFrame:
+    """Store the rows, which are read several times, and flag those of the latest year as ``held_out``."""
     stored = materialize(rows)
     return stored.withColumn("held_out", F.col("year_start") == stored.agg(F.max("year_start")).first()[0])
 
@@ -35,7 +36,7 @@ def _fit_and_predict(rows: DataFrame, features: Sequence[str], label: str, weigh
 
     Labels are departures from a sound default, so that with little to learn from, the model stays close to it.
     """
-    values = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
+    values = F.array(*map(F.expr, features)).cast("array<double>")
     examples = rows.where("NOT held_out").select(
         values.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
     )
@@ -80,6 +81,7 @@ def enrollment_model(silver: Silver, models: str) -> DataFrame:
         )
         .withColumn("undone", F.expr(f"if({jumped}, last_growth, 0)"))
     ).where("age > 0")
+    # The series' usual growth, trusted more as it ages; its last growth; and that again while it is filling up.
     features = (
         f"{_clipped('usual_growth', USUAL_GROWTH)} * least(age / 5, 1) * least(years_passed, 3)",
         _clipped("last_growth - undone", USUAL_GROWTH),
@@ -110,6 +112,7 @@ def dropout_model(silver: Silver, models: str) -> DataFrame:
     norms = F.broadcast(norms.agg(F.expr("sum(dropouts) / sum(total_enrolled) AS norm")))
 
     def record(*within: str) -> Column:
+        """Dropouts in earlier years relative to what the norms expected, shrunk toward 1."""
         earlier = Window.partitionBy("program_code", *within).orderBy("year_start")
         earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
         observed, expected = (F.expr(f"sum({count})").over(earlier) for count in ("dropouts", "norm * total_enrolled"))

@@ -38,7 +38,8 @@ class Inbox(NamedTuple):
 
 def by_sheet(expression: Callable[[Sheet], str]) -> str:
     """SQL that picks an expression by the row's ``sheet_name``."""
-    return f"CASE sheet_name {' '.join(f'WHEN {quoted(s.name)} THEN {expression(s)}' for s in SHEETS)} END"
+    branches = " ".join(f"WHEN {quoted(sheet.name)} THEN {expression(sheet)}" for sheet in SHEETS)
+    return f"CASE sheet_name {branches} END"
 
 
 def headers_of(columns: Callable[[Sheet], tuple[str, ...]]) -> str:

@@ -39,7 +39,9 @@ def _filled_required(sheet: Sheet) -> str:
 
 
 def _per_count(aggregate: str, name: str) -> Column:
-    return F.expr(f"array({', '.join(aggregate.format(f'get(numbers, {at})') for at in range(MOST_COUNTS))}) AS {name}")
+    """An array with one aggregate for each count column, whose number takes the place of ``{}``."""
+    aggregates = (aggregate.format(f"get(numbers, {at})") for at in range(MOST_COUNTS))
+    return F.expr(f"array({', '.join(aggregates)}) AS {name}")
 
 
 def _is_sparse(filled: str) -> str:
@@ -47,7 +49,11 @@ def _is_sparse(filled: str) -> str:
 
 
 def sheet_statistics(rows: DataFrame) -> DataFrame:
-    """Reduce data rows to one row of counters per sheet. Spark computes only those that are then used."""
+    """Reduce numeric rows to one row of counters per sheet. Spark computes only those that are then used.
+
+    ``filled_counts``, ``not_numeric`` and ``negative`` are arrays in the order of the sheet's count columns, and
+    ``filled_required`` in that of its required columns. *Filled* means not blank.
+    """
     filled_text = ", ".join(f"count_if({trim_sql(column)} != '')" for column in REQUIRED_TEXT)
     return (
         rows.withColumn("rejected", sheets.is_rejected())
