@@ -1,7 +1,7 @@
 """Exact percentages, and the key performance indicators made of them.
 
 Rates are worked out in whole numbers and rounded once, half away from zero, so a tie such as 97 of 800
-always gives 12.13. A rate is null when its divisor is not above zero. Arguments are column names or SQL.
+always gives 12.13. A rate is null when its divisor is zero. Arguments are column names or SQL.
 """
 
 from __future__ import annotations
@@ -14,18 +14,19 @@ from termhouse.tables import RATE
 _HUNDREDTHS_OF_A_PERCENT = 10_000
 
 
-def floor_ratio_sql(part: str, whole: str, scale: int) -> str:
+def cut_ratio_sql(part: str, whole: str, scale: int) -> str:
     """SQL for ``scale * part / whole`` cut toward zero. Slow decimals are used only where 64 bits would overflow."""
     return f"""CASE
-        WHEN ({whole}) <= 0 THEN NULL
+        WHEN ({whole}) = 0 THEN NULL
         WHEN abs(bigint({part})) < {2**62 // max(scale, 1)}L THEN bigint({part}) * {scale}L div ({whole})
         ELSE CAST({part} AS decimal(19, 0)) * {scale} div ({whole})
     END"""
 
 
 def rounded_ratio_sql(part: str, whole: str, scale: int) -> str:
-    """SQL for ``scale * part / whole`` rounded half up, for a part that is not negative."""
-    return f"(({floor_ratio_sql(part, whole, 2 * scale)} + 1) div 2)"
+    """SQL for ``scale * part / whole`` rounded half away from zero."""
+    sign = f"if((({part}) < 0) = (({whole}) < 0), 1, -1)"
+    return f"(({cut_ratio_sql(part, whole, 2 * scale)} + {sign}) div 2)"
 
 
 def _rate(hundredths: str) -> Column:
@@ -44,8 +45,7 @@ def capped_percent(part: str, whole: str) -> Column:
 
 def change_percent(current: str, previous: str) -> Column:
     """Growth (positive) or decline (negative) as a percentage of ``previous``."""
-    size = rounded_ratio_sql(f"abs(bigint({current}) - {previous})", previous, _HUNDREDTHS_OF_A_PERCENT)
-    return _rate(f"if({current} < {previous}, -1, 1) * {size}")
+    return percent(f"bigint({current}) - {previous}", previous)
 
 
 def mean_rate(rate: str) -> Column:

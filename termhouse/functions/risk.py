@@ -8,7 +8,7 @@ from math import lcm
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termhouse.functions.rates import floor_ratio_sql, rounded_ratio_sql
+from termhouse.functions.rates import cut_ratio_sql, rounded_ratio_sql
 from termhouse.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 _UNITS = 10_000
@@ -39,7 +39,7 @@ def risk_columns(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, Colum
     weights = [weight.limit_denominator(_UNITS) for weight in weights]
     scale = 2 * lcm(*(weight.denominator for weight in weights))
     per_dropout, per_level, per_shift = (int(weight * scale) for weight in weights)
-    shifting = floor_ratio_sql(shifted, "total_enrolled", per_shift)
+    shifting = cut_ratio_sql(shifted, "total_enrolled", per_shift)
     total = f"({per_dropout}L * {dropout} + {per_level}L * {levels_passed} + {shifting} + {scale // 2}L) div {scale}L"
     return {
         "dropout_component": _score(dropout),

@@ -6,7 +6,6 @@ from termhouse.queries.common_sql import (
     GRADUATION_RATE,
     RETENTION_RATE,
     SILVER,
-    bounded_percent,
     codes,
     percent,
     sums,
@@ -134,8 +133,8 @@ WITH counted AS (
         coalesce(sum(graduates) FILTER (study_year <= duration_years), 0)::BIGINT AS on_time_graduates
     FROM counted GROUP BY ALL
 )
-SELECT * EXCLUDE (duration_years), {bounded_percent("graduates", "cohort_size")} AS graduation_rate,
-    {bounded_percent("on_time_graduates", "cohort_size")} AS on_time_rate,
+SELECT * EXCLUDE (duration_years), {percent("least(graduates, cohort_size)", "cohort_size")} AS graduation_rate,
+    {percent("least(on_time_graduates, cohort_size)", "cohort_size")} AS on_time_rate,
     admission_year + duration_years - 1 <= (SELECT max(year_start) FROM counted) AS is_mature
 FROM cohorts WHERE cohort_size > 0"""
 

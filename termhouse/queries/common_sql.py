@@ -32,8 +32,8 @@ def trim(text: str) -> str:
 
 def percent(part: str, whole: str) -> str:
     """A percentage rounded half away from zero, in 128-bit integers."""
-    size = f"(20000 * abs({part})::HUGEINT + ({whole})) // nullif(2 * ({whole})::HUGEINT, 0)"
-    return f"((sign({part}) * ({size}))::DECIMAL(30, 0) * 0.01)::DECIMAL(18, 2)"
+    size = f"(20000 * abs({part})::HUGEINT + abs({whole})) // nullif(2 * abs({whole})::HUGEINT, 0)"
+    return f"((sign({part}) * sign({whole}) * ({size}))::DECIMAL(30, 0) * 0.01)::DECIMAL(18, 2)"
 
 
 def bounded_percent(part: str, whole: str = "total_enrolled") -> str:

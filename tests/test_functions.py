@@ -115,10 +115,11 @@ def test_rates_at_their_edges(spark):
     check(spark, pair, rates.change_percent("a", "b"), {(703, 800): Decimal("-12.13"), (5, 0): None, (5, None): None})
 
 
-def test_percentages_are_exact_far_beyond_64_bit_products(spark):
+def test_percentages_are_exact_for_any_signs_and_far_beyond_64_bit_products(spark):
     random = Random(5)
     pairs = [(97 * 10**15 + offset, 800 * 10**15) for offset in (-1, 0, 1)]
     pairs += [(random.randrange(10**size), random.randrange(10 ** (size - 1), 10**size)) for size in range(1, 19)]
+    pairs += [(up * part, down * whole) for part, whole in pairs for up, down in ((-1, 1), (1, -1), (-1, -1))]
     expected = {(part, whole): half_away(Fraction(100 * part, whole), 2) for part, whole in pairs}
     check(spark, "a bigint, b bigint", rates.percent("a", "b"), expected)
 
