@@ -159,8 +159,8 @@ MISSING_PERIODS = f"""
 WITH {SILVER}, {_CALENDAR_TERMS}, spine AS (
     SELECT program_code, unnest(range(min(sort_key), max(sort_key)))::INT AS sort_key FROM terms GROUP BY program_code
 ), gaps AS (
-    SELECT *, sort_key // 10 AS year_start, sort_key % 10 AS semester
-    FROM spine ANTI JOIN terms USING (program_code, sort_key) WHERE sort_key % 10 IN (1, 2, 3)
+    SELECT *, floor(sort_key / 10)::INT AS year_start, (sort_key % 10 + 10) % 10 AS semester
+    FROM spine ANTI JOIN terms USING (program_code, sort_key) WHERE (sort_key % 10 + 10) % 10 IN (1, 2, 3)
 )
 SELECT *, EXISTS (FROM academic_periods a WHERE a.year_start = g.year_start AND a.semester = g.semester) AS term_known,
     (SELECT max(t.sort_key) FROM terms t WHERE t.program_code = g.program_code AND t.sort_key < g.sort_key)

@@ -93,7 +93,8 @@ def test_workbook_files_give_text_cells_and_broken_ones_are_set_aside(spark, tmp
 
 def test_reports_keep_names_exactly_split_large_colleges_and_replace_earlier_editions(spark, tmp_path):
     lines = [(college, "AB", COLLEGES[at - 1], "2023-2024", 1, 2**40, 0, 1) for at, college in enumerate(COLLEGES)]
-    lines += [("Huge", f"P{n}", "name", "2023-2024", 1, 1, 1, 1) for n in range(200)]
+    names = ["a\0b", "\0", BYTE_ORDER_MARK + "b", 'q"\\,\r', '""', "x" * 50_000, "\t", "null"]
+    lines += [("Huge", f"P{n}", names[n % len(names)], "2023-2024", 1, 1, 1, 1) for n in range(200)]
     rows = frame(spark, ", ".join(f"{column} {kind}" for column, kind in reports.REPORT_COLUMNS.items()), lines)
     edition = reports.write_college_reports(rows, rows.select("college"), str(tmp_path), programs_per_file=20)
     assert_same_rows(rows_of(reports.read_college_reports(spark, str(tmp_path))), lines)
