@@ -62,7 +62,7 @@ def write_college_reports(lines: DataFrame, programs: DataFrame, exports: str, p
         .options(quoteAll=True, **_CSV)
         .csv(edition)
     )
-    files.publish_text(f"{edition}.published", "")
+    files.publish(f"{edition}.published", b"")
     return edition
 
 

@@ -203,5 +203,5 @@ class Warehouse:
                         latest[section][name] = value
             latest["version"] += 1
             path = f"{self.root}/listings/{latest['version']:012d}.json"
-            self._files.publish_text(path, json.dumps(latest, indent=1))
+            self._files.publish(path, json.dumps(latest, indent=1).encode())
         self._listing = latest

@@ -52,7 +52,7 @@ def fed(spark, odd_folder, tmp_path_factory) -> Warehouse:
     In the second wave each job dies once its tables are published, but before Spark has noted that it is done.
     """
     warehouse, arrivals = Warehouse(spark, str(tmp_path_factory.mktemp("live"))), tmp_path_factory.mktemp("arrivals")
-    publish = Files.publish_text
+    publish = Files.publish
 
     def publish_and_stop(files: Files, path: str, text: str) -> None:
         publish(files, path, text)
@@ -65,7 +65,7 @@ def fed(spark, odd_folder, tmp_path_factory) -> Warehouse:
             pq.write_table(pq.read_table(Path(odd_folder, name))[wave::WAVES], arrivals / name / f"{wave}.parquet")
         with pytest.MonkeyPatch.context() as patch:
             if wave == 1:
-                patch.setattr(Files, "publish_text", publish_and_stop)
+                patch.setattr(Files, "publish", publish_and_stop)
             for query in start_all(spark, warehouse, arrivals):
                 with pytest.raises(StreamingQueryException, match="stopped") if wave == 1 else nullcontext():
                     query.awaitTermination()
