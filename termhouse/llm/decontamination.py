@@ -105,7 +105,7 @@ def _marks(words: Pieces, widths: Iterable[int], gram: int, keep: Callable[[Fing
     found = np.concatenate(found, axis=1)
     owners, fingerprint, first, stop, width = found[:, found[0].argsort()]
     counts = stop - first + width - 1
-    covered = words[ranges(first, counts)].to_binary().cast(pa.string())
+    covered = words[ranges(codes.offsets[owners] + first, counts)].to_binary().cast(pa.string())
     context = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), covered)
     return lists_by_text(owners, len(codes), fingerprint=fingerprint, width=width, first=first, words=context)
 

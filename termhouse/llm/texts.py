@@ -179,7 +179,7 @@ class RollingHash:
 
 
 class Fingerprints(NamedTuple):
-    """Chosen k-grams: each one's text, its hash, and the starts of the windows that chose it, ``stop`` excluded."""
+    """Chosen k-grams: each one's text, its hash, and where in that text the windows that chose it start."""
 
     owners: np.ndarray
     hashes: np.ndarray
@@ -207,7 +207,8 @@ def winnow(texts: Sequences, hashes: RollingHash, window: int, gram: int) -> Fin
     first, stop = runs(chosen)
     whole = chosen[first] >= 0
     first, stop = first[whole], stop[whole]
-    return Fingerprints(np.searchsorted(texts.offsets, first, "right") - 1, grams[chosen[first]], first, stop)
+    owners = np.searchsorted(texts.offsets, first, "right") - 1
+    return Fingerprints(owners, grams[chosen[first]], first - texts.offsets[owners], stop - texts.offsets[owners])
 
 
 def lists_by_text(owners: np.ndarray, count: int, **fields: np.ndarray | pa.Array) -> pa.Array:

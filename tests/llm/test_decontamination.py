@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from termhouse.llm import queries
-from termhouse.llm.decontamination import decontaminate
+from termhouse.llm.decontamination import decontaminate, find_contamination
 from tests import support
 from tests.llm import corpus
 
@@ -66,6 +66,15 @@ def test_contaminated_rows_go_whatever_the_gram(spark, tables, gram):
     support.assert_same_rows(support.rows_of(kept, "doc_id", "text"), expected)
 
 
+def test_spans_count_from_each_texts_own_start(spark):
+    docs = corpus.documents(spark, [(1, "one two"), *[(2, "a red fox, red fox and red fox")] * 2]).coalesce(1)
+    found = find_contamination(docs, support.frame(spark, "item_id string, text string", [("q", "Red fox")]))
+    assert [(list(map(tuple, row.hit_spans)), row.item_ids) for row in found.sort("doc_id").collect()] == [
+        ([], []),
+        *[([(1, 5), (6, 8)], ["q"])] * 2,
+    ]
+
+
 def test_the_sample_corpus(spark):
     expected = brute_force(corpus.sample("documents", "doc_id", "text"), corpus.sample("benchmark", "item_id", "text"))
     assert any(row[-1] for row in expected)
