@@ -7,18 +7,18 @@ menus, adverts and comments, is taken out first, so that an advert neither enter
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from termhouse.llm.batches import map_texts, text_of
-from termhouse.llm.html_tokens import Token, tokenize
+from termhouse.llm.html_tokens import Context, Token, tokenize
 from termhouse.sources.shipping import ship_package
 
 # The weights of the method's untrained form, for what no labelled page shows.
-_WORD_WEIGHT, _TAG_WEIGHT = 1.0, -3.25
+_UNTRAINED = {"word": 1.0, "tag": -3.25}
 _TAG_KINDS = {
     **dict.fromkeys("p br blockquote pre h1 h2 h3 h4 h5 h6".split(), "prose"),
     **dict.fromkeys("ul ol li dl dt dd table thead tbody tr td th figure figcaption".split(), "list"),
@@ -26,28 +26,42 @@ _TAG_KINDS = {
 }
 
 
-def _features(page: str) -> tuple[list[Token], list[tuple[str, int]]]:
-    """The tokens outside furniture, and for each its feature and how often that counts: once per word or tag.
+def _marked_content(tokens: Sequence[Token], counts: Sequence[int]) -> Callable[[Context], bool] | None:
+    """A test for the part that the page marks as its content: its main article, or else all marked elements.
 
-    A feature also tells whether the token lies in the part that the page marks as its content. Such a part is
-    believed if it has the headline or a fifth of the words, which a teaser for another article hasn't.
+    A mark is believed if it holds a headline and a paragraph, or a fifth of the words. A teaser has neither.
     """
+    words, tags = Counter(), defaultdict(set)
+    for token, count in zip(tokens, counts):
+        parts = ("page", token.context.article, "marked" if token.context.marked else 0) if count else ()
+        for part in filter(None, parts):
+            words[part] += 0 if token.tag else count
+            tags[part].add(token.tag)
+
+    def standing(part: int | str) -> tuple[bool, int]:
+        return {"h1", "p"} <= tags[part], words[part]
+
+    believed = [part for part in words if standing(part)[0] or 5 * words[part] >= words["page"]]
+    if main := max((part for part in believed if isinstance(part, int)), key=standing, default=0):
+        return lambda context: context.article == main
+    return (lambda context: context.marked) if "marked" in believed else None
+
+
+def _features(page: str) -> tuple[list[Token], list[tuple[str, int]]]:
+    """The tokens outside furniture, and for each its feature and how often that counts: once per word or tag."""
     tokens = [token for token in tokenize(page) if not token.context.furniture or token.breaks]
     counts = [int(not token.context.furniture) if token.tag else len(token.text.split()) for token in tokens]
-    words, headline = Counter(), 0
-    for token, count in zip(tokens, counts):
-        if not token.tag:
-            words[token.context.level] += count
-        elif token.tag == "h1" and count:
-            headline = max(headline, token.context.level)
-    marked = max(level for level in (0, 1, 2) if level <= headline or 5 * words[level] >= max(words.total(), 1))
+    is_content = _marked_content(tokens, counts)
 
-    def feature(token: Token) -> str:
-        place = "inside" if token.context.level >= marked else "outside"
-        kind = _TAG_KINDS.get(token.tag, "block" if token.breaks else "inline") if token.tag else token.context.role
-        return f"{'tag' if token.tag else 'word'} {place if marked else kind}"
+    def kind(token: Token) -> str:
+        context = token.context
+        if is_content and not is_content(context):
+            return "outside"
+        if is_content and (context.article or context.role != "link"):
+            return "inside"
+        return _TAG_KINDS.get(token.tag, "block" if token.breaks else "inline") if token.tag else context.role
 
-    return tokens, list(zip(map(feature, tokens), counts))
+    return tokens, [(f"{'tag' if token.tag else 'word'} {kind(token)}", count) for token, count in zip(tokens, counts)]
 
 
 def _text(tokens: Iterable[Token]) -> str:
@@ -67,9 +81,12 @@ def best_run(scores: Iterable[float]) -> slice:
 
 
 def main_text(page: str, weights: Mapping[str, float]) -> str:
+    """The text of the best run, which is widened to whole blocks so that it never ends in mid-sentence."""
     tokens, features = _features(page)
-    defaults = (_TAG_WEIGHT if token.tag else _WORD_WEIGHT for token in tokens)
-    return _text(tokens[best_run(weights.get(name, default) * count for (name, count), default in zip(features, defaults))])
+    run = best_run(weights.get(name, _UNTRAINED[name.partition(" ")[0]]) * count for name, count in features)
+    start = next((at for at in range(run.start, 0, -1) if tokens[at - 1].breaks), 0)
+    stop = next((at for at in range(run.stop, len(tokens)) if tokens[at].breaks), len(tokens))
+    return _text(tokens[start:stop])
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -115,8 +132,8 @@ def train_weights(labelled: DataFrame) -> dict[str, float]:
                 for number, (name, count) in enumerate(features):
                     everywhere[name] += count
                     inside[name] += count * (run.start <= number < run.stop)
-        if everywhere:
-            yield pa.RecordBatch.from_pylist([{"name": n, "inside": inside[n], "seen": c} for n, c in everywhere.items()])
+        if counted := [{"name": name, "inside": inside[name], "seen": seen} for name, seen in everywhere.items()]:
+            yield pa.RecordBatch.from_pylist(counted)
 
     pages = labelled.select(text_of("html").alias("html"), text_of("text").alias("text"))
     counts = pages.mapInArrow(observe, "name string, inside long, seen long").groupBy("name").sum().collect()

@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import count
 from typing import NamedTuple
 
 # Elements by the part that they play in the HTML standard.
@@ -38,15 +39,17 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
-_DESCRIPTIVE = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTIVE = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|sidebar[-_](?:layout|wrap)\b)")
 _LONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,}+;?|(?<=&#)0{8,}(?=[0-9])")
 
 
 class Context(NamedTuple):
-    """What surrounds a token. ``level`` is 2 in an article, 1 in other marked content, and otherwise 0."""
+    """What surrounds a token: a kind of ``furniture``, an ``article`` element by its number, another element that
+    is ``marked`` as content, and a link, a paragraph or neither as its ``role``."""
 
     furniture: str = ""
-    level: int = 0
+    article: int = 0
+    marked: bool = False
     role: str = "loose"
 
 
@@ -59,29 +62,29 @@ class Token(NamedTuple):
     context: Context
 
 
-@lru_cache(maxsize=1 << 12)
-def _marking(name: str, attributes: str) -> tuple[str, int]:
-    """Which kind of furniture an element is by its name and attributes, if any, and its level as content."""
+@lru_cache(maxsize=1 << 10)
+def _marking(name: str, attributes: str) -> tuple[str, bool]:
+    """Which kind of furniture an element is by its name and attributes, if any, and else whether it is content."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", labels))}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return "hidden", 0
+        return "hidden", False
     furniture = name if name in _FURNITURE_TAGS else min(words & _FURNITURE_WORDS, default="")
-    return furniture, 2 if name == "article" else int(name == "main" or bool(words & _CONTENT_WORDS))
+    return furniture, not furniture and bool(words & _CONTENT_WORDS)
 
 
-def _inside(outer: Context, name: str, attributes: str) -> Context:
+def _inside(outer: Context, name: str, attributes: str, number: int) -> Context:
     if name in ("html", "body"):
         return outer
     if name == "main":
-        return Context(level=1)
-    furniture, level = _marking(name, attributes)
-    # Some sites wrap the whole page in a form, and an article's own header holds its headline.
-    headline = name == "h1" and outer.furniture == "header" and outer.level == 2
+        return Context(article=outer.article, marked=True)
+    furniture, marked = _marking(name, attributes)
+    # Some sites wrap the whole page in a form, and the content's own header holds its headline.
+    headline = name == "h1" and outer.furniture == "header" and (outer.article or outer.marked)
     inherited = "" if headline or (name == "article" and outer.furniture == "form") else outer.furniture
     role = "link" if name == "a" else "prose" if name in _PROSE else outer.role
-    return Context(inherited or furniture, max(level, outer.level), role)
+    return Context(inherited or furniture, number if name == "article" else outer.article, marked or outer.marked, role)
 
 
 class _OpenElements:
@@ -90,6 +93,7 @@ class _OpenElements:
     def __init__(self) -> None:
         self._stack = [("", Context())]
         self._open: Counter[str] = Counter()
+        self._numbers = count(1)
 
     @property
     def context(self) -> Context:
@@ -102,7 +106,7 @@ class _OpenElements:
             self.end("p")
         if name in _ENDED_BY_SIBLING and self._stack[-1][0] == name:
             self.end(name)
-        self._stack.append((name, _inside(self.context, name, attributes)))
+        self._stack.append((name, _inside(self.context, name, attributes, next(self._numbers))))
         self._open[name] += 1
         return self.context
 

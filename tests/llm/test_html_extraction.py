@@ -20,10 +20,13 @@ PAGES = {
     f"<article>One.<aside>{LONG}</aside>Two.<form><label>Name</label></form></article>": "One. Two.",
     f'<main><article><p>{LONG}</p></article><div id="readerComments"><article>{LONG * 9}</article></div></main>': LONG,
     f"<div><p>{LONG}</p></div><article><h1>Brief</h1><p>News.</p></article><div><p>{LONG * 9}</p></div>": "Brief News.",
-    f"<header><h1>Site</h1></header><article><header><h1>Head</h1>By me</header><p>{LONG}</p></article>": f"Head {LONG}",
-    f"<div>{MENU}</div><div><h1>A title</h1><p>{LONG}</p><p>{LONG}</p></div><div>{MENU}</div>": f"A title {LONG} {LONG}",
+    f"<header><h1>Site</h1></header><article><header><h1>Head</h1>By me</header><p>{LONG}</article>": f"Head {LONG}",
+    f"<div>{MENU}</div><div><h1>Title</h1><p>{LONG}<p>{LONG} <a>See</a></div>{MENU}": f"Title {LONG} {LONG} See",
+    f"<article><h1>Mine</h1><p>{LONG}<article><p>{LONG * 3}</article></article><article>{LONG * 3}": f"Mine {LONG}",
+    f'<div class="main-header"><h1>Site</h1></div><div id="content">{MENU}<div>{LONG}</div>So.{MENU}': f"{LONG} So.",
     f'<body class="sidebar"><form><div class="has-sidebar"><article>{LONG}</article></div></form>': LONG,
-    "<p>un<b>bro</b>ken &amp; &lt;p&gt; caf&eacute;&#33;&#x1F600;&nbsp;\n a < b<BR>next": "unbroken & <p> café!😀 a < b next",
+    "<p>un<b>bro</b>ken\n a < b<BR>next": "unbroken a < b next",
+    "&amp; &lt;p&gt;&nbsp; caf&eacute;&#33;&#x1F600;": "& <p> café!😀",
     '<p title="a > b">One <script>if (a<b) w("</p>")</script><!-- <p>no</p> -->two<style>p{}</style> <a hr': "One two",
     "<p>Shown</p><p hidden>Not</p><script>never closed": "Shown",
     "&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;": "\ufffd A",
@@ -60,8 +63,9 @@ def test_held_out_pages(spark, weights):
 def test_odd_and_huge_pages(spark, weights):
     cases = [(None, ""), (None, ""), ("<div>" * 50_000 + "deep" + "</i>" * 50_000, "deep"), ("<a b='" * 50_000, "")]
     cases += [(f"<article>{'<p>word</p>' * 50_000}", " ".join(["word"] * 50_000)), ("<" * 50_000, "<" * 50_000)]
-    pages = corpus.with_clashing_columns(support.frame(spark, "html string, text int", [(page, 1) for page, _ in cases]))
-    support.assert_same_rows(support.rows_of(extract_main_text(pages, weights), "html", "text"), cases)
+    pages = support.frame(spark, "html string, text int", [(page, 1) for page, _ in cases])
+    extracted = extract_main_text(corpus.with_clashing_columns(pages), weights)
+    support.assert_same_rows(support.rows_of(extracted, "html", "text"), cases)
 
 
 def test_useless_labels_leave_the_default_weights(spark):
