@@ -115,9 +115,17 @@ class ByteBpe(Tokenizer):
         cuts = np.append(first_bytes[opens[:-1]], len(texts.values))
         return Pieces(texts, cuts[:-1], cuts[1:])
 
-    def whole_ids(self, keys: Keys) -> np.ndarray:
+    def encode(self, texts: Sequences) -> Sequences:
+        pieces = self.split(texts)
+        keys = Keys.of(pieces)
         slots = self._perfect.slots(keys.hashes)
-        return np.where(keys.match(self._slot_keys.take(slots, axis=0)), self._slot_ids[slots], -1)
+        is_token = keys.match(self._slot_keys.take(slots, axis=0))
+        hits, misses = np.flatnonzero(is_token), np.flatnonzero(~is_token)
+        starts, counts = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
+        starts[misses], counts[misses] = self.cache.locate(pieces[misses], keys[misses])
+        ids, offsets = self.cache.ids.take(ranges(starts, counts)), offsets_of(counts)
+        ids[offsets[hits]] = self._slot_ids[slots[hits]]
+        return Sequences(ids, offsets[pieces.offsets])
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Merge the neighbouring parts whose union has the lowest rank, leftmost first, in time n log n."""

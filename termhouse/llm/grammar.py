@@ -8,14 +8,12 @@ from itertools import count
 
 import numpy as np
 
-from termhouse.llm.texts import offsets_of, runs
+from termhouse.llm.texts import offsets_of, ranges, runs
 
 # A rule is stored as three numbers, so it pays from its fourth use on.
 _MIN_USES = 4
 # Compression ends with the first pass that shortens the sequence by less than this share.
 _MIN_GAIN = 0.005
-# It also ends once symbols no longer fit this many bits.
-_SYMBOL_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -41,85 +39,96 @@ class Grammar:
         return offsets_of(self._size(self.sequence))
 
     def expand(self, start: int, stop: int) -> np.ndarray:
-        """The ids from position ``start`` up to ``stop``. Only the rules that reach into that range are expanded."""
+        """The ids from position ``start`` up to ``stop``. Only the symbols that reach into that range are expanded,
+        and each of them once."""
         first, last = np.searchsorted(self._offsets, start, "right") - 1, np.searchsorted(self._offsets, stop)
-        symbols, places = self.sequence[first:last], self._offsets[first:last] - start
-        cut = self._offsets[first] < start or self._offsets[last] > stop
-        ids = np.empty(stop - start, np.uint32)
-        while len(symbols) and len(ids):
-            if cut:
-                wanted = (places < len(ids)) & (places + self._size(symbols) > 0)
-                symbols, places = symbols[wanted], places[wanted]
+        symbols = self.sequence[first:last]
+        rules = np.flatnonzero(np.bincount(np.maximum(symbols - (self.terminals - 1), 0))[1:])
+        sources = np.zeros(len(self._sizes), np.int64)
+        sources[rules + 1] = len(symbols) + offsets_of(self.lengths[rules])[:-1]
+        source = np.maximum(sources.take(symbols - (self.terminals - 1), mode="clip"), np.arange(len(symbols)))
+        phrases = np.append(symbols.astype(np.uint32), self._spell(rules + self.terminals))
+        ids = phrases.take(ranges(source, np.diff(self._offsets[first : last + 1])))
+        return ids[start - self._offsets[first] :][: stop - start]
+
+    def _spell(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids of these symbols in turn. The stored lengths tell where each half of a rule goes."""
+        places = offsets_of(self._size(symbols))
+        ids, places = np.empty(places[-1], np.uint32), places[:-1]
+        while len(symbols):
             plain = symbols < self.terminals
-            done, compound = np.flatnonzero(plain), np.flatnonzero(~plain)
-            ids[places[done]] = symbols[done]
-            rules, places = symbols[compound] - self.terminals, places[compound]
+            ids[places[plain]] = symbols[plain]
+            rules, places = symbols[~plain] - self.terminals, places[~plain]
             left = self.left[rules]
             symbols, places = np.append(left, self.right[rules]), np.append(places, places + self._size(left))
         return ids
 
 
-def _number_pairs(pairs: np.ndarray, seed: int) -> np.ndarray:
-    """Give equal 48-bit ``pairs`` the same small number: their slot in a hash table, counted from 1.
-
-    A pair that finds its slot taken by another gets 0, and has a new chance with the next ``seed``.
-    """
-    bits = max(16, len(pairs).bit_length())
-    scrambled = pairs * pow(0x9E3779B97F4B, seed, 1 << 48) & (1 << 48) - 1
-    slots, rest = scrambled >> 48 - bits, scrambled.astype(np.uint32)
-    holders = np.empty(1 << bits, np.uint32)
-    holders[slots] = rest
-    return (slots + 1) * (holders.take(slots) == rest)
+def _slots(pairs: np.ndarray, seed: int) -> np.ndarray:
+    """Each pair's slot in a hash table that has a slot or two for every occurrence."""
+    scrambled = pairs.view(np.uint64) * np.uint64(pow(0x9E3779B97F4A7C15, seed, 1 << 64))
+    scrambled >>= np.uint64(64 - (len(pairs) | 255).bit_length())
+    return scrambled.view(np.int64)
 
 
-def _replaceable(sequence: np.ndarray, hopeful: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Disjoint occurrences of frequent pairs, and for each a number from 0 that identifies its pair.
+def _most_frequent(sequence: np.ndarray, hopeful: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and pairs of those occurrences that are more frequent than the two that overlap them.
 
-    Replacing pairs by falling frequency reaches an occurrence before its two overlapping neighbours exactly if
-    its pair is more frequent than theirs. All such occurrences are taken in one pass. Only ``hopeful`` places are
-    looked at, and those of rare pairs are struck off, since a pair of old symbols never gets more frequent.
+    Replacing pairs by falling frequency would reach these first, so all of them can be replaced in one pass. Only
+    ``hopeful`` places are looked at, and those of rare pairs are struck off, since a pair of old symbols never
+    gets more frequent. Pairs that share a slot are counted together, which can only change the order.
     """
     places = np.flatnonzero(hopeful[:-1])
-    left, right = sequence.take(places), sequence.take(places + 1)
-    numbers = _number_pairs(left.astype(np.int64) << _SYMBOL_BITS | right, seed)
+    left, right = sequence.take(places), sequence[1:].take(places)
+    pairs = np.column_stack([left, right]).view(np.int64).ravel()
+    slots = _slots(pairs, seed)
+    frequency = np.bincount(slots).astype(np.int32).take(slots)
+    hopeful[places] = wins = frequency >= _MIN_USES
 
-    # In a run of one symbol the occurrences overlap, so only every second one counts.
+    # In a run of one symbol the occurrences overlap, so every second one steps back.
     doubles = np.flatnonzero(left == right)
     starts, ends = runs(places[doubles] - np.arange(len(doubles)))
-    numbers[doubles[(np.arange(len(doubles)) - starts.repeat(ends - starts)) % 2 == 1]] = 0
-
-    counts = np.bincount(numbers, minlength=1).astype(np.int32)
-    counts[0] = 0
-    frequency = counts.take(numbers)
-    hopeful[places] = (frequency >= _MIN_USES) | (numbers == 0)
-    priority = frequency.astype(np.int64) << 32 | numbers
-    wins, apart = frequency >= _MIN_USES, np.diff(places) > 1
-    wins[1:] &= (priority[1:] > priority[:-1]) | apart
-    wins[:-1] &= (priority[:-1] > priority[1:]) | apart
+    frequency[doubles[(np.arange(len(doubles)) - starts.repeat(ends - starts)) % 2 == 1]] = 0
 
+    rises = (frequency[1:] > frequency[:-1]) | ((frequency[1:] == frequency[:-1]) & (slots[1:] > slots[:-1]))
+    apart = np.diff(places) > 1
+    wins[1:] &= rises | apart
+    wins[:-1] &= ~rises | apart
     winners = np.flatnonzero(wins)
-    places, numbers = places.take(winners), numbers.take(winners)
-    paying = np.flatnonzero(np.bincount(numbers) >= _MIN_USES)
-    rule_of = np.full(len(counts), -1, np.int32)
-    rule_of[paying] = np.arange(len(paying))
-    rules = rule_of.take(numbers)
-    return places[rules >= 0], rules[rules >= 0]
+    return places.take(winners), pairs.take(winners)
+
+
+def _name_rules(pairs: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """An example of each pair that is worth a rule, and for every occurrence its rule's number from 0, or -1.
+
+    A pair whose slot another one holds gets no rule now, and has a new chance with the next ``seed``.
+    """
+    slots, own = _slots(pairs, seed), np.arange(len(pairs), dtype=np.int32)
+    holders = np.empty(slots.max(initial=0) + 1, np.int32)
+    holders[slots] = own
+    examples = holders.take(slots)
+    examples = np.where(pairs.take(examples) == pairs, examples, own)
+    worthy = np.flatnonzero(np.bincount(examples) >= _MIN_USES)
+    numbers = np.full(len(pairs), -1, np.int32)
+    numbers[worthy] = np.arange(len(worthy))
+    return worthy, numbers.take(examples)
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs of neighbouring symbols by new symbols, again and again."""
+    """Replace frequent pairs of neighbouring symbols by new symbols, again and again, while those fit 32 bits."""
     terminals = int(ids.max(initial=0)) + 1
-    sequence, hopeful = ids.astype(np.uint32), np.ones(len(ids), bool)
+    sequence, hopeful = ids.astype(np.uint32), np.full(len(ids), terminals + len(ids) < 1 << 32)
     rules, sizes = np.empty((2, 0), np.int64), np.ones(1, np.int64)
-    for seed in count(1):
-        if terminals + rules.shape[1] > 1 << _SYMBOL_BITS:
-            break
-        places, numbers = _replaceable(sequence, hopeful, seed)
-        examples = np.empty(numbers.max(initial=-1) + 1, np.int64)
-        examples[numbers] = places
-        new = sequence[np.stack([examples, examples + 1])].astype(np.int64)
-        sequence[places], hopeful[places - 1] = terminals + rules.shape[1] + numbers, True
-        remaining = np.delete(np.arange(len(sequence)), places + 1)
+    for seed in count(1, 2):
+        places, pairs = _most_frequent(sequence, hopeful, seed)
+        examples, numbers = _name_rules(pairs, seed + 1)
+        new = sequence[places[examples] + [[0], [1]]].astype(np.int64)
+        replaced = np.flatnonzero(numbers >= 0)
+        places, symbols = places.take(replaced), numbers.take(replaced) + np.int64(terminals + rules.shape[1])
+
+        stays = np.ones(len(sequence), bool)
+        hopeful[places - 1], sequence[places], stays[places + 1] = True, symbols, False
+        remaining = np.flatnonzero(stays)
         sequence, hopeful = sequence.take(remaining), hopeful.take(remaining)
         rules = np.append(rules, new, axis=1)
         sizes = np.append(sizes, sizes.take(new - (terminals - 1), mode="clip").sum(axis=0))

@@ -12,7 +12,7 @@ from termhouse.llm.texts import Pieces, Sequences, mix, offsets_of, ranges
 KEY_BYTES = 23
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _KEY_MASKS = _BYTE_MASKS[np.clip(np.arange(KEY_BYTES + 1)[:, None] - [0, 8, 16], 0, 8)]
-_CACHE_SLOTS = 1 << 21
+_CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 1 << 23
 
 
@@ -31,8 +31,9 @@ class Keys:
         from_each_byte = np.ndarray(len(padded) - KEY_BYTES, f"V{KEY_BYTES + 1}", padded, strides=1)
         lengths = pieces.ends - pieces.starts
         lengths[lengths > KEY_BYTES] = 0
-        words = from_each_byte[pieces.starts].view("<u8").reshape(-1, 3) & _KEY_MASKS.take(lengths, axis=0)
-        words[:, 2] |= lengths.astype(np.uint64) << np.uint64(56)
+        words = from_each_byte[pieces.starts].view("<u8").reshape(-1, 3)
+        words &= _KEY_MASKS.take(lengths, axis=0)
+        words.view(np.uint8)[:, KEY_BYTES] = lengths
         return cls(words, mix(mix(mix(words[:, 2]) + words[:, 1]) + words[:, 0]))
 
     def __getitem__(self, chosen: np.ndarray) -> Keys:
@@ -42,39 +43,38 @@ class Keys:
         return self.words[:, 2] != 0
 
     def match(self, stored: np.ndarray) -> np.ndarray:
-        differences = self.words ^ stored
-        return (differences[:, 0] | differences[:, 1] | differences[:, 2] == 0) & self.fit()
+        first, second, third = (self.words[:, word] == stored[:, word] for word in range(3))
+        return first & second & third & self.fit()
 
 
 class PieceTable:
     """A hash table of fixed size from pieces to positive integers. A newcomer evicts whatever holds its slot."""
 
-    def __init__(self, slots: int, dtype: type) -> None:
+    def __init__(self, slots: int) -> None:
         self._mask = (1 << (slots - 1).bit_length()) - 1
-        self._words = np.zeros((self._mask + 1, 3), np.uint64)
-        self._values = np.zeros(self._mask + 1, dtype)
+        self._rows = np.zeros((self._mask + 1, 4), np.uint64)
 
     def get(self, keys: Keys) -> np.ndarray:
         """The stored values, and 0 for absent keys."""
-        slots = keys.hashes.view(np.int64) & self._mask
-        return self._values.take(slots) * keys.match(self._words.take(slots, axis=0))
+        rows = self._rows.take(keys.hashes.view(np.int64) & self._mask, axis=0)
+        return (rows[:, 3] * keys.match(rows)).view(np.int64)
 
     def put(self, keys: Keys, values: np.ndarray) -> None:
-        """Of several keys that want the same slot, the first gets it."""
+        """Of several keys that want the same slot, the last gets it."""
         fitting = np.flatnonzero(keys.fit())
-        slots, first = np.unique(keys.hashes[fitting].view(np.int64) & self._mask, return_index=True)
-        self._words[slots], self._values[slots] = keys.words[fitting[first]], values[fitting[first]]
+        rows = np.column_stack([keys.words, values.astype(np.uint64)])
+        self._rows[keys.hashes[fitting].view(np.int64) & self._mask] = rows[fitting]
 
 
 class EncodingCache:
-    """A worker's memory of the pre-tokens it has encoded. It takes about 100 MB, and starts anew when full."""
+    """A worker's memory of the pre-tokens it has encoded. It takes about 170 MB, and starts anew when full."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._encode = tokenizer.encode_piece
         self._reset()
 
     def _reset(self) -> None:
-        self._places = PieceTable(_CACHE_SLOTS, np.int64)
+        self._places = PieceTable(_CACHE_SLOTS)
         self.ids = np.zeros(_CACHE_IDS, np.uint32)
         self._used = 0
 
@@ -116,10 +116,6 @@ class Tokenizer(ABC):
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one pre-token."""
 
-    def whole_ids(self, keys: Keys) -> np.ndarray:
-        """The id of each pre-token that is known to be a single token, and -1 for the others."""
-        return np.full(len(keys.hashes), -1)
-
     @cached_property
     def cache(self) -> EncodingCache:
         return EncodingCache(self)
@@ -130,11 +126,5 @@ class Tokenizer(ABC):
 
     def encode(self, texts: Sequences) -> Sequences:
         pieces = self.split(texts)
-        keys = Keys.of(pieces)
-        whole = self.whole_ids(keys)
-        hits, misses = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
-        starts, counts = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
-        starts[misses], counts[misses] = self.cache.locate(pieces[misses], keys[misses])
-        ids, offsets = self.cache.ids.take(ranges(starts, counts)), offsets_of(counts)
-        ids[offsets[hits]] = whole[hits]
-        return Sequences(ids, offsets[pieces.offsets])
+        starts, counts = self.cache.locate(pieces, Keys.of(pieces))
+        return Sequences(self.cache.ids.take(ranges(starts, counts)), offsets_of(counts)[pieces.offsets])

@@ -16,11 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termhouse.llm.batches import map_texts, record_batch, slices, text_of
-from termhouse.llm.texts import ASCII_SPACE, RollingHash, Sequences, byte_set, characters, mix, ranges, split
+from termhouse.llm.texts import ASCII_SPACE, RollingHash, Sequences, among, characters, mix, ranges, split
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.shipping import ship_package
 
-_SYMBOLS = byte_set(b"#*$%&|<>")
+_SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 5
 _WORD_NGRAMS = (1, 2)
 _CHARACTER_NGRAMS = (2, 4)
@@ -81,8 +81,8 @@ def assess_quality(docs: DataFrame, model: QualityModel, limits: Limits = Limits
         failed = limits.base_failed(words.lengths, repeats)
         return [
             words.lengths,
-            points.lengths - texts.count(ASCII_SPACE.take(texts.values)),
-            texts.count(_SYMBOLS.take(texts.values)),
+            points.lengths - texts.count(among(texts.values, ASCII_SPACE)),
+            texts.count(among(texts.values, _SYMBOLS)),
             [_duplicate_lines(texts[number].tobytes()) for number in range(len(texts))],
             repeats,
             failed,
@@ -144,7 +144,7 @@ def _calibration(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def _words_and_characters(texts: Sequences) -> tuple[Sequences, Sequences]:
-    return split(texts, (~ASCII_SPACE).take(texts.values)).hashes(), characters(texts)[0]
+    return split(texts, ~among(texts.values, ASCII_SPACE)).hashes(), characters(texts)[0]
 
 
 def _windows(units: Sequences, hashes: RollingHash, length: int) -> tuple[Sequences, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -9,18 +10,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+ASCII_SPACE = string.whitespace.encode()
+ASCII_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_NOT_ASCII = bytes(range(0x80, 0x100))
+
 _ODD = 0x9E3779B97F4A7C15
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def byte_set(members: bytes) -> np.ndarray:
-    """A lookup table that is true for these bytes."""
-    return np.isin(np.arange(256), list(members))
-
-
-ASCII_SPACE = byte_set(b" \t\n\v\f\r")
-ASCII_ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
-NOT_ASCII = np.arange(256) >= 0x80
+def among(data: np.ndarray, members: bytes) -> np.ndarray:
+    """Whether each byte of ``data`` is one of ``members``."""
+    return np.frombuffer(data.tobytes().translate(bytes(value in members for value in range(256))), bool)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -44,7 +44,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions of many ranges, one range after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    positions = np.repeat(starts - offsets[:-1], lengths)
+    positions += np.arange(len(positions))
+    return positions
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +143,7 @@ def split(texts: Sequences, inside: np.ndarray, cuts: np.ndarray | None = None)
 def plain_words(texts: Sequences) -> Pieces:
     """Runs of ASCII letters, digits and any other than ASCII characters, with A to Z in lower case."""
     lowered = Sequences(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.offsets)
-    return split(lowered, (ASCII_ALPHANUMERIC | NOT_ASCII).take(lowered.values))
+    return split(lowered, among(lowered.values, ASCII_ALPHANUMERIC + _NOT_ASCII))
 
 
 def characters(texts: Sequences) -> tuple[Sequences, np.ndarray]:

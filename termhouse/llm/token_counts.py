@@ -20,9 +20,9 @@ def frequent_lengths(docs: DataFrame, tokenizer: Tokenizer, sample_rows: int, en
     pieces = tokenizer.split(Sequences.of_bytes(pa.array([text for (text,) in sample], pa.string())))
     keys = Keys.of(pieces)
     _, examples, occurrences = np.unique(keys.hashes, return_index=True, return_counts=True)
-    frequent = examples[np.argsort(-occurrences, kind="stable")[:entries]]
+    frequent = examples[np.argsort(-occurrences, kind="stable")[:entries]][::-1]
     lengths = [len(tokenizer.encode_piece(piece)) for piece in pieces[frequent].to_binary().to_pylist()]
-    table = PieceTable(4 * max(entries, 1), np.uint8)
+    table = PieceTable(4 * max(entries, 1))
     table.put(keys[frequent], np.array(lengths))
     return table
 
@@ -30,7 +30,7 @@ def frequent_lengths(docs: DataFrame, tokenizer: Tokenizer, sample_rows: int, en
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, sample_rows: int = 1000, entries: int = 1 << 15) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of the whole ``text``. Nothing is shuffled.
 
-    The broadcast table takes 100 bytes for each of its ``entries``. The sample that fills it decides only which
+    The broadcast table takes 128 bytes for each of its ``entries``. The sample that fills it decides only which
     tier answers for a pre-token, never a count.
 
     Each row is counted by itself, whatever its other columns hold. A null text counts 0, an empty table stays
@@ -42,7 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, sample_rows: int = 1000,
         frequent, worker_tokenizer = shared.value
         pieces = worker_tokenizer.split(Sequences.of_bytes(texts))
         keys = Keys.of(pieces)
-        lengths = frequent.get(keys).astype(np.int64)
+        lengths = frequent.get(keys)
         misses = np.flatnonzero(lengths == 0)
         _, lengths[misses] = worker_tokenizer.cache.locate(pieces[misses], keys[misses])
         return [np.diff(offsets_of(lengths)[pieces.offsets])]

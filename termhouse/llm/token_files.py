@@ -61,8 +61,8 @@ def write_tokens(docs: DataFrame, tokenizer: Tokenizer, folder: str, end_id: int
             yield record_batch([[value] for value in row], schema)
             written += len(ids)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    in_ranges = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
+    ordered = in_ranges.withColumn("text", text_of("text")).sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(compress_part, _SHARDS).write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
 
     earlier_parts = "sum(n_tokens) OVER (ORDER BY part) - n_tokens AS start"
@@ -105,7 +105,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The stream from position ``start`` up to ``stop``, as one row of ``start`` and ``token_ids`` per shard.
 
-    Nothing outside the range is expanded, and positions beyond the stream's end give nothing.
+    Only the symbols that reach into the range are expanded. Positions beyond the stream's end give nothing.
     """
     fields = "start long, token_ids binary"
     schema = to_arrow_schema(StructType.fromDDL(fields))

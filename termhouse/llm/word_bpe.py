@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 from functools import cached_property
@@ -11,7 +12,7 @@ import numpy as np
 import tokenizers
 
 from termhouse.llm.pretokens import Tokenizer
-from termhouse.llm.texts import ASCII_ALPHANUMERIC, ASCII_SPACE, Pieces, Sequences, byte_set, split
+from termhouse.llm.texts import ASCII_ALPHANUMERIC, ASCII_SPACE, Pieces, Sequences, among, split
 
 # The steps before the model for which the cuts made here are known to be the library's own.
 _NORMALIZERS = [
@@ -26,11 +27,11 @@ _PRETOKENIZERS = [
 ]
 _SPECIAL_TOKEN = re.compile(r"<\|\w+\|>")
 
-_PUNCTUATION = byte_set(b"!\"#$%&'()*+,-./:;=?@[]{}")
+_PUNCTUATION = b"!\"#$%&'()*+,-./:;=?@[]{}"
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # The byte-level alphabet: printable bytes stand for themselves, the others for the characters from U+0100 on.
 _UNPRINTABLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
-_BYTE_LETTERS = [chr(0x100 + _UNPRINTABLE.index(value) if value in _UNPRINTABLE else value) for value in range(256)]
+_BYTE_LETTERS = "".join(chr(0x100 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code) for code in range(256))
 
 
 class WordBpe(Tokenizer):
@@ -62,15 +63,16 @@ class WordBpe(Tokenizer):
 
     def split(self, texts: Sequences) -> Pieces:
         """Cut at white space and between a word and its punctuation. The library makes any further cuts."""
-        punctuation = np.flatnonzero(_PUNCTUATION.take(texts.values))
-        after_words = punctuation[ASCII_ALPHANUMERIC[texts.values[punctuation - 1]]]
-        return split(texts, (~ASCII_SPACE).take(texts.values), after_words)
+        punctuation = np.flatnonzero(among(texts.values, _PUNCTUATION))
+        after_words = punctuation[among(texts.values[punctuation - 1], ASCII_ALPHANUMERIC)]
+        return split(texts, ~among(texts.values, ASCII_SPACE), after_words)
 
     def encode_piece(self, piece: bytes) -> list[int]:
-        text = piece.decode()
-        if not _LATIN_WORD.fullmatch(text):
+        """A Latin word is one pre-token in normal form, and four times faster if it goes straight to the model."""
+        if piece.isalpha():
+            spelled = piece.lower().decode()
+        elif _LATIN_WORD.fullmatch(text := piece.decode()):
+            spelled, _ = codecs.charmap_decode(text.lower().encode(), "strict", _BYTE_LETTERS)
+        else:
             return self._library.encode(text, add_special_tokens=False).ids
-        # Such a word is one pre-token in normal form already. Handing it straight to the model is four times faster.
-        word = text.lower()
-        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return [token.id for token in self._model.tokenize(spelled)]
