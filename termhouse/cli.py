@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +13,23 @@ from pyspark.sql import functions as F
 from termhouse import queries
 from termhouse.operators import ledger, summaries, validation
 from termhouse.operators.totals import Silver
-from termhouse.plans.bronze_load import withdraw_batches
-from termhouse.plans.gold_build import rebuild_gold, register_views, table_report
-from termhouse.plans.silver_merge import rebuild_silver
-from termhouse.plans.warehouse_run import run_warehouse
+from termhouse.plans.gold_build import rebuild_gold, select_from_views, table_report
+from termhouse.plans.silver_merge import upsert_catalogue
+from termhouse.plans.warehouse_run import run_warehouse, update_catalogue, withdraw
 from termhouse.queries import analytics, cleaning, forecasts, gold, ingestion, streams
 from termhouse.session import build_session
 from termhouse.sources import reports
 from termhouse.sources.files import literal_path
 from termhouse.sources.folder import Folder
 from termhouse.sources.scratch import Scratch
+from termhouse.sources.table_stream import appended_rows
 from termhouse.sources.warehouse import Warehouse
-from termhouse.sources.workbooks import read_workbooks
+from termhouse.sources.workbooks import read_workbooks, uploads
 from termhouse.streaming.export_pickup import pick_up_exports
-from termhouse.tables import INGESTION_LOG, PROGRAMS, RUN_LOG
+from termhouse.streaming.live_silver import follow_bronze
+from termhouse.streaming.monitors import monitor_ingestion, monitor_transformation_delay
+from termhouse.tables import INGESTION_LOG, PROGRAMS, RUN_LOG, TRANSFORMATION_LOG
+from termhouse.template import SHEETS
 
 QUERIES = {
     name: query
@@ -41,37 +45,60 @@ def _present(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.show, truncate=False)
 
 
+def _catalogue(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PROGRAMS.schema).parquet(literal_path(path))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new workbooks and CSV exports through Bronze, Silver and Gold."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.catalogue and not warehouse.parts(PROGRAMS):
-        warehouse.overwrite(PROGRAMS, spark.read.schema(PROGRAMS.schema).parquet(args.catalogue))
-    exports = Folder(spark, args.exports) if args.exports else None
-    with Scratch(spark) as scratch:
-        inbox = read_workbooks(Folder(spark, args.uploads), scratch, "*.xlsx") if args.uploads else None
-        run_log = run_warehouse(warehouse, inbox, exports, args.label, args.triggered_by)
+    warehouse = Warehouse(spark, args.warehouse, args.buckets)
+    if args.catalogue:
+        upsert_catalogue(warehouse, _catalogue(spark, args.catalogue))
+    inbox, exports = (Folder(spark, path) if path else None for path in (args.uploads, args.exports))
+    run_log = run_warehouse(warehouse, inbox, exports, args.label, args.triggered_by, args.file)
     _present(run_log.orderBy(F.desc("run_no")), args)
 
 
+def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild Gold from Silver, or carry a changed catalogue through to it, loading nothing."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.catalogue:
+        update_catalogue(warehouse, _catalogue(spark, args.catalogue))
+    else:
+        rebuild_gold(warehouse, Silver.read(warehouse)).raise_if_failed()
+    _present(table_report(warehouse), args)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check workbooks against the template without loading them."""
     with Scratch(spark) as scratch:
-        inbox = read_workbooks(Folder(spark, args.uploads), scratch, literal_path(args.file) if args.file else "*")
+        inbox = read_workbooks(Folder(spark, args.uploads), scratch, uploads(args.file) if args.file else None)
         _present(validation.require_valid(inbox, args.file) if args.file else validation.validate(inbox), args)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load CSV exports into Bronze as they arrive."""
-    pick_up_exports(Warehouse(spark, args.warehouse), Folder(spark, args.exports), args.every).awaitTermination()
+    """Take CSV exports through Bronze, Silver and Gold as they arrive."""
+    warehouse, folder = Warehouse(spark, args.warehouse, args.buckets), Folder(spark, args.exports)
+    pick_up_exports(warehouse, folder, args.every, to_gold=not args.bronze_only).awaitTermination()
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow Bronze and the logs, and keep the live tables and both monitors current."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stream = partial(appended_rows, warehouse)
+    jobs = [
+        follow_bronze(warehouse, {sheet: stream(sheet.bronze) for sheet in SHEETS}, every=args.every),
+        monitor_ingestion(warehouse, stream(INGESTION_LOG), args.every),
+        monitor_transformation_delay(warehouse, stream(INGESTION_LOG), stream(TRANSFORMATION_LOG), every=args.every),
+    ]
+    while not all([job.awaitTermination(1) for job in jobs]):
+        pass
 
 
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flag batches as deleted in Bronze, and rebuild Silver and Gold without them."""
     warehouse = Warehouse(spark, args.warehouse)
-    with warehouse.transaction():
-        withdraw_batches(warehouse, spark.createDataFrame([(batch,) for batch in args.batch_id], "batch_id string"))
-        rebuild_silver(warehouse)
-        rebuild_gold(warehouse, Silver.read(warehouse)).raise_if_failed()
+    withdraw(warehouse, spark.createDataFrame([(batch,) for batch in args.batch_id], "batch_id string"))
     _present(table_report(warehouse), args)
 
 
@@ -88,14 +115,13 @@ def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export one CSV report per college."""
     silver = Silver.read(Warehouse(spark, args.warehouse))
-    reports.write_college_reports(summaries.report_lines(silver), silver.programs, args.reports)
+    reports.write_college_reports(summaries.report_lines(silver), args.reports)
     _present(summaries.report_manifest(reports.read_college_reports(spark, args.reports)), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the views v_enrollment_summary and v_program_kpis."""
-    register_views(Warehouse(spark, args.warehouse))
-    _present(spark.sql(args.statement), args)
+    _present(select_from_views(Warehouse(spark, args.warehouse), args.statement), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,11 +145,18 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, "warehouse")
     run.add_argument("--uploads", help="folder of .xlsx workbooks")
     run.add_argument("--exports", help="folder of per-sheet CSV exports")
-    run.add_argument("--catalogue", help="Parquet table of programs with which a new warehouse starts")
+    run.add_argument("--file", help="load only this workbook of the uploads")
     run.add_argument("--label", help="a name for this run in the run log")
     run.add_argument("--triggered-by", default="manual")
     command(_validate, "uploads").add_argument("--file", help="check only this workbook, and fail if it is invalid")
-    command(_watch, "warehouse", "exports").add_argument("--every", help="keep watching, for example '5 minutes'")
+    watch = command(_watch, "warehouse", "exports")
+    watch.add_argument("--bronze-only", action="store_true", help="leave Silver and Gold to the next run")
+    for options in (run, command(_gold, "warehouse")):
+        options.add_argument("--catalogue", help="Parquet table of programs to upsert; known codes keep their ids")
+    for options in (run, watch):
+        options.add_argument("--buckets", type=int, help="for a new warehouse: partitions per year of a large table")
+    for options in (watch, command(_follow, "warehouse")):
+        options.add_argument("--every", help="keep going at this interval, for example '5 minutes'")
     command(_withdraw, "warehouse").add_argument("batch_id", nargs="+")
     command(_files, "warehouse")
     command(_runs, "warehouse")

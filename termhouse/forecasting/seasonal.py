@@ -7,22 +7,19 @@ length the calendar bounds, and each task fits a whole batch of them as one stac
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.functions import periods
 from termhouse.functions.periods import SUMMER
-from termhouse.operators.totals import Silver, program_totals, sum_by
-
-# The fit travels with the tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from termhouse.operators.totals import ROW_COUNTS, Silver, calendar, program_totals, sum_by, totals
+from termhouse.sources.shipping import ship_package
+from termhouse.tables import PERIOD
 
 MEASURES = ("total_enrolled", "graduates", "dropouts")
 _SCOPE = ("scope_level", "college", "program_code")
@@ -44,16 +41,19 @@ _SERIES_PER_FIT = 2_000
 
 
 def term_series(silver: Silver) -> DataFrame:
-    """One row per active program or college and measure, with its ``terms`` (counted from year 0) and ``values``."""
+    """One row per active program or college and measure, with its ``terms`` (counted from year 0) and ``values``.
+
+    A term with nobody enrolled is a gap in the enrolment series, but its graduates and dropouts count.
+    """
     scopes = "stack(2, 'program', program_code, is_active, 'college', NULL, true) AS (scope_level, program_code, kept)"
     terms = (
         program_totals(silver, ("year_start", "semester"), MEASURES, ["college", "is_active"])
         .where(periods.is_valid_semester())
-        .where("total_enrolled > 0")
         .selectExpr("college", f"year_start * {SUMMER} + semester - 1 AS term", *MEASURES, scopes)
         .where("kept")
     )
-    by_measure = ", ".join(f"'{measure}', history.{measure}" for measure in MEASURES)
+    histories = {**dict.fromkeys(MEASURES, "history"), "total_enrolled": "filter(history, at -> at.total_enrolled > 0)"}
+    by_measure = ", ".join(f"{held}.term, '{measure}', {held}.{measure}" for measure, held in histories.items())
     # Fitting costs far more per byte than adaptive coalescing assumes, so the task count is spelled out.
     tasks = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
@@ -61,22 +61,31 @@ def term_series(silver: Silver) -> DataFrame:
         .repartition(tasks, *_SCOPE)
         .groupBy(*_SCOPE)
         .agg(F.expr(f"sort_array(collect_list(struct(term, {', '.join(MEASURES)}))) AS history"))
-        .selectExpr(*_SCOPE, "history.term AS terms", f"stack({len(MEASURES)}, {by_measure}) AS (measure, values)")
+        .selectExpr(*_SCOPE, f"stack({len(MEASURES)}, {by_measure}) AS (terms, measure, values)")
+        .where("size(terms) > 0")
     )
 
 
+def latest_term(silver: Silver) -> int:
+    """The last known term that has any Silver row, counted from year 0."""
+    reported = totals(silver, PERIOD, ROW_COUNTS).join(calendar(silver.periods, *PERIOD, "year_start"), list(PERIOD))
+    return reported.selectExpr(f"max(year_start * {SUMMER} + least(semester, {SUMMER}) - 1)").first()[0] or 0
+
+
 def seasonal_forecast(silver: Silver, years: int = 2, coverage: float = 0.8) -> DataFrame:
-    """Forecast the terms of the next ``years`` after each series' last, in the semesters that it has ever held.
+    """Forecast the terms of the ``years`` after Silver's latest, each series in the semesters that it has ever held.
 
     The bounds are meant to hold the outcome with probability ``coverage``. ``trend_break_year`` is where the
     trend bent most, if yearly growth changed there by more than five points.
     """
+    ship_package(silver.periods.sparkSession)
     spread = NormalDist().inv_cdf((1 + coverage) / 2)
+    coming = latest_term(silver) + np.arange(1, years * SUMMER + 1)
 
     def forecast_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _SERIES_PER_FIT):
-                yield _forecast(batch.slice(start, _SERIES_PER_FIT), years * SUMMER, spread)
+                yield _forecast(batch.slice(start, _SERIES_PER_FIT), coming, spread)
 
     return term_series(silver).mapInArrow(forecast_all, _FORECASTS)
 
@@ -110,7 +119,7 @@ def _fit(design: np.ndarray, logs: np.ndarray, in_semester: np.ndarray) -> tuple
     return fitted, covariance, noise * _T_DEGREES / (_T_DEGREES - 2)
 
 
-def _forecast(series: pa.RecordBatch, horizon: int, spread: float) -> pa.RecordBatch:
+def _forecast(series: pa.RecordBatch, coming: np.ndarray, spread: float) -> pa.RecordBatch:
     terms, present = _padded(series["terms"])
     logs = np.log1p(_padded(series["values"])[0])
     first, last = terms[:, :1], np.take_along_axis(terms, present.sum(1, keepdims=True) - 1, 1)
@@ -121,7 +130,7 @@ def _forecast(series: pa.RecordBatch, horizon: int, spread: float) -> pa.RecordB
         trend = np.concatenate([at - last[:, None], np.maximum(at - bends[:, None], 0)], 2) / SUMMER
         return np.concatenate([at % SUMMER == np.arange(SUMMER), trend], 2)
 
-    past, coming = design(terms), last + np.arange(1, horizon + 1)
+    past, coming = design(terms), np.tile(coming, (len(terms), 1))
     in_semester = past[..., :SUMMER] * present[..., None]
     fitted, covariance, noise = _fit(past, logs, in_semester)
 

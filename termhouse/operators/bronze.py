@@ -28,13 +28,13 @@ def both_tables(source: Snapshot | Warehouse) -> dict[Sheet, DataFrame]:
 def with_lineage(decisions: DataFrame, load_id: str, started: datetime, last_id: int, scratch: Scratch) -> DataFrame:
     """Give each sheet its ``batch_id``, its ``ingested_at`` and the ``id_offset`` to add to its row numbers.
 
-    All files load at once, yet times and ids rise in the order of submission name, sheet and row, as if they
+    All files load at once, yet times and ids rise in the order of arrival, name, sheet and row, as if they
     had been loaded one by one. Silver relies on that order. None of the three is random, so a task that is run
     again writes the same rows.
     """
     id_span = F.expr("if(rows_loaded > 0, bigint(last_row_no) - first_row_no + 1, 0)")
     digest = f"md5(concat({quoted(load_id)}, submission))"
-    order = ["submission", "sheet_name"]
+    order = ["arrival", "submission", "sheet_name"]
     sliced = in_slices(decisions, order, scratch)
     return with_totals_before(sliced, [], order, sheets_before=F.lit(1), ids_before=id_span).withColumns(
         {
@@ -70,7 +70,7 @@ def rejected_rows(submitted: DataFrame, rows: DataFrame) -> DataFrame:
 
 def text_rows(submitted: DataFrame, rows: DataFrame) -> DataFrame:
     """Data rows under all seventeen template columns, as trimmed text and without any validation."""
-    return sheets.data_rows(submitted.select(*SHEET, "header"), rows).select(
+    return sheets.data_rows(submitted.select(*SHEET, "header").where("header IS NOT NULL"), rows).select(
         *SHEET, "row_no",
         *(trimmed_or_null(column).alias(column) for column in TEXT_COLUMNS),
         *(trimmed_or_null(sheets.count_cell(count)).alias(count) for count in ALL_COUNTS),

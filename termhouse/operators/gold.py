@@ -188,8 +188,12 @@ def college_summary(performance: DataFrame, dimensions: Dimensions) -> DataFrame
 
 
 def labelled(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Join the names behind whichever dimension ids the rows carry."""
-    rows = rows.join(calendar(dimensions.time, "time_id", *PERIOD, "full_label AS period_label"), "time_id")
+    """Join the names behind whichever dimension ids the rows carry.
+
+    Joining on the year too lets Spark turn a filter on periods into one on the partitions of stored rows.
+    """
+    term = ["time_id", "year_start"]
+    rows = rows.join(calendar(dimensions.time, *term, *PERIOD, "full_label AS period_label"), term)
     if "year_level_id" in rows.columns:
         rows = rows.join(F.broadcast(dimensions.year_level), "year_level_id")
     if "program_id" in rows.columns:

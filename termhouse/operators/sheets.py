@@ -20,7 +20,10 @@ MOST_COUNTS = max(len(sheet.counts) for sheet in SHEETS)
 
 
 class Inbox(NamedTuple):
-    """Uploaded workbooks with their sheets' headers, and the rows below those headers."""
+    """Uploaded workbooks with their sheets' headers, and the rows below those headers.
+
+    Workbooks that were read from files also have a ``file_hash``.
+    """
 
     workbooks: DataFrame
     rows: DataFrame
@@ -32,7 +35,8 @@ class Inbox(NamedTuple):
     def only(self, name: str) -> Inbox:
         """One workbook. A name that the inbox lacks counts as a file that cannot be opened."""
         named = F.col("source_file") == name
-        workbook = self.workbooks.where(named).agg(F.lit(name).alias("source_file"), F.first("sheets").alias("sheets"))
+        details = (F.first(column).alias(column) for column in self.workbooks.drop("source_file").columns)
+        workbook = self.workbooks.where(named).agg(F.lit(name).alias("source_file"), *details)
         return Inbox(workbook, self.rows.where(named))
 
 

@@ -148,6 +148,18 @@ def new_programs(standardized: Mapping[Sheet, DataFrame], known: DataFrame, dura
     )
 
 
+def updated_programs(stored: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Known codes take the catalogue's attributes and keep their ids, new ones have no id yet, and the rest stay."""
+    attributes = ("program_name", "college", "department", "duration_years", "is_active", "updated_at")
+    new, old = catalogue.selectExpr("*", "true AS listed").alias("new"), stored.alias("old")
+    return new.join(old, "program_code", "full").selectExpr(
+        "old.id",
+        "program_code",
+        "coalesce(old.created_at, new.created_at) AS created_at",
+        *(f"if(listed, new.{column}, old.{column}) AS {column}" for column in attributes),
+    )
+
+
 def _with_matching_key(stored: DataFrame) -> DataFrame:
     """Spell a stored row's key as incoming rows do, keeping what it really says in ``stored_*``."""
     return stored.selectExpr(
@@ -233,3 +245,12 @@ def merge_audit(stored: DataFrame, standardized: DataFrame, sheet: Sheet) -> Dat
         F.expr("count(reasons) - count(at) AS rows_skipped"),
         F.expr("if(bool_or(reasons != ''), 'partial', 'success') AS status"),
     )
+
+
+def row_fates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each key of an earlier build of a Silver table: whether it is now ``removed``, or ``restored`` from
+    another batch."""
+    old, new = (_with_matching_key(rows).alias(name) for name, rows in (("old", before), ("new", after)))
+    return old.join(new, MATCHING_KEY, "left").selectExpr(
+        *MATCHING_KEY, "new.id IS NULL AS removed", "old.bronze_batch_id != new.bronze_batch_id AS restored"
+    )

@@ -6,6 +6,7 @@ import logging
 import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from termhouse.tables import (
     PERIOD,
     PROGRAM_PERFORMANCE,
     PROGRAM_PERIOD,
+    Table,
 )
 
 logger = logging.getLogger(__name__)
@@ -35,6 +37,7 @@ GOLD_TABLES = (DIM_TIME, DIM_PROGRAM, DIM_YEAR_LEVEL, *MEASURE_TABLES)
 
 ENROLLMENT_SUMMARY_VIEW = "v_enrollment_summary"
 PROGRAM_KPIS_VIEW = "v_program_kpis"
+_VIEWS = RLock()
 
 # The latest transformed_at, in microseconds, of the Silver rows that Gold was built from.
 SILVER_SEEN = "gold.silver_seen"
@@ -105,10 +108,19 @@ def upsert_measures(warehouse: Warehouse, table: Table, rows: DataFrame) -> None
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Offer the two dashboard views over the stored tables to this session's SQL."""
+    """Offer the two dashboard views over the stored tables to this session's SQL. Every build renews them."""
     dimensions = Dimensions.read(warehouse)
-    gold.enrollment_summary(warehouse.read(FACT_METRICS), dimensions).createOrReplaceTempView(ENROLLMENT_SUMMARY_VIEW)
-    gold.program_kpis(warehouse.read(PROGRAM_PERFORMANCE), dimensions).createOrReplaceTempView(PROGRAM_KPIS_VIEW)
+    facts, performance = map(warehouse.read_by_year, (FACT_METRICS, PROGRAM_PERFORMANCE))
+    with _VIEWS:
+        gold.enrollment_summary(facts, dimensions).createOrReplaceTempView(ENROLLMENT_SUMMARY_VIEW)
+        gold.program_kpis(performance, dimensions).createOrReplaceTempView(PROGRAM_KPIS_VIEW)
+
+
+def select_from_views(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run SQL over the views of Gold as it was last published, by this job or any other."""
+    with _VIEWS:
+        register_views(warehouse.reopened())
+        return warehouse.spark.sql(statement)
 
 
 def table_report(warehouse: Warehouse) -> DataFrame:

@@ -78,6 +78,11 @@ def register_programs(warehouse: Warehouse, standardized: Mapping[Sheet, DataFra
     return warehouse.append(PROGRAMS, silver.new_programs(standardized, warehouse.read(PROGRAMS)))
 
 
+def upsert_catalogue(warehouse: Warehouse, programs: DataFrame) -> DataFrame:
+    """Upsert a catalogue by ``program_code``, and return the stored one."""
+    return warehouse.overwrite(PROGRAMS, silver.updated_programs(warehouse.read(PROGRAMS), programs))
+
+
 def quarantine(warehouse: Warehouse, standardized: Mapping[Sheet, DataFrame]) -> DataFrame:
     """Store the unclean rows, and return them."""
     unclean = union_all(silver.quarantined(rows, sheet) for sheet, rows in standardized.items())
@@ -104,13 +109,13 @@ def _transform(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratch:
     spark = warehouse.spark
     with warehouse.transaction():
         standardized = standardize_once(bronze, scratch)
-        years = {sheet: warehouse.parts_for(sheet.silver, silver.clean(rows)) for sheet, rows in standardized.items()}
-        stored = {sheet: warehouse.read(sheet.silver, years[sheet]) for sheet in bronze}
+        parts = {sheet: warehouse.parts_for(sheet.silver, silver.clean(rows)) for sheet, rows in standardized.items()}
+        stored = {sheet: warehouse.read(sheet.silver, parts[sheet]) for sheet in bronze}
 
         def upsert(sheet: Sheet) -> None:
             lookups = warehouse.read(ACADEMIC_PERIODS), warehouse.read(PROGRAMS)
             merged = silver.merge(stored[sheet], standardized[sheet], sheet, *lookups, started)
-            warehouse.replace(sheet.silver, years[sheet], merged)
+            warehouse.replace(sheet.silver, parts[sheet], merged)
             warehouse.set_mark(_parts_seen(sheet), list(warehouse.parts(sheet.bronze)))
 
         def register_and_upsert() -> None:

@@ -126,5 +126,5 @@ def admission_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def college_report_export(spark: SparkSession, folder: str, exports: str | None = None) -> DataFrame:
     """Write each college's CSV report, by default to the shared scratch folder, and list what the files hold."""
     silver, exports = Silver.read(Snapshot(spark, folder)), exports or scratch_folder(spark, "exports")
-    reports.write_college_reports(summaries.report_lines(silver), silver.programs, exports)
+    reports.write_college_reports(summaries.report_lines(silver), exports)
     return summaries.report_manifest(reports.read_college_reports(spark, exports))

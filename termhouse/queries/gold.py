@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termhouse.operators import gold, totals
+from termhouse.operators.bronze import both_tables
+from termhouse.operators.common import union_all
 from termhouse.operators.gold import Dimensions
 from termhouse.operators.sheets import Inbox
+from termhouse.operators.silver import row_fates
 from termhouse.operators.totals import Silver
 from termhouse.plans import gold_build
-from termhouse.plans.gold_build import refreshed_now
-from termhouse.plans.warehouse_run import run_warehouse
+from termhouse.plans.warehouse_run import bring_up_to_date, run_warehouse, withdraw
 from termhouse.sources.snapshot import Snapshot
 from termhouse.sources.warehouse import Warehouse
 from termhouse.tables import (
@@ -23,7 +26,9 @@ from termhouse.tables import (
     PROGRAMS,
     Table,
 )
+from termhouse.template import SHEETS
 
+_WITHDRAWN_FILES = r"_(rev2|draft)\.xlsx\z"
 _NATURAL_KEYS = {
     FACT_METRICS: GROUP,
     PROGRAM_PERFORMANCE: ("program_code", *PERIOD),
@@ -37,6 +42,21 @@ def by_natural_key(warehouse: Warehouse, table: Table) -> DataFrame:
     return gold.labelled(warehouse.read(table), Dimensions.read(warehouse)).selectExpr(*_NATURAL_KEYS[table], *measures)
 
 
+def college_changes(before: Warehouse, after: Warehouse) -> DataFrame:
+    """The college totals of two states of a warehouse side by side, and how many of their programs were renamed."""
+    key = list(_NATURAL_KEYS[COLLEGE_SUMMARY])
+    old_names = before.read(PROGRAMS).selectExpr("program_code", "program_name AS old_name")
+    renamed = (
+        gold.labelled(after.read(PROGRAM_PERFORMANCE), Dimensions.read(after))
+        .join(old_names, "program_code")
+        .groupBy(*key)
+        .agg(F.expr("count_if(program_name != old_name) AS renamed_programs"))
+    )
+    earlier = by_natural_key(before, COLLEGE_SUMMARY).selectExpr(*key, "total_enrolled AS enrolled_before")
+    compared = earlier.join(by_natural_key(after, COLLEGE_SUMMARY), key, "full").join(renamed, key, "left")
+    return compared.fillna(0, "renamed_programs")
+
+
 def _star(spark: SparkSession, folder: str) -> tuple[Warehouse, Dimensions, DataFrame]:
     """A new warehouse with its dimensions stored, and the facts that belong in it."""
     snapshot = Snapshot(spark, folder)
@@ -45,18 +65,26 @@ def _star(spark: SparkSession, folder: str) -> tuple[Warehouse, Dimensions, Data
     return warehouse, dimensions, gold.fact_metrics(silver, dimensions)
 
 
-def gold_fact_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact table and return it: counts and rates per period, program, year level and gender."""
+def _with_facts(spark: SparkSession, folder: str) -> Warehouse:
     warehouse, _, facts = _star(spark, folder)
     gold_build.upsert_measures(warehouse, FACT_METRICS, facts)
-    return by_natural_key(warehouse, FACT_METRICS)
+    return warehouse
 
 
-def gold_program_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the program totals and return them, with mean rates and the change since the preceding period."""
+def _with_program_totals(spark: SparkSession, folder: str) -> Warehouse:
     warehouse, dimensions, facts = _star(spark, folder)
     gold_build.upsert_measures(warehouse, PROGRAM_PERFORMANCE, gold.program_performance(facts, dimensions))
-    return by_natural_key(warehouse, PROGRAM_PERFORMANCE)
+    return warehouse
+
+
+def gold_fact_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact table and return it: counts and rates per period, program, year level and gender."""
+    return by_natural_key(_with_facts(spark, folder), FACT_METRICS)
+
+
+def gold_program_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the program totals and return them, with mean rates and the change since the preceding period."""
+    return by_natural_key(_with_program_totals(spark, folder), PROGRAM_PERFORMANCE)
 
 
 def gold_college_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,22 +118,22 @@ def enrollment_outcomes_join(spark: SparkSession, folder: str) -> DataFrame:
     return totals.side_by_side(Silver.read(Snapshot(spark, folder)))
 
 
-def _served(view: DataFrame, name: str) -> DataFrame:
-    view.createOrReplaceTempView(name)
-    return view.sparkSession.sql(f"SELECT * EXCEPT (refreshed_at) FROM {name}")
+def _served(warehouse: Warehouse, view: str) -> DataFrame:
+    return gold_build.select_from_views(warehouse, f"SELECT * EXCEPT (refreshed_at) FROM {view}")
 
 
 def view_enrollment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the main dashboard view, ``v_enrollment_summary``, and select from it."""
-    _, dimensions, facts = _star(spark, folder)
-    return _served(gold.enrollment_summary(refreshed_now(facts), dimensions), gold_build.ENROLLMENT_SUMMARY_VIEW)
+    """Select from the main dashboard view, ``v_enrollment_summary``. Facts are stored first unless they already are."""
+    if not (warehouse := Warehouse(spark, folder)).parts(FACT_METRICS):
+        warehouse = _with_facts(spark, folder)
+    return _served(warehouse, gold_build.ENROLLMENT_SUMMARY_VIEW)
 
 
 def view_program_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the program comparison view, ``v_program_kpis``, and select from it."""
-    _, dimensions, facts = _star(spark, folder)
-    performance = refreshed_now(gold.program_performance(facts, dimensions))
-    return _served(gold.program_kpis(performance, dimensions), gold_build.PROGRAM_KPIS_VIEW)
+    """Select from the comparison view, ``v_program_kpis``. Program totals are stored first unless they already are."""
+    if not (warehouse := Warehouse(spark, folder)).parts(PROGRAM_PERFORMANCE):
+        warehouse = _with_program_totals(spark, folder)
+    return _served(warehouse, gold_build.PROGRAM_KPIS_VIEW)
 
 
 def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +142,22 @@ def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = snapshot.working_copy(PROGRAMS)
     run_warehouse(warehouse, Inbox.read(snapshot))
     return by_natural_key(warehouse, COLLEGE_SUMMARY)
+
+
+def silver_rebuild_after_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse from Bronze, withdraw the drafts and second revisions, and compare each program's terms."""
+    warehouse = Snapshot(spark, folder).working_copy(*(sheet.bronze for sheet in SHEETS), ACADEMIC_PERIODS, PROGRAMS)
+    bring_up_to_date(warehouse)
+    silver_before = {sheet: warehouse.read(sheet.silver) for sheet in SHEETS}
+    totals_before = by_natural_key(warehouse, PROGRAM_PERFORMANCE)
+
+    withdraw(warehouse, union_all(both_tables(warehouse).values()).where(F.col("source_file").rlike(_WITHDRAWN_FILES)))
+    key = list(_NATURAL_KEYS[PROGRAM_PERFORMANCE])
+    fates = union_all(row_fates(rows, warehouse.read(sheet.silver)) for sheet, rows in silver_before.items())
+    after = (*gold.HEADLINE_TOTALS, "avg_dropout_rate", "enrollment_change_pct")
+    return (
+        fates.groupBy(*key)
+        .agg(F.count_if("restored").alias("restored_rows"), F.count_if("removed").alias("removed_rows"))
+        .join(totals_before.selectExpr(*key, "total_enrolled AS enrolled_before"), key)
+        .join(by_natural_key(warehouse, PROGRAM_PERFORMANCE).select(*key, *after), key, "left")
+    )

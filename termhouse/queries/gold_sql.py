@@ -1,6 +1,7 @@
 """The results of ``gold.py`` as DuckDB SQL."""
 
 from termhouse.queries.common_sql import (
+    BRONZE,
     CLEANING,
     COUNTS,
     DROPOUT_RATE,
@@ -52,8 +53,8 @@ QUALIFY row_number() OVER (PARTITION BY p.academic_year, p.semester ORDER BY e.s
 
 GOLD_FACT_METRICS = f"WITH {SILVER}, {ROLLUPS} SELECT * EXCLUDE (college) FROM facts"
 
-GOLD_PROGRAM_PERFORMANCE = f"""
-WITH {SILVER}, {ROLLUPS}
+# From program_totals and academic_periods.
+PERFORMANCE = f"""
 SELECT t.* EXCLUDE (college),
     {percent("t.total_enrolled - b.total_enrolled", "b.total_enrolled")} AS enrollment_change_pct,
     {percent("t.total_dropouts - b.total_dropouts", "b.total_dropouts")} AS dropout_change_pct
@@ -61,6 +62,8 @@ FROM program_totals t JOIN ({GOLD_DIM_TIME}) d USING (academic_year, semester)
 LEFT JOIN program_totals b ON b.program_code = t.program_code
     AND b.academic_year = d.previous_academic_year AND b.semester = d.previous_semester"""
 
+GOLD_PROGRAM_PERFORMANCE = f"WITH {SILVER}, {ROLLUPS} {PERFORMANCE}"
+
 GOLD_COLLEGE_SUMMARY = f"WITH {SILVER}, {ROLLUPS} FROM college_totals"
 
 _CONTROL_TOTALS = "count(*), coalesce(sum(total_enrolled), 0)::BIGINT, coalesce(sum({}), 0)::BIGINT"
@@ -110,3 +113,30 @@ WHOLE_WAREHOUSE = f"""
 ), {ROLLUPS}"""
 
 WAREHOUSE_END_TO_END = f"WITH {WHOLE_WAREHOUSE} FROM college_totals"
+
+_ALL_PERIODS = f"""
+WITH {BRONZE}, {CLEANING}
+SELECT academic_year, semester, year_start, year_end FROM academic_periods
+UNION SELECT academic_year, semester, year_start, year_end
+FROM standard ANTI JOIN academic_periods USING (academic_year, semester)
+WHERE academic_year IS NOT NULL AND semester IS NOT NULL"""
+_SAME_KEY = " AND ".join(f"o.{column} IS NOT DISTINCT FROM n.{column}" for column in ["source_table", *KEY.split(", ")])
+_FROM_ALL = f"bronze AS (FROM received), {CLEANING}"
+_FROM_REMAINING = f"bronze AS (FROM received ANTI JOIN withdrawn USING (batch_id)), {CLEANING}"
+
+SILVER_REBUILD_AFTER_WITHDRAWAL = f"""
+WITH received AS (WITH {BRONZE} FROM bronze), all_periods AS ({_ALL_PERIODS}), withdrawn AS (
+    FROM received WHERE suffix(source_file, '_rev2.xlsx') OR suffix(source_file, '_draft.xlsx')
+), fates AS (
+    SELECT o.program_code, o.academic_year, o.semester, count(*) FILTER (n.batch_id != o.batch_id) AS restored_rows,
+        count(*) FILTER (n.id IS NULL) AS removed_rows, sum(o.total_enrolled)::BIGINT AS enrolled_before
+    FROM (WITH {_FROM_ALL} FROM latest) o LEFT JOIN (WITH {_FROM_REMAINING} FROM latest) n
+        ON {_SAME_KEY}
+    GROUP BY ALL
+), afterwards AS (
+    WITH academic_periods AS (FROM all_periods), {_FROM_REMAINING},
+        used AS (SELECT * REPLACE ('' AS college) FROM latest), {ROLLUPS}
+    {PERFORMANCE}
+)
+SELECT fates.*, total_enrolled, total_graduates, total_dropouts, avg_dropout_rate, enrollment_change_pct
+FROM fates LEFT JOIN afterwards USING (program_code, academic_year, semester)"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # By default a file stream ignores files whose modification time is a week behind the newest one's.
@@ -16,6 +20,20 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_file_system(qualified_path: str) -> tuple[FileSystem, str]:
+    """For Python tasks, which cannot use Hadoop's: the file system of a path, and the path within it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(qualified_path, safe="/:@")))
+
+
+def sha256_of(file: pa.NativeFile) -> str:
+    """Hash a file in constant memory, and go back to its start."""
+    digest = hashlib.sha256()
+    while block := file.read(1 << 20):
+        digest.update(block)
+    file.seek(0)
+    return digest.hexdigest()
+
+
 class Files:
     """The Hadoop file system that holds ``root``."""
 
@@ -31,8 +49,9 @@ class Files:
         return self._system.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str, pattern: str) -> list[str]:
-        """The sorted names in ``folder`` that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
+        """The sorted paths, relative to ``folder``, that match a glob pattern."""
+        levels = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in self._matches(folder, pattern)]
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         matches = self._matches(folder, pattern)

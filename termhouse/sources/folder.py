@@ -1,57 +1,92 @@
-"""A folder into which files are delivered."""
+"""A folder into which files are delivered.
+
+Spark's own file readers list a folder on the driver, skip empty files and names that start with ``_`` or ``.``,
+and fail on a name with a colon. People choose all such names. So these folders are listed and their files opened
+in tasks, through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from termhouse.sources.files import Files, arrow_file_system
+from termhouse.sources.shipping import ship_package
+
+_ROWS_PER_BATCH = 4_096
+
+
+def rows_of_each(items: DataFrame, rows_of: Callable[[Iterator[dict]], Iterator[tuple]], fields: str) -> DataFrame:
+    """Let each task turn its few ``items``, such as files, into any number of rows, in constant memory."""
+    ship_package(items.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(fields))
 
-from termhouse.sources.files import ANY_FILE_AGE, Files, literal_path
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(rows_of(item for batch in batches for item in batch.to_pylist()), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+    return items.mapInArrow(expand, fields)
+
+
+def spread(files: DataFrame, by: str) -> DataFrame:
+    """Deal file names out over all tasks. Adaptive execution would go by their size, not by that of the files."""
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
 
 
 @dataclass(frozen=True)
 class Folder:
-    """The files below ``path``, each known by its relative path, ``source_file``.
-
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, which lets an uploader finish a file
-    before it is seen. An uploader that must deliver such names percent-encodes them, and sets ``escaped_names``.
-    """
+    """The files below ``path``, each known by its relative path, ``source_file``."""
 
     spark: SparkSession
     path: str
-    escaped_names: bool = False
-
-    def files(self, pattern: str = "*") -> DataFrame:
-        """The files that have any bytes: ``source_file``, ``path``, ``modificationTime``, ``length``, ``content``."""
-        return self._load(self.spark.read, pattern)
-
-    def arrivals(self, pattern: str, files_per_increment: int) -> DataFrame:
-        """``files`` as a stream in which each file appears once."""
-        return self._load(self.spark.readStream.option("maxFilesPerTrigger", files_per_increment), pattern)
-
-    def empty_files(self, pattern: str = "*") -> DataFrame:
-        """The ``source_file`` of each file without bytes. Spark lists those, but its readers give them no row."""
-        files = self.files(pattern)
-        # Spark already holds these names. This fetches them in one JVM call; inputFiles makes two per file.
-        uris = self.spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).mkString("\n")
-        paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris.split("\n") if uri]
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        return listed.select(self._source_file()).join(files, "source_file", "left_anti")
-
-    def _load(self, reader, pattern: str) -> DataFrame:
-        options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, **ANY_FILE_AGE}
-        files = reader.format("binaryFile").schema(_BINARY_FILES).options(**options).load(literal_path(self.path))
-        # A filter on the metadata's size is applied to the listing, before any task is started.
-        return files.select(self._source_file(), "*").withColumn("length", F.col("_metadata.file_size"))
-
-    def _source_file(self) -> Column:
-        root = Files(self.spark, self.path).qualified(self.path).rstrip("/")
-        name = f"substr(path, {len(root) + 2})"
-        if self.escaped_names:
-            name = f"url_decode(replace({name}, '+', '%2B'))"
-        return F.expr(f"{name} AS source_file")
+
+    def files(self, subfolders: Iterable[str] = ("",)) -> DataFrame:
+        """Every file directly in the folder, or in these subfolders, with its time as ``modified_micros``.
+
+        A missing subfolder is empty, but a missing folder is an error.
+        """
+        return self._listed(self.spark.range(1, numPartitions=1), subfolders)
+
+    def listings(self, subfolders: Iterable[str] = ("",)) -> DataFrame:
+        """``files`` as a stream, each increment of which holds the files that are there at that moment."""
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return self._listed(ticks, subfolders)
+
+    def read(self, files: DataFrame, parse: Callable[[pa.NativeFile], Iterable[tuple]], fields: str) -> DataFrame:
+        """The rows that ``parse`` makes of each of these files, after ``source_file`` and ``modified_micros``."""
+        uri = self._uri()
+
+        def parsed(listed: Iterator[dict]) -> Iterator[tuple]:
+            system, root = arrow_file_system(uri)
+            for file in listed:
+                with system.open_input_file(f"{root}/{file['source_file']}") as stream:
+                    yield from ((file["source_file"], file["modified_micros"], *row) for row in parse(stream))
+
+        return rows_of_each(spread(files, "source_file"), parsed, f"source_file string, modified_micros long, {fields}")
+
+    def _uri(self) -> str:
+        files = Files(self.spark, self.path)
+        if not files.exists(self.path):
+            raise FileNotFoundError(f"there is no folder {self.path}")
+        return files.qualified(self.path)
+
+    def _listed(self, ticks: DataFrame, subfolders: Iterable[str]) -> DataFrame:
+        uri = self._uri()
+
+        def entries(wanted: Iterator[dict]) -> Iterator[tuple]:
+            system, root = arrow_file_system(uri)
+            for prefix in (item["prefix"] for item in wanted):
+                for entry in system.get_file_info(FileSelector(f"{root}/{prefix}", allow_not_found=True)):
+                    if entry.is_file:
+                        yield prefix + entry.base_name, entry.mtime_ns // 1000
+
+        prefixes = F.explode(F.lit([f"{name}/" if name else "" for name in subfolders])).alias("prefix")
+        return rows_of_each(ticks.select(prefixes), entries, "source_file string, modified_micros long")

@@ -42,21 +42,16 @@ def _report_name() -> Column:
     return F.expr(f"concat({readable}, '-', left(sha2(college, 256), 24))")
 
 
-def write_college_reports(lines: DataFrame, programs: DataFrame, exports: str, programs_per_file: int = 20_000) -> str:
-    """Write and publish a new edition, and return its folder.
-
-    A college gets a single file unless the catalogue lists more than ``programs_per_file`` programs for it.
-    """
+def write_college_reports(lines: DataFrame, exports: str) -> str:
+    """Write and publish a new edition with one file per college, and return its folder."""
     spark, root = lines.sparkSession, f"{exports}/college_reports"
     files = Files(spark, root)
     edition = f"{root}/{int(files.last_name(root, '[0-9]' * 6) or 0) + 1:06d}"
-    file_counts = programs.groupBy("college").agg(F.expr(f"ceil(count(*) / {programs_per_file}) AS file_count"))
     # The task count is spelled out because the cost lies in creating files, which adaptive coalescing ignores.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        skew_join(lines, file_counts.withColumn("report", _report_name()), ["college"])
-        .repartition(tasks, "report", F.expr("pmod(xxhash64(program_code), file_count)"))
-        .select("report", *REPORT_COLUMNS)
+        lines.select(_report_name().alias("report"), *REPORT_COLUMNS)
+        .repartition(tasks, "report")
         .sortWithinPartitions("report", "program_code", "academic_year", "semester")
         .write.partitionBy("report")
         .options(quoteAll=True, **_CSV)

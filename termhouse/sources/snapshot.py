@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termhouse.sources.files import ANY_FILE_AGE, literal_path
 from termhouse.sources.scratch import scratch_folder
+from termhouse.sources.table_stream import appended_rows
 from termhouse.sources.warehouse import Warehouse, scan
 from termhouse.tables import Table
 
@@ -30,9 +31,9 @@ class Snapshot:
         return scan(self.spark, table, self.paths(table))
 
     def stream(self, table: Table, bytes_per_increment: int = 1 << 40) -> DataFrame:
-        """A Parquet table as a stream of its files, including those that are added later."""
+        """A table as a stream, including the rows that are added later."""
         if self._published.version:
-            raise ValueError("a warehouse's files cannot be streamed, since some of them are not published")
+            return appended_rows(self._published, table)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
         pattern = f"{literal_path(self._published.root)}/{{{table.dataset}}}.parquet"
         reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_increment)

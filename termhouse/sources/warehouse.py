@@ -15,13 +15,19 @@ from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termhouse.sources.files import Files, literal_path
 from termhouse.tables import Table
 
+# A table's appended parts of fewer rows than this are merged once there are so many of them.
+SMALL_PART_ROWS = 1_000_000
+MOST_SMALL_PARTS = 32
+
+_SHUFFLE_PARTITIONS_PER_BUCKET = 64
 _ADOPTED = "adopted-"
+_SECTIONS = ("parts", "small_parts", "ids", "marks")
 _PUBLISHING = Lock()
 
 
@@ -41,18 +47,24 @@ class Warehouse:
     """One job's view of the tables under ``root``. A folder that doesn't exist yet is an empty warehouse.
 
     Jobs may run side by side, each with a view of its own, as long as they write different tables.
+
+    The large tables are partitioned by year and into ``buckets``, and an update rewrites only the partitions that
+    it touches. The number is fixed when the warehouse is first published. By default it follows the session's
+    shuffle partitions, which are sized for the data as well.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions")) // _SHUFFLE_PARTITIONS_PER_BUCKET or 1
+        self._listing = {"version": 0, "buckets": buckets}
         self._listing = self._latest_listing()
         self._in_transaction = False
 
     def reopened(self) -> Warehouse:
         """A new view, which includes whatever other jobs have published in the meantime."""
-        return Warehouse(self.spark, self.root)
+        return Warehouse(self.spark, self.root, self._listing["buckets"])
 
     @property
     def version(self) -> int:
@@ -86,7 +98,7 @@ class Warehouse:
             self._listing["marks"][name] = value
 
     def parts(self, table: Table) -> dict[str, str]:
-        """The table's folders by part name: one per append, or one per year if it is stored by year."""
+        """The table's folders by part name: one per append, or one per partition if it has those."""
         return {part: self._located(path) for part, path in self._listing["parts"].get(table.name, {}).items()}
 
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
@@ -94,22 +106,32 @@ class Warehouse:
         folders = self.parts(table)
         return scan(self.spark, table, folders.values() if parts is None else [folders[part] for part in parts])
 
+    def read_by_year(self, table: Table) -> DataFrame:
+        """The table with its year column taken from the folder names, so that filters and joins on it skip years."""
+        if not self.parts(table) or not self._is_partitioned(table):
+            return self.read(table)
+        reader = self.spark.read.schema(f"{table.schema}, write string, year int, bucket int")
+        rows = reader.option("basePath", self._located(_folder_of(table))).parquet(
+            *map(literal_path, self.parts(table).values())
+        )
+        return rows.withColumn(table.year, F.col("year")).select(*table.columns)
+
     def last_id(self, table: Table) -> int:
-        """The highest id in use. Ids only grow, so only the latest write has to be looked at."""
-        floor, folders = self._listing["ids"].get(table.name, (0, []))
-        if not folders:
-            return floor
-        latest_write = scan(self.spark, table, map(self._located, folders))
-        return max(floor, latest_write.agg(F.max(table.id_column)).first()[0] or 0)
+        """The highest id in use. It is noted while writing, so only adopted files have to be looked at."""
+        noted, adopted = self._listing["ids"].get(table.name, (0, []))
+        if not adopted:
+            return noted
+        rows = scan(self.spark, table, map(self._located, adopted))
+        return max(noted, rows.agg(F.max(table.id_column)).first()[0] or 0)
 
     def parts_for(self, table: Table, rows: DataFrame) -> list[str]:
-        """The parts in which ``rows`` belong: those of their years, or all if the table isn't split by year."""
+        """The parts in which ``rows`` belong: their partitions, or all parts if the table has none."""
         parts = self.parts(table)
-        if not table.year or not parts or any(part.startswith(_ADOPTED) for part in parts):
+        if not parts or not self._is_partitioned(table):
             return list(parts)
-        named = rows.selectExpr(f"concat('year=', {table.year}) AS part").distinct()
+        name = " || '/' || ".join(f"'{column}=' || {value}" for column, value in self._partitioning(table).items())
         # Here and below, at most one short row per part is collected.
-        return [row.part for row in named.where(F.col("part").isin(*parts)).collect()]
+        return [part for (part,) in rows.selectExpr(name).distinct().collect() if part in parts]
 
     def parts_holding(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The appended parts that have any of the rows which ``pick`` keeps, and all adopted parts."""
@@ -127,20 +149,33 @@ class Warehouse:
         with self.transaction():
             self._listing["parts"][table.name] = {f"{_ADOPTED}{uuid4().hex}": path for path in located}
             self._listing["ids"][table.name] = [0, located]
+            self._listing["appended"][table.name] = list(located)
 
     def clear(self, table: Table) -> None:
         with self.transaction():
             self._listing["parts"][table.name] = {}
 
     def append(self, table: Table, rows: DataFrame, part: str | None = None) -> DataFrame:
-        """Add rows as a new part, which may be given a name."""
-        return self.replace(table, [], rows, part)
+        """Add rows as a new part. Unless the caller names the parts, and so keeps track of them, small ones merge."""
+        with self.transaction():
+            if part is None:
+                self.compact(table)
+            stored = self.replace(table, [], rows, part := part or uuid4().hex)
+            if folder := self._listing["parts"].get(table.name, {}).get(part):
+                self._listing["appended"].setdefault(table.name, []).append(folder)
+        return stored
+
+    def compact(self, table: Table) -> None:
+        """Merge the table's small parts if they are many."""
+        small = [part for part in self._listing["small_parts"].get(table.name, []) if part in self.parts(table)]
+        if len(small) >= MOST_SMALL_PARTS:
+            self.replace(table, small, self.read(table, small).hint("rebalance"))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         return self.replace(table, self.parts(table), rows)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """Replace rows by the table's key, rewriting only their years.
+        """Replace rows by the table's key, rewriting only their partitions.
 
         The keys of ``rows`` are read twice; pass them as ``keys`` if there is a cheaper way to get them.
         """
@@ -150,58 +185,92 @@ class Warehouse:
         return self.replace(table, parts, kept.unionByName(rows, allowMissingColumns=True))
 
     def replace(self, table: Table, parts: Iterable[str], rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Store ``rows`` in place of ``parts``, and return them as stored."""
-        last_id = self.last_id(table) if table.id_column else 0
-        written = self._write(table, rows, last_id, name)
+        """Store ``rows`` in place of ``parts``, and return them as stored. No rows make no part."""
+        folder = f"{_folder_of(table)}/write={uuid4().hex}"
+        count, last_id = self._write(table, rows, self._located(folder))
+        if pattern := "/".join(f"{column}=*" for column in self._partitioning(table)):
+            written = {part: f"{folder}/{part}" for part in self._files.names(self._located(folder), pattern)}
+        else:
+            written = {name or uuid4().hex: folder} if count else {}
         stored, replaced = self._listing["parts"].get(table.name, {}), set(parts)
         remaining = {part: folder for part, folder in stored.items() if part not in replaced}
         if clashes := remaining.keys() & written.keys():
             raise ValueError(f"{table.name} already has the parts {sorted(clashes)}")
         with self.transaction():
             self._listing["parts"][table.name] = remaining | written
-            if table.id_column:
-                self._listing["ids"][table.name] = [last_id, list(written.values())]
+            self._listing["ids"][table.name] = [last_id, []]
+            if not pattern and count < SMALL_PART_ROWS:
+                small = self._listing["small_parts"].get(table.name, [])
+                self._listing["small_parts"][table.name] = [*filter(remaining.__contains__, small), *written]
         return scan(self.spark, table, map(self._located, written.values()))
 
-    def _write(self, table: Table, rows: DataFrame, last_id: int, name: str | None) -> dict[str, str]:
-        write_id = uuid4().hex
-        folder = f"./{table.name.replace('.', '/')}/{write_id}"
+    def _partitioning(self, table: Table) -> dict[str, str]:
+        """The SQL expression for each of the table's partition columns."""
+        bucket = table.bucket_by and f"pmod(xxhash64({table.bucket_by}), {self._listing['buckets']})"
+        return {column: value for column, value in {"year": table.year, "bucket": bucket}.items() if value}
+
+    def _is_partitioned(self, table: Table) -> bool:
+        """Adopted files are not, until they are first rewritten."""
+        columns = list(self._partitioning(table))
+        return all([level.partition("=")[0] for level in part.split("/")] == columns for part in self.parts(table))
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> tuple[int, int]:
+        """Write the rows, and return their number and the table's highest id."""
+        last_id, partitioning = self.last_id(table) if table.id_column else 0, self._partitioning(table)
         values = {column: column for column in table.columns}
         if table.id_column and table.id_column not in rows.columns:
             values[table.id_column] = "NULL"
         rows = rows.selectExpr(*(f"CAST({values[c]} AS {kind}) AS {c}" for c, kind in table.columns.items()))
-        if table.year:
-            rows = rows.withColumn("year", F.expr(table.year)).hint("rebalance", "year")
+        if partitioning:
+            rows = rows.selectExpr("*", *(f"{value} AS {column}" for column, value in partitioning.items()))
+            rows = rows.hint("rebalance", *partitioning)
         if table.id_column:
             # Numbered after the last shuffle, so that a retried task cannot repeat another task's ids.
             fresh = f"{last_id}L + 1 + monotonically_increasing_id()"
             rows = rows.withColumn(table.id_column, F.expr(f"coalesce({table.id_column}, {fresh})"))
-        if not table.year:
-            rows.write.parquet(self._located(folder))
-            return {name or write_id: folder}
-        rows.write.partitionBy("year").parquet(self._located(folder))
-        return {year: f"{folder}/{year}" for year in self._files.names(self._located(folder), "year=*")}
+        highest = f"greatest(max({table.id_column or 0}), {last_id}L) AS last_id"
+        rows = rows.observe(observation := Observation(), F.expr("count(*) AS count"), F.expr(highest))
+        rows.write.partitionBy(*partitioning).parquet(folder)
+        written = observation.get
+        return written["count"], written["last_id"]
 
     def _located(self, path: str) -> str:
         """The warehouse lists its own folders relative to its root, so that it can be copied or moved."""
         return self.root + path[1:] if path.startswith("./") else path
 
+    def _listing_path(self, version: int) -> str:
+        return f"{self.root}/listings/{version:012d}.json"
+
     def _latest_listing(self) -> dict[str, Any]:
-        if name := self._files.last_name(f"{self.root}/listings", "*.json"):
-            return json.loads(self._files.read_text(f"{self.root}/listings/{name}"))
-        return {"version": 0, "parts": {}, "ids": {}, "marks": {}}
+        """Versions have no gaps, so the last one is found in steps that double and halve, without listing them."""
+        version, step = self.version, 1
+        while step:
+            found = self._files.exists(self._listing_path(version + step))
+            version, step = (version + step, 2 * step) if found else (version, step // 2)
+        stored = json.loads(self._files.read_text(self._listing_path(version))) if version else {}
+        blank = {"version": 0, "buckets": self._listing["buckets"], **{section: {} for section in _SECTIONS}}
+        return blank | stored | {"appended": {}}
 
     def _publish(self, before: dict[str, Any]) -> None:
-        """Apply this view's changes since ``before`` to the latest listing, and store that as the next one."""
+        """Apply this view's changes since ``before`` to the latest listing, and store that as the next one.
+
+        Under ``appended``, a listing also names the folders that it adds, which is what table streams follow.
+        """
         with _PUBLISHING:
             latest = self._latest_listing()
-            for section in ("parts", "ids", "marks"):
+            if latest["buckets"] != before["buckets"]:
+                raise ConcurrentWrite("another job has created the warehouse with other buckets")
+            for section in _SECTIONS:
                 for name, value in self._listing[section].items():
                     if value != before[section].get(name):
                         if latest[section].get(name) != before[section].get(name):
                             raise ConcurrentWrite(f"another job has changed {name}")
                         latest[section][name] = value
             latest["version"] += 1
-            path = f"{self.root}/listings/{latest['version']:012d}.json"
-            self._files.publish(path, json.dumps(latest, indent=1).encode())
+            content = json.dumps(latest | {"appended": self._listing["appended"]}, indent=1)
+            self._files.publish(self._listing_path(latest["version"]), content.encode())
         self._listing = latest
+
+
+def _folder_of(table: Table) -> str:
+    return f"./{table.name.replace('.', '/')}"

@@ -1,4 +1,4 @@
-"""Watching the export folder and loading each new file into Bronze."""
+"""Watching the export folder, and taking each new file into Bronze or all the way to Gold."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from termhouse.plans.bronze_load import load_exports, log_loads
+from termhouse.plans.warehouse_run import bring_up_to_date
 from termhouse.sources import csv_exports
 from termhouse.sources.folder import Folder
 from termhouse.sources.scratch import Scratch
@@ -15,20 +16,22 @@ from termhouse.tables import LOAD_DECISIONS
 
 
 def pick_up_exports(
-    warehouse: Warehouse, folder: Folder, every: str | None = None, files_per_increment: int = 500_000
+    warehouse: Warehouse, folder: Folder, every: str | None = None, to_gold: bool = False
 ) -> StreamingQuery:
-    """Validate and load every file that arrives, without waiting for its twin.
+    """Validate and load every file that arrives, in the order of their times and without waiting for its twin.
 
-    The stream remembers names and the ingestion log remembers content, so neither a restart nor a renamed
-    copy loads anything twice.
+    With ``to_gold``, each increment also updates Silver, Gold and the views, and all layers are published together.
+    The warehouse remembers names and content, so neither a restart nor a renamed copy loads anything twice, and an
+    increment without new files changes nothing.
     """
 
-    def load(warehouse: Warehouse, delivered: DataFrame, scratch: Scratch) -> None:
-        empty = folder.empty_files(csv_exports.PATTERN).join(warehouse.read(LOAD_DECISIONS), "source_file", "left_anti")
-        exports = csv_exports.parse(delivered, empty, scratch)
-        if not exports.files.isEmpty():
-            load_exports(warehouse, exports, in_pairs=False)
+    def load(current: Warehouse, present: DataFrame, scratch: Scratch) -> None:
+        new = scratch.materialize(present.join(current.read(LOAD_DECISIONS), "source_file", "left_anti"))
+        if not new.isEmpty():
+            load_exports(current, csv_exports.read_exports(folder, scratch, new), in_pairs=False)
+            if to_gold:
+                bring_up_to_date(current)
 
     log_loads(warehouse)
-    arrivals = csv_exports.deliveries(folder.arrivals(csv_exports.PATTERN, files_per_increment))
-    return increments.start(arrivals, warehouse, "export_pickup", load, every)
+    exports = csv_exports.without_strays(folder.listings(csv_exports.SUBFOLDERS))
+    return increments.start(exports, warehouse, "export_watch", load, every, repeatable=True)

@@ -13,7 +13,7 @@ from termhouse.session import concurrently
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.warehouse import Warehouse
 from termhouse.streaming import increments
-from termhouse.tables import DAILY_LOADS, FINISHED_RUNS, TRANSFORMATION_DELAYS
+from termhouse.tables import DAILY_LOADS, FINISHED_RUNS, TRANSFORMATION_DELAYS, Table
 
 _BATCH = ["batch_id", "target_table"]
 
@@ -75,20 +75,20 @@ def monitor_transformation_delay(
             "bronze_batch_id AS batch_id", "replace(target_table, 'silver.', 'bronze.') AS target_table", "started_at"
         )
     )
-    load_year = F.year(periods.utc_date("loaded_at"))
 
     def match(warehouse: Warehouse, increment: DataFrame, scratch: Scratch) -> None:
+        def stored(table: Table, batches: DataFrame) -> DataFrame:
+            return having_keys_in(warehouse.read(table, warehouse.parts_for(table, batches)), batches, _BATCH)
+
         arrived = scratch.materialize(increment)
-        new_runs = arrived.where("log_id IS NULL").select(*runs.columns)
-        earlier_runs = having_keys_in(warehouse.read(FINISHED_RUNS), arrived, _BATCH)
-        reopened = having_keys_in(warehouse.read(TRANSFORMATION_DELAYS), new_runs, _BATCH)
-        affected = union_all(rows.select(*loads.columns) for rows in (arrived.where("log_id IS NOT NULL"), reopened))
-        matched = delays(affected, union_all([earlier_runs, new_runs]), allowed_hours)
-        rows, keys = (frame.withColumn("load_year", load_year) for frame in (matched, affected))
+        new_loads, new_runs = arrived.where("log_id IS NOT NULL"), arrived.where("log_id IS NULL").select(*runs.columns)
+        reopened = stored(TRANSFORMATION_DELAYS, new_runs)
+        affected = union_all(rows.select(*loads.columns) for rows in (new_loads, reopened))
+        matched = delays(affected, union_all([stored(FINISHED_RUNS, arrived), new_runs]), allowed_hours)
         concurrently(
             warehouse.spark,
-            lambda: warehouse.append(FINISHED_RUNS, new_runs),
-            lambda: warehouse.upsert(TRANSFORMATION_DELAYS, rows, keys),
+            lambda: warehouse.upsert(FINISHED_RUNS, new_runs.distinct()),
+            lambda: warehouse.upsert(TRANSFORMATION_DELAYS, matched, affected),
         )
 
     return increments.start(union_all([loads, runs]), warehouse, "transformation_delay", match, every)

@@ -28,6 +28,7 @@ class Table:
         key: The columns by which an upsert replaces rows.
         id_column: A surrogate key that the warehouse fills in for rows that lack one.
         year: For tables stored by year, the SQL expression that gives a row's year.
+        bucket_by: For tables stored in hash buckets, the column that decides a row's bucket.
         dataset: The table's name in a snapshot folder.
     """
 
@@ -36,6 +37,7 @@ class Table:
     key: tuple[str, ...] = ()
     id_column: str | None = None
     year: str | None = None
+    bucket_by: str | None = None
     dataset: str | None = None
 
     @property
@@ -88,6 +90,11 @@ EXPORT_FILES = Table(
     {"file_path": "string", "delivered_at": "timestamp", "csv_text": "string"},
     dataset="export_files",
 )
+WORKBOOK_FILES = Table(
+    "inbox.workbook_files",
+    {"file_path": "string", "uploaded_at": "timestamp", "content": "binary"},
+    dataset="workbook_files",
+)
 
 BRONZE_ENROLLMENT = _bronze("bronze.enrollment_flow", "bronze_enrollment", ENROLLMENT_COUNTS)
 BRONZE_OUTCOMES = _bronze("bronze.student_outcomes", "bronze_outcomes", OUTCOME_COUNTS)
@@ -150,7 +157,7 @@ def _silver(name: str, dataset: str, measures: dict[str, str]) -> Table:
         "transformed_at": "timestamp",
         "merge_action": "string",
     }
-    return Table(name, columns, NATURAL_KEY, id_column="id", year=_FIRST_YEAR, dataset=dataset)
+    return Table(name, columns, NATURAL_KEY, "id", year=_FIRST_YEAR, bucket_by="program_code", dataset=dataset)
 
 
 def _live(name: str, counts: tuple[str, ...]) -> Table:
@@ -164,7 +171,7 @@ def _live(name: str, counts: tuple[str, ...]) -> Table:
         "ingested_at": "timestamp",
         "rows_seen": "bigint",
     }
-    return Table(name, columns, NATURAL_KEY, year=_FIRST_YEAR)
+    return Table(name, columns, NATURAL_KEY, year=_FIRST_YEAR, bucket_by="program_code")
 
 
 def _quarantine(name: str) -> Table:
@@ -236,7 +243,10 @@ TRANSFORMATION_LOG = Table(
     dataset="transformation_log",
 )
 FINISHED_RUNS = Table(
-    "silver.finished_runs", {"batch_id": "string", "target_table": "string", "started_at": "timestamp"}
+    "silver.finished_runs",
+    {"batch_id": "string", "target_table": "string", "started_at": "timestamp"},
+    key=("batch_id", "target_table", "started_at"),
+    bucket_by="batch_id",
 )
 TRANSFORMATION_DELAYS = Table(
     "silver.transformation_delays",
@@ -245,10 +255,9 @@ TRANSFORMATION_DELAYS = Table(
         **_of("string", "batch_id", "target_table"),
         **_of("timestamp", "loaded_at", "transformed_at"),
         "overdue": "boolean",
-        "load_year": "int",
     },
     key=("log_id",),
-    year="load_year",
+    bucket_by="batch_id",
 )
 
 # Gold: the star schema and its rollups.
@@ -294,6 +303,7 @@ FACT_METRICS = Table(
     },
     key=("time_id", "program_id", "year_level_id", "gender"),
     year="year_start",
+    bucket_by="program_id",
 )
 PROGRAM_PERFORMANCE = Table(
     "gold.agg_program_performance",
@@ -308,6 +318,7 @@ PROGRAM_PERFORMANCE = Table(
     },
     key=("program_id", "time_id"),
     year="year_start",
+    bucket_by="program_id",
 )
 COLLEGE_SUMMARY = Table(
     "gold.agg_college_summary",
@@ -320,6 +331,7 @@ COLLEGE_SUMMARY = Table(
     },
     key=("college", "time_id"),
     year="year_start",
+    bucket_by="college",
 )
 LIVE_PROGRAM_TOTALS = Table(
     "gold.live_program_totals",
@@ -332,6 +344,7 @@ LIVE_PROGRAM_TOTALS = Table(
     },
     key=PROGRAM_PERIOD,
     year=_FIRST_YEAR,
+    bucket_by="program_code",
 )
 RUN_LOG = Table(
     "gold.pipeline_run_log",

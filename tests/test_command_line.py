@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from uuid import uuid4
 
 import pytest
@@ -9,8 +10,11 @@ import pytest
 from termhouse.cli import main
 from termhouse.plans.warehouse_run import run_warehouse
 from termhouse.sources.folder import Folder
-from termhouse.tables import PROGRAMS, RUN_LOG
-from tests.submissions import inbox_of, upload
+from termhouse.sources.warehouse import Warehouse
+from termhouse.streaming.live_silver import current_rows
+from termhouse.tables import DAILY_LOADS, INGESTION_LOG, LIVE_PROGRAM_TOTALS, PROGRAMS, RUN_LOG, TRANSFORMATION_DELAYS
+from termhouse.template import ENROLLMENT
+from tests.submissions import deliver, inbox_of, sheet_lines, upload
 from tests.support import NOON, rows_of, write_snapshot
 
 
@@ -70,3 +74,51 @@ def test_a_failed_run_is_logged_and_an_empty_inbox_succeeds(spark, warehouse, tm
         (1, "failed", True, None),
         (2, "success", None, 0),
     ]
+
+
+def test_a_resent_workbook_never_undoes_a_correction_and_a_catalogue_renames(spark, command, tmp_path):
+    warehouse, uploads = tmp_path / "warehouse", tmp_path / "uploads"
+    (uploads / "done").mkdir(parents=True)
+    enrolled = "SELECT college, program_name, total_enrolled FROM v_program_kpis"
+    upload(uploads / "_a.xlsx", {"total_enrolled": "400"})
+    upload(uploads / "b 10:30.xlsx", {"total_enrolled": "40"})
+    command("run", warehouse, "--uploads", uploads, "--file", "_a.xlsx")
+    assert rows_of(command("sql", warehouse, enrolled)) == [("Science", "BS CS", 400)]
+
+    shutil.copy(uploads / "_a.xlsx", uploads / "renamed.xlsx")
+    upload(uploads / "done" / "c.xlsx", {"total_enrolled": "4000"})
+    command("run", warehouse, "--uploads", uploads)
+    ids = rows_of(Warehouse(spark, str(warehouse)).read(PROGRAMS), "id")
+
+    write_snapshot(tmp_path, {PROGRAMS: [(77, "BSCS", "Computer Science", "Computing", None, 4, True, NOON, NOON)]})
+    command("gold", warehouse, "--catalogue", tmp_path / "programs.parquet")
+    assert rows_of(command("sql", warehouse, enrolled)) == [("Computing", "Computer Science", 40)]
+    assert rows_of(Warehouse(spark, str(warehouse)).read(PROGRAMS), "id") == ids
+
+
+def test_a_delivered_export_reaches_gold_the_live_tables_and_the_monitors(spark, command, warehouse, tmp_path):
+    for number, enrolled in enumerate((400, 40), 1):
+        deliver(tmp_path / "exports", ENROLLMENT, f".{enrolled}", sheet_lines(ENROLLMENT, {"total_enrolled": enrolled}))
+        assert main(["watch", warehouse.root, str(tmp_path / "exports")], spark) == 0
+        assert main(["follow", warehouse.root], spark) == 0
+        now = warehouse.reopened()
+        kpis = command("sql", now.root, "SELECT * FROM v_program_kpis")
+        for rows in (kpis, current_rows(now, ENROLLMENT), now.read(LIVE_PROGRAM_TOTALS)):
+            assert rows_of(rows, "total_enrolled") == [(enrolled,)]
+        assert rows_of(now.read(DAILY_LOADS), "sum(entries)") == [(number,)]
+        assert rows_of(now.read(TRANSFORMATION_DELAYS), "overdue") == [(False,)] * number
+
+
+def test_a_restart_closes_a_killed_run_and_finishes_its_work(spark, warehouse):
+    class KilledBeforeLogging(Warehouse):
+        def append(self, table, rows, part=None):
+            if table is INGESTION_LOG:
+                raise KeyboardInterrupt
+            return super().append(table, rows, part)
+
+    inbox = inbox_of(spark, {"a.xlsx": [{}]})
+    with pytest.raises(KeyboardInterrupt):
+        run_warehouse(KilledBeforeLogging(spark, warehouse.root), inbox)
+    assert rows_of(warehouse.reopened().read(RUN_LOG), "status") == [("running",)]
+    runs = run_warehouse(warehouse.reopened(), inbox)
+    assert rows_of(runs, "run_no", "status", "bronze_rows", "gold_rows") == [(1, "failed", None, None), (2, "success", 2, 3)]

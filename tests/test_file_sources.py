@@ -8,15 +8,13 @@ import io
 from pathlib import Path
 from random import Random
 
-import pytest
-
 from termhouse.sources import csv_exports, reports
 from termhouse.sources.folder import Folder
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.workbooks import read_workbooks
 from tests.odd_tables import BYTE_ORDER_MARK, COLLEGES
 from tests.submissions import write_xlsx
-from tests.support import assert_same_rows, frame, rows_of, session_with
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def without_empty_tail(cells: list[str]) -> list[str]:
@@ -25,8 +23,7 @@ def without_empty_tail(cells: list[str]) -> list[str]:
     return cells
 
 
-@pytest.mark.parametrize("whole_file_bytes", [csv_exports.WHOLE_FILE_BYTES, 100], ids=["whole", "split"])
-def test_csv_exports_come_back_cell_for_cell(spark, tmp_path, whole_file_bytes):
+def test_csv_exports_come_back_cell_for_cell(spark, tmp_path):
     random = Random(11)
     texts = ["plain", "", "a,b", 'say "hi"', '"', "two\nlines", "\r\n\r\n", " é研 ", '",\n"', "many lines\n" * 150]
     expected_rows, expected_files = [], []
@@ -35,6 +32,7 @@ def test_csv_exports_come_back_cell_for_cell(spark, tmp_path, whole_file_bytes):
         ("a+b %41 [x]", "\n", "", 40),
         ("b", "\r\n", BYTE_ORDER_MARK, 40),
         ("c", "\n", "", 0),
+        *((stem, "\n", "", 3) for stem in ("_south", ".east", "export 2026-01-05T10:30", "{a,b}")),
     ):
         rows = [random.choices(texts, k=random.randint(0, 4)) for _ in range(size)]
         text = io.StringIO()
@@ -49,12 +47,12 @@ def test_csv_exports_come_back_cell_for_cell(spark, tmp_path, whole_file_bytes):
     expected_rows += [(name, 1, ['5" disk', "x"]), *((name, row_no, ["next"]) for row_no in range(2, 32))]
     (tmp_path / "enrollment_flow/empty.csv").touch()
     expected_files.append(("enrollment_flow/empty.csv", hashlib.sha256().hexdigest(), []))
-    for ignored in ("stray.csv", "enrollment_flow/notes.txt", "enrollment_flow/.uploading.csv"):
+    for ignored in ("stray.csv", "enrollment_flow/notes.txt", "enrollment_flow/done/a.csv"):
+        (tmp_path / ignored).parent.mkdir(exist_ok=True)
         (tmp_path / ignored).write_text("a\n1")
 
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
-    with Scratch(session) as scratch:
-        files, rows = csv_exports.read_exports(Folder(session, str(tmp_path)), scratch, whole_file_bytes)
+    with Scratch(spark) as scratch:
+        files, rows = csv_exports.read_exports(Folder(spark, str(tmp_path)), scratch)
         for found, expected in (
             (rows_of(files, "source_file", "file_hash", "header"), expected_files),
             (rows_of(rows, "source_file", "row_no", "cells"), expected_rows),
@@ -62,15 +60,28 @@ def test_csv_exports_come_back_cell_for_cell(spark, tmp_path, whole_file_bytes):
             assert_same_rows([(*key, without_empty_tail(cells)) for *key, cells in found], expected)
 
 
+def test_the_size_of_a_file_never_changes_its_rows(spark, tmp_path):
+    (tmp_path / "student_outcomes").mkdir()
+    for stem, note in (("small", "n"), ("large", "n" * 200_000)):
+        lines = ["size,note", f'5" disk,{note}', f'"two\nlines",{note}', *[f"plain,{note}"] * 100]
+        (tmp_path / f"student_outcomes/{stem}.csv").write_text("\n".join(lines))
+    rows = csv_exports.read_exports(Folder(spark, str(tmp_path)), Scratch(spark)).rows
+    expected = list(enumerate(['5" disk', "two\nlines", *["plain"] * 100], 1))
+    assert_same_rows(rows_of(rows, "row_no", "cells[0]"), expected * 2)
+
+
 def test_workbook_files_give_text_cells_and_broken_ones_are_set_aside(spark, tmp_path):
     parts = {
         "sharedStrings": "<si><t>Name</t></si><si><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>hint</t></rPh></si>",
         "styles": """<numFmts><numFmt numFmtId="164" formatCode="yyyy-mm"/><numFmt numFmtId="165" formatCode="[Red]0"/>
-            </numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>""",
+            </numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="20"/>
+            </cellXfs>""",
     }
     data = """<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="inlineStr"><is><t> x </t></is></c></row>
         <row r="4"><c t="s"><v>1</v></c><c><v>12.0</v></c><c s="2"><v>1.5</v></c><c s="1"><v>45153</v></c>
-        <c t="b"><v>1</v></c><c t="e"><f>NA()</f><v>#N/A</v></c><c/></row><row><c r="AB5"><v>7</v></c></row>"""
+        <c t="b"><v>1</v></c><c t="e"><f>NA()</f><v>#N/A</v></c><c/></row><row><c r="AB5"><v>7</v></c></row>
+        <row><c s="3"><v>0.354166</v></c><c t="d"><v>2025-08-15T10:00:59.7</v></c><c><v>1E+12</v></c>
+        <c><v>0.0000015</v></c><c t="e"><v>#DIV/0!</v></c><c t="inlineStr"><is><t/></is></c></row>"""
     write_xlsx(tmp_path / "good.xlsx", {"Data": data, "Blank": "", "Late": '<row r="3"><c><v>1</v></c></row>'}, parts)
     write_xlsx(tmp_path / "breaks off.xlsx", {"Data": data, "Torn": "<row><c>"}, parts)
     (tmp_path / "text.xlsx").write_text("not a zip")
@@ -85,18 +96,19 @@ def test_workbook_files_give_text_cells_and_broken_ones_are_set_aside(spark, tmp
             ("text.xlsx", None, None, True),
         ]
         assert rows_of(rows) == [
-            ("good.xlsx", "Data", 4, ["rich\r", "12", "1.5", "2023-08-15 00:00:00", "True", "#N/A", None]),
+            ("good.xlsx", "Data", 4, ["rich\r", "12", "1.5", "2023-08-15 00:00:00", "True", None, None]),
             ("good.xlsx", "Data", 5, [None] * 27 + ["7"]),
+            ("good.xlsx", "Data", 6, ["08:30:00", "2025-08-15 10:01:00", "1000000000000", "1.5e-06", None, None]),
             ("good.xlsx", "Late", 3, ["1"]),
         ]
 
 
-def test_reports_keep_names_exactly_split_large_colleges_and_replace_earlier_editions(spark, tmp_path):
+def test_reports_keep_names_exactly_in_one_file_per_college_and_replace_earlier_editions(spark, tmp_path):
     lines = [(college, "AB", COLLEGES[at - 1], "2023-2024", 1, 2**40, 0, 1) for at, college in enumerate(COLLEGES)]
     names = ["a\0b", "\0", BYTE_ORDER_MARK + "b", 'q"\\,\r', '""', "x" * 50_000, "\t", "null"]
     lines += [("Huge", f"P{n}", names[n % len(names)], "2023-2024", 1, 1, 1, 1) for n in range(200)]
     rows = frame(spark, ", ".join(f"{column} {kind}" for column, kind in reports.REPORT_COLUMNS.items()), lines)
-    edition = reports.write_college_reports(rows, rows.select("college"), str(tmp_path), programs_per_file=20)
+    edition = reports.write_college_reports(rows, str(tmp_path))
     assert_same_rows(rows_of(reports.read_college_reports(spark, str(tmp_path))), lines)
 
     files_per_college = {}
@@ -105,7 +117,7 @@ def test_reports_keep_names_exactly_split_large_colleges_and_replace_earlier_edi
         texts = [io.StringIO(file.read_bytes().decode(), newline="") for file in files]
         (college,) = {line["college"] for text in texts for line in csv.DictReader(text)}
         files_per_college[college] = len(files)
-    assert files_per_college.pop("Huge") > 1 and files_per_college == dict.fromkeys(COLLEGES, 1)
+    assert files_per_college == dict.fromkeys([*COLLEGES, "Huge"], 1)
 
-    reports.write_college_reports(rows.where("college = 'Law'"), rows.select("college"), str(tmp_path))
+    reports.write_college_reports(rows.where("college = 'Law'"), str(tmp_path))
     assert rows_of(reports.read_college_reports(spark, str(tmp_path))) == lines[:1]

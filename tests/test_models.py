@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termhouse.forecasting import models, peers, seasonal
-from termhouse.operators.totals import Silver
+from termhouse.operators.totals import Silver, program_totals
 from termhouse.queries import forecasts, forecasts_sql
 from termhouse.sources.snapshot import Snapshot
 from termhouse.tables import SILVER_ENROLLMENT
@@ -82,6 +82,15 @@ def test_seasonal_forecasts_beat_last_year_and_their_intervals_hold(silver):
     assert len(scored) > 500 and error < error_of_last_year and 0.7 < covered < 0.9
 
 
+def test_seasonal_forecasts_share_one_origin_and_lose_no_leavers(silver):
+    resolved = program_totals(silver, ("year_start", "semester"), seasonal.MEASURES).where("semester <= 3")
+    latest, *leavers = resolved.selectExpr("max(10 * year_start + semester)", "sum(dropouts)", "sum(graduates)").first()
+    assert seasonal.seasonal_forecast(silver).where(f"10 * year_start + semester <= {latest}").isEmpty()
+    colleges = seasonal.term_series(silver).where("scope_level = 'college' AND measure != 'total_enrolled'")
+    summed = colleges.selectExpr("measure", "explode(values) AS value").groupBy("measure").sum()
+    assert rows_of(summed) == list(zip(("dropouts", "graduates"), leavers))
+
+
 def test_a_seasonal_forecast_finds_a_trend_break_and_shrugs_off_a_slip(spark, silver):
     def size(year: int, semester: int) -> int:
         return round(4000 * 1.15 ** -abs(year + (semester - 1) / 3 - 2020) * (1 if semester == 1 else 0.8))

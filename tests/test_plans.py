@@ -15,7 +15,7 @@ from termhouse.operators import bronze, silver
 from termhouse.sources.snapshot import Snapshot
 from termhouse.tables import BRONZE_ENROLLMENT, INGESTION_LOG, SILVER_ENROLLMENT, TRANSFORMATION_LOG
 from termhouse.template import ENROLLMENT
-from tests.support import NOON, session_with
+from tests.support import NOON, data_folder, session_with
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -142,3 +142,15 @@ def standardized_rows(spark, folder):
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, odd_folder, plan, query):
     result = query(session_with(spark, {"spark.sql.adaptive.enabled": "false"}), odd_folder)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(result, "codegen")))) < LONGEST_COMPILED_METHOD
+
+
+def test_a_view_filtered_on_one_year_reads_one_year_of_gold_and_no_silver(spark):
+    view = QUERIES["view_enrollment_summary"](spark, data_folder("sf0.001")).where("academic_year = '2023-2024'")
+    files = [Path(file.removeprefix("file://")) for file in view.inputFiles()]
+    assert all("gold" in file.parts for file in files)
+    expected = view.count()
+    # Were the other years' files opened, their made-up damage would fail the query.
+    other_years = [file for file in files if "year=" in str(file) and "year=2023" not in file.parts]
+    for file in other_years:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert other_years and len(view.collect()) == expected > 0

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from termhouse.plans.gold_build import MEASURE_TABLES
 from termhouse.plans.silver_merge import merge_silver
+from termhouse.plans.warehouse_run import bring_up_to_date
 from termhouse.sources.warehouse import Warehouse
 from termhouse.tables import (
     ACADEMIC_PERIODS,
@@ -37,7 +39,7 @@ def test_batches_merge_once_even_across_a_stop(spark, warehouse):
     arrive(warehouse, 1, {"total_enrolled": 10}, {"academic_year": "2020-21"}, {"semester": " Fall ", "applicants": -1})
     merge_silver(warehouse)
     first_ids = dict(rows_of(warehouse.read(SILVER_ENROLLMENT), "academic_year", "id"))
-    untouched_year = warehouse.parts(SILVER_ENROLLMENT)["year=2020"]
+    untouched_year = warehouse.parts(SILVER_ENROLLMENT)["year=2020/bucket=0"]
 
     arrive(
         warehouse, 2, {"total_enrolled": 12, "program_course": "bscs"}, {"program_course": "AB", "semester": "summer"}
@@ -53,7 +55,7 @@ def test_batches_merge_once_even_across_a_stop(spark, warehouse):
         ("2020-2021", first_ids["2020-2021"], 0),
         ("2023-2024", first_ids["2023-2024"], 12),
     ]
-    assert warehouse.parts(SILVER_ENROLLMENT)["year=2020"] == untouched_year
+    assert warehouse.parts(SILVER_ENROLLMENT)["year=2020/bucket=0"] == untouched_year
     assert rows_of(silver, "period_id", "academic_year", "semester") == rows_of(
         warehouse.read(ACADEMIC_PERIODS), "id", "academic_year", "semester"
     )
@@ -72,3 +74,18 @@ def test_batches_merge_once_even_across_a_stop(spark, warehouse):
     version = warehouse.version
     merge_silver(warehouse)
     assert warehouse.version == version
+
+
+def test_a_correction_of_one_key_rewrites_one_bucket_of_each_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=4)
+    programs = [{"program_course": f"P{n}", "college_department": f"C{n}", "total_enrolled": 5} for n in range(30)]
+    arrive(warehouse, 1, *programs)
+    bring_up_to_date(warehouse)
+    before = {table: warehouse.parts(table) for table in (SILVER_ENROLLMENT, *MEASURE_TABLES)}
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    arrive(warehouse, 2, programs[7] | {"total_enrolled": 6})
+    bring_up_to_date(warehouse)
+    for table, parts in before.items():
+        assert len(parts) == 4 and len(warehouse.parts(table).items() - parts.items()) == 1
+        assert rows_of(warehouse.read(table), "sum(total_enrolled)") == [(151,)]

@@ -15,6 +15,7 @@ from termhouse.queries import cleaning_sql, streams_sql
 from termhouse.sources.files import Files
 from termhouse.sources.folder import Folder
 from termhouse.sources.snapshot import Snapshot
+from termhouse.sources.table_stream import appended_rows
 from termhouse.sources.warehouse import Warehouse
 from termhouse.streaming import monitors
 from termhouse.streaming.export_pickup import pick_up_exports
@@ -31,7 +32,7 @@ from termhouse.tables import (
 )
 from termhouse.template import ENROLLMENT, OUTCOMES, SHEETS
 from tests.submissions import deliver, sheet_lines
-from tests.support import assert_matches_sql, rows_of
+from tests.support import NOON, assert_matches_sql, frame, rows_of
 
 WAVES = 4
 
@@ -51,11 +52,12 @@ def fed(spark, odd_folder, tmp_path_factory) -> Warehouse:
 
     In the second wave each job dies once its tables are published, but before Spark has noted that it is done.
     """
-    warehouse, arrivals = Warehouse(spark, str(tmp_path_factory.mktemp("live"))), tmp_path_factory.mktemp("arrivals")
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("live")), buckets=2)
+    arrivals = tmp_path_factory.mktemp("arrivals")
     publish = Files.publish
 
-    def publish_and_stop(files: Files, path: str, text: str) -> None:
-        publish(files, path, text)
+    def publish_and_stop(files: Files, path: str, content: bytes) -> None:
+        publish(files, path, content)
         raise OSError("stopped")
 
     for wave in range(WAVES):
@@ -90,7 +92,7 @@ def test_ingestion_monitor(fed, odd_folder):
 
 
 def test_transformation_delay_monitor(fed, odd_folder):
-    delays = fed.read(TRANSFORMATION_DELAYS).drop("load_year")
+    delays = fed.read(TRANSFORMATION_DELAYS)
     assert_matches_sql(delays, streams_sql.STREAM_TRANSFORMATION_DELAY, odd_folder)
 
 
@@ -105,7 +107,7 @@ def test_export_pickup_loads_each_content_once(spark, warehouse, tmp_path):
     deliver(inbox, ENROLLMENT, "first", lines)
     deliver(inbox, OUTCOMES, "empty", [])
     restart()
-    deliver(inbox, ENROLLMENT, "renamed", lines)
+    deliver(inbox, ENROLLMENT, "_renamed 10:30", lines)
     deliver(inbox, OUTCOMES, "first", sheet_lines(OUTCOMES, {}))
     loaded = restart()
     assert rows_of(ledger.content_listing(loaded.read(INGESTION_LOG)).drop("sheet_name", "file_hash")) == [
@@ -115,3 +117,25 @@ def test_export_pickup_loads_each_content_once(spark, warehouse, tmp_path):
     ]
     assert loaded.read(BRONZE_ENROLLMENT).count() == loaded.read(BRONZE_OUTCOMES).count() == 1
     assert restart().version == loaded.version
+
+
+def test_an_increment_of_the_delay_monitor_reads_only_its_buckets(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=4)
+
+    def catch_up() -> None:
+        logs = (appended_rows(warehouse, table) for table in (INGESTION_LOG, TRANSFORMATION_LOG))
+        monitors.monitor_transformation_delay(warehouse, *logs).awaitTermination()
+
+    done = {"status": "success", "rows_inserted": 1, "started_at": NOON, "completed_at": NOON}
+    loads = [done | {"batch_id": f"b{n}", "target_table": ENROLLMENT.bronze.name} for n in range(30)]
+    warehouse.append(INGESTION_LOG, frame(spark, INGESTION_LOG, loads))
+    catch_up()
+    run = done | {"bronze_batch_id": "b7", "target_table": ENROLLMENT.silver.name}
+    warehouse.append(TRANSFORMATION_LOG, frame(spark, TRANSFORMATION_LOG, [run]))
+
+    read, opened = Warehouse.read, set()
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "read", lambda view, table, parts: opened.update(parts) or read(view, table, parts))
+        catch_up()
+    assert len(opened) == 1 and len(warehouse.reopened().parts(TRANSFORMATION_DELAYS)) == 4
+    assert rows_of(warehouse.reopened().read(TRANSFORMATION_DELAYS).where("NOT overdue"), "batch_id") == [("b7",)]

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from termhouse.sources.scratch import Scratch, scratch_folder
+from termhouse.sources.table_stream import appended_rows
 from termhouse.sources.warehouse import ConcurrentWrite, Warehouse
 from termhouse.tables import Table
 from tests.support import frame, rows_of
@@ -70,6 +71,21 @@ def test_an_upsert_rewrites_only_the_years_it_touches(spark, warehouse):
     assert dict(before.items() & warehouse.parts(YEARLY).items()).keys() == {"year=2020"}
 
 
+def test_empty_appends_add_no_part_and_small_parts_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("termhouse.sources.warehouse.MOST_SMALL_PARTS", 3)
+    warehouse.append(NOTES, notes(spark))
+    assert not warehouse.parts(NOTES)
+    for text in "abcdefgh":
+        warehouse.append(NOTES, notes(spark, text))
+        assert len(warehouse.parts(NOTES)) <= 3
+    assert "".join(row.note for row in warehouse.reopened().read(NOTES).orderBy("id").collect()) == "abcdefgh"
+
+    streamed = []
+    writer = appended_rows(warehouse, NOTES).writeStream.foreachBatch(lambda rows, _: streamed.extend(rows_of(rows)))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert streamed == rows_of(warehouse.read(NOTES)), "a stream sees each row once, however often it is rewritten"
+
+
 def test_scratch_removes_its_own_folder_only(spark):
     other = Scratch(spark).materialize(spark.range(2))
     with Scratch(spark) as scratch:
