@@ -94,7 +94,9 @@ def _extend(marks: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def _marks(words: Pieces, widths: Iterable[int], gram: int, keep: Callable[[Fingerprints, int], np.ndarray]) -> pa.Array:
+def _marks(
+    words: Pieces, widths: Iterable[int], gram: int, keep: Callable[[Fingerprints, int], np.ndarray]
+) -> pa.Array:
     """Per text, the kept fingerprints of windows of each width, with the words that those windows cover."""
     codes = words.hashes()
     hashes, found = RollingHash(codes.values), [np.empty((5, 0), np.int64)]

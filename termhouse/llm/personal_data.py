@@ -122,6 +122,10 @@ RECOGNIZERS = (
 )
 
 
+def _mentions(text: Column, words: str) -> Column:
+    return text.rlike(f"(?i)(?<![a-z])({words})(?![a-z])").cast("int")
+
+
 def _scored_spans(text: Column, recognizer: Recognizer) -> Column:
     """The valid matches. Splitting by the same pattern gives the gaps between them, and so their positions."""
 
@@ -133,21 +137,19 @@ def _scored_spans(text: Column, recognizer: Recognizer) -> Column:
         def span(found: Column, at: Column) -> Column:
             before, after = F.get(gaps, at), F.get(gaps, at + 1)
             near = F.concat_ws(" ", F.right(before, F.lit(_CONTEXT_CHARS)), F.left(after, F.lit(_CONTEXT_CHARS)))
-            backed, doubted = (
-                near.rlike(f"(?i)(?<![a-z])({words})(?![a-z])").cast("int") for words in (recognizer.context, _IMPERSONAL)
-            )
+            support = _mentions(near, recognizer.context) - _mentions(near, _IMPERSONAL)
             fields = {
                 "kind": F.lit(recognizer.kind),
                 "start": found["end"] - F.length(found["match"]),
                 "end": found["end"],
-                "score": F.least(recognizer.score + _CONTEXT_POINTS * (backed - doubted), F.lit(100)),
+                "score": F.least(recognizer.score + _CONTEXT_POINTS * support, F.lit(100)),
                 "byte_start": found["byte_end"] - F.octet_length(found["match"]),
                 "byte_end": found["byte_end"],
             }
             return F.when(recognizer.valid(found["match"]), F.struct(*(v.alias(name) for name, v in fields.items())))
 
-        zipped = F.arrays_zip(matches.alias("match"), ends(F.length).alias("end"), ends(F.octet_length).alias("byte_end"))
-        return F.array_compact(F.transform(zipped, span))
+        positions = ends(F.length).alias("end"), ends(F.octet_length).alias("byte_end")
+        return F.array_compact(F.transform(F.arrays_zip(matches.alias("match"), *positions), span))
 
     def if_any(matches: Column) -> Column:
         located = let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps))
@@ -176,7 +178,9 @@ def personal_spans(text: Column, min_score: int = 50, recognizers: Sequence[Reco
     return let(text, lambda content: let(F.array(*map(content.rlike, clues)), lambda found: search(content, found)))
 
 
-def find_personal_data(docs: DataFrame, min_score: int = 50, recognizers: Sequence[Recognizer] = RECOGNIZERS) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, min_score: int = 50, recognizers: Sequence[Recognizer] = RECOGNIZERS
+) -> DataFrame:
     """Add ``spans``, the ``personal_spans`` of the whole ``text``.
 
     Each row is searched by itself, whatever its other columns hold, and nothing is shuffled. A null text has no
@@ -185,10 +189,12 @@ def find_personal_data(docs: DataFrame, min_score: int = 50, recognizers: Sequen
     return with_fields(docs, F.struct(personal_spans(text_of("text"), min_score, recognizers).alias("spans")))
 
 
-def mask_personal_data(docs: DataFrame, min_score: int = 50, recognizers: Sequence[Recognizer] = RECOGNIZERS) -> DataFrame:
-    """Replace each span in ``text`` by its kind, such as ``[EMAIL]``. Overlapping spans become one, of the first's kind.
+def mask_personal_data(
+    docs: DataFrame, min_score: int = 50, recognizers: Sequence[Recognizer] = RECOGNIZERS
+) -> DataFrame:
+    """Replace each span in ``text`` by its kind, such as ``[EMAIL]``.
 
-    A null text stays null, and no row or other column changes.
+    Overlapping spans become one, of the first's kind. A null text stays null, and no row or other column changes.
     """
 
     def in_bytes(span: Column) -> Column:

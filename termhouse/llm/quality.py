@@ -28,7 +28,10 @@ _CHARACTER_NGRAMS = (2, 4)
 _BUCKETS = 1 << 14
 _DIMENSIONS = _BUCKETS * (len(_WORD_NGRAMS) + len(_CHARACTER_NGRAMS))
 _TRAINING_PARTITIONS = 12
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_ASSESSMENT = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "base_failed boolean, probability double, kept boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -90,7 +93,7 @@ def assess_quality(docs: DataFrame, model: QualityModel, limits: Limits = Limits
             ~failed & (probability >= limits.min_probability),
         ]
 
-    return map_texts(docs, text_of("text"), assess, f"{_MEASURES}, base_failed boolean, probability double, kept boolean")
+    return map_texts(docs, text_of("text"), assess, _ASSESSMENT)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, limits: Limits = Limits()) -> DataFrame:

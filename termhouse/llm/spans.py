@@ -45,9 +45,10 @@ def merged(spans: Column) -> Column:
 
         return let(F.array_compact(F.transform(ordered, opens)), close)
 
-    return let(
-        F.sort_array(spans), lambda ordered: let(running(ordered["end"], F.greatest), lambda reach: join(ordered, reach))
-    )
+    def with_reach(ordered: Column) -> Column:
+        return let(running(ordered["end"], F.greatest), lambda reach: join(ordered, reach))
+
+    return let(F.sort_array(spans), with_reach)
 
 
 def total_length(spans: Column) -> Column:

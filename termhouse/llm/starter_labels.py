@@ -58,7 +58,12 @@ _BLOCKS = (
     "<h2>{short}</h2><blockquote>{long}</blockquote>",
     "<ul><li>{short}</li><li>{long}</li></ul>",
 )
-_CONTAINERS = ("<article>{}</article>", "<main>{}</main>", '<div class="post">{}</div>', *["<div><div>{}</div></div>"] * 3)
+_CONTAINERS = (
+    "<article>{}</article>",
+    "<main>{}</main>",
+    '<div class="post">{}</div>',
+    *["<div><div>{}</div></div>"] * 3,
+)
 
 
 def _name(random: Random) -> str:

@@ -117,6 +117,6 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
             yield record_batch([[shard["start"] + first], [ids.astype("<u4").tobytes()]], schema)
 
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    first_part, last_part = _read(spark, folder, "index", _INDEX).where(overlaps).agg(F.min("part"), F.max("part")).first()
-    shards = _placed_shards(spark, folder).where(F.col("part").between(first_part, last_part))
+    parts = _read(spark, folder, "index", _INDEX).where(overlaps).agg(F.min("part"), F.max("part")).first()
+    shards = _placed_shards(spark, folder).where(F.col("part").between(*parts))
     return shards.where(overlaps).mapInArrow(expand, fields)

@@ -64,10 +64,10 @@ def train_url_model(labelled: DataFrame, buckets: int = 1 << 14, max_rows: int =
     Rows with a null label are ignored. Without both labels, every URL gets the smoothed share of blocked ones.
     """
     sample = labelled.where("blocked IS NOT NULL").orderBy(F.xxhash64("url"), "blocked").limit(max_rows)
-    terms = sample.select(F.col("blocked").cast("double").alias("label"), _terms(*host_and_path(F.col("url"))).alias("terms"))
     blocked, allowed = sample.selectExpr("count_if(blocked)", "count_if(NOT blocked)").first()
     if not (blocked and allowed):
         return UrlModel((0.0,), math.log((blocked + 1) / (allowed + 1)))
+    terms = sample.select(F.expr("double(blocked) AS label"), _terms(*host_and_path(F.col("url"))).alias("terms"))
     examples = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True).transform(terms)
     fitted = LogisticRegression(regParam=0.002, standardization=False, maxIter=40, tol=1e-4).fit(examples)
     return UrlModel(tuple(fitted.coefficients.toArray().round(3).tolist()), round(fitted.intercept, 3))
@@ -112,5 +112,5 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str], thr
 
     parsed = with_fields(pages, F.struct(host.alias("host"), path.alias("path")))
     host, path = F.col("host"), F.col("path")
-    facts = F.struct(_longest_rule(host, path, rules).alias("fitting"), model.probability(host, path).alias("probability"))
-    return with_fields(parsed, let(facts, decide))
+    fitting, probability = _longest_rule(host, path, rules), model.probability(host, path)
+    return with_fields(parsed, let(F.struct(fitting.alias("fitting"), probability.alias("probability")), decide))

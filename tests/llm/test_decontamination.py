@@ -78,4 +78,5 @@ def test_spans_count_from_each_texts_own_start(spark):
 def test_the_sample_corpus(spark):
     expected = brute_force(corpus.sample("documents", "doc_id", "text"), corpus.sample("benchmark", "item_id", "text"))
     assert any(row[-1] for row in expected)
-    support.assert_same_rows(support.rows_of(queries.benchmark_contamination(spark, support.data_folder("sf0.01"))), expected)
+    found = queries.benchmark_contamination(spark, support.data_folder("sf0.01"))
+    support.assert_same_rows(support.rows_of(found), expected)

@@ -35,7 +35,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     random = Random(0)
-    words, base, long = corpus.prose(random, 400).split(), corpus.prose(random, 110).split(), corpus.prose(random, 50_000)
+    words, base = corpus.prose(random, 400).split(), corpus.prose(random, 110).split()
+    long = corpus.prose(random, 50_000)
     chain = [" ".join(words[at : at + 104]) for at in random.sample(range(0, 200, 10), 20)]
     at_threshold = [" ".join(words[310 : 310 + size]) for size in (54, 44, 43)]
     crowd = [" ".join(word if random.random() > 0.01 else corpus.prose(random, 1) for word in base) for _ in range(90)]
@@ -46,7 +47,8 @@ def rows() -> list[tuple]:
 @pytest.mark.parametrize("block_nodes", [7, 512])
 def test_all_links_are_found_in_blocks_of_any_size(spark, rows, block_nodes):
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    support.assert_same_rows(support.rows_of(jaccard_classes(docs, Similarity(block_nodes=block_nodes))), brute_force(rows))
+    found = jaccard_classes(docs, Similarity(block_nodes=block_nodes))
+    support.assert_same_rows(support.rows_of(found), brute_force(rows))
 
 
 def test_one_row_of_each_class_stays(spark, rows):
@@ -60,7 +62,8 @@ def test_one_row_of_each_class_stays(spark, rows):
 
 def test_the_sample_corpus(spark):
     expected = brute_force(corpus.sample("documents", "doc_id", "text"))
-    support.assert_same_rows(support.rows_of(queries.near_duplicate_classes(spark, support.data_folder("sf0.01"))), expected)
+    found = queries.near_duplicate_classes(spark, support.data_folder("sf0.01"))
+    support.assert_same_rows(support.rows_of(found), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.95, 1.0])

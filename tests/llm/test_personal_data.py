@@ -56,10 +56,11 @@ def brute_force(text: str | None) -> tuple:
 
 
 def test_certain_spans_are_the_plain_patterns_matches(spark, tmp_path):
-    parts = [*"@@..--  +()_é😀\n", "a", "b.c", "0", "1", "25", "256", "007", "1.2", "4111", "1111 1111", "+49 30", "x@y.z"]
+    parts = [*"@@..--  +()_é😀\n", "a", "b.c", "0", "1", "25", "256", "007", "1.2", "4111"]
+    parts += ["1111 1111", "+49 30", "x@y.z"]
     random = Random(0)
     texts = ["".join(random.choices(parts, k=random.randint(1, 60))) for _ in range(3000)]
-    rows = corpus.with_odd_rows([*texts, *MASKED, "a@b.c_d@e.f", *(text for (text,) in corpus.sample("documents", "text"))])
+    rows = corpus.with_odd_rows([*texts, *MASKED, "a@b.c_d@e.f"]) + corpus.sample("documents", "doc_id", "text")
     result = queries.personal_data_spans(spark, corpus.write_corpus(tmp_path, rows))
     assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
     for (doc_id, text), row in zip(rows, result.collect(), strict=True):

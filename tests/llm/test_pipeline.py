@@ -36,7 +36,8 @@ def test_each_stage_removes_its_own_cases(spark):
         before, docs = docs.dtypes, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before and sorted(row.doc_id for row in docs.collect()) == staying, name
     final = {1: first, 5: f"{third} [EMAIL]"}
-    assert support.rows_of(docs) == [(i, text, len(text), *["mine"] * len(corpus.CLASHING)) for i, text in final.items()]
+    others = ["mine"] * len(corpus.CLASHING)
+    assert support.rows_of(docs) == [(doc_id, text, len(text), *others) for doc_id, text in final.items()]
     decoded = support.rows_of(encode(spark, docs, folder), "doc_id", "decoded_sha256")
     assert decoded == [(doc_id, corpus.digest(text)) for doc_id, text in final.items()]
 

@@ -56,7 +56,8 @@ def test_the_sample_corpus(spark):
     rows = corpus.sample("documents", "doc_id", "text", scale="sf0.001")
     expected = [(i, n, n - len(kept), len(spans), corpus.digest(kept)) for i, n, spans, kept in brute_force(rows, 400)]
     assert any(removed for _, _, removed, _, _ in expected)
-    support.assert_same_rows(support.rows_of(queries.repeated_substrings(spark, support.data_folder("sf0.001"))), expected)
+    found = queries.repeated_substrings(spark, support.data_folder("sf0.001"))
+    support.assert_same_rows(support.rows_of(found), expected)
 
 
 def test_borders_overlaps_and_odd_rows(spark):
@@ -78,5 +79,5 @@ def test_crowds_of_near_copies_give_the_same_in_any_shards(spark, shard_bytes):
     random = Random(2)
     base, passage = corpus.prose(random, 80), corpus.prose(random, 15)
     near = [f"{base[:at]}{random.choice('ABC')}{base[at:]}" for at in random.choices(range(len(base)), k=60)]
-    quoting = [f"{corpus.prose(random, 9)}{passage[random.randrange(60) :]}{corpus.prose(random, 9)}" for _ in range(90)]
+    quoting = [corpus.prose(random, 9) + passage[random.randrange(60) :] + corpus.prose(random, 9) for _ in range(90)]
     assert_as_brute_force(spark, list(enumerate(near + quoting + near[:5] * 20)), 48, shard_bytes=shard_bytes)
