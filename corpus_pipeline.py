@@ -22,7 +22,7 @@ from termhouse.llm.personal_data import mask_personal_data
 from termhouse.llm.quality import keep_good
 from termhouse.llm.queries import byte_tokenizer, quality_model, read_table
 from termhouse.session import build_session
-from termhouse.sources.scratch import materialize
+from termhouse.sources.scratch import Scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +63,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared scratch folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    docs, (*filters, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in filters:
+            docs = scratch.materialize(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
