@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Callable
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.llm.batches import map_texts, text_of
+from termhouse.llm.perfect_hash import MinimalPerfectHash
 from termhouse.llm.pretokens import Keys, Tokenizer
-from termhouse.llm.texts import Pieces, Sequences, characters, mix, offsets_of, ranges
+from termhouse.llm.texts import Pieces, Sequences, characters, offsets_of, ranges
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -35,43 +35,6 @@ def _character_classes() -> np.ndarray:
     return classes
 
 
-class MinimalPerfectHash:
-    """Maps n distinct 64-bit hashes onto 0 to n - 1 without collisions, and any other hash onto one of these.
-
-    Hashes fall into small buckets. Each bucket, largest first, gets a seed that sends its members to free slots.
-    """
-
-    def __init__(self, hashes: np.ndarray) -> None:
-        self._size = len(hashes)
-        self._seeds = np.zeros(self._size // 2 + 1, np.uint32)
-        buckets = self._scaled(hashes, len(self._seeds))
-        sizes = np.bincount(buckets)
-        members = Sequences(hashes[np.argsort(buckets)], offsets_of(sizes))
-        free = np.ones(self._size, bool)
-        for bucket in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]:
-            self._seeds[bucket] = self._seed_for(members[bucket], free)
-            free[self.slots(members[bucket])] = False
-
-    def slots(self, hashes: np.ndarray) -> np.ndarray:
-        return self._seeded(hashes, self._seeds[self._scaled(hashes, len(self._seeds))])
-
-    @staticmethod
-    def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64)
-
-    def _seeded(self, hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        return self._scaled(mix(hashes + seeds), self._size)
-
-    def _seed_for(self, members: np.ndarray, free: np.ndarray) -> int:
-        if len(set(members.tolist())) < len(members):
-            raise ValueError("the hashes are not distinct")
-        for first in count(0, 256):
-            slots = self._seeded(members, np.arange(first, first + 256, dtype=np.uint32)[:, None])
-            for trial in np.flatnonzero(free[slots].all(axis=1)):
-                if len(set(slots[trial].tolist())) == len(members):
-                    return first + trial
-
-
 class ByteBpe(Tokenizer):
     """The tokenizer of a ``.tiktoken`` rank file with ``SPLIT_PATTERN`` and no special tokens.
 
@@ -155,9 +118,8 @@ class ByteBpe(Tokenizer):
     def decode(self, ids: Sequences) -> Sequences:
         if ids.values.max(initial=0) >= len(self._tokens):
             raise ValueError(f"id {ids.values.max()} is not in the vocabulary")
-        lengths = self._tokens.lengths.take(ids.values)
-        data = self._tokens.values[ranges(self._tokens.offsets.take(ids.values), lengths)]
-        return Sequences(data, offsets_of(lengths)[ids.offsets])
+        tokens = self._tokens.take(ids.values)
+        return Sequences(tokens.values, tokens.offsets[ids.offsets])
 
 
 def _apply(rows: DataFrame, source: Column, tokenizer: ByteBpe, step: Callable, fields: str) -> DataFrame:

@@ -70,7 +70,7 @@ class EncodingCache:
     """A worker's memory of the pre-tokens it has encoded. It takes about 170 MB, and starts anew when full."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._encode = tokenizer.encode_piece
+        self._encode = tokenizer.encode_pieces
         self._reset()
 
     def _reset(self) -> None:
@@ -85,21 +85,17 @@ class EncodingCache:
         places = self._places.get(keys)
         if len(unknown := np.flatnonzero(places == 0)):
             distinct = pieces[unknown].to_binary().dictionary_encode()
-            places[unknown] = self._store(distinct.dictionary.to_pylist())[distinct.indices]
+            places[unknown] = self._store(self._encode(Sequences.of_bytes(distinct.dictionary)))[distinct.indices]
             self._places.put(keys[unknown], places[unknown])
         return places >> 32, places & 0xFFFFFFFF
 
-    def _store(self, pieces: list[bytes]) -> np.ndarray:
-        ids, ends = [], [0]
-        for piece in pieces:
-            ids += self._encode(piece)
-            ends.append(len(ids))
-        offsets = self._used + np.array(ends)
+    def _store(self, encoded: Sequences) -> np.ndarray:
+        offsets = self._used + encoded.offsets
         if offsets[-1] > len(self.ids):
             self.ids = np.resize(self.ids, offsets[-1])
-        self.ids[self._used : offsets[-1]] = ids
+        self.ids[self._used : offsets[-1]] = encoded.values
         self._used = offsets[-1]
-        return offsets[:-1] << 32 | np.diff(offsets)
+        return offsets[:-1] << 32 | encoded.lengths
 
 
 class Tokenizer(ABC):
@@ -116,6 +112,14 @@ class Tokenizer(ABC):
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one pre-token."""
 
+    def encode_pieces(self, pieces: Sequences) -> Sequences:
+        """The ids of many pre-tokens."""
+        ids, offsets = [], [0]
+        for piece in pieces.to_binary().to_pylist():
+            ids += self.encode_piece(piece)
+            offsets.append(len(ids))
+        return Sequences(np.array(ids, np.uint32), np.array(offsets))
+
     @cached_property
     def cache(self) -> EncodingCache:
         return EncodingCache(self)

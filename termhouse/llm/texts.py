@@ -82,6 +82,10 @@ class Sequences:
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def take(self, numbers: np.ndarray) -> Sequences:
+        lengths = self.lengths[numbers]
+        return Sequences(self.values.take(ranges(self.offsets[numbers], lengths)), offsets_of(lengths))
+
     def owners(self) -> np.ndarray:
         """For each value, the number of its sequence."""
         return np.repeat(np.arange(len(self)), self.lengths)

@@ -21,9 +21,8 @@ def frequent_lengths(docs: DataFrame, tokenizer: Tokenizer, sample_rows: int, en
     keys = Keys.of(pieces)
     _, examples, occurrences = np.unique(keys.hashes, return_index=True, return_counts=True)
     frequent = examples[np.argsort(-occurrences, kind="stable")[:entries]][::-1]
-    lengths = [len(tokenizer.encode_piece(piece)) for piece in pieces[frequent].to_binary().to_pylist()]
     table = PieceTable(4 * max(entries, 1))
-    table.put(keys[frequent], np.array(lengths))
+    table.put(keys[frequent], tokenizer.encode_pieces(Sequences.of_bytes(pieces[frequent].to_binary())).lengths)
     return table
 
 
@@ -36,7 +35,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, sample_rows: int = 1000,
     Each row is counted by itself, whatever its other columns hold. A null text counts 0, an empty table stays
     empty, and an existing ``n_tokens`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((frequent_lengths(docs, tokenizer, sample_rows, entries), tokenizer))
+    table = frequent_lengths(docs, tokenizer, sample_rows, entries)
+    shared = docs.sparkSession.sparkContext.broadcast((table, tokenizer))
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         frequent, worker_tokenizer = shared.value

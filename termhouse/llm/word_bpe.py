@@ -1,20 +1,21 @@
-"""Lower-casing BPE with word ends, read from a file of the ``tokenizers`` library, which does the encoding."""
+"""Lower-casing BPE with word ends, read from a file of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
-import codecs
 import json
 import re
+import string
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import tokenizers
 
+from termhouse.llm.perfect_hash import MinimalPerfectHash
 from termhouse.llm.pretokens import Tokenizer
-from termhouse.llm.texts import ASCII_ALPHANUMERIC, ASCII_SPACE, Pieces, Sequences, among, split
+from termhouse.llm.texts import ASCII_ALPHANUMERIC, ASCII_SPACE, Pieces, Sequences, among, mix, offsets_of, ranges, split
 
-# The steps before the model for which the cuts made here are known to be the library's own.
+# The settings for which the cuts and merges made here are known to be the library's own.
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -25,10 +26,15 @@ _PRETOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_MODEL = {"type": "BPE", "dropout": None, "end_of_word_suffix": "</w>", "ignore_merges": False}
 _SPECIAL_TOKEN = re.compile(r"<\|\w+\|>")
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;=?@[]{}"
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# The bytes of the Latin-1 letters in UTF-8: ASCII letters, and C3 followed by anything but the signs × and ÷.
+_LATIN_LEAD = 0xC3
+_LATIN_BYTES = string.ascii_letters.encode() + bytes({_LATIN_LEAD, *range(0x80, 0xC0)} - {0x97, 0xB7})
+_LOWER_CASE = [code | 0x20 if code in _LATIN_BYTES and code < 0x9F else code for code in range(256)]
+_LONGEST_PLAIN_WORD = 32
 # The byte-level alphabet: printable bytes stand for themselves, the others for the characters from U+0100 on.
 _UNPRINTABLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
 _BYTE_LETTERS = "".join(chr(0x100 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code) for code in range(256))
@@ -43,13 +49,25 @@ class WordBpe(Tokenizer):
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text("utf-8")
         steps = json.loads(self._definition)
+        model = steps["model"]
         if not (
             (steps["normalizer"] or {}).get("normalizers") == _NORMALIZERS
             and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _PRETOKENIZERS
+            and all(model.get(setting, value) == value for setting, value in _MODEL.items())
+            and not model.get("continuing_subword_prefix")
             and all(_SPECIAL_TOKEN.fullmatch(token["content"]) for token in steps["added_tokens"])
         ):
             raise ValueError(f"{path} is no lower-casing BPE with word ends")
 
+        ids = model["vocab"]
+        spelled = [[ids[_BYTE_LETTERS[code] + end] for code in _LOWER_CASE] for end in ("", "</w>")]
+        self._byte_ids = np.array(spelled, np.uint64)
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        pairs, self._results = np.array([(ids[a] << 32 | ids[b], ids[a + b]) for a, b in merges], np.uint64).T
+        self._perfect = MinimalPerfectHash(pairs := mix(pairs))
+        self._slot_ranks = np.argsort(self._perfect.slots(pairs)).astype(np.int32)
+        self._slot_pairs = pairs[self._slot_ranks]
+
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
         library = tokenizers.Tokenizer.from_str(self._definition)
@@ -57,22 +75,42 @@ class WordBpe(Tokenizer):
         library.no_padding()
         return library
 
-    @cached_property
-    def _model(self) -> tokenizers.models.Model:
-        return self._library.model
-
     def split(self, texts: Sequences) -> Pieces:
         """Cut at white space and between a word and its punctuation. The library makes any further cuts."""
         punctuation = np.flatnonzero(among(texts.values, _PUNCTUATION))
-        after_words = punctuation[among(texts.values[punctuation - 1], ASCII_ALPHANUMERIC)]
-        return split(texts, ~among(texts.values, ASCII_SPACE), after_words)
+        last, lead = (texts.values.take(punctuation - back, mode="clip") for back in (1, 2))
+        after_word = among(last, ASCII_ALPHANUMERIC) | ((lead == _LATIN_LEAD) & among(last, _LATIN_BYTES))
+        return split(texts, ~among(texts.values, ASCII_SPACE), punctuation[after_word])
 
     def encode_piece(self, piece: bytes) -> list[int]:
-        """A Latin word is one pre-token in normal form, and four times faster if it goes straight to the model."""
-        if piece.isalpha():
-            spelled = piece.lower().decode()
-        elif _LATIN_WORD.fullmatch(text := piece.decode()):
-            spelled, _ = codecs.charmap_decode(text.lower().encode(), "strict", _BYTE_LETTERS)
-        else:
-            return self._library.encode(text, add_special_tokens=False).ids
-        return [token.id for token in self._model.tokenize(spelled)]
+        return self._library.encode(piece.decode(), add_special_tokens=False).ids
+
+    def encode_pieces(self, pieces: Sequences) -> Sequences:
+        """A word of Latin letters needs no step of the library but lower case and the merges, so those are applied
+        to all such words at once. That is many times faster than a call for each."""
+        is_plain = (pieces.count(~among(pieces.values, _LATIN_BYTES)) == 0) & (pieces.lengths <= _LONGEST_PLAIN_WORD)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        words, rest = self._merge_words(pieces.take(plain)), super().encode_pieces(pieces.take(others))
+        both = Sequences(np.append(words.values, rest.values), offsets_of(np.append(words.lengths, rest.lengths)))
+        return both.take(np.argsort(np.append(plain, others), kind="stable"))
+
+    def _merge_words(self, words: Sequences) -> Sequences:
+        """A merge shortens a word by one symbol, so the words of each length are one matrix, the longest first."""
+        symbols = self._byte_ids[0].take(words.values)
+        symbols[words.offsets[1:] - 1] = self._byte_ids[1].take(words.values[words.offsets[1:] - 1])
+        starts, lengths = words.offsets[:-1], words.lengths
+        for length in range(lengths.max(initial=0), 1, -1):
+            numbers = np.flatnonzero(lengths == length)
+            places = starts[numbers, None] + np.arange(length)
+            rows = symbols.take(places)
+            pairs = mix(rows[:, :-1] << np.uint64(32) | rows[:, 1:])
+            slots = self._perfect.slots(pairs)
+            ranks = np.where(self._slot_pairs.take(slots) == pairs, self._slot_ranks.take(slots), len(self._results))
+            columns = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(numbers)), columns]
+            merging = np.flatnonzero(best < len(self._results))
+            rows, numbers, columns = rows[merging], numbers[merging], columns[merging]
+            before_merge = np.arange(length - 1) < columns[:, None]
+            symbols[places[merging, :-1]] = np.where(before_merge, rows[:, :-1], rows[:, 1:])
+            symbols[starts[numbers] + columns], lengths[numbers] = self._results[best[merging]], length - 1
+        return Sequences(symbols.take(ranges(starts, lengths)).astype(np.uint32), offsets_of(lengths))

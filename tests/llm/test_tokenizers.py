@@ -17,6 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termhouse.llm import byte_bpe, grammar, pretokens, queries, token_files
+from termhouse.llm.perfect_hash import MinimalPerfectHash
 from termhouse.llm.texts import Sequences, mix
 from termhouse.llm.token_counts import count_tokens
 from termhouse.llm.word_bpe import WordBpe
@@ -62,7 +63,7 @@ def bpe():
 
 @pytest.fixture(scope="module")
 def rows():
-    return ROWS + [(1000 + doc_id, text) for doc_id, text in corpus.sample("documents", "doc_id", "text", scale="sf0.001")]
+    return ROWS + corpus.sample("documents", "doc_id", "text", scale="sf0.001")
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,11 @@ def test_any_texts_get_the_libraries_ids(word_bpe, bpe, word_ids, byte_ids, text
     assert encoded(bpe, texts) == list(map(byte_ids, texts))
 
 
+def test_every_latin_letter_is_lowered_and_merged_as_the_library_does(word_bpe, word_ids):
+    texts = [f"{chr(code)} Th{chr(code)}. {chr(code) * 40} {chr(code)}'s" for code in range(0x180)]
+    assert encoded(word_bpe, texts) == list(map(word_ids, texts))
+
+
 def test_a_tiny_cache_changes_nothing(word_ids, monkeypatch):
     monkeypatch.setattr(pretokens, "_CACHE_SLOTS", 16)
     monkeypatch.setattr(pretokens, "_CACHE_IDS", 200)
@@ -98,7 +104,7 @@ def test_another_kind_of_tokenizer_is_refused():
 @pytest.mark.parametrize("size", [1, 2, 1000])
 def test_the_perfect_hash_is_minimal(size):
     hashes = mix(np.arange(1, size + 1, dtype=np.uint64))
-    assert sorted(byte_bpe.MinimalPerfectHash(hashes).slots(hashes)) == list(range(size))
+    assert sorted(MinimalPerfectHash(hashes).slots(hashes)) == list(range(size))
 
 
 def test_token_counts(spark, rows, folder, word_ids):
@@ -111,7 +117,8 @@ def test_token_counts(spark, rows, folder, word_ids):
 def test_counts_depend_on_neither_the_sample_nor_the_table(spark, bpe, byte_ids):
     for sample_rows, entries in [(0, 0), (100, 3)]:
         counted = count_tokens(corpus.documents(spark, ROWS), bpe, sample_rows, entries)
-        support.assert_same_rows(support.rows_of(counted, "doc_id", "n_tokens"), [(i, len(byte_ids(t))) for i, t in ROWS])
+        expected = [(doc_id, len(byte_ids(text))) for doc_id, text in ROWS]
+        support.assert_same_rows(support.rows_of(counted, "doc_id", "n_tokens"), expected)
 
 
 def test_byte_bpe_round_trip(spark, rows, folder, byte_ids):
