@@ -82,6 +82,20 @@ def clean(standardized: DataFrame) -> DataFrame:
     return standardized.where("reasons = ''")
 
 
+def outline(standardized: DataFrame) -> DataFrame:
+    """Every unclean row, and the first clean one of each batch, period and program, with the ``rows`` it stands for.
+
+    That is a small share of the rows, yet all that the lookups, the quarantine and the row counts depend on.
+    """
+    alone = F.expr("CASE WHEN reasons != '' THEN id END AS unclean_id")
+    first = F.expr("min(struct(ingested_at, id, program_name, college, year_start, year_end, original)) AS first")
+    return (
+        standardized.groupBy("program_code", "batch_id", *PERIOD, "reasons", alone)
+        .agg(first, F.count("*").alias("rows"))
+        .selectExpr("* EXCEPT (first, unclean_id)", "first.*")
+    )
+
+
 def quarantined(standardized: DataFrame, sheet: Sheet) -> DataFrame:
     """The unclean rows as they were typed, with every reason."""
     judged = computed_once(standardized.select("id", "batch_id", "reasons", "ingested_at", "original"))
@@ -219,7 +233,7 @@ def merge(
     return merged
 
 
-def merge_audit(stored: DataFrame, standardized: DataFrame, sheet: Sheet) -> DataFrame:
+def merge_audit(stored: DataFrame, standardized: DataFrame, outlined: DataFrame, sheet: Sheet) -> DataFrame:
     """Per batch, what applying the batches one after another would insert, update and skip.
 
     A batch applies its last clean row per key. The first batch to apply a key that isn't stored inserts it,
@@ -233,16 +247,16 @@ def merge_audit(stored: DataFrame, standardized: DataFrame, sheet: Sheet) -> Dat
         .join(distinct_keys(replaced(stored, arrived), MATCHING_KEY), MATCHING_KEY, "left_anti")
     )
     tallies = (
-        standardized.select("batch_id", "reasons"),
+        outlined.select("batch_id", "reasons", "rows"),
         applied.select("batch_id", "at"),
         inserted.selectExpr("batch_id", "true AS is_new"),
     )
     return union_all(tallies).groupBy(F.expr("batch_id AS bronze_batch_id")).agg(
         F.expr(f"'{sheet.silver.name}' AS target_table"),
-        F.expr("count(reasons) AS rows_processed"),
+        F.expr("sum(rows) AS rows_processed"),
         F.expr("count(is_new) AS rows_inserted"),
         F.expr("count(at) - count(is_new) AS rows_updated"),
-        F.expr("count(reasons) - count(at) AS rows_skipped"),
+        F.expr("sum(rows) - count(at) AS rows_skipped"),
         F.expr("if(bool_or(reasons != ''), 'partial', 'success') AS status"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +63,23 @@ def waiting_rows(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratc
     return dict(zip(bronze, concurrently(warehouse.spark, *(partial(waiting, sheet) for sheet in bronze))))
 
 
-def standardize_once(bronze: Mapping[Sheet, DataFrame], scratch: Scratch) -> dict[Sheet, DataFrame]:
+class Standardized(NamedTuple):
+    """Each sheet's standardized ``rows``, and their ``outlines``, which spare most steps a pass over the rows."""
+
+    rows: dict[Sheet, DataFrame]
+    outlines: dict[Sheet, DataFrame]
+
+
+def standardize_once(bronze: Mapping[Sheet, DataFrame], scratch: Scratch) -> Standardized:
     """Read the spellings a single time for all the steps that need them."""
-    steps = [partial(scratch.materialize, silver.standardize(rows, sheet)) for sheet, rows in bronze.items()]
-    return dict(zip(bronze, concurrently(scratch.spark, *steps)))
+    stored = Standardized({}, {})
+
+    def store(sheet: Sheet) -> None:
+        stored.rows[sheet] = scratch.materialize(silver.standardize(bronze[sheet], sheet))
+        stored.outlines[sheet] = scratch.materialize(silver.outline(stored.rows[sheet]))
+
+    concurrently(scratch.spark, *(partial(store, sheet) for sheet in bronze))
+    return stored
 
 
 def register_periods(warehouse: Warehouse, named: DataFrame) -> DataFrame:
@@ -90,10 +104,11 @@ def quarantine(warehouse: Warehouse, standardized: Mapping[Sheet, DataFrame]) ->
 
 
 def log_batches(
-    warehouse: Warehouse, stored: Mapping[Sheet, DataFrame], standardized: Mapping[Sheet, DataFrame], started: datetime
+    warehouse: Warehouse, stored: Mapping[Sheet, DataFrame], standardized: Standardized, started: datetime
 ) -> DataFrame:
     """Log what merging each batch does to the ``stored`` Silver rows, and return the entries."""
-    audit = union_all(silver.merge_audit(stored[sheet], rows, sheet) for sheet, rows in standardized.items())
+    rows, outlines = standardized
+    audit = union_all(silver.merge_audit(stored[sheet], rows[sheet], outlines[sheet], sheet) for sheet in rows)
     times = {"error_message": F.lit(None), "started_at": F.lit(started), "completed_at": F.now()}
     return warehouse.append(TRANSFORMATION_LOG, audit.withColumns(times))
 
@@ -108,28 +123,28 @@ def _transform(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratch:
         return started
     spark = warehouse.spark
     with warehouse.transaction():
-        standardized = standardize_once(bronze, scratch)
-        parts = {sheet: warehouse.parts_for(sheet.silver, silver.clean(rows)) for sheet, rows in standardized.items()}
+        rows, outlines = standardized = standardize_once(bronze, scratch)
+        parts = {sheet: warehouse.parts_for(sheet.silver, silver.clean(outlines[sheet])) for sheet in bronze}
         stored = {sheet: warehouse.read(sheet.silver, parts[sheet]) for sheet in bronze}
 
         def upsert(sheet: Sheet) -> None:
             lookups = warehouse.read(ACADEMIC_PERIODS), warehouse.read(PROGRAMS)
-            merged = silver.merge(stored[sheet], standardized[sheet], sheet, *lookups, started)
+            merged = silver.merge(stored[sheet], rows[sheet], sheet, *lookups, started)
             warehouse.replace(sheet.silver, parts[sheet], merged)
             warehouse.set_mark(_parts_seen(sheet), list(warehouse.parts(sheet.bronze)))
 
         def register_and_upsert() -> None:
             concurrently(
                 spark,
-                lambda: register_periods(warehouse, union_all(standardized.values())),
-                lambda: register_programs(warehouse, standardized),
+                lambda: register_periods(warehouse, union_all(outlines.values())),
+                lambda: register_programs(warehouse, outlines),
             )
             concurrently(spark, *(partial(upsert, sheet) for sheet in bronze))
 
         concurrently(
             spark,
             register_and_upsert,
-            lambda: quarantine(warehouse, standardized),
+            lambda: quarantine(warehouse, outlines),
             lambda: log_batches(warehouse, stored, standardized, started),
         )
     return started
