@@ -96,7 +96,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Flag batches as deleted in Bronze, and rebuild Silver and Gold without them."""
+    """Flag batches as deleted in Bronze, and take their rows out of Silver and Gold."""
     warehouse = Warehouse(spark, args.warehouse)
     withdraw(warehouse, spark.createDataFrame([(batch,) for batch in args.batch_id], "batch_id string"))
     _present(table_report(warehouse), args)

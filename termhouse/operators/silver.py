@@ -188,6 +188,11 @@ def replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return having_keys_in(_with_matching_key(stored), incoming, MATCHING_KEY)
 
 
+def reports_of(stored: DataFrame, standardized: DataFrame) -> DataFrame:
+    """The standardized rows that have the natural key of a stored row."""
+    return having_keys_in(computed_once(standardized), _with_matching_key(stored), MATCHING_KEY)
+
+
 def not_replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows, exactly as they are, whose natural key no incoming row has."""
     return (

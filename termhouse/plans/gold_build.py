@@ -41,6 +41,7 @@ _VIEWS = RLock()
 
 # The latest transformed_at, in microseconds, of the Silver rows that Gold was built from.
 SILVER_SEEN = "gold.silver_seen"
+_PLACE_IN_TIME = ("time_id", "year_start", "previous_academic_year", "previous_semester")
 
 
 @dataclass(frozen=True)
@@ -64,13 +65,14 @@ def rebuild_gold(warehouse: Warehouse, silver: Silver) -> GoldRun:
     return _build(warehouse, silver, seen=None)
 
 
-def refresh_gold(warehouse: Warehouse, silver: Silver) -> GoldRun:
-    """Give the same tables as a rebuild, recomputing only the programs and periods with new Silver rows.
+def refresh_gold(warehouse: Warehouse, silver: Silver, lost: DataFrame | None = None) -> GoldRun:
+    """Give the same tables as a rebuild, recomputing only the programs and periods with new Silver rows, and those
+    that have ``lost`` some.
 
-    Falls back to a rebuild the first time, and when a program changed college or a period got another
-    predecessor, since either alters rows whose Silver input is unchanged.
+    If a program changed college, the college totals are summed anew from the program totals. The first time, and
+    when a period got another predecessor, this falls back to a rebuild.
     """
-    return _build(warehouse, silver, seen=warehouse.mark(SILVER_SEEN))
+    return _build(warehouse, silver, warehouse.mark(SILVER_SEEN), lost)
 
 
 def sync_time_dimension(warehouse: Warehouse, periods: DataFrame) -> DataFrame:
@@ -152,7 +154,7 @@ def _store_dimension(warehouse: Warehouse, table: Table, rows: DataFrame) -> Dat
         return warehouse.overwrite(table, rows)
 
 
-def _build(warehouse: Warehouse, silver: Silver, seen: int | None) -> GoldRun:
+def _build(warehouse: Warehouse, silver: Silver, seen: int | None, lost: DataFrame | None = None) -> GoldRun:
     started = time.monotonic()
     try:
         with warehouse.transaction():
@@ -160,10 +162,12 @@ def _build(warehouse: Warehouse, silver: Silver, seen: int | None) -> GoldRun:
             dimensions, newest = concurrently(
                 warehouse.spark, lambda: sync_dimensions(warehouse, silver), lambda: _newest_change(silver, seen)
             )
-            if seen is None or _regrouped(before, dimensions):
+            if seen is None or _any_changed(before.time, dimensions.time, *_PLACE_IN_TIME):
                 _rebuild(warehouse, silver, dimensions)
             else:
-                _refresh(warehouse, silver, dimensions, _stale_groups(silver, seen, before, dimensions))
+                _refresh(warehouse, silver, dimensions, _stale_groups(silver, seen, lost, before, dimensions))
+                if _any_changed(before.program, dimensions.program, "program_id", "college"):
+                    _rebuild_colleges(warehouse, dimensions)
             warehouse.set_mark(SILVER_SEEN, newest)
     except Exception as error:
         logger.exception("The Gold build failed")
@@ -184,7 +188,12 @@ def _newest_change(silver: Silver, seen: int | None) -> int | None:
 
 def _rebuild(warehouse: Warehouse, silver: Silver, dimensions: Dimensions) -> None:
     facts = warehouse.overwrite(FACT_METRICS, refreshed_now(gold.fact_metrics(silver, dimensions)))
-    programs = warehouse.overwrite(PROGRAM_PERFORMANCE, refreshed_now(gold.program_performance(facts, dimensions)))
+    warehouse.overwrite(PROGRAM_PERFORMANCE, refreshed_now(gold.program_performance(facts, dimensions)))
+    _rebuild_colleges(warehouse, dimensions)
+
+
+def _rebuild_colleges(warehouse: Warehouse, dimensions: Dimensions) -> None:
+    programs = warehouse.read(PROGRAM_PERFORMANCE)
     warehouse.overwrite(COLLEGE_SUMMARY, refreshed_now(gold.college_summary(programs, dimensions)))
 
 
@@ -203,22 +212,20 @@ def _refresh(warehouse: Warehouse, silver: Silver, dimensions: Dimensions, stale
         facts = scratch.materialize(refreshed_now(gold.fact_metrics(changed, dimensions)))
         concurrently(
             warehouse.spark,
-            lambda: warehouse.upsert(FACT_METRICS, facts),
+            lambda: warehouse.upsert(FACT_METRICS, facts, keys=stale),
             lambda: _refresh_rollups(warehouse, facts, stale, dimensions, scratch),
         )
 
 
-def _regrouped(before: Dimensions, after: Dimensions) -> bool:
-    placing = ("time_id", "year_start", "previous_academic_year", "previous_semester")
-    moved_periods = before.time.select(*placing).subtract(after.time.select(*placing))
-    colleges = ("program_id", "college")
-    moved_programs = before.program.select(*colleges).join(after.program, list(colleges), "left_anti")
-    return not union_all([moved_periods, moved_programs]).isEmpty()
+def _any_changed(before: DataFrame, after: DataFrame, *columns: str) -> bool:
+    return not before.select(*columns).subtract(after.select(*columns)).isEmpty()
 
 
-def _stale_groups(silver: Silver, seen: int, before: Dimensions, after: Dimensions) -> DataFrame:
-    """The periods and programs that have new rows, or older rows that a new dimension row now resolves."""
-    causes = [_silver_keys(silver, after=seen)]
+def _stale_groups(
+    silver: Silver, seen: int, lost: DataFrame | None, before: Dimensions, after: Dimensions
+) -> DataFrame:
+    """The periods and programs that have gained or lost rows, or whose rows a new dimension row now resolves."""
+    causes = [_silver_keys(silver, after=seen), *([] if lost is None else [lost])]
     new_periods = after.time.join(before.time, "time_id", "left_anti")
     if not new_periods.isEmpty():
         causes.append(_silver_keys(silver).join(calendar(new_periods, *PERIOD), list(PERIOD), "left_semi"))
@@ -244,13 +251,13 @@ def _refresh_rollups(
         trends = F.struct(*gold.TRENDS)
         neighbours = untouched.join(stale, "program_id", "left_semi").withColumn("stored_trends", trends)
         histories = gold.with_trends(union_all([recomputed, neighbours]), dimensions.time)
-        changed = histories.where(~trends.eqNullSafe(F.col("stored_trends")))
-        upsert_measures(warehouse, PROGRAM_PERFORMANCE, changed)
+        changed = scratch.materialize(refreshed_now(histories.where(~trends.eqNullSafe(F.col("stored_trends")))))
+        warehouse.upsert(PROGRAM_PERFORMANCE, changed, keys=union_all([changed, stale]))
 
     def refresh_colleges() -> None:
         same_periods = untouched.join(calendar(stale.select("time_id").distinct(), "time_id"), "time_id")
         colleges = gold.college_summary(union_all([recomputed, same_periods]), dimensions)
-        changed = colleges.join(stale.select(*COLLEGE_SUMMARY.key).distinct(), list(COLLEGE_SUMMARY.key))
-        upsert_measures(warehouse, COLLEGE_SUMMARY, changed)
+        touched = stale.select(*COLLEGE_SUMMARY.key, "year_start").distinct()
+        warehouse.upsert(COLLEGE_SUMMARY, refreshed_now(colleges.join(touched, touched.columns)), keys=touched)
 
     concurrently(warehouse.spark, refresh_programs, refresh_colleges)

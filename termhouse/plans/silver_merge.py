@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termhouse.operators import silver
 from termhouse.operators.bronze import active
-from termhouse.operators.common import union_all
+from termhouse.operators.common import having_keys_in, lacking_keys_in, union_all
 from termhouse.plans.gold_build import SILVER_SEEN
 from termhouse.session import concurrently
 from termhouse.sources.scratch import Scratch
@@ -35,7 +35,7 @@ def merge_silver(warehouse: Warehouse, sheets: Sequence[Sheet] = SHEETS) -> date
 
 
 def rebuild_silver(warehouse: Warehouse, sheets: Sequence[Sheet] = SHEETS) -> datetime:
-    """Make Silver anew from all active Bronze rows. This is how withdrawn batches leave Silver."""
+    """Make Silver anew from all active Bronze rows."""
     with warehouse.transaction(), Scratch(warehouse.spark) as scratch:
         for sheet in sheets:
             warehouse.clear(sheet.silver)
@@ -47,6 +47,30 @@ def rebuild_silver(warehouse: Warehouse, sheets: Sequence[Sheet] = SHEETS) -> da
         return _transform(warehouse, {sheet: active(warehouse.read(sheet.bronze)) for sheet in sheets}, scratch)
 
 
+def remove_batches(warehouse: Warehouse, batches: DataFrame, scratch: Scratch) -> DataFrame:
+    """Take batches that Bronze has withdrawn out of Silver and the quarantine, and return their Silver rows.
+
+    Each such row gives way to the latest remaining report of its key, if there is one. No other row changes.
+    """
+    started, lookups = datetime.now(UTC), (warehouse.read(ACADEMIC_PERIODS), warehouse.read(PROGRAMS))
+    withdrawn = batches.selectExpr("batch_id AS bronze_batch_id")
+
+    def repair(sheet: Sheet) -> DataFrame:
+        lost = scratch.materialize(having_keys_in(warehouse.read(sheet.silver), withdrawn, withdrawn.columns))
+        if parts := warehouse.parts_for(sheet.silver, lost):
+            reports = silver.reports_of(lost, silver.standardize(active(warehouse.read(sheet.bronze)), sheet))
+            stored = warehouse.read(sheet.silver, parts)
+            merged = silver.merge(stored, scratch.materialize(reports), sheet, *lookups, started)
+            warehouse.replace(sheet.silver, parts, lacking_keys_in(merged, withdrawn, withdrawn.columns))
+        return lost
+
+    with warehouse.transaction():
+        if holding := warehouse.parts_holding(QUARANTINE, lambda rows: having_keys_in(rows, batches, ["batch_id"])):
+            remaining = lacking_keys_in(warehouse.read(QUARANTINE, holding), batches, ["batch_id"])
+            warehouse.replace(QUARANTINE, holding, remaining)
+        return union_all(concurrently(warehouse.spark, *(partial(repair, sheet) for sheet in SHEETS)))
+
+
 def waiting_rows(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratch: Scratch) -> dict[Sheet, DataFrame]:
     """The active rows of the batches that the transformation log doesn't show as finished.
 

@@ -1,8 +1,8 @@
 """A folder into which files are delivered.
 
-Spark's own file readers list a folder on the driver, skip empty files and names that start with ``_`` or ``.``,
-and fail on a name with a colon. People choose all such names. So these folders are listed and their files opened
-in tasks, through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+Spark's own file readers hold a folder's whole listing in one JVM, skip empty files and names that start with ``_``
+or ``.``, and fail on a name with a colon. People choose all such names. So these folders are listed and their files
+opened in tasks, through Arrow's file systems (local, HDFS, S3, GCS and Azure).
 """
 
 from __future__ import annotations

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termhouse.operators.common import skew_join
 from termhouse.sources.files import Files, literal_path
 
 REPORT_COLUMNS = {

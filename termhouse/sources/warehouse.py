@@ -177,11 +177,12 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Replace rows by the table's key, rewriting only their partitions.
 
-        The keys of ``rows`` are read twice; pass them as ``keys`` if there is a cheaper way to get them.
+        The keys of ``rows`` are read twice; pass them as ``keys`` if there is a cheaper way to get them. Every
+        stored row that matches ``keys`` goes, also if they hold only a part of the key or ``rows`` has no successor.
         """
         keys = rows if keys is None else keys
         parts = self.parts_for(table, keys)
-        kept = self.read(table, parts).join(keys, list(table.key), "left_anti")
+        kept = self.read(table, parts).join(keys, [name for name in table.key if name in keys.columns], "left_anti")
         return self.replace(table, parts, kept.unionByName(rows, allowMissingColumns=True))
 
     def replace(self, table: Table, parts: Iterable[str], rows: DataFrame, name: str | None = None) -> DataFrame:

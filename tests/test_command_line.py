@@ -121,4 +121,7 @@ def test_a_restart_closes_a_killed_run_and_finishes_its_work(spark, warehouse):
         run_warehouse(KilledBeforeLogging(spark, warehouse.root), inbox)
     assert rows_of(warehouse.reopened().read(RUN_LOG), "status") == [("running",)]
     runs = run_warehouse(warehouse.reopened(), inbox)
-    assert rows_of(runs, "run_no", "status", "bronze_rows", "gold_rows") == [(1, "failed", None, None), (2, "success", 2, 3)]
+    assert rows_of(runs, "run_no", "status", "bronze_rows", "gold_rows") == [
+        (1, "failed", None, None),
+        (2, "success", 2, 3),
+    ]

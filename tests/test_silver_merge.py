@@ -6,7 +6,7 @@ import pytest
 
 from termhouse.plans.gold_build import MEASURE_TABLES
 from termhouse.plans.silver_merge import merge_silver
-from termhouse.plans.warehouse_run import bring_up_to_date
+from termhouse.plans.warehouse_run import bring_up_to_date, withdraw
 from termhouse.sources.warehouse import Warehouse
 from termhouse.tables import (
     ACADEMIC_PERIODS,
@@ -76,16 +76,22 @@ def test_batches_merge_once_even_across_a_stop(spark, warehouse):
     assert warehouse.version == version
 
 
-def test_a_correction_of_one_key_rewrites_one_bucket_of_each_table(spark, tmp_path):
+def test_a_correction_of_one_key_and_its_withdrawal_rewrite_one_bucket_of_each_table(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), buckets=4)
     programs = [{"program_course": f"P{n}", "college_department": f"C{n}", "total_enrolled": 5} for n in range(30)]
     arrive(warehouse, 1, *programs)
     bring_up_to_date(warehouse)
     before = {table: warehouse.parts(table) for table in (SILVER_ENROLLMENT, *MEASURE_TABLES)}
 
+    def assert_one_bucket_changed(enrolled: int) -> None:
+        for table, parts in before.items():
+            assert len(parts) == 4 and len(warehouse.parts(table).items() - parts.items()) == 1
+            assert rows_of(warehouse.read(table), "sum(total_enrolled)") == [(enrolled,)]
+
     warehouse = Warehouse(spark, str(tmp_path))
     arrive(warehouse, 2, programs[7] | {"total_enrolled": 6})
     bring_up_to_date(warehouse)
-    for table, parts in before.items():
-        assert len(parts) == 4 and len(warehouse.parts(table).items() - parts.items()) == 1
-        assert rows_of(warehouse.read(table), "sum(total_enrolled)") == [(151,)]
+    assert_one_bucket_changed(enrolled=151)
+    withdraw(warehouse, frame(spark, "batch_id string", [("b2",)]))
+    bring_up_to_date(warehouse)
+    assert_one_bucket_changed(enrolled=150)
