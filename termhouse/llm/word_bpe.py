@@ -13,7 +13,17 @@ import tokenizers
 
 from termhouse.llm.perfect_hash import MinimalPerfectHash
 from termhouse.llm.pretokens import Tokenizer
-from termhouse.llm.texts import ASCII_ALPHANUMERIC, ASCII_SPACE, Pieces, Sequences, among, mix, offsets_of, ranges, split
+from termhouse.llm.texts import (
+    ASCII_ALPHANUMERIC,
+    ASCII_SPACE,
+    Pieces,
+    Sequences,
+    among,
+    mix,
+    offsets_of,
+    ranges,
+    split,
+)
 
 # The settings for which the cuts and merges made here are known to be the library's own.
 _NORMALIZERS = [

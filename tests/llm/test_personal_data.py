@@ -9,7 +9,6 @@ import pytest
 
 from termhouse.llm import queries
 from termhouse.llm.personal_data import find_personal_data, mask_personal_data
-from tests import support
 from tests.llm import corpus
 
 
