@@ -25,8 +25,11 @@ def text_of(column: str) -> Column:
 
 
 def document_key() -> Column:
-    """Tells documents apart even where ids are null or used twice. Only rows that repeat each other share a key."""
-    return F.struct(F.col("doc_id"), F.hash(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    """Tells documents apart even where ids are null or used twice. Only rows that repeat each other share a key.
+
+    The hash is nullable, as it is once stored. Otherwise a join would cast the key, and lose its partitioning.
+    """
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.hash("text")).alias("text_hash"))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
