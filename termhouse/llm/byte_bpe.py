@@ -41,6 +41,8 @@ class ByteBpe(Tokenizer):
     Only the machine that creates it needs the file.
     """
 
+    cache_slots = 1 << 21
+
     def __init__(self, path: str) -> None:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}

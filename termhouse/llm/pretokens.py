@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from abc import ABC, abstractmethod
 from functools import cached_property
 
@@ -12,8 +13,6 @@ from termhouse.llm.texts import Pieces, Sequences, mix, offsets_of, ranges
 KEY_BYTES = 23
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _KEY_MASKS = _BYTE_MASKS[np.clip(np.arange(KEY_BYTES + 1)[:, None] - [0, 8, 16], 0, 8)]
-_CACHE_SLOTS = 1 << 22
-_CACHE_IDS = 1 << 23
 
 
 class Keys:
@@ -67,25 +66,27 @@ class PieceTable:
 
 
 class EncodingCache:
-    """A worker's memory of the pre-tokens it has encoded. It takes about 170 MB, and starts anew when full."""
+    """A worker's memory of the pre-tokens it has encoded. It takes 40 bytes a slot, and starts anew when full."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._encode = tokenizer.encode_pieces
+        # Without a reference cycle, the memory is free as soon as the worker drops the tokenizer.
+        self._tokenizer, self._slots = weakref.proxy(tokenizer), tokenizer.cache_slots
         self._reset()
 
     def _reset(self) -> None:
-        self._places = PieceTable(_CACHE_SLOTS)
-        self.ids = np.zeros(_CACHE_IDS, np.uint32)
+        self._places = PieceTable(self._slots)
+        self.ids = np.zeros(2 * self._slots, np.uint32)
         self._used = 0
 
     def locate(self, pieces: Pieces, keys: Keys) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``ids`` each piece's tokens start, and how many they are. This holds until the next call."""
-        if self._used > 0.9 * _CACHE_IDS:
+        if self._used > 1.8 * self._slots:
             self._reset()
         places = self._places.get(keys)
         if len(unknown := np.flatnonzero(places == 0)):
             distinct = pieces[unknown].to_binary().dictionary_encode()
-            places[unknown] = self._store(self._encode(Sequences.of_bytes(distinct.dictionary)))[distinct.indices]
+            encoded = self._tokenizer.encode_pieces(Sequences.of_bytes(distinct.dictionary))
+            places[unknown] = self._store(encoded)[distinct.indices]
             self._places.put(keys[unknown], places[unknown])
         return places >> 32, places & 0xFFFFFFFF
 
@@ -104,6 +105,8 @@ class Tokenizer(ABC):
     Operators broadcast it. A Python worker keeps a broadcast value between tasks, and with it the cache.
     """
 
+    cache_slots = 1 << 22
+
     @abstractmethod
     def split(self, texts: Sequences) -> Pieces:
         """The pre-tokens of UTF-8 texts."""

@@ -89,8 +89,7 @@ def test_every_latin_letter_is_lowered_and_merged_as_the_library_does(word_bpe,
 
 
 def test_a_tiny_cache_changes_nothing(word_ids, monkeypatch):
-    monkeypatch.setattr(pretokens, "_CACHE_SLOTS", 16)
-    monkeypatch.setattr(pretokens, "_CACHE_IDS", 200)
+    monkeypatch.setattr(pretokens.Tokenizer, "cache_slots", 64)
     tokenizer, random = queries.word_tokenizer(), Random(1)
     for text in (corpus.prose(random, words) for words in (5, 20, 500, 5, 30)):
         assert encoded(tokenizer, [text, text]) == [word_ids(text)] * 2
