@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +12,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from termhouse.cli import QUERIES
-from termhouse.operators import bronze, silver
+from termhouse.operators import bronze, gold, silver
+from termhouse.operators.totals import Silver
+from termhouse.plans.gold_build import sync_dimensions
 from termhouse.sources.snapshot import Snapshot
 from termhouse.tables import BRONZE_ENROLLMENT, INGESTION_LOG, SILVER_ENROLLMENT, TRANSFORMATION_LOG
 from termhouse.template import ENROLLMENT
@@ -88,6 +91,19 @@ def test_joins_split_a_hot_key(spark, skewed_folder, plan, query, joins_on_hot_k
     assert plan(result).count("skew=true") == joins_on_hot_key
 
 
+def unstored_gold(spark, folder, rolled_up: bool):
+    snapshot = Snapshot(spark, folder)
+    dimensions = sync_dimensions(snapshot.working_copy(), Silver.read(snapshot))
+    facts = gold.fact_metrics(Silver.read(snapshot), dimensions)
+    return gold.program_performance(facts, dimensions) if rolled_up else facts
+
+
+PLANS = QUERIES | {
+    "facts": partial(unstored_gold, rolled_up=False),
+    "program_totals": partial(unstored_gold, rolled_up=True),
+}
+
+
 @pytest.mark.parametrize(
     "name, shuffles",
     [
@@ -95,8 +111,8 @@ def test_joins_split_a_hot_key(spark, skewed_folder, plan, query, joins_on_hot_k
         ("check_required_columns", 1),
         ("enrollment_outcomes_join", 1),
         ("risk_scores", 1),
-        ("view_enrollment_summary", 1),
-        ("view_program_kpis", 2),
+        ("facts", 1),
+        ("program_totals", 2),
         ("cohort_survival", 2),
         ("cohort_projection", 2),
         ("gender_breakdown", 2),
@@ -106,7 +122,7 @@ def test_joins_split_a_hot_key(spark, skewed_folder, plan, query, joins_on_hot_k
     ],
 )
 def test_each_large_table_is_read_once_and_shuffles_stay_few(spark, odd_folder, plan, name, shuffles):
-    text = plan(QUERIES[name](spark, odd_folder), "formatted")
+    text = plan(PLANS[name](spark, odd_folder), "formatted")
     scans = re.findall(r"Location: .*/(sheet_rows|bronze_\w+|silver_\w+)\.parquet", text)
     assert scans and len(scans) == len(set(scans))
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == shuffles
@@ -132,10 +148,7 @@ def standardized_rows(spark, folder):
 @pytest.mark.parametrize(
     "query",
     [
-        *(
-            QUERIES[name]
-            for name in ("validate_workbooks", "count_cell_conversion", "risk_summary", "view_program_kpis")
-        ),
+        *(PLANS[name] for name in ("validate_workbooks", "count_cell_conversion", "risk_summary", "program_totals")),
         standardized_rows,
     ],
 )
