@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 2
     Adds ``removed``, the maximal byte spans that go, and ``kept``, the remaining bytes. Those may end in the
     middle of a character. Every occurrence goes, the first too; a repeat may lie in the same document and overlap
     itself, but never reaches across documents. A task needs about 100 bytes of memory per byte of its shard, which
-    holds up to about twice ``shard_bytes``, or one longer document that repeats itself throughout.
+    holds up to about twice ``shard_bytes``.
 
     Every row is a document, also with a null or shared ``doc_id``, so repeated rows are copies of each other. A
     null text is empty, an empty table stays empty, and existing columns of the two names are replaced.
@@ -111,14 +111,17 @@ def _passages(texts: DataFrame, length: int, routing: _Routing, scratch: Scratch
         )
         .where("repeated")
     )
+    # Only periodic text has longer runs than this. Cut into pieces, it folds like other copies.
+    longest = routing.windows_per_home + length
     windows = (
         skew_join(anchors, homes, ["anchor"])
         .repartition("key")
         .groupBy("key", "home")
         .agg(merged(F.collect_set(F.struct("start", "end"))).alias("runs"))
         .select("key", "home", F.inline("runs"))
+        .withColumn("start", F.expr(f"explode(sequence(start, end - 1, {longest}))"))
     )
-    excerpt = f"substring(data, start + 1, end - start + {length - 1})"
+    excerpt = f"substring(data, start + 1, least(end - start, {longest}) + {length - 1})"
     return (
         texts.select("key", "copies", "data")
         .join(windows, "key")

@@ -80,4 +80,6 @@ def test_crowds_of_near_copies_give_the_same_in_any_shards(spark, shard_bytes):
     base, passage = corpus.prose(random, 80), corpus.prose(random, 15)
     near = [f"{base[:at]}{random.choice('ABC')}{base[at:]}" for at in random.choices(range(len(base)), k=60)]
     quoting = [corpus.prose(random, 9) + passage[random.randrange(60) :] + corpus.prose(random, 9) for _ in range(90)]
-    assert_as_brute_force(spark, list(enumerate(near + quoting + near[:5] * 20)), 48, shard_bytes=shard_bytes)
+    periodic = [base[:7] * 20_000, base[:31] * 900, base[:31] * 700 + "!"]
+    rows = list(enumerate(near + quoting + periodic + near[:5] * 20))
+    assert_as_brute_force(spark, rows, 48, shard_bytes=shard_bytes)
