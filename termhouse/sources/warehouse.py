@@ -25,7 +25,7 @@ from termhouse.tables import Table
 SMALL_PART_ROWS = 1_000_000
 MOST_SMALL_PARTS = 32
 
-_SHUFFLE_PARTITIONS_PER_BUCKET = 64
+_SHUFFLE_PARTITIONS_PER_BUCKET = 200
 _ADOPTED = "adopted-"
 _SECTIONS = ("parts", "small_parts", "ids", "marks")
 _PUBLISHING = Lock()
