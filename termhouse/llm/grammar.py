@@ -43,6 +43,7 @@ class Grammar:
         and each of them once."""
         first, last = np.searchsorted(self._offsets, start, "right") - 1, np.searchsorted(self._offsets, stop)
         symbols = self.sequence[first:last]
+        # Every symbol copies its ids from ``phrases``: an id from its own place, and a rule from where it is spelled.
         rules = np.flatnonzero(np.bincount(np.maximum(symbols - (self.terminals - 1), 0))[1:])
         sources = np.zeros(len(self._sizes), np.int64)
         sources[rules + 1] = len(symbols) + offsets_of(self.lengths[rules])[:-1]

@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# The ids and classes of these tell their topic or style, as in "related-work" or a table's "header" row.
+_NAMED_FREELY = _HEADINGS | {"thead", "tr", "th"}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -67,6 +69,7 @@ def _marking(name: str, attributes: str) -> tuple[str, bool]:
     """Which kind of furniture an element is by its name and attributes, if any, and else whether it is content."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    labels = "" if name in _NAMED_FREELY else labels
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", labels))}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return "hidden", False

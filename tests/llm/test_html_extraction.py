@@ -31,6 +31,7 @@ PAGES = {
     "<p>Shown</p><p hidden>Not</p><script>never closed": "Shown",
     "&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;": "\ufffd A",
     f"<nav>{MENU}</nav><footer>{LONG}</footer>": "",
+    '<article><h2 id="related-work">Work</h2><table><tr class="header"><th>A<th>B<tr><td>1<td>2': "Work A B 1 2",
     "no markup at all": "no markup at all",
     "": "",
 }
