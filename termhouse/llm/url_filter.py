@@ -49,10 +49,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _terms(host: Column, path: Column) -> Column:
-    """A hash for every character n-gram of either part, with the part's ends marked."""
+    """A hash for every character n-gram of either part, with the part's ends marked and all digits alike."""
 
     def hashed(name: str, part: Column, length: int) -> Column:
-        grams = F.regexp_extract_all(F.concat(F.lit("^"), part, F.lit("$")), F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
+        marked = F.concat(F.lit("^"), F.translate(part, string.digits, "0" * 10), F.lit("$"))
+        grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
         return F.transform(grams, lambda gram: F.hash(F.lit(name), gram))
 
     return F.concat(*(hashed(name, part, n) for name, part in (("host", host), ("path", path)) for n in _NGRAMS))
