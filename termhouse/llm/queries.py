@@ -1,12 +1,16 @@
 """Each operator applied to a whole table of a corpus folder, with its result reduced to counts and digests.
 
-The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``. The environment variable
-``TOKENIZER_DIR`` names the folder of the tokenizer files.
+The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. The
+environment variable ``TOKENIZER_DIR`` names the folder of the tokenizer files.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +20,16 @@ from termhouse.llm.decontamination import find_contamination
 from termhouse.llm.html_extraction import extract_main_text, train_weights
 from termhouse.llm.jaccard_join import jaccard_classes
 from termhouse.llm.personal_data import RECOGNIZERS, find_personal_data
+from termhouse.llm.prefix_trie import PrefixTrie
 from termhouse.llm.quality import QualityModel, assess_quality, train_quality_model
 from termhouse.llm.spans import total_length
 from termhouse.llm.substring_dedup import remove_repeats
 from termhouse.llm.token_counts import count_tokens
+from termhouse.llm.top_k import quantized, top_k
 from termhouse.llm.url_filter import filter_urls, train_url_model
 from termhouse.llm.word_bpe import WordBpe
 from termhouse.sources.files import literal_path
+from termhouse.sources.folder import rows_of_each
 from termhouse.sources.scratch import scratch_folder
 
 URL_RULES = {
@@ -34,6 +41,8 @@ URL_RULES = {
 }
 CONTEXT_TOKENS = 2048
 END_ID = 1
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -143,3 +152,31 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes, each with the SHA-256 of the ascending, comma-joined ids of the conversations that end there.
+
+    The ids are joined in runs of at most 1,024, and a node's runs then stream through the digest.
+    """
+    node = ["conv_id", "depth"]
+
+    def digests(runs: Iterator[dict]) -> Iterator[tuple]:
+        for name, of_node in groupby(runs, itemgetter(*node)):
+            digest = sha256(next(of_node)["ids"].encode())
+            for run in of_node:
+                digest.update(f",{run['ids']}".encode())
+            yield *name, digest.hexdigest()
+
+    joined = F.expr("array_join(CAST(sort_array(collect_list(member)) AS array<string>), ',') AS ids")
+    runs = trie.ends.groupBy(*node, F.expr("member >> 10 AS run")).agg(joined)
+    ordered = runs.repartition(*node).sortWithinPartitions(*node, "run")
+    hashed = rows_of_each(ordered, digests, "conv_id long, depth long, ends_sha256 string")
+    return trie.nodes.join(hashed, node, "left").fillna({"ends_sha256": sha256().hexdigest()})

@@ -52,13 +52,14 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
 
 
-def write_corpus(folder: Path, documents=(), benchmark=(), labels=(), pages=()) -> str:
+def write_corpus(folder: Path, documents=(), benchmark=(), labels=(), pages=(), embeddings=()) -> str:
     """A corpus folder whose tables have the clashing columns too."""
     tables = {
         "documents": ("doc_id long, text string", documents),
         "benchmark": ("item_id long, text string", benchmark),
         "labels": ("doc_id long, quality int", labels),
         "pages": ("page_id long, url string, html string", pages),
+        "embeddings": ("vec_id long, embedding array<float>", embeddings),
     }
     extra = "".join(f", `{name}` string" for name in CLASHING)
     for name, (schema, rows) in tables.items():
