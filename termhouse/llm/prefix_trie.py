@@ -1,7 +1,8 @@
 """The trie of conversations' opening turns, which shows how much work sharing their prefixes would save.
 
 Texts are reduced to digests before anything is shuffled. Each turn stays a row of its own throughout, so neither a
-very long conversation nor a very common one is ever gathered in one task.
+very long conversation nor a very common one is ever gathered in one task. The compacted trie comes from z-fast tries
+(``trie_shards``); sums are handed up along it, and at last its edges are expanded into a node per turn.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termhouse.llm.batches import text_of
-from termhouse.llm.z_fast_trie import ROOT, build_trie
+from termhouse.llm.trie_shards import ROOT, build_trie
 from termhouse.operators.common import skew_join, union_all
 from termhouse.operators.ordering import in_slices, with_totals_before
 from termhouse.sources.scratch import Scratch, materialize
@@ -30,7 +31,7 @@ class PrefixTrie(NamedTuple):
     ends: DataFrame
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> PrefixTrie:
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = 1 << 15) -> PrefixTrie:
     """Make a node of each distinct sequence of a conversation's first turns, from the root at depth 0.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``conversations`` may list further ids, which then have
@@ -40,6 +41,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
     - ``n_convs``, ``n_children``, and ``n_leaves``, the childless nodes of its subtree;
     - ``saved_tokens``: over its subtree, the words of each node's last text times its members but one.
 
+    A task holds up to about twice ``shard_turns`` turns, without their texts. That never changes the result.
+
     Turns are ordered by ``turn`` with null first, and ties by role and then by the SHA-256 of the text. A repeated
     row is a further turn. A null role or text is empty, texts may have any length, and rows with a null id are
     ignored, as are other columns. Without conversations there are no nodes, not even a root.
@@ -52,7 +55,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
         distinct = scratch.materialize(
             whole.groupBy("prefix").agg(F.min("sequence").alias("sequence"), F.count("*").alias("copies"))
         )
-        trie = build_trie(distinct, prefixes.drop("n_words"), scratch)
+        trie = build_trie(distinct, prefixes.drop("n_words"), shard_turns, scratch)
         subtrees = _subtrees(trie, distinct, scratch).where("n_convs > 0")
         ends = skew_join(whole.withColumnRenamed("prefix", "node"), subtrees, ["node"])
         return PrefixTrie(

@@ -1,117 +1,98 @@
-"""A z-fast trie as a table, searched and extended with joins (Belazzougui, Boldi and Vigna, 2010).
+"""The z-fast trie of one shard of sequences (Belazzougui, Boldi and Vigna, 2010).
 
-The sequences come as their *prefixes*: rows of a ``sequence`` number and a ``prefix``, a struct of a ``depth``, a
-``signature`` that equal prefixes share, and a ``weight``. The trie is compacted. It has a row for each ``node`` at which
-sequences part or end, with its ``parent``, both prefixes, and one ``sequence`` that runs through it.
-
-Of the depths on the edge into a node, the *two-fattest* is that with the most trailing zeros, and the prefix there is
-the node's *handle*. Looking up handles, a sequence finds where it leaves the trie in as many steps as its length has
-bits. Step i can only meet depths with i trailing zeros, so all steps together read each prefix and handle once.
+The trie is compacted: it has a node only where sequences part or end. Of the depths on the edge into a node, the
+*two-fattest* is that with the most trailing zeros, and the prefix there is the node's *handle*. With the nodes hashed
+by their handles, a sequence finds where it leaves the trie in as many look-ups as its length has bits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
 
-from termhouse.operators.common import skew_join, union_all
-from termhouse.sources.scratch import Scratch
+from termhouse.llm.texts import Sequences
 
-ROOT = "named_struct('depth', 0L, 'signature', X'', 'weight', 0L)"
-# Besides its handle, each node is listed by its name, the first prefix on its edge, under this level.
-_NAMES = -1
+ROOT, ABSENT = 0, -1
+_FIRST_BATCH = 64
 
 
-def build_trie(sequences: DataFrame, prefixes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The trie of distinct ``sequences``, each given by its number and its whole ``prefix``.
+def two_fattest(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The number with the most trailing zeros that is above ``low`` and at most ``high``."""
+    differing_bit = np.frexp(low ^ high)[1] - 1
+    return high >> differing_bit << differing_bit
 
-    Every batch holds all sequences that are not in the trie yet. Of those that leave it in the same direction only
-    one can be inserted. That is a random one, so, as in quicksort, logarithmically many batches are to be expected.
-    """
-    trie = scratch.spark.sql(f"SELECT {ROOT} AS node, if(false, {ROOT}, NULL) AS parent, bigint(NULL) AS sequence")
-    batch, is_first = sequences.select("sequence", "prefix").where("prefix.depth > 0"), True
-    while longest := batch.agg(F.max("prefix.depth")).first()[0]:
-        located = batch.selectExpr("sequence", f"{ROOT} AS node", "prefix.depth AS high")
-        if is_first:
-            firsts = prefixes.where("prefix.depth = 1").join(located, "sequence")
-            forks = firsts.selectExpr("sequence", "node", "node AS fork", "prefix AS branch")
-        else:
-            own = scratch.materialize(skew_join(prefixes, batch, ["sequence"], "left_semi"))
-            located = _exit_nodes(located, own, scratch.materialize(_handles(trie, prefixes)), longest)
-            forks = scratch.materialize(_forks(located, own, trie, prefixes))
-        trie, is_first = scratch.materialize(_insert(trie, batch, forks)), False
-        batch = scratch.materialize(batch.join(trie.selectExpr("node AS prefix"), "prefix", "left_anti"))
-    return trie
-
-
-def _handles(trie: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each node as ``found`` under the ``signature`` of its handle and of its name, with the handle's ``level``."""
-    keys = f"stack(2, level, node.depth >> level << level, {_NAMES}, parent.depth + 1) AS (level, depth)"
-    return (
-        trie.where("parent IS NOT NULL")
-        .withColumn("level", F.expr("length(bin(node.depth ^ parent.depth)) - 1"))
-        .selectExpr("sequence", "node AS found", keys)
-        .join(prefixes.select("sequence", "prefix.depth", "prefix.signature"), ["sequence", "depth"])
-        .select("level", "signature", "found")
-    )
-
-
-def _exit_nodes(searches: DataFrame, prefixes: DataFrame, handles: DataFrame, longest: int) -> DataFrame:
-    """Fat binary search: the ``node`` on whose edge, or at whose end, each sequence leaves the trie.
-
-    The open depths are those below ``node`` up to ``high``. In the end ``node`` is the exit node or its parent, and
-    a last look among the names tells which.
+
+class ZFastTrie:
+    """The trie of non-empty sequences, each given by the codes of its prefixes, from the shortest to the whole.
+
+    Equal prefixes have equal codes, which run from 1 without gaps, and so serve as a perfect hash. A node is known by
+    the code of its prefix. ``parents`` gives each node's parent, and is ``ABSENT`` for other codes; ``places`` gives
+    the first position of each code among the prefixes.
     """
-    signatures = prefixes.select("sequence", "prefix.depth", "prefix.signature")
-    for level in [*reversed(range(longest.bit_length())), _NAMES]:
-        if level == _NAMES:
-            depth, eligible = "node.depth + 1", signatures
-        else:
-            depth, eligible = f"high >> {level} << {level}", signatures.where(f"depth % {2 << level}L = {1 << level}L")
-        probes = searches.withColumn("depth", F.expr(f"CASE WHEN ({depth}) > node.depth THEN {depth} END"))
-        # Searches that skip this step ask for their own number, which finds nothing, rather than crowd under null.
-        signed = probes.join(eligible, ["sequence", "depth"], "left").withColumn(
-            "signature", F.expr("coalesce(signature, binary(string(sequence)))")
-        )
-        searches = skew_join(signed, handles.where(F.col("level") == level), ["signature"], "left").selectExpr(
-            "sequence", "coalesce(found, node) AS node", "if(found IS NULL, coalesce(depth - 1, high), high) AS high"
-        )
-    return searches
-
-
-def _forks(located: DataFrame, own: DataFrame, trie: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Compare each sequence with the edge into its exit ``node``: ``fork`` is its last prefix in the trie, and
-    ``branch`` the next one, which is null if it ends there."""
-    edges = trie.selectExpr("node", "coalesce(parent.depth, 0) AS top", "sequence AS guide")
-    stretches = skew_join(own, skew_join(located, edges, ["node"]), ["sequence"]).where(
-        "prefix.depth > top AND prefix.depth <= node.depth + 1"
-    )
-    guides = prefixes.selectExpr("prefix", "sequence AS guide", "true AS shared")
-    agrees = "shared IS NOT NULL AND prefix.depth <= node.depth"
-    return (
-        skew_join(stretches, guides, ["prefix", "guide"], "left")
-        .groupBy("sequence", "node")
-        .agg(
-            F.expr(f"coalesce(max(if({agrees}, prefix, NULL)), node) AS fork"),
-            F.expr(f"min(if({agrees}, NULL, prefix)) AS branch"),
-        )
-    )
-
-
-def _insert(trie: DataFrame, batch: DataFrame, forks: DataFrame) -> DataFrame:
-    """Cut the edges at all forks, and hang one sequence from each new branch."""
-    cuts = forks.where("fork != node").groupBy("node", "fork").agg(F.min("sequence").alias("sequence"))
-    # An edge has fewer cuts than depths, and k cuts take sequences with k * k / 2 prefixes in all.
-    edge = Window.partitionBy("node")
-    above = F.coalesce(F.lag("fork").over(edge.orderBy("fork.depth")), F.max("parent").over(edge))
-    pieces = union_all([trie.withColumn("fork", F.col("node")), cuts]).select(
-        F.col("fork").alias("node"), above.alias("parent"), "sequence"
-    )
-    leaves = (
-        forks.where("branch IS NOT NULL")
-        .join(batch, "sequence")
-        .groupBy("branch", "fork")
-        .agg(F.expr("min_by(struct(prefix, sequence), prefix.signature) AS chosen"))
-        .selectExpr("chosen.prefix AS node", "fork AS parent", "chosen.sequence")
-    )
-    return pieces.unionByName(leaves)
+
+    def __init__(self, prefixes: Sequences) -> None:
+        self._codes, self._starts, self._lengths = prefixes.values, prefixes.offsets[:-1], prefixes.lengths
+        self.places = np.append(0, np.unique(self._codes, return_index=True)[1])
+        # A node's own prefixes are read from the first sequence that runs through it.
+        self._guides = prefixes.owners()[self.places]
+        self._depths = self.places - self._starts[self._guides] + 1
+        self._depths[ROOT] = 0
+        self.parents, self._by_handle, self._by_name = np.full((3, len(self.places)), ABSENT)
+
+        # In a random order, a crowd that leaves the trie in one direction is divided as in quicksort.
+        waiting, size = np.random.default_rng(0).permutation(len(prefixes)), _FIRST_BATCH
+        while len(waiting):
+            self._insert(waiting[:size])
+            waiting = waiting[self.parents[self._prefix(waiting, self._lengths[waiting])] == ABSENT]
+            size = min(2 * size, len(waiting))
+
+    def exit_nodes(self, batch: np.ndarray) -> np.ndarray:
+        """Fat binary search: the node on whose edge, or at whose end, each of these sequences leaves the trie.
+
+        The search ends at that node or at its parent. A look among the *names*, the first prefixes on the edges,
+        tells which.
+        """
+        nodes, high = np.full(len(batch), ROOT), self._lengths[batch]
+        while len(searching := np.flatnonzero(self._depths[nodes] < high)):
+            depths = two_fattest(self._depths[nodes[searching]], high[searching])
+            found = self._by_handle[self._prefix(batch[searching], depths)]
+            nodes[searching[found != ABSENT]] = found[found != ABSENT]
+            high[searching[found == ABSENT]] = depths[found == ABSENT] - 1
+        longer = np.flatnonzero(self._depths[nodes] < self._lengths[batch])
+        children = self._by_name[self._prefix(batch[longer], self._depths[nodes[longer]] + 1)]
+        nodes[longer[children != ABSENT]] = children[children != ABSENT]
+        return nodes
+
+    def _insert(self, batch: np.ndarray) -> None:
+        """Cut the edges wherever a sequence leaves them, and hang one sequence from each new branch."""
+        exits = self.exit_nodes(batch)
+        shared = self._shared_depths(batch, exits)
+        forks = self._prefix(batch, shared)
+
+        points, first = np.unique(np.concatenate([forks, exits]), return_index=True)
+        edges = np.tile(exits, 2)[first]
+        order = np.lexsort((self._depths[points], edges))[int(points[0] == ROOT) :]
+        points, edges = points[order], edges[order]
+        self._attach(points, np.where(np.diff(edges, prepend=ABSENT), self.parents[edges], np.roll(points, 1)))
+
+        going_on = np.flatnonzero(shared < self._lengths[batch])
+        chosen = going_on[np.unique(self._prefix(batch[going_on], shared[going_on] + 1), return_index=True)[1]]
+        self._attach(self._prefix(batch[chosen], self._lengths[batch[chosen]]), forks[chosen])
+
+    def _attach(self, nodes: np.ndarray, parents: np.ndarray) -> None:
+        """A cut edge's handle and name each fall to one of its pieces, so no entry is ever left stale."""
+        guides, tops = self._guides[nodes], self._depths[parents]
+        self.parents[nodes] = parents
+        self._by_handle[self._prefix(guides, two_fattest(tops, self._depths[nodes]))] = nodes
+        self._by_name[self._prefix(guides, tops + 1)] = nodes
+
+    def _shared_depths(self, batch: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """How deep each sequence agrees with its node, by binary search."""
+        low, high = np.zeros(len(batch), np.int64), np.minimum(self._lengths[batch], self._depths[nodes])
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            agree = self._prefix(batch, middle) == self._prefix(self._guides[nodes], middle)
+            low, high = np.where(agree, middle, low), np.where(agree, high, middle - 1)
+        return low
+
+    def _prefix(self, sequences: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        return np.where(depths > 0, self._codes[self._starts[sequences] + depths - 1], ROOT)

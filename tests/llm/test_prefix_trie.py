@@ -7,8 +7,15 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping
 from random import Random
 
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from termhouse.llm.prefix_trie import prefix_trie
 from termhouse.llm.queries import trie_report
+from termhouse.llm.texts import Sequences, offsets_of
+from termhouse.llm.z_fast_trie import ABSENT, ZFastTrie, two_fattest
 from tests import support
 from tests.llm import corpus
 
@@ -40,13 +47,34 @@ def brute_force(conversations: Mapping[int, list[tuple[str, str]]]) -> list[tupl
     return rows
 
 
-def assert_as_brute_force(spark, conversations: Mapping[int, list[tuple[str, str]]]) -> None:
+def assert_as_brute_force(spark, conversations: Mapping[int, list[tuple[str, str]]], **options) -> None:
     rows = [(conv_id, 3 * at, *turn) for conv_id, turns in conversations.items() for at, turn in enumerate(turns)]
     Random(0).shuffle(rows)
-    trie = prefix_trie(support.frame(spark, TURNS, rows), support.frame(spark, "conv_id long", zip(conversations)))
+    ids = support.frame(spark, "conv_id long", zip(conversations))
+    trie = prefix_trie(support.frame(spark, TURNS, rows), ids, **options)
     support.assert_same_rows(support.rows_of(trie_report(trie)), brute_force(conversations))
 
 
+def test_the_two_fattest_number_has_the_most_trailing_zeros():
+    low, high = np.triu_indices(70, 1)
+    expected = [max(range(a + 1, b + 1), key=lambda number: number & -number) for a, b in zip(low, high)]
+    assert two_fattest(low, high).tolist() == expected
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.integers(0, 2**32), st.integers(1, 400))
+def test_a_shards_trie_has_a_node_where_sequences_part_or_end(seed, count):
+    random, words, codes = Random(seed), ["a"], {"": 0}
+    for _ in range(count):
+        words.append(random.choice(words)[: random.randint(0, 40)] + "".join(random.choices("ab", k=1 + seed % 20)))
+    prefixes = [codes.setdefault(word[: at + 1], len(codes)) for word in words for at in range(len(word))]
+    trie = ZFastTrie(Sequences(np.array(prefixes), offsets_of(np.array(list(map(len, words))))))
+    nodes = {"", *words, *(prefix for prefix in codes if prefix + "a" in codes and prefix + "b" in codes)}
+    above = {node: max((node[:at] for at in range(len(node)) if node[:at] in nodes), default=None) for node in nodes}
+    assert trie.parents.tolist() == [codes.get(above.get(prefix), ABSENT) for prefix in codes]
+    assert trie.exit_nodes(np.arange(len(words))).tolist() == [codes[word] for word in words]
+
+
 def test_a_hand_worked_trie(spark):
     hello, yes, no = ("user", "hello out there"), ("assistant", "yes please"), ("assistant", "no")
     rows = [(7, 0, *hello), (7, 1, *yes), (3, 0, *hello), (3, 1, *no), (9, 0, *hello), (9, 1, *yes), (5, 0, *hello)]
@@ -60,7 +88,8 @@ def test_a_hand_worked_trie(spark):
     assert support.rows_of(ends) == [(3, 3, 2), (5, 3, 1), (7, 7, 2), (9, 7, 2)]
 
 
-def test_branches_at_every_depth_with_a_crowd_of_copies_and_one_huge_conversation(spark):
+@pytest.mark.parametrize("shard_turns", [400, 1 << 15])
+def test_branches_at_every_depth_with_a_crowd_of_copies_and_one_huge_conversation(spark, shard_turns):
     random, conversations = Random(1), {-5: []}
 
     def turns(count: int) -> list[tuple[str, str]]:
@@ -71,7 +100,7 @@ def test_branches_at_every_depth_with_a_crowd_of_copies_and_one_huge_conversatio
         conversations[conv_id] = earlier[: random.randint(0, 70)] + turns(random.choice([0, 1, 3, 25]))
     conversations |= dict.fromkeys(range(5000, 9000, 3), turns(2))
     conversations[10**12] = conversations[conv_id] + turns(9000)
-    assert_as_brute_force(spark, conversations)
+    assert_as_brute_force(spark, conversations, shard_turns=shard_turns)
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
