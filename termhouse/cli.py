@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +12,22 @@ from pyspark.sql import functions as F
 from termhouse import queries
 from termhouse.operators import ledger, summaries, validation
 from termhouse.operators.totals import Silver
-from termhouse.plans.gold_build import rebuild_gold, select_from_views, table_report
+from termhouse.plans.gold_build import rebuild_gold, table_report
+from termhouse.plans.gold_views import publish_views, select_from_views
 from termhouse.plans.silver_merge import upsert_catalogue
-from termhouse.plans.warehouse_run import run_warehouse, update_catalogue, withdraw
+from termhouse.plans.warehouse_run import apply_aliases, run_warehouse, update_catalogue, withdraw
 from termhouse.queries import analytics, cleaning, forecasts, gold, ingestion, streams
 from termhouse.session import build_session
 from termhouse.sources import reports
 from termhouse.sources.files import literal_path
 from termhouse.sources.folder import Folder
 from termhouse.sources.scratch import Scratch
-from termhouse.sources.table_stream import appended_rows
 from termhouse.sources.warehouse import Warehouse
 from termhouse.sources.workbooks import read_workbooks, uploads
-from termhouse.streaming.export_pickup import pick_up_exports
+from termhouse.streaming.export_pickup import announce_dropped_exports, pick_up_exports
 from termhouse.streaming.live_silver import follow_bronze
 from termhouse.streaming.monitors import monitor_ingestion, monitor_transformation_delay
-from termhouse.tables import INGESTION_LOG, PROGRAMS, RUN_LOG, TRANSFORMATION_LOG
-from termhouse.template import SHEETS
+from termhouse.tables import COLLEGE_CHANGES, INGESTION_LOG, PROGRAMS, RUN_LOG
 
 QUERIES = {
     name: query
@@ -49,12 +47,17 @@ def _catalogue(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROGRAMS.schema).parquet(literal_path(path))
 
 
+def _listed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV file that must have this header and no malformed line."""
+    return spark.read.csv(literal_path(path), schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new workbooks and CSV exports through Bronze, Silver and Gold."""
     warehouse = Warehouse(spark, args.warehouse, args.buckets)
     if args.catalogue:
         upsert_catalogue(warehouse, _catalogue(spark, args.catalogue))
-    inbox, exports = (Folder(spark, path) if path else None for path in (args.uploads, args.exports))
+    inbox, exports = (path and Folder(spark, path, args.announced_only) for path in (args.uploads, args.exports))
     run_log = run_warehouse(warehouse, inbox, exports, args.label, args.triggered_by, args.file)
     _present(run_log.orderBy(F.desc("run_no")), args)
 
@@ -71,37 +74,57 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check workbooks against the template without loading them."""
+    folder = Folder(spark, args.uploads)
     with Scratch(spark) as scratch:
-        inbox = read_workbooks(Folder(spark, args.uploads), scratch, uploads(args.file) if args.file else None)
+        inbox = read_workbooks(folder, scratch, uploads(folder, args.file) if args.file else None)
         _present(validation.require_valid(inbox, args.file) if args.file else validation.validate(inbox), args)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take CSV exports through Bronze, Silver and Gold as they arrive."""
     warehouse, folder = Warehouse(spark, args.warehouse, args.buckets), Folder(spark, args.exports)
-    pick_up_exports(warehouse, folder, args.every, to_gold=not args.bronze_only).awaitTermination()
+    if not args.announced_only:
+        announce_dropped_exports(folder)
+    job = pick_up_exports(warehouse, folder, args.every, to_gold=not args.bronze_only)
+    while not job.awaitTermination(args.list_every):
+        if not args.announced_only:
+            announce_dropped_exports(folder)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow Bronze and the logs, and keep the live tables and both monitors current."""
     warehouse = Warehouse(spark, args.warehouse)
-    stream = partial(appended_rows, warehouse)
-    jobs = [
-        follow_bronze(warehouse, {sheet: stream(sheet.bronze) for sheet in SHEETS}, every=args.every),
-        monitor_ingestion(warehouse, stream(INGESTION_LOG), args.every),
-        monitor_transformation_delay(warehouse, stream(INGESTION_LOG), stream(TRANSFORMATION_LOG), every=args.every),
-    ]
+    followers = (follow_bronze, monitor_ingestion, monitor_transformation_delay)
+    jobs = [start(warehouse, every=args.every) for start in followers]
     while not all([job.awaitTermination(1) for job in jobs]):
         pass
 
 
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Flag batches as deleted in Bronze, and take their rows out of Silver and Gold."""
+    """Flag batches or single rows as deleted in Bronze, and take them out of Silver and Gold."""
     warehouse = Warehouse(spark, args.warehouse)
-    withdraw(warehouse, spark.createDataFrame([(batch,) for batch in args.batch_id], "batch_id string"))
+    batches = spark.createDataFrame(zip(args.batch_id), "batch_id string") if args.batch_id else None
+    withdraw(warehouse, batches, _listed(spark, args.rows, "target_table string, id long") if args.rows else None)
     _present(table_report(warehouse), args)
 
 
+def _aliases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a CSV file of alias_code and target_code to Silver and Gold, and list all aliases, refused ones first."""
+    given = _listed(spark, args.file, "alias_code string, target_code string")
+    _present(apply_aliases(Warehouse(spark, args.warehouse), given).orderBy(F.desc("alias_status"), "alias_code"), args)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Offer Gold and its views under a schema of the session's catalog, now and after every build."""
+    names = publish_views(Warehouse(spark, args.warehouse), args.schema)
+    _present(spark.createDataFrame(zip(names), "view string"), args)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List how corrections, withdrawals and aliases have moved each college's totals, newest first."""
+    _present(Warehouse(spark, args.warehouse).read(COLLEGE_CHANGES).orderBy(F.desc("refreshed_at"), "college"), args)
+
+
 def _files(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the files that have been submitted, newest first."""
     _present(ledger.status_listing(Warehouse(spark, args.warehouse).read(INGESTION_LOG)), args)
@@ -151,13 +174,20 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate, "uploads").add_argument("--file", help="check only this workbook, and fail if it is invalid")
     watch = command(_watch, "warehouse", "exports")
     watch.add_argument("--bronze-only", action="store_true", help="leave Silver and Gold to the next run")
+    watch.add_argument("--list-every", type=int, default=300, metavar="SECONDS", help="look for unannounced files")
     for options in (run, command(_gold, "warehouse")):
         options.add_argument("--catalogue", help="Parquet table of programs to upsert; known codes keep their ids")
     for options in (run, watch):
-        options.add_argument("--buckets", type=int, help="for a new warehouse: partitions per year of a large table")
+        options.add_argument("--buckets", type=int, default=1, help="partitions a year that large tables start with")
+        options.add_argument("--announced-only", action="store_true", help="go by manifests, and never list a folder")
     for options in (watch, command(_follow, "warehouse")):
         options.add_argument("--every", help="keep going at this interval, for example '5 minutes'")
-    command(_withdraw, "warehouse").add_argument("batch_id", nargs="+")
+    withdrawal = command(_withdraw, "warehouse")
+    withdrawal.add_argument("batch_id", nargs="*")
+    withdrawal.add_argument("--rows", help="CSV file of single rows, with the columns target_table and id")
+    command(_aliases, "warehouse", "file")
+    command(_publish, "warehouse", "schema")
+    command(_changes, "warehouse")
     command(_files, "warehouse")
     command(_runs, "warehouse")
     command(_report, "warehouse", "reports")

@@ -50,7 +50,17 @@ def change_percent(current: str, previous: str) -> Column:
 
 def mean_rate(rate: str) -> Column:
     """Aggregate: the unweighted mean of rates, skipping nulls. ``avg`` on decimals would round twice."""
-    return _rate(rounded_ratio_sql(f"sum(bigint({rate} * 100))", f"count({rate})", 1))
+    return mean_of(f"sum({hundredths_sql(rate)})", f"count({rate})")
+
+
+def hundredths_sql(rate: str) -> str:
+    """SQL for a rate as a whole number."""
+    return f"bigint({rate} * 100)"
+
+
+def mean_of(hundredths: str, count: str) -> Column:
+    """The mean of ``count`` rates that add up to so many ``hundredths``."""
+    return _rate(rounded_ratio_sql(hundredths, count, 1))
 
 
 def acceptance_rate(accepted: str = "accepted_applicants", applicants: str = "applicants") -> Column:

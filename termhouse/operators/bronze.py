@@ -111,11 +111,11 @@ def abandoned_batches(ingestion_log: DataFrame) -> DataFrame:
     return finished.where("NOT finished").select("batch_id")
 
 
-def soft_delete(bronze: DataFrame, batches: DataFrame, at: datetime) -> DataFrame:
-    """Flag the active rows of ``batches`` as deleted. No row is removed."""
+def soft_delete(bronze: DataFrame, listed: DataFrame, at: datetime, by: str = "batch_id") -> DataFrame:
+    """Flag the active rows whose batch, or other column ``by``, is ``listed`` as deleted. No row is removed."""
     withdrawn = F.expr("listed IS NOT NULL AND NOT is_deleted")
     return (
-        skew_join(bronze, batches.selectExpr("batch_id", "true AS listed").distinct(), ["batch_id"], "left")
+        skew_join(bronze, listed.selectExpr(by, "true AS listed").distinct(), [by], "left")
         .withColumns(
             {
                 "is_deleted": F.col("is_deleted") | withdrawn,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_LITERALS = 200
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -41,6 +43,17 @@ def lacking_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return skew_join(rows, distinct_keys(others, key), key, "left_anti")
 
 
+def matching(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose ``column`` has a value that ``wanted`` has too.
+
+    A few values become a literal condition, for which Parquet skips the row groups without them. More are joined.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(_MOST_LITERALS + 1)]
+    if len(values) > _MOST_LITERALS:
+        return lambda rows: having_keys_in(rows, wanted, [column])
+    return lambda rows: rows.where(F.col(column).isin(values))
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Make later filters and joins use the columns' values instead of deriving them again.
 

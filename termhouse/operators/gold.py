@@ -1,4 +1,4 @@
-"""The Gold star schema: three dimensions, the fact table, two rollups and the dashboard views."""
+"""The Gold star schema: three dimensions, the fact table and two rollups."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termhouse.functions import periods, rates
-from termhouse.operators.totals import ROW_COUNTS, Silver, calendar, totals
+from termhouse.operators.common import skew_join
+from termhouse.operators.totals import ROW_COUNTS, Silver, calendar, sum_by, totals
 from termhouse.sources.warehouse import Warehouse
-from termhouse.tables import ALL_COUNTS, DIM_PROGRAM, DIM_TIME, DIM_YEAR_LEVEL, GROUP, PERIOD, PROGRAM_PERIOD
+from termhouse.tables import DIM_PROGRAM, DIM_TIME, DIM_YEAR_LEVEL, FACT_SUMS, GROUP, PERIOD, PROGRAM_PERIOD
 
 # Year level, its name, and whether it lies beyond a regular degree.
 YEAR_LEVELS = (
@@ -35,6 +36,15 @@ AVERAGED_RATES = ("acceptance_rate", "graduation_rate", "dropout_rate", "retenti
 TRENDS = {"enrollment_change_pct": "total_enrolled", "dropout_change_pct": "total_dropouts"}
 HEADLINE_TOTALS = ("total_enrolled", "total_graduates", "total_dropouts")
 
+_COLLEGE_RATES = ("dropout_rate", "graduation_rate")
+# A college's stored sums, and what one program adds to each.
+_COLLEGE_SUMS = {
+    **{total: total for total in HEADLINE_TOTALS},
+    "program_count": "1L",
+    **{f"{rate}_sum": f"coalesce({rates.hundredths_sql(f'avg_{rate}')}, 0)" for rate in _COLLEGE_RATES},
+    **{f"{rate}_count": f"bigint(avg_{rate} IS NOT NULL)" for rate in _COLLEGE_RATES},
+}
+
 
 class Dimensions(NamedTuple):
     """The three dimension tables, as stored and thus with their ids."""
@@ -106,23 +116,31 @@ def fact_metrics(silver: Silver, dimensions: Dimensions) -> DataFrame:
 
     Rows whose period or program has no dimension row are left out; ``unresolved_rows`` lists them.
     """
+    return with_fact_rates(with_ids(totals(silver, GROUP, FACT_SUMS), dimensions))
+
+
+def with_ids(groups: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Replace period, program and year level by their dimension ids, leaving out the rows that have none."""
     return (
-        totals(silver, GROUP, ALL_COUNTS)
-        .join(calendar(dimensions.time, *PERIOD, "time_id", "year_start"), list(PERIOD))
+        groups.join(calendar(dimensions.time, *PERIOD, "time_id", "year_start"), list(PERIOD))
         .join(F.broadcast(dimensions.year_level.select("year_level", "year_level_id")), "year_level")
         .join(dimensions.program.select("program_code", "program_id"), "program_code")
-        .withColumns(
-            {
-                "acceptance_rate": rates.acceptance_rate(),
-                **rates.outcome_rates(),
-                "net_shifter_balance": rates.net_shifter_balance(),
-                "acceptance_over_100": rates.accepts_more_than_applied(),
-            }
-        )
         .drop(*PROGRAM_PERIOD, "year_level")
     )
 
 
+def with_fact_rates(counts: DataFrame) -> DataFrame:
+    """Add what a fact derives from its counts."""
+    return counts.withColumns(
+        {
+            "acceptance_rate": rates.acceptance_rate(),
+            **rates.outcome_rates(),
+            "net_shifter_balance": rates.net_shifter_balance(),
+            "acceptance_over_100": rates.accepts_more_than_applied(),
+        }
+    )
+
+
 def unresolved_rows(silver: Silver) -> DataFrame:
     """What the facts leave out, per period and program, and which lookup failed."""
     return (
@@ -176,22 +194,31 @@ def program_performance(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def college_summary(performance: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Totals per college and period, with the unweighted means of its programs' mean rates."""
-    return (
-        performance.join(dimensions.program.select("program_id", "college"), "program_id")
-        .groupBy("college", "time_id", "year_start")
-        .agg(
-            *(F.expr(f"sum({total}) AS {total}") for total in HEADLINE_TOTALS),
-            F.expr("count(*) AS program_count"),
-            *(rates.mean_rate(rate).alias(rate) for rate in ("avg_dropout_rate", "avg_graduation_rate")),
-        )
-    )
+    return college_totals(college_shares(performance, dimensions))
 
 
-def labelled(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Join the names behind whichever dimension ids the rows carry.
+def college_shares(performance: DataFrame, dimensions: Dimensions, sign: int = 1) -> DataFrame:
+    """What each row of program totals adds to its college's sums, or, with a ``sign`` of -1, takes back."""
+    shares = (f"{sign} * {share} AS {name}" for name, share in _COLLEGE_SUMS.items())
+    placed = performance.join(dimensions.program.select("program_id", "college"), "program_id")
+    return placed.selectExpr("college", "time_id", "year_start", *shares)
 
-    Joining on the year too lets Spark turn a filter on periods into one on the partitions of stored rows.
-    """
+
+def college_totals(shares: DataFrame) -> DataFrame:
+    """Add up shares and stored totals, and derive the means. A college that is left without programs disappears."""
+    sums = sum_by(shares, ("college", "time_id", "year_start"), list(_COLLEGE_SUMS)).where("program_count > 0")
+    return sums.withColumns({f"avg_{rate}": rates.mean_of(f"{rate}_sum", f"{rate}_count") for rate in _COLLEGE_RATES})
+
+
+def college_changes(changes: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Sum signed changes of facts by the batch that caused them, college and period."""
+    moved = {"total_enrolled": "enrolled_change", "graduates": "graduates_change", "dropouts": "dropouts_change"}
+    placed = skew_join(changes, dimensions.program.select("program_code", "college"), ["program_code"])
+    return sum_by(placed, ("bronze_batch_id", "college", *PERIOD), ("rows_applied", *moved)).withColumnsRenamed(moved)
+
+
+def labelled(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Join the names behind whichever dimension ids the rows carry."""
     term = ["time_id", "year_start"]
     rows = rows.join(calendar(dimensions.time, *term, *PERIOD, "full_label AS period_label"), term)
     if "year_level_id" in rows.columns:
@@ -200,26 +227,3 @@ def labelled(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
         names = dimensions.program.select("program_id", "program_code", "program_name", "college")
         rows = rows.join(names, "program_id")
     return rows
-
-
-def enrollment_summary(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The main dashboard view: every fact with its labels."""
-    return labelled(facts, dimensions).selectExpr(
-        "period_label",
-        *PERIOD,
-        "college", "program_code", "program_name", "level_name AS year_level", "gender",
-        "total_enrolled", "new_students", "transferees", "returnees", "graduates", "dropouts",
-        "dropout_rate", "graduation_rate", "retention_rate", "refreshed_at",
-    )
-
-
-def program_kpis(performance: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The program comparison view: totals, mean rates and trends with their labels."""
-    return labelled(performance, dimensions).selectExpr(
-        *PERIOD,
-        "period_label", "college", "program_code", "program_name",
-        *HEADLINE_TOTALS,
-        *(f"avg_{rate}" for rate in AVERAGED_RATES),
-        *TRENDS,
-        "refreshed_at",
-    )

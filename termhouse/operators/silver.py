@@ -1,25 +1,16 @@
-"""From Bronze to Silver: read the spellings, set unclean rows aside, keep the latest row per key, and merge."""
+"""From Bronze to Silver: read the spellings, set unclean rows aside, and keep the latest row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.functions import periods, rates, spellings
+from termhouse.functions import periods, spellings
 from termhouse.functions.spellings import NOT_SPECIFIED
 from termhouse.functions.text import labels_where, trimmed_or_null
-from termhouse.operators.common import (
-    computed_once,
-    distinct_keys,
-    having_keys_in,
-    is_done,
-    lacking_keys_in,
-    skew_join,
-    union_all,
-)
+from termhouse.operators.common import computed_once, having_keys_in, is_done, lacking_keys_in, union_all
 from termhouse.operators.totals import calendar
 from termhouse.tables import ALL_COUNTS, PERIOD, TEXT_COLUMNS
 from termhouse.template import SHEETS, Sheet
@@ -183,14 +174,16 @@ def _with_matching_key(stored: DataFrame) -> DataFrame:
     )
 
 
-def replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows whose natural key an incoming row has, with that key spelled as incoming rows spell it."""
-    return having_keys_in(_with_matching_key(stored), incoming, MATCHING_KEY)
+def as_reports(stored: DataFrame) -> DataFrame:
+    """Silver rows as the Bronze rows that they might have come from, which have no id."""
+    reports = _with_matching_key(stored).selectExpr("* EXCEPT (id)", "program_code AS program_name")
+    return reports.withColumnsRenamed({"bronze_batch_id": "batch_id", "transformed_at": "ingested_at"})
 
 
-def reports_of(stored: DataFrame, standardized: DataFrame) -> DataFrame:
-    """The standardized rows that have the natural key of a stored row."""
-    return having_keys_in(computed_once(standardized), _with_matching_key(stored), MATCHING_KEY)
+def replaced(stored: DataFrame, incoming: DataFrame, *also: str) -> DataFrame:
+    """The stored rows that agree with an incoming row in the natural key and ``also`` in these columns, with the key
+    spelled as incoming rows spell it."""
+    return having_keys_in(_with_matching_key(stored), incoming, [*MATCHING_KEY, *also])
 
 
 def not_replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -202,74 +195,10 @@ def not_replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def merge(
-    stored: DataFrame,
-    standardized: DataFrame,
-    sheet: Sheet,
-    academic_periods: DataFrame,
-    programs: DataFrame,
-    at: datetime,
-) -> DataFrame:
-    """The Silver rows after the latest clean row of each key has replaced all stored rows with that key.
-
-    A replacing row takes over the lowest id among those it replaces; an inserted row has no id yet.
-    The lookups must already know every period and program of the clean rows.
-    """
-    arrived = clean(standardized)
-    inherited_ids = replaced(stored, arrived).groupBy(*MATCHING_KEY).agg(F.min("id").alias("id"))
-    incoming = (
-        latest_per_key(arrived, sheet)
-        .drop("id", "ingested_at")
-        .join(inherited_ids, MATCHING_KEY, "left")
-        .join(calendar(academic_periods, *PERIOD, "id AS period_id"), list(PERIOD))
-        .transform(skew_join, programs.selectExpr("program_code", "id AS program_id"), ["program_code"])
-        .withColumnRenamed("batch_id", "bronze_batch_id")
-        .withColumns(
-            {
-                "major": F.expr("nullif(major, '')"),
-                "transformed_at": F.lit(at),
-                "merge_action": F.expr("if(id IS NULL, 'inserted', 'updated')"),
-            }
-        )
-    )
-    merged = union_all([not_replaced(stored, arrived), incoming])
-    if "acceptance_rate" in sheet.silver.columns:
-        return merged.withColumn("acceptance_rate", rates.acceptance_rate())
-    return merged
-
-
-def merge_audit(stored: DataFrame, standardized: DataFrame, outlined: DataFrame, sheet: Sheet) -> DataFrame:
-    """Per batch, what applying the batches one after another would insert, update and skip.
-
-    A batch applies its last clean row per key. The first batch to apply a key that isn't stored inserts it,
-    and every other application is an update.
-    """
-    arrived = clean(standardized)
-    applied = arrived.groupBy(*MATCHING_KEY, "batch_id").agg(F.expr("max(struct(ingested_at, id)) AS at"))
-    inserted = (
-        applied.groupBy(*MATCHING_KEY)
-        .agg(F.expr("min_by(batch_id, at) AS batch_id"))
-        .join(distinct_keys(replaced(stored, arrived), MATCHING_KEY), MATCHING_KEY, "left_anti")
-    )
-    tallies = (
-        outlined.select("batch_id", "reasons", "rows"),
-        applied.select("batch_id", "at"),
-        inserted.selectExpr("batch_id", "true AS is_new"),
-    )
-    return union_all(tallies).groupBy(F.expr("batch_id AS bronze_batch_id")).agg(
-        F.expr(f"'{sheet.silver.name}' AS target_table"),
-        F.expr("sum(rows) AS rows_processed"),
-        F.expr("count(is_new) AS rows_inserted"),
-        F.expr("count(at) - count(is_new) AS rows_updated"),
-        F.expr("sum(rows) - count(at) AS rows_skipped"),
-        F.expr("if(bool_or(reasons != ''), 'partial', 'success') AS status"),
-    )
-
-
-def row_fates(before: DataFrame, after: DataFrame) -> DataFrame:
+def row_fates(before: DataFrame, after: DataFrame, origin: str = "bronze_batch_id") -> DataFrame:
     """For each key of an earlier build of a Silver table: whether it is now ``removed``, or ``restored`` from
-    another batch."""
+    another ``origin``."""
     old, new = (_with_matching_key(rows).alias(name) for name, rows in (("old", before), ("new", after)))
     return old.join(new, MATCHING_KEY, "left").selectExpr(
-        *MATCHING_KEY, "new.id IS NULL AS removed", "old.bronze_batch_id != new.bronze_batch_id AS restored"
+        *MATCHING_KEY, f"new.{origin} IS NULL AS removed", f"old.{origin} != new.{origin} AS restored"
     )

@@ -53,8 +53,8 @@ def calendar(periods: DataFrame, *columns: str) -> DataFrame:
 def _stacked(silver: Silver, counts: Sequence[str]) -> DataFrame:
     key = (*CLASS, "nullif(major, '') AS major", f"coalesce(gender, '{NOT_SPECIFIED}') AS gender")
     sides = (
-        (silver.enrollment, {**{count: count for count in ENROLLMENT_COUNTS}, "enrollment_rows": "1"}),
-        (silver.outcomes, {**{count: count for count in OUTCOME_COUNTS}, "outcome_rows": "1"}),
+        (rows, {**{count: count for count in own}, row_count: "1", "silver_rows": "1"})
+        for rows, own, row_count in zip(silver, (ENROLLMENT_COUNTS, OUTCOME_COUNTS), ROW_COUNTS)
     )
     return union_all(
         rows.selectExpr(*key, *(f"{own.get(count, '0')} AS {count}" for count in counts))
@@ -71,7 +71,7 @@ def totals(silver: Silver, by: Sequence[str], counts: Sequence[str]) -> DataFram
     """Sum counts by any part of the natural key, reading only the tables that have one of the counts.
 
     A group that one table lacks has 0 for that table's counts. Empty majors are null and null genders
-    ``Not Specified``. ``enrollment_rows`` and ``outcome_rows`` may be asked for like counts.
+    ``Not Specified``. ``enrollment_rows``, ``outcome_rows`` and ``silver_rows`` may be asked for like counts.
     """
     return sum_by(_stacked(silver, counts), by, counts)
 

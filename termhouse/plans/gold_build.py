@@ -5,42 +5,41 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from threading import RLock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termhouse.operators import gold
-from termhouse.operators.common import skew_join, union_all
+from termhouse.operators.common import matching, union_all
 from termhouse.operators.gold import Dimensions
 from termhouse.operators.totals import Silver, calendar
+from termhouse.plans.gold_refresh import add_changes, log_changes, refreshed_now
+from termhouse.plans.gold_views import renew_views
 from termhouse.session import concurrently
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.warehouse import Warehouse
 from termhouse.tables import (
+    ACADEMIC_PERIODS,
     COLLEGE_SUMMARY,
     DIM_PROGRAM,
     DIM_TIME,
     DIM_YEAR_LEVEL,
     FACT_METRICS,
+    GOLD_TABLES,
+    PENDING_CHANGES,
     PERIOD,
     PROGRAM_PERFORMANCE,
     PROGRAM_PERIOD,
+    PROGRAMS,
     Table,
 )
 
 logger = logging.getLogger(__name__)
 
-MEASURE_TABLES = (FACT_METRICS, PROGRAM_PERFORMANCE, COLLEGE_SUMMARY)
-GOLD_TABLES = (DIM_TIME, DIM_PROGRAM, DIM_YEAR_LEVEL, *MEASURE_TABLES)
-
-ENROLLMENT_SUMMARY_VIEW = "v_enrollment_summary"
-PROGRAM_KPIS_VIEW = "v_program_kpis"
-_VIEWS = RLock()
-
-# The latest transformed_at, in microseconds, of the Silver rows that Gold was built from.
-SILVER_SEEN = "gold.silver_seen"
+# Gold holds every Silver row transformed up to this time, in microseconds. Without this mark it must be rebuilt.
+SILVER_SEEN = "gold.holds_silver_up_to"
+# The parts of the warehouse's lookups that the dimensions were last synced with.
+_LOOKUPS_SEEN = "gold.lookups_seen"
+_YEAR_ONE = -62_135_596_800_000_000
 _PLACE_IN_TIME = ("time_id", "year_start", "previous_academic_year", "previous_semester")
 
 
@@ -61,18 +60,20 @@ class GoldRun:
 
 
 def rebuild_gold(warehouse: Warehouse, silver: Silver) -> GoldRun:
-    """Sync the dimensions, then write facts, program totals and college totals anew, and register the views."""
+    """Sync the dimensions, then write facts, program totals and college totals anew, and renew the views."""
     return _build(warehouse, silver, seen=None)
 
 
-def refresh_gold(warehouse: Warehouse, silver: Silver, lost: DataFrame | None = None) -> GoldRun:
-    """Give the same tables as a rebuild, recomputing only the programs and periods with new Silver rows, and those
-    that have ``lost`` some.
+def refresh_gold(warehouse: Warehouse, silver: Silver | None = None) -> GoldRun:
+    """Give the same tables as a rebuild, at the cost of what has changed.
+
+    The warehouse's own Silver has noted its changes, and those are added to the stored totals. Of any other
+    ``silver``, the programs and periods with newer rows are counted anew.
 
     If a program changed college, the college totals are summed anew from the program totals. The first time, and
     when a period got another predecessor, this falls back to a rebuild.
     """
-    return _build(warehouse, silver, warehouse.mark(SILVER_SEEN), lost)
+    return _build(warehouse, silver, warehouse.mark(SILVER_SEEN))
 
 
 def sync_time_dimension(warehouse: Warehouse, periods: DataFrame) -> DataFrame:
@@ -97,11 +98,6 @@ def sync_dimensions(warehouse: Warehouse, silver: Silver) -> Dimensions:
     return Dimensions(*synced)
 
 
-def refreshed_now(rows: DataFrame) -> DataFrame:
-    """Add ``refreshed_at``, the same instant however often the rows are computed."""
-    return rows.withColumn("refreshed_at", F.lit(datetime.now(UTC)))
-
-
 def upsert_measures(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Store facts or totals with the time of the refresh, replacing the rows that have the same keys."""
     with Scratch(warehouse.spark) as scratch:
@@ -109,22 +105,6 @@ def upsert_measures(warehouse: Warehouse, table: Table, rows: DataFrame) -> None
         warehouse.upsert(table, scratch.materialize(stamped) if warehouse.parts(table) else stamped)
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Offer the two dashboard views over the stored tables to this session's SQL. Every build renews them."""
-    dimensions = Dimensions.read(warehouse)
-    facts, performance = map(warehouse.read_by_year, (FACT_METRICS, PROGRAM_PERFORMANCE))
-    with _VIEWS:
-        gold.enrollment_summary(facts, dimensions).createOrReplaceTempView(ENROLLMENT_SUMMARY_VIEW)
-        gold.program_kpis(performance, dimensions).createOrReplaceTempView(PROGRAM_KPIS_VIEW)
-
-
-def select_from_views(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run SQL over the views of Gold as it was last published, by this job or any other."""
-    with _VIEWS:
-        register_views(warehouse.reopened())
-        return warehouse.spark.sql(statement)
-
-
 def table_report(warehouse: Warehouse) -> DataFrame:
     """Rows per stored Gold table, with control totals that must agree from the facts up to the colleges."""
     controls = {
@@ -154,36 +134,50 @@ def _store_dimension(warehouse: Warehouse, table: Table, rows: DataFrame) -> Dat
         return warehouse.overwrite(table, rows)
 
 
-def _build(warehouse: Warehouse, silver: Silver, seen: int | None, lost: DataFrame | None = None) -> GoldRun:
+def _build(warehouse: Warehouse, silver: Silver | None, seen: int | None) -> GoldRun:
     started = time.monotonic()
+    lookups = None if silver else [*warehouse.parts(ACADEMIC_PERIODS), *warehouse.parts(PROGRAMS)]
     try:
         with warehouse.transaction():
-            before = Dimensions.read(warehouse)
-            dimensions, newest = concurrently(
-                warehouse.spark, lambda: sync_dimensions(warehouse, silver), lambda: _newest_change(silver, seen)
-            )
-            if seen is None or _any_changed(before.time, dimensions.time, *_PLACE_IN_TIME):
-                _rebuild(warehouse, silver, dimensions)
+            if seen is not None and lookups and lookups == warehouse.mark(_LOOKUPS_SEEN):
+                add_changes(warehouse, dimensions := Dimensions.read(warehouse))
             else:
-                _refresh(warehouse, silver, dimensions, _stale_groups(silver, seen, lost, before, dimensions))
-                if _any_changed(before.program, dimensions.program, "program_id", "college"):
-                    _rebuild_colleges(warehouse, dimensions)
-            warehouse.set_mark(SILVER_SEEN, newest)
+                dimensions = _sync_and_build(warehouse, silver, seen)
+                warehouse.set_mark(_LOOKUPS_SEEN, lookups)
+            log_changes(warehouse, dimensions)
     except Exception as error:
         logger.exception("The Gold build failed")
         return GoldRun(time.monotonic() - started, error)
-    register_views(warehouse)
+    with warehouse.transaction():
+        warehouse.afterwards.append(renew_views)
     return GoldRun(time.monotonic() - started)
 
 
+def _sync_and_build(warehouse: Warehouse, given: Silver | None, seen: int | None) -> Dimensions:
+    silver, before, since = given or Silver.read(warehouse), Dimensions.read(warehouse), seen or _YEAR_ONE
+    dimensions, newest = concurrently(
+        warehouse.spark, lambda: sync_dimensions(warehouse, silver), lambda: given and _newest_change(given, since)
+    )
+    if seen is None or _any_changed(before.time, dimensions.time, *_PLACE_IN_TIME):
+        _rebuild(warehouse, silver, dimensions)
+    else:
+        unnoted = _newly_resolved(silver, before, dimensions)
+        if given:
+            unnoted += [_silver_keys(given, after=since), warehouse.read(PENDING_CHANGES)]
+        add_changes(warehouse, dimensions, (union_all(unnoted), silver))
+        if _any_changed(before.program, dimensions.program, "program_id", "college"):
+            _rebuild_colleges(warehouse, dimensions)
+    warehouse.set_mark(SILVER_SEEN, newest or since)
+    return dimensions
+
+
 def _silver_keys(silver: Silver, after: int | None = None) -> DataFrame:
     keys = union_all(rows.select(*PROGRAM_PERIOD, "transformed_at") for rows in (silver.enrollment, silver.outcomes))
     return keys if after is None else keys.where(f"transformed_at > timestamp_micros({after})")
 
 
-def _newest_change(silver: Silver, seen: int | None) -> int | None:
-    newest = _silver_keys(silver, after=seen).selectExpr("unix_micros(max(transformed_at))").first()[0]
-    return seen if newest is None else newest
+def _newest_change(silver: Silver, since: int) -> int | None:
+    return _silver_keys(silver, after=since).selectExpr("unix_micros(max(transformed_at))").first()[0]
 
 
 def _rebuild(warehouse: Warehouse, silver: Silver, dimensions: Dimensions) -> None:
@@ -197,67 +191,16 @@ def _rebuild_colleges(warehouse: Warehouse, dimensions: Dimensions) -> None:
     warehouse.overwrite(COLLEGE_SUMMARY, refreshed_now(gold.college_summary(programs, dimensions)))
 
 
-def _refresh(warehouse: Warehouse, silver: Silver, dimensions: Dimensions, stale_groups: DataFrame) -> None:
-    with Scratch(warehouse.spark) as scratch:
-        stale = scratch.materialize(stale_groups)
-        # At most the calendar's years. As a literal filter they let Parquet skip the other years' files.
-        years = [row.academic_year for row in stale.select("academic_year").distinct().collect()]
-        if not years:
-            return
-
-        def of_stale(rows: DataFrame) -> DataFrame:
-            return skew_join(rows.where(F.col("academic_year").isin(years)), stale, PROGRAM_PERIOD, "left_semi")
-
-        changed = silver._replace(enrollment=of_stale(silver.enrollment), outcomes=of_stale(silver.outcomes))
-        facts = scratch.materialize(refreshed_now(gold.fact_metrics(changed, dimensions)))
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.upsert(FACT_METRICS, facts, keys=stale),
-            lambda: _refresh_rollups(warehouse, facts, stale, dimensions, scratch),
-        )
-
-
 def _any_changed(before: DataFrame, after: DataFrame, *columns: str) -> bool:
     return not before.select(*columns).subtract(after.select(*columns)).isEmpty()
 
 
-def _stale_groups(
-    silver: Silver, seen: int, lost: DataFrame | None, before: Dimensions, after: Dimensions
-) -> DataFrame:
-    """The periods and programs that have gained or lost rows, or whose rows a new dimension row now resolves."""
-    causes = [_silver_keys(silver, after=seen), *([] if lost is None else [lost])]
-    new_periods = after.time.join(before.time, "time_id", "left_anti")
-    if not new_periods.isEmpty():
-        causes.append(_silver_keys(silver).join(calendar(new_periods, *PERIOD), list(PERIOD), "left_semi"))
-    new_programs = after.program.join(before.program, "program_id", "left_anti")
-    if not new_programs.isEmpty():
-        causes.append(_silver_keys(silver).select(*PROGRAM_PERIOD).distinct().join(new_programs, "program_code"))
-    return (
-        union_all(cause.select(*PROGRAM_PERIOD) for cause in causes)
-        .distinct()
-        .join(calendar(after.time, *PERIOD, "time_id", "year_start"), list(PERIOD))
-        .join(after.program.select("program_code", "program_id", "college"), "program_code")
-    )
-
-
-def _refresh_rollups(
-    warehouse: Warehouse, facts: DataFrame, stale: DataFrame, dimensions: Dimensions, scratch: Scratch
-) -> None:
-    """Upsert the totals over recomputed facts, and the following periods' trends that they move."""
-    recomputed = scratch.materialize(gold.program_rollup(facts))
-    untouched = warehouse.read(PROGRAM_PERFORMANCE).join(stale, list(PROGRAM_PERFORMANCE.key), "left_anti")
-
-    def refresh_programs() -> None:
-        trends = F.struct(*gold.TRENDS)
-        neighbours = untouched.join(stale, "program_id", "left_semi").withColumn("stored_trends", trends)
-        histories = gold.with_trends(union_all([recomputed, neighbours]), dimensions.time)
-        changed = scratch.materialize(refreshed_now(histories.where(~trends.eqNullSafe(F.col("stored_trends")))))
-        warehouse.upsert(PROGRAM_PERFORMANCE, changed, keys=union_all([changed, stale]))
-
-    def refresh_colleges() -> None:
-        same_periods = untouched.join(calendar(stale.select("time_id").distinct(), "time_id"), "time_id")
-        colleges = gold.college_summary(union_all([recomputed, same_periods]), dimensions)
-        touched = stale.select(*COLLEGE_SUMMARY.key, "year_start").distinct()
-        warehouse.upsert(COLLEGE_SUMMARY, refreshed_now(colleges.join(touched, touched.columns)), keys=touched)
-
-    concurrently(warehouse.spark, refresh_programs, refresh_colleges)
+def _newly_resolved(silver: Silver, before: Dimensions, after: Dimensions) -> list[DataFrame]:
+    """The keys of Silver rows with a new dimension row. Gold may have left some of them out so far."""
+    periods = after.time.join(before.time, "time_id", "left_anti")
+    programs = after.program.join(before.program, "program_id", "left_anti")
+    in_their_years = matching(periods, "academic_year")(_silver_keys(silver))
+    return [
+        in_their_years.join(calendar(periods, *PERIOD), list(PERIOD), "left_semi"),
+        matching(programs, "program_code")(_silver_keys(silver)),
+    ]

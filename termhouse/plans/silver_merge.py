@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.operators import silver
+from termhouse.operators import aliases, merging, silver
 from termhouse.operators.bronze import active
-from termhouse.operators.common import having_keys_in, lacking_keys_in, union_all
+from termhouse.operators.common import union_all
 from termhouse.plans.gold_build import SILVER_SEEN
 from termhouse.session import concurrently
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.warehouse import Warehouse
-from termhouse.tables import ACADEMIC_PERIODS, PROGRAMS, QUARANTINE, TRANSFORMATION_LOG
+from termhouse.tables import (
+    ACADEMIC_PERIODS,
+    PENDING_CHANGES,
+    PROGRAM_ALIASES,
+    PROGRAMS,
+    QUARANTINE,
+    TRANSFORMATION_LOG,
+)
 from termhouse.template import SHEETS, Sheet
 
+# With more batches than this in one merge, one key's steps may be too many to sort in a single task.
+STEPS_PER_TASK = 1_000_000
+
 
 def merge_silver(warehouse: Warehouse, sheets: Sequence[Sheet] = SHEETS) -> datetime:
     """Upsert the Bronze batches that are still waiting, and return the ``transformed_at`` of their rows.
@@ -39,6 +49,8 @@ def rebuild_silver(warehouse: Warehouse, sheets: Sequence[Sheet] = SHEETS) -> da
     with warehouse.transaction(), Scratch(warehouse.spark) as scratch:
         for sheet in sheets:
             warehouse.clear(sheet.silver)
+            warehouse.clear(sheet.reports)
+            warehouse.set_mark(index_is_complete(sheet), True)
         if warehouse.parts(QUARANTINE):
             rebuilt = F.col("source_table").isin([sheet.bronze.name for sheet in sheets])
             warehouse.overwrite(QUARANTINE, warehouse.read(QUARANTINE).where(~rebuilt))
@@ -47,30 +59,6 @@ def rebuild_silver(warehouse: Warehouse, sheets: Sequence[Sheet] = SHEETS) -> da
         return _transform(warehouse, {sheet: active(warehouse.read(sheet.bronze)) for sheet in sheets}, scratch)
 
 
-def remove_batches(warehouse: Warehouse, batches: DataFrame, scratch: Scratch) -> DataFrame:
-    """Take batches that Bronze has withdrawn out of Silver and the quarantine, and return their Silver rows.
-
-    Each such row gives way to the latest remaining report of its key, if there is one. No other row changes.
-    """
-    started, lookups = datetime.now(UTC), (warehouse.read(ACADEMIC_PERIODS), warehouse.read(PROGRAMS))
-    withdrawn = batches.selectExpr("batch_id AS bronze_batch_id")
-
-    def repair(sheet: Sheet) -> DataFrame:
-        lost = scratch.materialize(having_keys_in(warehouse.read(sheet.silver), withdrawn, withdrawn.columns))
-        if parts := warehouse.parts_for(sheet.silver, lost):
-            reports = silver.reports_of(lost, silver.standardize(active(warehouse.read(sheet.bronze)), sheet))
-            stored = warehouse.read(sheet.silver, parts)
-            merged = silver.merge(stored, scratch.materialize(reports), sheet, *lookups, started)
-            warehouse.replace(sheet.silver, parts, lacking_keys_in(merged, withdrawn, withdrawn.columns))
-        return lost
-
-    with warehouse.transaction():
-        if holding := warehouse.parts_holding(QUARANTINE, lambda rows: having_keys_in(rows, batches, ["batch_id"])):
-            remaining = lacking_keys_in(warehouse.read(QUARANTINE, holding), batches, ["batch_id"])
-            warehouse.replace(QUARANTINE, holding, remaining)
-        return union_all(concurrently(warehouse.spark, *(partial(repair, sheet) for sheet in SHEETS)))
-
-
 def waiting_rows(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratch: Scratch) -> dict[Sheet, DataFrame]:
     """The active rows of the batches that the transformation log doesn't show as finished.
 
@@ -88,22 +76,49 @@ def waiting_rows(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratc
 
 
 class Standardized(NamedTuple):
-    """Each sheet's standardized ``rows``, and their ``outlines``, which spare most steps a pass over the rows."""
+    """A sheet's standardized rows as ``typed``, the same ``rows`` with their aliases resolved, and the ``outline`` of
+    those, which spares most steps a pass over them."""
 
-    rows: dict[Sheet, DataFrame]
-    outlines: dict[Sheet, DataFrame]
+    typed: DataFrame
+    rows: DataFrame
+    outline: DataFrame
 
 
-def standardize_once(bronze: Mapping[Sheet, DataFrame], scratch: Scratch) -> Standardized:
+def standardize_once(warehouse: Warehouse, sheet: Sheet, bronze: DataFrame, scratch: Scratch) -> Standardized:
     """Read the spellings a single time for all the steps that need them."""
-    stored = Standardized({}, {})
+    rows = typed = scratch.materialize(silver.standardize(bronze, sheet))
+    if warehouse.parts(PROGRAM_ALIASES):
+        rows = aliases.with_resolved_codes(typed, warehouse.read(PROGRAM_ALIASES))
+    return Standardized(typed, rows, scratch.materialize(silver.outline(rows)))
+
+
+def plan_steps(warehouse: Warehouse, sheet: Sheet, standardized: Standardized, scratch: Scratch) -> DataFrame:
+    """Reduce the rows to one per key and batch, and see to it that Silver has buckets enough for them."""
+    sizes = F.sum("rows").alias("rows"), F.approx_count_distinct("batch_id", 0.2).alias("batches")
+    years = silver.clean(standardized.outline).groupBy("year_start").agg(*sizes).collect()
+    warehouse.make_room(sheet.silver, max((year.rows for year in years), default=0))
+    sliced = any(year.batches > STEPS_PER_TASK for year in years)
+    return scratch.materialize(merging.batch_steps(standardized.rows, sheet, sliced))
 
-    def store(sheet: Sheet) -> None:
-        stored.rows[sheet] = scratch.materialize(silver.standardize(bronze[sheet], sheet))
-        stored.outlines[sheet] = scratch.materialize(silver.outline(stored.rows[sheet]))
 
-    concurrently(scratch.spark, *(partial(store, sheet) for sheet in bronze))
-    return stored
+def take_steps(warehouse: Warehouse, sheet: Sheet, steps: DataFrame, at: datetime, scratch: Scratch) -> DataFrame:
+    """Rewrite the Silver buckets that the steps touch, and return the steps with what they replaced.
+
+    Only the steps are shuffled. Stored rows are read, joined and written again in the task of their bucket.
+    """
+    layout, lookups = warehouse.layout(sheet.silver), (warehouse.read(ACADEMIC_PERIODS), warehouse.read(PROGRAMS))
+    with layout.read_by_bucket(parts := layout.parts_for(steps)) as stored:
+        steps, staying = merging.from_stored(stored, steps, sheet), None
+        if parts:
+            staying = merging.staying_rows(stored, steps := scratch.materialize(steps), sheet)
+        warehouse.replace(sheet.silver, parts, merging.new_rows(steps, sheet, *lookups, at), staying=staying)
+    return steps
+
+
+def note_changes(warehouse: Warehouse, steps: Mapping[Sheet, DataFrame]) -> None:
+    """Leave the signed changes of steps that were taken for Gold, unless that has to be rebuilt anyway."""
+    if steps and warehouse.mark(SILVER_SEEN) is not None:
+        warehouse.append(PENDING_CHANGES, union_all(merging.signed_changes(steps[sheet], sheet) for sheet in steps))
 
 
 def register_periods(warehouse: Warehouse, named: DataFrame) -> DataFrame:
@@ -127,14 +142,15 @@ def quarantine(warehouse: Warehouse, standardized: Mapping[Sheet, DataFrame]) ->
     return warehouse.append(QUARANTINE, unclean)
 
 
-def log_batches(
-    warehouse: Warehouse, stored: Mapping[Sheet, DataFrame], standardized: Standardized, started: datetime
-) -> DataFrame:
-    """Log what merging each batch does to the ``stored`` Silver rows, and return the entries."""
-    rows, outlines = standardized
-    audit = union_all(silver.merge_audit(stored[sheet], rows[sheet], outlines[sheet], sheet) for sheet in rows)
+def log_batches(warehouse: Warehouse, audits: Iterable[DataFrame], started: datetime) -> DataFrame:
+    """Log what merging does to Silver for each batch, and return the entries."""
     times = {"error_message": F.lit(None), "started_at": F.lit(started), "completed_at": F.now()}
-    return warehouse.append(TRANSFORMATION_LOG, audit.withColumns(times))
+    return warehouse.append(TRANSFORMATION_LOG, union_all(audits).withColumns(times))
+
+
+def index_is_complete(sheet: Sheet) -> str:
+    """The mark which says that the index of reports has everything that was merged, and is to be kept so."""
+    return f"{sheet.reports.name}.complete"
 
 
 def _parts_seen(sheet: Sheet) -> str:
@@ -146,29 +162,32 @@ def _transform(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratch:
     if not bronze:
         return started
     spark = warehouse.spark
-    with warehouse.transaction():
-        rows, outlines = standardized = standardize_once(bronze, scratch)
-        parts = {sheet: warehouse.parts_for(sheet.silver, silver.clean(outlines[sheet])) for sheet in bronze}
-        stored = {sheet: warehouse.read(sheet.silver, parts[sheet]) for sheet in bronze}
-
-        def upsert(sheet: Sheet) -> None:
-            lookups = warehouse.read(ACADEMIC_PERIODS), warehouse.read(PROGRAMS)
-            merged = silver.merge(stored[sheet], rows[sheet], sheet, *lookups, started)
-            warehouse.replace(sheet.silver, parts[sheet], merged)
-            warehouse.set_mark(_parts_seen(sheet), list(warehouse.parts(sheet.bronze)))
 
-        def register_and_upsert() -> None:
-            concurrently(
-                spark,
-                lambda: register_periods(warehouse, union_all(outlines.values())),
-                lambda: register_programs(warehouse, outlines),
-            )
-            concurrently(spark, *(partial(upsert, sheet) for sheet in bronze))
+    def for_each(step: Callable[[Sheet], Any]) -> dict[Sheet, Any]:
+        return dict(zip(bronze, concurrently(spark, *(partial(step, sheet) for sheet in bronze))))
+
+    def index(sheet: Sheet) -> None:
+        if warehouse.mark(index_is_complete(sheet)):
+            warehouse.append(sheet.reports, silver.clean(standardized[sheet].typed))
 
-        concurrently(
+    def merge() -> None:
+        planned, *_ = concurrently(
             spark,
-            register_and_upsert,
-            lambda: quarantine(warehouse, outlines),
-            lambda: log_batches(warehouse, stored, standardized, started),
+            lambda: for_each(lambda sheet: plan_steps(warehouse, sheet, standardized[sheet], scratch)),
+            lambda: register_periods(warehouse, union_all(outlines.values())),
+            lambda: register_programs(warehouse, outlines),
         )
+        steps = for_each(lambda sheet: take_steps(warehouse, sheet, planned[sheet], started, scratch))
+        audits = (merging.audit(steps[sheet], outlines[sheet], sheet) for sheet in bronze)
+        concurrently(spark, lambda: log_batches(warehouse, audits, started), lambda: note_changes(warehouse, steps))
+
+    with warehouse.transaction():
+        for sheet in SHEETS:
+            if not (warehouse.parts(sheet.silver) or warehouse.parts(TRANSFORMATION_LOG)):
+                warehouse.set_mark(index_is_complete(sheet), True)
+        standardized = for_each(lambda sheet: standardize_once(warehouse, sheet, bronze[sheet], scratch))
+        outlines = {sheet: rows.outline for sheet, rows in standardized.items()}
+        concurrently(spark, merge, lambda: quarantine(warehouse, outlines), lambda: for_each(index))
+        for sheet in bronze:
+            warehouse.set_mark(_parts_seen(sheet), list(warehouse.parts(sheet.bronze)))
     return started

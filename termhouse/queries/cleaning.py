@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termhouse.operators import audits, near_matches, profiles, silver
+from termhouse.operators import audits, merging, near_matches, profiles, silver
 from termhouse.operators.bronze import active, both_tables
 from termhouse.operators.totals import Silver
 from termhouse.plans import silver_merge
+from termhouse.session import concurrently
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.snapshot import Snapshot
 from termhouse.tables import (
     ACADEMIC_PERIODS,
     BRONZE_ENROLLMENT,
+    BUCKET_KEY,
     INGESTION_LOG,
     NATURAL_KEY,
     PERIOD,
@@ -57,10 +60,17 @@ def silver_transformation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Log what merging each waiting batch would do to Silver, in a copy of the log, and return the entries."""
     snapshot, started = Snapshot(spark, folder), datetime.now(UTC)
     warehouse = snapshot.working_copy(TRANSFORMATION_LOG)
-    stored = {sheet: snapshot.read(sheet.silver) for sheet in SHEETS}
-    with Scratch(spark) as scratch:
+
+    def audit(sheet: Sheet) -> DataFrame:
+        standardized = silver_merge.standardize_once(warehouse, sheet, waiting[sheet], scratch)
+        stored = snapshot.read(sheet.silver).withColumn(BUCKET_KEY, F.expr(sheet.silver.bucket_by))
+        steps = merging.from_stored(stored, silver_merge.plan_steps(warehouse, sheet, standardized, scratch), sheet)
+        return merging.audit(steps, standardized.outline, sheet)
+
+    with Scratch(spark) as scratch, warehouse.transaction():
         waiting = silver_merge.waiting_rows(warehouse, both_tables(snapshot), scratch)
-        entries = silver_merge.log_batches(warehouse, stored, silver_merge.standardize_once(waiting, scratch), started)
+        audited = concurrently(spark, *(partial(audit, sheet) for sheet in SHEETS))
+        entries = silver_merge.log_batches(warehouse, audited, started)
     counts = ("rows_processed", "rows_inserted", "rows_updated", "rows_skipped")
     return entries.select("target_table", "bronze_batch_id", *counts, "status")
 

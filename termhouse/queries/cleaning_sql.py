@@ -17,7 +17,7 @@ from termhouse.queries.common_sql import (
 )
 
 _READ = f"WITH {BRONZE}, {CLEANING}"
-_WAITS = f"""NOT EXISTS (
+WAITS = f"""NOT EXISTS (
     FROM transformation_log WHERE {DONE} AND bronze_batch_id = batch_id AND target_table = silver_table)"""
 _SAME_KEY = " AND ".join(f"s.{column} IS NOT DISTINCT FROM n.{column}" for column in KEY.split(", "))
 
@@ -31,7 +31,7 @@ SELECT {KEY}, college, {each("@", OUTCOME_COUNTS)}, batch_id AS bronze_batch_id
 FROM latest WHERE source_table = 'bronze.student_outcomes'"""
 
 SILVER_INCREMENTAL_MERGE = f"""{_READ}, {SILVER}, incoming AS (
-    FROM clean WHERE source_table = 'bronze.enrollment_flow' AND {_WAITS}
+    FROM clean WHERE source_table = 'bronze.enrollment_flow' AND {WAITS}
     QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY ingested_at DESC, id DESC) = 1
 ), matches AS (
     SELECT s.id AS stored_id, n.id AS incoming_id FROM silver s JOIN incoming n ON {_SAME_KEY} WHERE enrollment_rows = 1
@@ -45,7 +45,7 @@ FROM silver_enrollment WHERE id NOT IN (SELECT stored_id FROM matches)"""
 SILVER_TRANSFORMATION_AUDIT = f"""{_READ}, {SILVER}, waiting AS (
     SELECT *, reasons = '' AND 1 = row_number() OVER (
         PARTITION BY silver_table, batch_id, reasons, {KEY} ORDER BY ingested_at DESC, id DESC) AS applied
-    FROM judged WHERE {_WAITS}
+    FROM judged WHERE {WAITS}
 ), effects AS (
     SELECT *, row_number() OVER (PARTITION BY silver_table, applied, {KEY} ORDER BY ingested_at, id) > 1
         OR EXISTS (FROM silver s WHERE s.target_table = n.silver_table AND {_SAME_KEY}) AS replaces
@@ -78,7 +78,7 @@ QUALIFY row_number() OVER (PARTITION BY program_code ORDER BY ingested_at, sourc
 SILVER_PENDING_BATCHES = f"""
 WITH {BRONZE}, waiting AS (
     SELECT silver_table AS target_table, batch_id, count(*) AS active_rows, min(ingested_at) AS first_ingested
-    FROM bronze WHERE NOT is_deleted AND {_WAITS} GROUP BY ALL
+    FROM bronze WHERE NOT is_deleted AND {WAITS} GROUP BY ALL
 )
 SELECT w.*, count(DISTINCT started_at) AS attempts, last(status ORDER BY started_at, id) AS last_status,
     last(error_message ORDER BY started_at, id) AS last_error

@@ -6,29 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termhouse.operators import gold, totals
-from termhouse.operators.bronze import both_tables
+from termhouse.operators.bronze import active, both_tables
 from termhouse.operators.common import union_all
 from termhouse.operators.gold import Dimensions
 from termhouse.operators.sheets import Inbox
-from termhouse.operators.silver import row_fates
+from termhouse.operators.silver import outline, row_fates, standardize
 from termhouse.operators.totals import Silver
-from termhouse.plans import gold_build
+from termhouse.plans import gold_build, gold_views, silver_merge
 from termhouse.plans.warehouse_run import bring_up_to_date, run_warehouse, withdraw
+from termhouse.sources.scratch import Scratch
 from termhouse.sources.snapshot import Snapshot
 from termhouse.sources.warehouse import Warehouse
 from termhouse.tables import (
     ACADEMIC_PERIODS,
+    COLLEGE_CHANGES,
     COLLEGE_SUMMARY,
     FACT_METRICS,
     GROUP,
     PERIOD,
+    PROGRAM_ALIASES,
     PROGRAM_PERFORMANCE,
     PROGRAMS,
+    TRANSFORMATION_LOG,
     Table,
 )
 from termhouse.template import SHEETS
 
 _WITHDRAWN_FILES = r"_(rev2|draft)\.xlsx\z"
+_HEADLINES = (*gold.HEADLINE_TOTALS, "avg_dropout_rate", "enrollment_change_pct")
 _NATURAL_KEYS = {
     FACT_METRICS: GROUP,
     PROGRAM_PERFORMANCE: ("program_code", *PERIOD),
@@ -38,7 +43,8 @@ _NATURAL_KEYS = {
 
 def by_natural_key(warehouse: Warehouse, table: Table) -> DataFrame:
     """A stored Gold table's measures under readable keys instead of dimension ids."""
-    measures = [column for column in table.columns if column not in (*table.key, "year_start", "refreshed_at")]
+    internal = (*table.key, *table.bookkeeping, "year_start", "refreshed_at")
+    measures = [column for column in table.columns if column not in internal]
     return gold.labelled(warehouse.read(table), Dimensions.read(warehouse)).selectExpr(*_NATURAL_KEYS[table], *measures)
 
 
@@ -57,6 +63,45 @@ def college_changes(before: Warehouse, after: Warehouse) -> DataFrame:
     return compared.fillna(0, "renamed_programs")
 
 
+def alias_effects(before: Warehouse, after: Warehouse) -> DataFrame:
+    """The program totals of two states of a warehouse side by side, with the code that each now counts under."""
+    key = list(_NATURAL_KEYS[PROGRAM_PERFORMANCE])
+    aliases = after.read(PROGRAM_ALIASES).selectExpr("alias_code AS program_code", "resolved_code", "alias_status")
+    return (
+        by_natural_key(before, PROGRAM_PERFORMANCE)
+        .selectExpr(*key, "total_enrolled AS enrolled_before")
+        .join(by_natural_key(after, PROGRAM_PERFORMANCE), key, "full")
+        .join(aliases.distinct(), "program_code", "left")
+        .selectExpr(
+            *key, "coalesce(resolved_code, program_code) AS resolved_code",
+            "coalesce(alias_status, 'none') AS alias_status", "enrolled_before", *_HEADLINES,
+        )
+    )
+
+
+def college_overview(schema: str) -> str:
+    """A dashboard's SQL over the views published under ``schema``: each college's size and programs by period."""
+    return f"""
+        WITH groups AS (
+            SELECT college, academic_year, semester, period_label, count(*) AS group_count,
+                sum(total_enrolled) AS total_enrolled, sum(new_students) AS new_students
+            FROM {schema}.v_enrollment_summary GROUP BY ALL
+        ), programs AS (
+            SELECT college, academic_year, semester, count(*) AS program_count,
+                count_if(enrollment_change_pct < 0) AS declining_programs,
+                min(struct(-total_enrolled, program_code)).program_code AS largest_program
+            FROM {schema}.v_program_kpis GROUP BY ALL
+        )
+        SELECT * FROM groups JOIN programs USING (college, academic_year, semester)"""
+
+
+def built_from_bronze(snapshot: Snapshot) -> Warehouse:
+    """A new warehouse with the snapshot's Bronze and lookups, and with Silver and Gold made from those."""
+    warehouse = snapshot.working_copy(*(sheet.bronze for sheet in SHEETS), ACADEMIC_PERIODS, PROGRAMS)
+    bring_up_to_date(warehouse)
+    return warehouse
+
+
 def _star(spark: SparkSession, folder: str) -> tuple[Warehouse, Dimensions, DataFrame]:
     """A new warehouse with its dimensions stored, and the facts that belong in it."""
     snapshot = Snapshot(spark, folder)
@@ -119,21 +164,21 @@ def enrollment_outcomes_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _served(warehouse: Warehouse, view: str) -> DataFrame:
-    return gold_build.select_from_views(warehouse, f"SELECT * EXCEPT (refreshed_at) FROM {view}")
+    return gold_views.select_from_views(warehouse, f"SELECT * EXCEPT (refreshed_at) FROM {view}")
 
 
 def view_enrollment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Select from the main dashboard view, ``v_enrollment_summary``. Facts are stored first unless they already are."""
     if not (warehouse := Warehouse(spark, folder)).parts(FACT_METRICS):
         warehouse = _with_facts(spark, folder)
-    return _served(warehouse, gold_build.ENROLLMENT_SUMMARY_VIEW)
+    return _served(warehouse, gold_views.ENROLLMENT_SUMMARY_VIEW)
 
 
 def view_program_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Select from the comparison view, ``v_program_kpis``. Program totals are stored first unless they already are."""
     if not (warehouse := Warehouse(spark, folder)).parts(PROGRAM_PERFORMANCE):
         warehouse = _with_program_totals(spark, folder)
-    return _served(warehouse, gold_build.PROGRAM_KPIS_VIEW)
+    return _served(warehouse, gold_views.PROGRAM_KPIS_VIEW)
 
 
 def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,18 +191,33 @@ def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_rebuild_after_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
     """Build a warehouse from Bronze, withdraw the drafts and second revisions, and compare each program's terms."""
-    warehouse = Snapshot(spark, folder).working_copy(*(sheet.bronze for sheet in SHEETS), ACADEMIC_PERIODS, PROGRAMS)
-    bring_up_to_date(warehouse)
+    warehouse = built_from_bronze(Snapshot(spark, folder))
     silver_before = {sheet: warehouse.read(sheet.silver) for sheet in SHEETS}
     totals_before = by_natural_key(warehouse, PROGRAM_PERFORMANCE)
 
     withdraw(warehouse, union_all(both_tables(warehouse).values()).where(F.col("source_file").rlike(_WITHDRAWN_FILES)))
     key = list(_NATURAL_KEYS[PROGRAM_PERFORMANCE])
     fates = union_all(row_fates(rows, warehouse.read(sheet.silver)) for sheet, rows in silver_before.items())
-    after = (*gold.HEADLINE_TOTALS, "avg_dropout_rate", "enrollment_change_pct")
     return (
         fates.groupBy(*key)
         .agg(F.count_if("restored").alias("restored_rows"), F.count_if("removed").alias("removed_rows"))
         .join(totals_before.selectExpr(*key, "total_enrolled AS enrolled_before"), key)
-        .join(by_natural_key(warehouse, PROGRAM_PERFORMANCE).select(*key, *after), key, "left")
+        .join(by_natural_key(warehouse, PROGRAM_PERFORMANCE).select(*key, *_HEADLINES), key, "left")
     )
+
+
+def corrections_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Build Gold from the stored Silver, carry the waiting batches through, and show how each moved each college."""
+    layers = (table for sheet in SHEETS for table in (sheet.bronze, sheet.silver))
+    warehouse = Snapshot(spark, folder).working_copy(*layers, TRANSFORMATION_LOG, ACADEMIC_PERIODS, PROGRAMS)
+    with Scratch(spark) as scratch:
+        bronze = both_tables(warehouse).items()
+        outlines = {sheet: scratch.materialize(outline(standardize(active(rows), sheet))) for sheet, rows in bronze}
+        silver_merge.register_periods(warehouse, union_all(outlines.values()))
+        silver_merge.register_programs(warehouse, outlines)
+    gold_build.refresh_gold(warehouse).raise_if_failed()
+
+    run_warehouse(warehouse, label="corrections")
+    changes, current = warehouse.read(COLLEGE_CHANGES).drop("refreshed_at"), by_natural_key(warehouse, COLLEGE_SUMMARY)
+    compared = changes.join(current, list(_NATURAL_KEYS[COLLEGE_SUMMARY]))
+    return compared.select(*changes.columns, "total_enrolled", "program_count", "avg_dropout_rate")

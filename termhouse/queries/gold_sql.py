@@ -1,5 +1,6 @@
 """The results of ``gold.py`` as DuckDB SQL."""
 
+from termhouse.queries.cleaning_sql import SILVER_PROGRAM_UPSERT, WAITS
 from termhouse.queries.common_sql import (
     BRONZE,
     CLEANING,
@@ -114,24 +115,24 @@ WHOLE_WAREHOUSE = f"""
 
 WAREHOUSE_END_TO_END = f"WITH {WHOLE_WAREHOUSE} FROM college_totals"
 
-_ALL_PERIODS = f"""
+ALL_PERIODS = f"""
 WITH {BRONZE}, {CLEANING}
 SELECT academic_year, semester, year_start, year_end FROM academic_periods
 UNION SELECT academic_year, semester, year_start, year_end
 FROM standard ANTI JOIN academic_periods USING (academic_year, semester)
 WHERE academic_year IS NOT NULL AND semester IS NOT NULL"""
-_SAME_KEY = " AND ".join(f"o.{column} IS NOT DISTINCT FROM n.{column}" for column in ["source_table", *KEY.split(", ")])
+SAME_KEY = " AND ".join(f"o.{column} IS NOT DISTINCT FROM n.{column}" for column in ["source_table", *KEY.split(", ")])
 _FROM_ALL = f"bronze AS (FROM received), {CLEANING}"
 _FROM_REMAINING = f"bronze AS (FROM received ANTI JOIN withdrawn USING (batch_id)), {CLEANING}"
 
 SILVER_REBUILD_AFTER_WITHDRAWAL = f"""
-WITH received AS (WITH {BRONZE} FROM bronze), all_periods AS ({_ALL_PERIODS}), withdrawn AS (
+WITH received AS (WITH {BRONZE} FROM bronze), all_periods AS ({ALL_PERIODS}), withdrawn AS (
     FROM received WHERE suffix(source_file, '_rev2.xlsx') OR suffix(source_file, '_draft.xlsx')
 ), fates AS (
     SELECT o.program_code, o.academic_year, o.semester, count(*) FILTER (n.batch_id != o.batch_id) AS restored_rows,
         count(*) FILTER (n.id IS NULL) AS removed_rows, sum(o.total_enrolled)::BIGINT AS enrolled_before
     FROM (WITH {_FROM_ALL} FROM latest) o LEFT JOIN (WITH {_FROM_REMAINING} FROM latest) n
-        ON {_SAME_KEY}
+        ON {SAME_KEY}
     GROUP BY ALL
 ), afterwards AS (
     WITH academic_periods AS (FROM all_periods), {_FROM_REMAINING},
@@ -140,3 +141,28 @@ WITH received AS (WITH {BRONZE} FROM bronze), all_periods AS ({_ALL_PERIODS}), w
 )
 SELECT fates.*, total_enrolled, total_graduates, total_dropouts, avg_dropout_rate, enrollment_change_pct
 FROM fates LEFT JOIN afterwards USING (program_code, academic_year, semester)"""
+
+_MOVED = {"enrolled": "total_enrolled", "graduates": "graduates", "dropouts": "dropouts"}
+_REPLACED = f"coalesce(lag(@) OVER history, (SELECT sum(o.@) FROM stored o WHERE {SAME_KEY}), 0) AS old_@"
+
+CORRECTIONS_TO_GOLD = f"""
+WITH all_periods AS ({ALL_PERIODS}), all_programs AS ({SILVER_PROGRAM_UPSERT}), stored AS (
+    WITH {SILVER} SELECT *, replace(target_table, 'silver.', 'bronze.') AS source_table FROM silver
+), applied AS (
+    WITH {BRONZE}, {CLEANING} FROM clean WHERE {WAITS}
+    QUALIFY row_number() OVER (PARTITION BY source_table, batch_id, {KEY} ORDER BY ingested_at DESC, id DESC) = 1
+), steps AS (
+    SELECT *, lead(id) OVER history IS NULL AS is_last, {each(_REPLACED, list(_MOVED.values()))}
+    FROM applied n WINDOW history AS (PARTITION BY source_table, {KEY} ORDER BY ingested_at, id)
+), used AS (
+    SELECT s.*, college
+    FROM (SELECT {KEY}, {each("@", COUNTS)} FROM stored o WHERE NOT EXISTS (FROM applied n WHERE {SAME_KEY})
+          UNION ALL SELECT {KEY}, {each("@", COUNTS)} FROM steps WHERE is_last) s
+    SEMI JOIN all_periods USING (academic_year, semester) JOIN all_programs USING (program_code)
+), {ROLLUPS}, moves AS (
+    SELECT batch_id AS bronze_batch_id, p.college, academic_year, semester, count(*) AS rows_applied,
+        {", ".join(f"sum({count}::BIGINT - old_{count})::BIGINT AS {name}_change" for name, count in _MOVED.items())}
+    FROM steps JOIN all_programs p USING (program_code) GROUP BY ALL
+)
+SELECT moves.*, total_enrolled, program_count, avg_dropout_rate
+FROM moves JOIN college_totals USING (college, academic_year, semester)"""

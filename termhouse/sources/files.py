@@ -66,13 +66,18 @@ class Files:
 
     def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+        self.reveal(draft, path)
+
+    def reveal(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its real name, unless that is taken."""
+        self._system.mkdirs(self._path(path).getParent())
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"{path} was written by another job")
 
     def _matches(self, folder: str, pattern: str):

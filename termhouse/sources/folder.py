@@ -3,25 +3,34 @@
 Spark's own file readers hold a folder's whole listing in one JVM, skip empty files and names that start with ``_``
 or ``.``, and fail on a name with a colon. People choose all such names. So these folders are listed and their files
 opened in tasks, through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+
+Senders may also *announce* their files, once those are complete. A manifest is any ``.json`` file below
+``delivery_manifests/`` with lines such as ``{"source_file": "a.xlsx", "delivered_at": "2026-03-02T12:00:00Z"}``.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched
+from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termhouse.sources.files import Files, arrow_file_system
+from termhouse.sources.files import ANY_FILE_AGE, Files, arrow_file_system, literal_path, sha256_of
 from termhouse.sources.shipping import ship_package
 
+MANIFESTS = "delivery_manifests"
+
 _ROWS_PER_BATCH = 4_096
+_DELIVERY = "source_file string, delivered_at timestamp"
+_MANIFEST_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 
 
 def rows_of_each(items: DataFrame, rows_of: Callable[[Iterator[dict]], Iterator[tuple]], fields: str) -> DataFrame:
@@ -41,52 +50,98 @@ def spread(files: DataFrame, by: str) -> DataFrame:
     return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
 
 
+def each_once(deliveries: DataFrame) -> DataFrame:
+    """Each announced file with the time of its last delivery, which is now if no manifest tells."""
+    return deliveries.groupBy("source_file").agg(F.coalesce(F.max("delivered_at"), F.now()).alias("delivered_at"))
+
+
+def entries(system: FileSystem, path: str) -> Iterator[tuple[str, int]]:
+    """The name and the time in microseconds of each file in a folder. A mounted one is walked in constant memory."""
+    if not isinstance(system, LocalFileSystem):
+        listed = system.get_file_info(FileSelector(path, allow_not_found=True))
+        yield from ((entry.base_name, entry.mtime_ns // 1000) for entry in listed if entry.is_file)
+    elif os.path.isdir(path):
+        with os.scandir(path) as listed:
+            yield from ((entry.name, entry.stat().st_mtime_ns // 1000) for entry in listed if entry.is_file())
+
+
 @dataclass(frozen=True)
 class Folder:
-    """The files below ``path``, each known by its relative path, ``source_file``."""
+    """The files below ``path``, each known by its relative path, ``source_file``.
+
+    With ``announced_only``, the manifests tell which files there are, and the folder itself is never listed. That
+    suits a huge folder in an object store, whose listing Arrow would return in one piece.
+    """
 
     spark: SparkSession
     path: str
+    announced_only: bool = False
 
     def files(self, subfolders: Iterable[str] = ("",)) -> DataFrame:
-        """Every file directly in the folder, or in these subfolders, with its time as ``modified_micros``.
+        """Every file directly in the folder, or in these subfolders, with its time as ``delivered_at``.
 
         A missing subfolder is empty, but a missing folder is an error.
         """
-        return self._listed(self.spark.range(1, numPartitions=1), subfolders)
+        uri, prefixes = self._uri(), [f"{name}/" if name else "" for name in subfolders]
+        if self.announced_only:
+            return each_once(self.announced().where(F.regexp_extract("source_file", "(?s).*/", 0).isin(prefixes)))
 
-    def listings(self, subfolders: Iterable[str] = ("",)) -> DataFrame:
-        """``files`` as a stream, each increment of which holds the files that are there at that moment."""
-        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        return self._listed(ticks, subfolders)
-
-    def read(self, files: DataFrame, parse: Callable[[pa.NativeFile], Iterable[tuple]], fields: str) -> DataFrame:
-        """The rows that ``parse`` makes of each of these files, after ``source_file`` and ``modified_micros``."""
+        def listed(wanted: Iterator[dict]) -> Iterator[tuple]:
+            system, root = arrow_file_system(uri)
+            for prefix in (prefixes[item["id"]] for item in wanted):
+                yield from ((prefix + name, micros) for name, micros in entries(system, f"{root}/{prefix}"))
+
+        return rows_of_each(self.spark.range(len(prefixes), numPartitions=len(prefixes)), listed, _DELIVERY)
+
+    def announce(self, files: DataFrame) -> None:
+        """Add one manifest of these files' ``source_file`` and ``delivered_at``. It appears whole or not at all."""
+        uri, name = self._uri(), uuid4().hex
+        writer = files.select("source_file", "delivered_at").write.option("timeZone", "UTC")
+        writer.json(draft := f"{uri}/{MANIFESTS}.{name}.draft", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        Files(self.spark, uri).reveal(draft, f"{uri}/{MANIFESTS}/{name}")
+
+    def announced(self) -> DataFrame:
+        """The lines of all manifests."""
+        if not Files(self.spark, self.path).exists(manifests := f"{self._uri()}/{MANIFESTS}"):
+            return self.spark.createDataFrame([], _DELIVERY).limit(0)
+        return self.spark.read.schema(_DELIVERY).options(**_MANIFEST_FILES).json(literal_path(manifests))
+
+    def deliveries(self) -> DataFrame:
+        """The lines of all manifests, those to come too, as a stream."""
+        reader = self.spark.readStream.schema(_DELIVERY).options(**_MANIFEST_FILES, **ANY_FILE_AGE)
+        # A pattern, unlike a plain path, may name a folder that doesn't exist yet.
+        return reader.json(f"{literal_path(self._uri())}/{{{MANIFESTS}}}")
+
+    def hashed(self, files: DataFrame) -> DataFrame:
+        """These files with the SHA-256 of their bytes as ``file_hash``, which is null for one that isn't there."""
+        return self.read(files, lambda file: [(sha256_of(file),)], "file_hash string", if_absent=[(None,)])
+
+    def read(
+        self,
+        files: DataFrame,
+        parse: Callable[[pa.NativeFile], Iterable[tuple]],
+        fields: str,
+        if_absent: Iterable[tuple] = (),
+    ) -> DataFrame:
+        """The rows that ``parse`` makes of each of these files, after ``source_file`` and ``delivered_at``."""
         uri = self._uri()
 
         def parsed(listed: Iterator[dict]) -> Iterator[tuple]:
             system, root = arrow_file_system(uri)
             for file in listed:
-                with system.open_input_file(f"{root}/{file['source_file']}") as stream:
-                    yield from ((file["source_file"], file["modified_micros"], *row) for row in parse(stream))
+                try:
+                    stream = system.open_input_file(f"{root}/{file['source_file']}")
+                except FileNotFoundError:
+                    yield from ((*file.values(), *row) for row in if_absent)
+                    continue
+                with stream:
+                    yield from ((*file.values(), *row) for row in parse(stream))
 
-        return rows_of_each(spread(files, "source_file"), parsed, f"source_file string, modified_micros long, {fields}")
+        named = files.select("source_file", F.unix_micros("delivered_at").alias("micros"))
+        return rows_of_each(spread(named, "source_file"), parsed, f"{_DELIVERY}, {fields}")
 
     def _uri(self) -> str:
         files = Files(self.spark, self.path)
         if not files.exists(self.path):
             raise FileNotFoundError(f"there is no folder {self.path}")
         return files.qualified(self.path)
-
-    def _listed(self, ticks: DataFrame, subfolders: Iterable[str]) -> DataFrame:
-        uri = self._uri()
-
-        def entries(wanted: Iterator[dict]) -> Iterator[tuple]:
-            system, root = arrow_file_system(uri)
-            for prefix in (item["prefix"] for item in wanted):
-                for entry in system.get_file_info(FileSelector(f"{root}/{prefix}", allow_not_found=True)):
-                    if entry.is_file:
-                        yield prefix + entry.base_name, entry.mtime_ns // 1000
-
-        prefixes = F.explode(F.lit([f"{name}/" if name else "" for name in subfolders])).alias("prefix")
-        return rows_of_each(ticks.select(prefixes), entries, "source_file string, modified_micros long")

@@ -39,13 +39,15 @@ class Scratch:
         folder = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid4().hex}"
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back.
 
         Parquet rather than a checkpoint, so that later steps prune columns and plan joins from the true size.
         """
-        path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path := self.new_path())
         return self.spark.read.schema(rows.schema).parquet(literal_path(path))
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termhouse.sources.files import ANY_FILE_AGE, literal_path
+from termhouse.sources.layout import scan
 from termhouse.sources.scratch import scratch_folder
-from termhouse.sources.table_stream import appended_rows
-from termhouse.sources.warehouse import Warehouse, scan
+from termhouse.sources.warehouse import Warehouse
 from termhouse.tables import Table
 
 
@@ -20,22 +20,20 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._published = Warehouse(spark, str(folder))
+        self.published = Warehouse(spark, str(folder))
 
     def paths(self, table: Table) -> list[str]:
-        if self._published.version:
-            return list(self._published.parts(table).values())
-        return [f"{self._published.root}/{table.dataset}.parquet"]
+        if self.published.version:
+            return list(self.published.parts(table).values())
+        return [f"{self.published.root}/{table.dataset}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
         return scan(self.spark, table, self.paths(table))
 
     def stream(self, table: Table, bytes_per_increment: int = 1 << 40) -> DataFrame:
-        """A table as a stream, including the rows that are added later."""
-        if self._published.version:
-            return appended_rows(self._published, table)
+        """A plain snapshot's table as a file stream. ``table_stream.follow`` takes warehouses too."""
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        pattern = f"{literal_path(self._published.root)}/{{{table.dataset}}}.parquet"
+        pattern = f"{literal_path(self.published.root)}/{{{table.dataset}}}.parquet"
         reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_increment)
         return reader.options(**ANY_FILE_AGE).parquet(pattern)
 

@@ -8,6 +8,7 @@ each table. Publishing the next listing switches all tables at once.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -15,30 +16,24 @@ from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termhouse.sources.files import Files, literal_path
+from termhouse.sources.files import Files
+from termhouse.sources.layout import Layout, scan
 from termhouse.tables import Table
 
-# A table's appended parts of fewer rows than this are merged once there are so many of them.
+# Appended parts of fewer rows than this are merged once a table or partition has so many of them.
 SMALL_PART_ROWS = 1_000_000
 MOST_SMALL_PARTS = 32
+# A table is dealt into buckets of about this size whenever its own have grown to twice that.
+BUCKET_ROWS = 2_000_000
 
-_SHUFFLE_PARTITIONS_PER_BUCKET = 200
 _ADOPTED = "adopted-"
-_SECTIONS = ("parts", "small_parts", "ids", "marks")
+_SECTIONS = ("parts", "small_parts", "bucket_counts", "sizes", "ids", "marks")
 _PUBLISHING = Lock()
 
 
-def scan(spark: SparkSession, table: Table, paths: Iterable[str]) -> DataFrame:
-    """Read Parquet files or folders with the table's declared schema. No paths give an empty table."""
-    if escaped := [literal_path(path) for path in paths]:
-        return spark.read.schema(table.schema).parquet(*escaped)
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
-    return spark.sql(f"SELECT {nulls} WHERE false")
-
-
 class ConcurrentWrite(RuntimeError):
     """Another job changed a table that this one has written too. Nothing was published; run the job again."""
 
@@ -48,23 +43,21 @@ class Warehouse:
 
     Jobs may run side by side, each with a view of its own, as long as they write different tables.
 
-    The large tables are partitioned by year and into ``buckets``, and an update rewrites only the partitions that
-    it touches. The number is fixed when the warehouse is first published. By default it follows the session's
-    shuffle partitions, which are sized for the data as well.
+    The large tables are partitioned by year and into buckets, and an update rewrites only the partitions that it
+    touches. A new table starts with ``buckets`` of them a year, and gets more as it grows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
-        self.spark = spark
-        self._files = Files(spark, root)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1) -> None:
+        self.spark, self._files, self._buckets = spark, Files(spark, root), buckets
         self.root = self._files.qualified(root)
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions")) // _SHUFFLE_PARTITIONS_PER_BUCKET or 1
-        self._listing = {"version": 0, "buckets": buckets}
+        self._listing = {"version": 0}
         self._listing = self._latest_listing()
-        self._in_transaction = False
+        # Within a transaction, what is to be done once it has been published.
+        self.afterwards: list[Callable[[Warehouse], None]] | None = None
 
     def reopened(self) -> Warehouse:
         """A new view, which includes whatever other jobs have published in the meantime."""
-        return Warehouse(self.spark, self.root, self._listing["buckets"])
+        return Warehouse(self.spark, self.root, self._buckets)
 
     @property
     def version(self) -> int:
@@ -74,11 +67,10 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish the block's writes together, or none of them if it fails. Inner blocks join the outer one."""
-        if self._in_transaction:
+        if self.afterwards is not None:
             yield
             return
-        before = deepcopy(self._listing)
-        self._in_transaction = True
+        before, self.afterwards = deepcopy(self._listing), []
         try:
             yield
             if self._listing != before:
@@ -87,7 +79,9 @@ class Warehouse:
             self._listing = before
             raise
         finally:
-            self._in_transaction = False
+            actions, self.afterwards = self.afterwards, None
+        for action in dict.fromkeys(actions):
+            action(self)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """How far a job has got. Marks are published together with the rows that they describe."""
@@ -99,39 +93,34 @@ class Warehouse:
 
     def parts(self, table: Table) -> dict[str, str]:
         """The table's folders by part name: one per append, or one per partition if it has those."""
-        return {part: self._located(path) for part, path in self._listing["parts"].get(table.name, {}).items()}
+        return {part: self.located(path) for part, path in self._listing["parts"].get(table.name, {}).items()}
 
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its parts. Later writes don't change what the DataFrame holds."""
         folders = self.parts(table)
         return scan(self.spark, table, folders.values() if parts is None else [folders[part] for part in parts])
 
-    def read_by_year(self, table: Table) -> DataFrame:
-        """The table with its year column taken from the folder names, so that filters and joins on it skip years."""
-        if not self.parts(table) or not self._is_partitioned(table):
-            return self.read(table)
-        reader = self.spark.read.schema(f"{table.schema}, write string, year int, bucket int")
-        rows = reader.option("basePath", self._located(_folder_of(table))).parquet(
-            *map(literal_path, self.parts(table).values())
-        )
-        return rows.withColumn(table.year, F.col("year")).select(*table.columns)
+    def layout(self, table: Table) -> Layout:
+        buckets, home = self._listing["bucket_counts"].get(table.name), self.located(_folder_of(table))
+        return Layout(self.spark, table, home, self.parts(table), buckets or self._buckets, in_order=bool(buckets))
+
+    def size(self, table: Table) -> int:
+        """The number of counted rows. Every write adds its own change, so only adopted files are ever counted."""
+        if self._listing["sizes"].get(table.name) is None:
+            with self.transaction():
+                self._listing["sizes"][table.name] = self._count(table, self.parts(table))
+        return self._listing["sizes"][table.name]
 
     def last_id(self, table: Table) -> int:
         """The highest id in use. It is noted while writing, so only adopted files have to be looked at."""
         noted, adopted = self._listing["ids"].get(table.name, (0, []))
         if not adopted:
             return noted
-        rows = scan(self.spark, table, map(self._located, adopted))
+        rows = scan(self.spark, table, map(self.located, adopted))
         return max(noted, rows.agg(F.max(table.id_column)).first()[0] or 0)
 
     def parts_for(self, table: Table, rows: DataFrame) -> list[str]:
-        """The parts in which ``rows`` belong: their partitions, or all parts if the table has none."""
-        parts = self.parts(table)
-        if not parts or not self._is_partitioned(table):
-            return list(parts)
-        name = " || '/' || ".join(f"'{column}=' || {value}" for column, value in self._partitioning(table).items())
-        # Here and below, at most one short row per part is collected.
-        return [part for (part,) in rows.selectExpr(name).distinct().collect() if part in parts]
+        return self.layout(table).parts_for(rows)
 
     def parts_holding(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The appended parts that have any of the rows which ``pick`` keeps, and all adopted parts."""
@@ -148,12 +137,13 @@ class Warehouse:
         located = [Files(self.spark, path).qualified(path) for path in paths]
         with self.transaction():
             self._listing["parts"][table.name] = {f"{_ADOPTED}{uuid4().hex}": path for path in located}
+            self._listing["bucket_counts"][table.name] = self._listing["sizes"][table.name] = None
             self._listing["ids"][table.name] = [0, located]
             self._listing["appended"][table.name] = list(located)
 
     def clear(self, table: Table) -> None:
         with self.transaction():
-            self._listing["parts"][table.name] = {}
+            self._listing["parts"][table.name], self._listing["sizes"][table.name] = {}, 0
 
     def append(self, table: Table, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add rows as a new part. Unless the caller names the parts, and so keeps track of them, small ones merge."""
@@ -166,10 +156,21 @@ class Warehouse:
         return stored
 
     def compact(self, table: Table) -> None:
-        """Merge the table's small parts if they are many."""
-        small = [part for part in self._listing["small_parts"].get(table.name, []) if part in self.parts(table)]
-        if len(small) >= MOST_SMALL_PARTS:
-            self.replace(table, small, self.read(table, small).hint("rebalance"))
+        """Merge the small parts of the partitions that have many."""
+        parts, partition_of = self.parts(table), self.layout(table).partition_of
+        small = [part for part in self._listing["small_parts"].get(table.name, []) if part in parts]
+        crowds = Counter(map(partition_of, small))
+        if merging := [part for part in small if crowds[partition_of(part)] >= MOST_SMALL_PARTS]:
+            self.replace(table, merging, self.read(table, merging).hint("rebalance"), uuid4().hex)
+
+    def make_room(self, table: Table, more_per_year: int = 0) -> None:
+        """Rewrite the table with more buckets if it has outgrown its own, or is about to."""
+        layout = self.layout(table)
+        years = len(set(layout.years(layout.folders).values())) or 1
+        if (needed := (self.size(table) // years + more_per_year) // BUCKET_ROWS) >= 2 * layout.buckets:
+            with self.transaction():
+                self._listing["bucket_counts"][table.name] = needed
+                self.overwrite(table, self.read(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         return self.replace(table, self.parts(table), rows)
@@ -185,57 +186,43 @@ class Warehouse:
         kept = self.read(table, parts).join(keys, [name for name in table.key if name in keys.columns], "left_anti")
         return self.replace(table, parts, kept.unionByName(rows, allowMissingColumns=True))
 
-    def replace(self, table: Table, parts: Iterable[str], rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Store ``rows`` in place of ``parts``, and return them as stored. No rows make no part."""
-        folder = f"{_folder_of(table)}/write={uuid4().hex}"
-        count, last_id = self._write(table, rows, self._located(folder))
-        if pattern := "/".join(f"{column}=*" for column in self._partitioning(table)):
-            written = {part: f"{folder}/{part}" for part in self._files.names(self._located(folder), pattern)}
+    def delete(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Remove rows by the table's key, and return what remains in their partitions."""
+        return self.upsert(table, self.read(table, []), keys)
+
+    def replace(
+        self, table: Table, parts: Iterable[str], rows: DataFrame, name: str = "", staying: DataFrame | None = None
+    ) -> DataFrame:
+        """Store ``rows``, and those ``staying``, in place of ``parts``. Returns them as stored; none make no part."""
+        layout, folder, replaced = self.layout(table), f"{_folder_of(table)}/write={uuid4().hex}", set(parts)
+        tally = layout.write(rows, staying, self.located(folder), self.last_id(table) if table.id_column else 0)
+        if pattern := "/".join(f"{column}=*" for column in layout.partitioning):
+            partitions = self._files.names(self.located(folder), pattern)
+            written = {f"{partition}/{name}".rstrip("/"): f"{folder}/{partition}" for partition in partitions}
         else:
-            written = {name or uuid4().hex: folder} if count else {}
-        stored, replaced = self._listing["parts"].get(table.name, {}), set(parts)
+            written = {name or uuid4().hex: folder} if tally["count"] else {}
+        stored = self._listing["parts"].get(table.name, {})
         remaining = {part: folder for part, folder in stored.items() if part not in replaced}
         if clashes := remaining.keys() & written.keys():
             raise ValueError(f"{table.name} already has the parts {sorted(clashes)}")
+        size = self._listing["sizes"].get(table.name) if remaining else 0
+        if size is not None:
+            size += tally["size"] - self._count(table, replaced if remaining else ())
+        small = filter(remaining.__contains__, self._listing["small_parts"].get(table.name, []))
+        are_small = tally["count"] < SMALL_PART_ROWS * len(written)
         with self.transaction():
             self._listing["parts"][table.name] = remaining | written
-            self._listing["ids"][table.name] = [last_id, []]
-            if not pattern and count < SMALL_PART_ROWS:
-                small = self._listing["small_parts"].get(table.name, [])
-                self._listing["small_parts"][table.name] = [*filter(remaining.__contains__, small), *written]
-        return scan(self.spark, table, map(self._located, written.values()))
-
-    def _partitioning(self, table: Table) -> dict[str, str]:
-        """The SQL expression for each of the table's partition columns."""
-        bucket = table.bucket_by and f"pmod(xxhash64({table.bucket_by}), {self._listing['buckets']})"
-        return {column: value for column, value in {"year": table.year, "bucket": bucket}.items() if value}
-
-    def _is_partitioned(self, table: Table) -> bool:
-        """Adopted files are not, until they are first rewritten."""
-        columns = list(self._partitioning(table))
-        return all([level.partition("=")[0] for level in part.split("/")] == columns for part in self.parts(table))
-
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> tuple[int, int]:
-        """Write the rows, and return their number and the table's highest id."""
-        last_id, partitioning = self.last_id(table) if table.id_column else 0, self._partitioning(table)
-        values = {column: column for column in table.columns}
-        if table.id_column and table.id_column not in rows.columns:
-            values[table.id_column] = "NULL"
-        rows = rows.selectExpr(*(f"CAST({values[c]} AS {kind}) AS {c}" for c, kind in table.columns.items()))
-        if partitioning:
-            rows = rows.selectExpr("*", *(f"{value} AS {column}" for column, value in partitioning.items()))
-            rows = rows.hint("rebalance", *partitioning)
-        if table.id_column:
-            # Numbered after the last shuffle, so that a retried task cannot repeat another task's ids.
-            fresh = f"{last_id}L + 1 + monotonically_increasing_id()"
-            rows = rows.withColumn(table.id_column, F.expr(f"coalesce({table.id_column}, {fresh})"))
-        highest = f"greatest(max({table.id_column or 0}), {last_id}L) AS last_id"
-        rows = rows.observe(observation := Observation(), F.expr("count(*) AS count"), F.expr(highest))
-        rows.write.partitionBy(*partitioning).parquet(folder)
-        written = observation.get
-        return written["count"], written["last_id"]
-
-    def _located(self, path: str) -> str:
+            self._listing["small_parts"][table.name] = [*small, *(written if are_small else ())]
+            self._listing["bucket_counts"][table.name], self._listing["sizes"][table.name] = layout.buckets, size
+            self._listing["ids"][table.name] = [tally["last_id"], []]
+            if table.bucket_by:
+                self.make_room(table)
+        return scan(self.spark, table, map(self.located, written.values()))
+
+    def _count(self, table: Table, parts: Iterable[str]) -> int:
+        return self.read(table, parts).where(table.counted).count() if parts else 0
+
+    def located(self, path: str) -> str:
         """The warehouse lists its own folders relative to its root, so that it can be copied or moved."""
         return self.root + path[1:] if path.startswith("./") else path
 
@@ -249,8 +236,7 @@ class Warehouse:
             found = self._files.exists(self._listing_path(version + step))
             version, step = (version + step, 2 * step) if found else (version, step // 2)
         stored = json.loads(self._files.read_text(self._listing_path(version))) if version else {}
-        blank = {"version": 0, "buckets": self._listing["buckets"], **{section: {} for section in _SECTIONS}}
-        return blank | stored | {"appended": {}}
+        return {"version": 0, **{section: {} for section in _SECTIONS}} | stored | {"appended": {}}
 
     def _publish(self, before: dict[str, Any]) -> None:
         """Apply this view's changes since ``before`` to the latest listing, and store that as the next one.
@@ -259,8 +245,6 @@ class Warehouse:
         """
         with _PUBLISHING:
             latest = self._latest_listing()
-            if latest["buckets"] != before["buckets"]:
-                raise ConcurrentWrite("another job has created the warehouse with other buckets")
             for section in _SECTIONS:
                 for name, value in self._listing[section].items():
                     if value != before[section].get(name):

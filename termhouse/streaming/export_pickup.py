@@ -5,33 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from termhouse.plans.bronze_load import load_exports, log_loads
+from termhouse.plans.bronze_load import load_export_folder, log_loads
 from termhouse.plans.warehouse_run import bring_up_to_date
 from termhouse.sources import csv_exports
-from termhouse.sources.folder import Folder
+from termhouse.sources.folder import Folder, each_once
 from termhouse.sources.scratch import Scratch
+from termhouse.sources.table_stream import Feed
 from termhouse.sources.warehouse import Warehouse
 from termhouse.streaming import increments
-from termhouse.tables import LOAD_DECISIONS
 
 
 def pick_up_exports(
     warehouse: Warehouse, folder: Folder, every: str | None = None, to_gold: bool = False
 ) -> StreamingQuery:
-    """Validate and load every file that arrives, in the order of their times and without waiting for its twin.
+    """Validate and load every file that a manifest announces, in the order of delivery and without awaiting its twin.
 
+    The source is Spark's file stream over the folder's manifests, so a trigger without a new one starts no job.
     With ``to_gold``, each increment also updates Silver, Gold and the views, and all layers are published together.
-    The warehouse remembers names and content, so neither a restart nor a renamed copy loads anything twice, and an
-    increment without new files changes nothing.
+    The warehouse remembers names and content, so neither a restart nor a renamed copy loads anything twice.
     """
 
-    def load(current: Warehouse, present: DataFrame, scratch: Scratch) -> None:
-        new = scratch.materialize(present.join(current.read(LOAD_DECISIONS), "source_file", "left_anti"))
-        if not new.isEmpty():
-            load_exports(current, csv_exports.read_exports(folder, scratch, new), in_pairs=False)
-            if to_gold:
-                bring_up_to_date(current)
+    def load(current: Warehouse, announced: DataFrame, scratch: Scratch) -> None:
+        load_export_folder(current, folder, scratch.materialize(each_once(announced)), in_pairs=False)
+        if to_gold:
+            bring_up_to_date(current)
 
     log_loads(warehouse)
-    exports = csv_exports.without_strays(folder.listings(csv_exports.SUBFOLDERS))
-    return increments.start(exports, warehouse, "export_watch", load, every, repeatable=True)
+    return increments.start(Feed(folder.deliveries()), warehouse, "export_deliveries", load, every)
+
+
+def announce_dropped_exports(folder: Folder) -> None:
+    """Write the manifest for exports that were put into the folder without one. This lists the folder."""
+    present = csv_exports.among(folder.files(csv_exports.SUBFOLDERS))
+    with Scratch(folder.spark) as scratch:
+        dropped = scratch.materialize(present.join(folder.announced(), "source_file", "left_anti"))
+        if not dropped.isEmpty():
+            folder.announce(dropped)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,34 +14,48 @@ from termhouse.operators.common import having_keys_in, is_done, union_all
 from termhouse.operators.ordering import with_next_event
 from termhouse.session import concurrently
 from termhouse.sources.scratch import Scratch
+from termhouse.sources.snapshot import Snapshot
+from termhouse.sources.table_stream import follow
 from termhouse.sources.warehouse import Warehouse
 from termhouse.streaming import increments
-from termhouse.tables import DAILY_LOADS, FINISHED_RUNS, TRANSFORMATION_DELAYS, Table
+from termhouse.tables import DAILY_LOADS, FINISHED_RUNS, INGESTION_LOG, TRANSFORMATION_DELAYS, TRANSFORMATION_LOG, Table
 
 _BATCH = ["batch_id", "target_table"]
-
-
-def daily_loads(ingestion_log: DataFrame) -> DataFrame:
-    """Volumes, rejects and failures per UTC day and Bronze table, from the log as a table or as a stream."""
+# What one log entry adds to each sum of its day.
+_TALLIES = {
+    "entries": "1L",
+    "failed_entries": "bigint(status <=> 'failed')",
+    "pending_entries": "bigint(status <=> 'pending')",
+    "rows_inserted": "rows_inserted",
+    "rows_rejected": "rows_rejected",
+}
+
+
+def daily_loads(ingestion_log: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Volumes, rejects and failures per UTC day and Bronze table, added to those of ``earlier`` log entries."""
     midnight = F.timestamp_seconds(F.unix_date(periods.utc_date("started_at")).cast("bigint") * 86_400)
-    return ingestion_log.groupBy(midnight.alias("day_start"), "target_table").agg(
-        F.expr("count(*) AS entries"),
-        F.expr("count_if(status = 'failed') AS failed_entries"),
-        F.expr("count_if(status = 'pending') AS pending_entries"),
-        F.expr("sum(rows_inserted) AS rows_inserted"),
-        F.expr("sum(rows_rejected) AS rows_rejected"),
-        rates.percent("sum(rows_rejected)", "sum(rows_inserted) + sum(rows_rejected)").alias("reject_pct"),
-        F.expr("max(completed_at) AS last_completed"),
+    entries = ingestion_log.withColumn("day_start", midnight).selectExpr(
+        *DAILY_LOADS.key, "completed_at AS last_completed", *(f"{value} AS {name}" for name, value in _TALLIES.items())
+    )
+    sums = (F.sum(name).alias(name) for name in _TALLIES)
+    return (
+        union_all([entries, earlier])
+        .groupBy(*DAILY_LOADS.key)
+        .agg(*sums, F.max("last_completed").alias("last_completed"))
+        .withColumn("reject_pct", rates.percent("rows_rejected", "rows_inserted + rows_rejected"))
     )
 
 
-def monitor_ingestion(warehouse: Warehouse, ingestion_log: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``daily_loads`` stored. Spark's state is two rows a day; only the days that changed are upserted."""
+def monitor_ingestion(
+    warehouse: Warehouse, source: Snapshot | Warehouse | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``daily_loads`` stored, which is two rows a day, from the warehouse's own log or that of another source."""
 
-    def store(warehouse: Warehouse, changed_days: DataFrame, scratch: Scratch) -> None:
-        warehouse.upsert(DAILY_LOADS, scratch.materialize(changed_days))
+    def store(warehouse: Warehouse, entries: DataFrame, _: Scratch) -> None:
+        warehouse.overwrite(DAILY_LOADS, daily_loads(entries, warehouse.read(DAILY_LOADS)))
 
-    return increments.start(daily_loads(ingestion_log), warehouse, "ingestion_monitor", store, every, "update")
+    feed = follow(source or warehouse, [INGESTION_LOG], itemgetter(INGESTION_LOG))
+    return increments.start(feed, warehouse, "ingestion_monitor", store, every)
 
 
 def delays(loads: DataFrame, runs: DataFrame, allowed_hours: int) -> DataFrame:
@@ -51,39 +68,42 @@ def delays(loads: DataFrame, runs: DataFrame, allowed_hours: int) -> DataFrame:
     )
 
 
-def monitor_transformation_delay(
-    warehouse: Warehouse,
-    ingestion_log: DataFrame,
-    transformation_log: DataFrame,
-    allowed_hours: int = 24,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Match the stream of Bronze loads with the stream of Silver runs.
-
-    A load is stored as soon as it is seen, as overdue until a run turns up. An outer stream-stream join would
-    instead hold back the newest loads and drop late entries.
-    """
+def _loads_and_runs(logs: Mapping[Table, DataFrame]) -> DataFrame:
     loads = (
-        ingestion_log.where(is_done())
+        logs[INGESTION_LOG]
+        .where(is_done())
         .where("rows_inserted > 0 AND completed_at IS NOT NULL")
         .selectExpr("id AS log_id", *_BATCH, "completed_at AS loaded_at")
     )
     runs = (
-        transformation_log.where(is_done())
+        logs[TRANSFORMATION_LOG]
+        .where(is_done())
         .where("startswith(target_table, 'silver.')")
         .selectExpr(
             "bronze_batch_id AS batch_id", "replace(target_table, 'silver.', 'bronze.') AS target_table", "started_at"
         )
     )
+    return union_all([loads, runs])
+
+
+def monitor_transformation_delay(
+    warehouse: Warehouse, source: Snapshot | Warehouse | None = None, allowed_hours: int = 24, every: str | None = None
+) -> StreamingQuery:
+    """Match the stream of Bronze loads with the stream of Silver runs.
+
+    A load is stored as soon as it is seen, as overdue until a run turns up. An outer stream-stream join would
+    instead hold back the newest loads and drop late entries.
+    """
 
     def match(warehouse: Warehouse, increment: DataFrame, scratch: Scratch) -> None:
         def stored(table: Table, batches: DataFrame) -> DataFrame:
             return having_keys_in(warehouse.read(table, warehouse.parts_for(table, batches)), batches, _BATCH)
 
         arrived = scratch.materialize(increment)
-        new_loads, new_runs = arrived.where("log_id IS NOT NULL"), arrived.where("log_id IS NULL").select(*runs.columns)
+        new_loads = arrived.where("log_id IS NOT NULL").drop("started_at")
+        new_runs = arrived.where("log_id IS NULL").select(*FINISHED_RUNS.columns)
         reopened = stored(TRANSFORMATION_DELAYS, new_runs)
-        affected = union_all(rows.select(*loads.columns) for rows in (new_loads, reopened))
+        affected = union_all(rows.select(*new_loads.columns) for rows in (new_loads, reopened))
         matched = delays(affected, union_all([stored(FINISHED_RUNS, arrived), new_runs]), allowed_hours)
         concurrently(
             warehouse.spark,
@@ -91,4 +111,5 @@ def monitor_transformation_delay(
             lambda: warehouse.upsert(TRANSFORMATION_DELAYS, matched, affected),
         )
 
-    return increments.start(union_all([loads, runs]), warehouse, "transformation_delay", match, every)
+    feed = follow(source or warehouse, [INGESTION_LOG, TRANSFORMATION_LOG], _loads_and_runs)
+    return increments.start(feed, warehouse, "transformation_delay", match, every)

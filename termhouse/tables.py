@@ -14,8 +14,10 @@ PROGRAM_PERIOD = (*PERIOD, "program_code")
 CLASS = (*PROGRAM_PERIOD, "year_level")
 GROUP = (*CLASS, "gender")
 NATURAL_KEY = (*PROGRAM_PERIOD, "major", "year_level", "gender")
+FACT_SUMS = (*ALL_COUNTS, "silver_rows")
 
 RATE = "decimal(18,2)"
+BUCKET_KEY = "bucket_key"
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,7 +30,10 @@ class Table:
         key: The columns by which an upsert replaces rows.
         id_column: A surrogate key that the warehouse fills in for rows that lack one.
         year: For tables stored by year, the SQL expression that gives a row's year.
-        bucket_by: For tables stored in hash buckets, the column that decides a row's bucket.
+        bucket_by: For tables stored in hash buckets, the SQL expression that decides a row's bucket.
+        clustered: Whether that value is stored too, as ``bucket_key``, and the buckets are declared to Spark.
+        counted: The SQL condition for the rows that make up the table's size.
+        bookkeeping: Sums and counts that are stored only so that changes can be added to them.
         dataset: The table's name in a snapshot folder.
     """
 
@@ -38,6 +43,9 @@ class Table:
     id_column: str | None = None
     year: str | None = None
     bucket_by: str | None = None
+    clustered: bool = False
+    counted: str = "true"
+    bookkeeping: tuple[str, ...] = ()
     dataset: str | None = None
 
     @property
@@ -68,7 +76,12 @@ def _bronze(name: str, dataset: str, counts: tuple[str, ...]) -> Table:
         "is_deleted": "boolean",
         "deleted_at": "timestamp",
     }
-    return Table(name, columns, id_column="id", dataset=dataset)
+    return Table(name, columns, id_column="id", counted="NOT is_deleted", dataset=dataset)
+
+
+def _withdrawals(bronze: Table) -> Table:
+    """Every row that was flagged as deleted, once more. Silver and the live tables follow these retractions."""
+    return Table(f"{bronze.name}_withdrawals", {"withdrawal_id": "bigint", **bronze.columns}, id_column="withdrawal_id")
 
 
 WORKBOOKS = Table(
@@ -98,6 +111,16 @@ WORKBOOK_FILES = Table(
 
 BRONZE_ENROLLMENT = _bronze("bronze.enrollment_flow", "bronze_enrollment", ENROLLMENT_COUNTS)
 BRONZE_OUTCOMES = _bronze("bronze.student_outcomes", "bronze_outcomes", OUTCOME_COUNTS)
+ENROLLMENT_WITHDRAWALS = _withdrawals(BRONZE_ENROLLMENT)
+OUTCOME_WITHDRAWALS = _withdrawals(BRONZE_OUTCOMES)
+CONTENT_VERDICTS = Table(
+    "bronze.content_verdicts",
+    {
+        **_of("string", "file_hash", "sheet_name", "rules", "errors"),
+        "header": "array<string>",
+        **_of("bigint", "row_count", "rows_rejected", "first_row_no", "last_row_no"),
+    },
+)
 REJECTED_ROWS = Table("bronze.rejected_rows", {**SHEET_ROWS.columns, "row_no": "bigint"})
 LOAD_DECISIONS = Table(
     "bronze.load_decisions",
@@ -145,6 +168,11 @@ _NATURAL_KEY_COLUMNS = {
     "gender": "string",
 }
 _FIRST_YEAR = "coalesce(try_cast(left(academic_year, 4) AS int), 0)"
+# The natural key as one value. The byte between its parts never occurs in UTF-8.
+_KEY_BYTES = """binary(concat_ws(
+    string(X'FF'), program_code, academic_year, semester, year_level, coalesce(gender, 'Not Specified'),
+    coalesce(major, '')
+))"""
 
 
 def _silver(name: str, dataset: str, measures: dict[str, str]) -> Table:
@@ -157,21 +185,26 @@ def _silver(name: str, dataset: str, measures: dict[str, str]) -> Table:
         "transformed_at": "timestamp",
         "merge_action": "string",
     }
-    return Table(name, columns, NATURAL_KEY, "id", year=_FIRST_YEAR, bucket_by="program_code", dataset=dataset)
+    return Table(name, columns, NATURAL_KEY, "id", _FIRST_YEAR, _KEY_BYTES, clustered=True, dataset=dataset)
 
 
-def _live(name: str, counts: tuple[str, ...]) -> Table:
-    """A stream's state: the winning Bronze row of each key. Read it with ``live_silver.current_rows``."""
+def _reports(name: str, counts: tuple[str, ...]) -> Table:
+    """An index from the natural key to every clean Bronze row that reports it, standardized."""
     columns = {
         **_NATURAL_KEY_COLUMNS,
-        "college": "string",
+        **_of("string", "program_name", "college"),
         **_of("int", *counts),
         "id": "bigint",
         "batch_id": "string",
         "ingested_at": "timestamp",
-        "rows_seen": "bigint",
     }
-    return Table(name, columns, NATURAL_KEY, year=_FIRST_YEAR, bucket_by="program_code")
+    return Table(name, columns, ("id",), year=_FIRST_YEAR, bucket_by=_KEY_BYTES)
+
+
+def _live(name: str, reports: Table) -> Table:
+    """A stream's state: the winning report of each key. Read it with ``live_silver.current_rows``."""
+    columns = {column: kind for column, kind in reports.columns.items() if column != "program_name"}
+    return Table(name, columns | {"rows_seen": "bigint"}, NATURAL_KEY, year=_FIRST_YEAR, bucket_by="program_code")
 
 
 def _quarantine(name: str) -> Table:
@@ -190,9 +223,21 @@ SILVER_ENROLLMENT = _silver(
     "silver.enrollment_flow", "silver_enrollment", {**_of("int", *ENROLLMENT_COUNTS), "acceptance_rate": RATE}
 )
 SILVER_OUTCOMES = _silver("silver.student_outcomes", "silver_outcomes", _of("int", *OUTCOME_COUNTS))
+ENROLLMENT_REPORTS = _reports("silver.enrollment_flow_reports", ENROLLMENT_COUNTS)
+OUTCOME_REPORTS = _reports("silver.student_outcomes_reports", OUTCOME_COUNTS)
 QUARANTINE = _quarantine("silver.quarantine")
-LIVE_ENROLLMENT = _live("silver.live_enrollment_flow", ENROLLMENT_COUNTS)
-LIVE_OUTCOMES = _live("silver.live_student_outcomes", OUTCOME_COUNTS)
+PENDING_CHANGES = Table(
+    "silver.pending_changes",
+    {
+        "bronze_batch_id": "string",
+        **{column: _NATURAL_KEY_COLUMNS[column] for column in GROUP},
+        **_of("bigint", "rows_applied", *FACT_SUMS),
+    },
+)
+LIVE_ENROLLMENT_REPORTS = _reports("silver.live_enrollment_flow_reports", ENROLLMENT_COUNTS)
+LIVE_OUTCOME_REPORTS = _reports("silver.live_student_outcomes_reports", OUTCOME_COUNTS)
+LIVE_ENROLLMENT = _live("silver.live_enrollment_flow", LIVE_ENROLLMENT_REPORTS)
+LIVE_OUTCOMES = _live("silver.live_student_outcomes", LIVE_OUTCOME_REPORTS)
 LIVE_ENROLLMENT_CHANGES = Table("silver.live_enrollment_flow_changes", LIVE_ENROLLMENT.columns)
 LIVE_OUTCOME_CHANGES = Table("silver.live_student_outcomes_changes", LIVE_OUTCOMES.columns)
 LIVE_QUARANTINE = _quarantine("silver.live_quarantine")
@@ -222,6 +267,9 @@ PROGRAMS = Table(
     id_column="id",
     dataset="programs",
 )
+PROGRAM_ALIASES = Table(
+    "silver.program_aliases", _of("string", "alias_code", "target_code", "resolved_code", "alias_status", "refusal")
+)
 COHORT_CENSUS = Table(
     "silver.cohort_census",
     {
@@ -294,7 +342,7 @@ FACT_METRICS = Table(
         **_of("bigint", "time_id", "program_id"),
         "year_level_id": "int",
         "gender": "string",
-        **_of("bigint", *ALL_COUNTS),
+        **_of("bigint", *FACT_SUMS),
         **_of(RATE, "acceptance_rate", "dropout_rate", "graduation_rate", "retention_rate"),
         "net_shifter_balance": "bigint",
         "acceptance_over_100": "boolean",
@@ -304,6 +352,7 @@ FACT_METRICS = Table(
     key=("time_id", "program_id", "year_level_id", "gender"),
     year="year_start",
     bucket_by="program_id",
+    bookkeeping=("silver_rows",),
 )
 PROGRAM_PERFORMANCE = Table(
     "gold.agg_program_performance",
@@ -320,18 +369,32 @@ PROGRAM_PERFORMANCE = Table(
     year="year_start",
     bucket_by="program_id",
 )
+_RATE_TALLIES = ("dropout_rate_sum", "dropout_rate_count", "graduation_rate_sum", "graduation_rate_count")
 COLLEGE_SUMMARY = Table(
     "gold.agg_college_summary",
     {
         "college": "string",
         **_of("bigint", "time_id", "total_enrolled", "total_graduates", "total_dropouts", "program_count"),
         **_of(RATE, "avg_dropout_rate", "avg_graduation_rate"),
+        **_of("bigint", *_RATE_TALLIES),
         "year_start": "int",
         "refreshed_at": "timestamp",
     },
     key=("college", "time_id"),
     year="year_start",
     bucket_by="college",
+    bookkeeping=_RATE_TALLIES,
+)
+MEASURE_TABLES = (FACT_METRICS, PROGRAM_PERFORMANCE, COLLEGE_SUMMARY)
+GOLD_TABLES = (DIM_TIME, DIM_PROGRAM, DIM_YEAR_LEVEL, *MEASURE_TABLES)
+COLLEGE_CHANGES = Table(
+    "gold.college_changes",
+    {
+        **_of("string", "bronze_batch_id", "college", "academic_year"),
+        "semester": "int",
+        **_of("bigint", "rows_applied", "enrolled_change", "graduates_change", "dropouts_change"),
+        "refreshed_at": "timestamp",
+    },
 )
 LIVE_PROGRAM_TOTALS = Table(
     "gold.live_program_totals",

@@ -40,9 +40,12 @@ class Sheet:
     counts: tuple[str, ...]
     required: tuple[str, ...]
     bronze: Table
+    withdrawals: Table
     silver: Table
+    reports: Table
     live: Table
     live_changes: Table
+    live_reports: Table
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -55,9 +58,12 @@ ENROLLMENT = Sheet(
     counts=tables.ENROLLMENT_COUNTS,
     required=(*REQUIRED_TEXT, "total_enrolled"),
     bronze=tables.BRONZE_ENROLLMENT,
+    withdrawals=tables.ENROLLMENT_WITHDRAWALS,
     silver=tables.SILVER_ENROLLMENT,
+    reports=tables.ENROLLMENT_REPORTS,
     live=tables.LIVE_ENROLLMENT,
     live_changes=tables.LIVE_ENROLLMENT_CHANGES,
+    live_reports=tables.LIVE_ENROLLMENT_REPORTS,
 )
 OUTCOMES = Sheet(
     name="Student_Outcomes",
@@ -65,8 +71,11 @@ OUTCOMES = Sheet(
     counts=tables.OUTCOME_COUNTS,
     required=REQUIRED_TEXT,
     bronze=tables.BRONZE_OUTCOMES,
+    withdrawals=tables.OUTCOME_WITHDRAWALS,
     silver=tables.SILVER_OUTCOMES,
+    reports=tables.OUTCOME_REPORTS,
     live=tables.LIVE_OUTCOMES,
     live_changes=tables.LIVE_OUTCOME_CHANGES,
+    live_reports=tables.LIVE_OUTCOME_REPORTS,
 )
 SHEETS = (ENROLLMENT, OUTCOMES)

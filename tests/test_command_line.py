@@ -14,6 +14,7 @@ from termhouse.sources.warehouse import Warehouse
 from termhouse.streaming.live_silver import current_rows
 from termhouse.tables import DAILY_LOADS, INGESTION_LOG, LIVE_PROGRAM_TOTALS, PROGRAMS, RUN_LOG, TRANSFORMATION_DELAYS
 from termhouse.template import ENROLLMENT
+from tests.layers import arrive
 from tests.submissions import deliver, inbox_of, sheet_lines, upload
 from tests.support import NOON, rows_of, write_snapshot
 
@@ -109,6 +110,23 @@ def test_a_delivered_export_reaches_gold_the_live_tables_and_the_monitors(spark,
         assert rows_of(now.read(TRANSFORMATION_DELAYS), "overdue") == [(False,)] * number
 
 
+def test_aliases_single_rows_and_published_views(spark, command, warehouse, tmp_path):
+    arrive(warehouse, 1, {"id": 1, "total_enrolled": 40}, {"id": 2, "program_course": "BS SC", "total_enrolled": 41})
+    command("run", warehouse.root)
+    assert ("cli_gold.v_program_kpis",) in rows_of(command("publish", warehouse.root, "cli_gold"))
+    (tmp_path / "aliases.csv").write_text("alias_code,target_code\nBSSC,BSCS\nAB,BA\n")
+    assert rows_of(command("aliases", warehouse.root, tmp_path / "aliases.csv"), "alias_code", "refusal") == [
+        ("AB", "unknown_program"),
+        ("BSSC", None),
+    ]
+    (tmp_path / "rows.csv").write_text("target_table,id\nbronze.enrollment_flow,2\n")
+    command("withdraw", warehouse.root, "--rows", tmp_path / "rows.csv")
+    changes = command("changes", warehouse.root)
+    assert rows_of(changes, "bronze_batch_id", "enrolled_change") == [(None, -40), ("b1", -1)]
+    shown = spark.newSession().table("cli_gold.v_program_kpis")
+    assert rows_of(shown, "program_code", "total_enrolled") == [("BSCS", 40)]
+
+
 def test_a_restart_closes_a_killed_run_and_finishes_its_work(spark, warehouse):
     class KilledBeforeLogging(Warehouse):
         def append(self, table, rows, part=None):

@@ -5,16 +5,21 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+import re
+import tracemalloc
 from pathlib import Path
 from random import Random
 
+import pytest
+from pyarrow.fs import LocalFileSystem
+
 from termhouse.sources import csv_exports, reports
-from termhouse.sources.folder import Folder
+from termhouse.sources.folder import Folder, entries
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.workbooks import read_workbooks
 from tests.odd_tables import BYTE_ORDER_MARK, COLLEGES
 from tests.submissions import write_xlsx
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import NOON, assert_same_rows, frame, rows_of
 
 
 def without_empty_tail(cells: list[str]) -> list[str]:
@@ -70,6 +75,74 @@ def test_the_size_of_a_file_never_changes_its_rows(spark, tmp_path):
     assert_same_rows(rows_of(rows, "row_no", "cells[0]"), expected * 2)
 
 
+@pytest.mark.parametrize("piece_bytes", [5, 1 << 20])
+def test_any_bytes_are_read_as_pythons_strict_reader_reads_them(spark, tmp_path, piece_bytes):
+    random, expected_rows, expected_files = Random(piece_bytes), [], []
+    bits = ["a", "é", "header", " ", "\t", "\0", "\\", "#", BYTE_ORDER_MARK, ",", "\n", "\r", "\r\n", '"', '"']
+
+    def cell() -> str:
+        text = "".join(random.choices(bits, k=random.randint(0, 4)))
+        quoted, bare = '"' + text.replace('"', '""') + '"', re.sub("[,\r\n]", "", text).lstrip('"')
+        return random.choices([quoted, bare, text, "," * 40], [12, 12, 1, 1])[0]
+
+    (tmp_path / "enrollment_flow").mkdir()
+    for name in (f"enrollment_flow/{number}.csv" for number in range(300)):
+        text = "".join(cell() + random.choice([",", ",", "\n", "\r\n", "\r"]) for _ in range(7)) + cell()
+        (tmp_path / name).write_bytes(text.encode())
+        try:
+            header, *records = csv.reader(io.StringIO(text.removeprefix(BYTE_ORDER_MARK), newline=""), strict=True)
+        except csv.Error:
+            expected_files.append((name, "unreadable", None))
+        else:
+            expected_files.append((name, None, without_empty_tail([cell.strip() for cell in header])))
+            expected_rows += [(name, n, without_empty_tail(row)) for n, row in enumerate(filter(any, records), 1)]
+
+    files, rows = csv_exports.read_exports(Folder(spark, str(tmp_path)), Scratch(spark), piece_bytes=piece_bytes)
+    for found, expected in (
+        (rows_of(files, "source_file", "file_error", "header"), expected_files),
+        (rows_of(rows, "source_file", "row_no", "cells"), expected_rows),
+    ):
+        assert_same_rows([(*key, without_empty_tail(cells)) for *key, cells in found], expected)
+
+
+def test_neither_a_huge_cell_nor_a_very_wide_row_loses_anything(spark, tmp_path):
+    (tmp_path / "student_outcomes").mkdir()
+    (tmp_path / "student_outcomes/long.csv").write_text(f'note,n\n"{"x" * 2**26}\n!",1\nshort,2\n')
+    (tmp_path / "student_outcomes/wide.csv").write_text("note,n\n" + "," * 999 + "last\n")
+    rows = csv_exports.read_exports(Folder(spark, str(tmp_path)), Scratch(spark)).rows
+    assert rows_of(rows, "row_no", "length(cells[0])", "cells[1]", "array_position(cells, 'last')") == [
+        (1, 0, "", 1000),
+        (1, 2**26 + 2, "1", 0),
+        (2, 5, "2", 0),
+    ]
+
+
+def test_records_are_parsed_by_sparks_own_reader(spark, tmp_path, capsys):
+    (tmp_path / "16").mkdir()
+    csv_exports.landed_records(spark, str(tmp_path), [16]).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan csv" in plan and not re.search("Python|Arrow|Exchange", plan)
+
+
+def test_a_large_folder_is_listed_in_constant_memory(tmp_path):
+    for number in range(5000):
+        (tmp_path / f"_{number:0100}: .csv").touch()
+    tracemalloc.start()
+    count = sum(1 for _ in entries(LocalFileSystem(), str(tmp_path)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 5000 and peak < 50_000
+
+
+def test_manifests_can_stand_in_for_the_listing(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path), announced_only=True)
+    (tmp_path / "unannounced.xlsx").touch()
+    assert folder.files().isEmpty()
+    names = ["_a: b.xlsx", "_a: b.xlsx", "done/c.xlsx", "../outside.xlsx"]
+    folder.announce(frame(spark, "source_file string, delivered_at timestamp", [(name, NOON) for name in names]))
+    assert rows_of(folder.files()) == [("_a: b.xlsx", NOON)]
+
+
 def test_workbook_files_give_text_cells_and_broken_ones_are_set_aside(spark, tmp_path):
     parts = {
         "sharedStrings": "<si><t>Name</t></si><si><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>hint</t></rPh></si>",

@@ -10,7 +10,15 @@ from termhouse.plans import gold_build
 from termhouse.queries import gold_sql
 from termhouse.queries.gold import by_natural_key
 from termhouse.sources.snapshot import Snapshot
-from termhouse.tables import COLLEGE_SUMMARY, DIM_PROGRAM, DIM_TIME, FACT_METRICS, PROGRAM_PERFORMANCE, PROGRAMS
+from termhouse.tables import (
+    COLLEGE_SUMMARY,
+    DIM_PROGRAM,
+    DIM_TIME,
+    FACT_METRICS,
+    MEASURE_TABLES,
+    PROGRAM_PERFORMANCE,
+    PROGRAMS,
+)
 from tests.support import assert_matches_sql, frame, rows_of
 
 
@@ -41,14 +49,14 @@ def test_a_refresh_takes_in_late_rows_and_newly_known_keys_once(spark, warehouse
     gold_build.refresh_gold(warehouse, everything).raise_if_failed()
     assert_complete(warehouse, odd_folder)
     assert all(before[table] < set(rows_of(warehouse.read(table), *columns)) for table, columns in ids.items())
-    for table in gold_build.MEASURE_TABLES:
+    for table in MEASURE_TABLES:
         assert warehouse.read(table).select("refreshed_at").distinct().count() == 2
     view = spark.sql("SELECT * EXCEPT (refreshed_at) FROM v_program_kpis")
     assert_matches_sql(view, gold_sql.VIEW_PROGRAM_KPIS, odd_folder)
 
-    parts = [warehouse.parts(table) for table in gold_build.MEASURE_TABLES]
+    parts = [warehouse.parts(table) for table in MEASURE_TABLES]
     gold_build.refresh_gold(warehouse, everything).raise_if_failed()
-    assert [warehouse.parts(table) for table in gold_build.MEASURE_TABLES] == parts
+    assert [warehouse.parts(table) for table in MEASURE_TABLES] == parts
 
 
 @pytest.mark.parametrize("change", ["college", "calendar"])

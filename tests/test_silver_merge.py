@@ -4,37 +4,29 @@ from __future__ import annotations
 
 import pytest
 
-from termhouse.plans.gold_build import MEASURE_TABLES
 from termhouse.plans.silver_merge import merge_silver
 from termhouse.plans.warehouse_run import bring_up_to_date, withdraw
 from termhouse.sources.warehouse import Warehouse
 from termhouse.tables import (
     ACADEMIC_PERIODS,
-    BRONZE_ENROLLMENT,
+    MEASURE_TABLES,
     PROGRAMS,
     QUARANTINE,
     SILVER_ENROLLMENT,
     TRANSFORMATION_LOG,
 )
-from tests.submissions import USUAL
-from tests.support import frame, minutes, rows_of
+from tests.layers import arrive
+from tests.support import frame, rows_of
 
 
 class StopsAfterSilver(Warehouse):
-    def replace(self, table, parts, rows, name=None):
-        stored = super().replace(table, parts, rows, name)
+    def replace(self, table, *arguments, **options):
+        stored = super().replace(table, *arguments, **options)
         if table is SILVER_ENROLLMENT:
             raise KeyboardInterrupt
         return stored
 
 
-def arrive(warehouse: Warehouse, batch: int, *rows: dict) -> None:
-    lineage = {"source_file": "a.xlsx", "batch_id": f"b{batch}", "ingested_at": minutes(batch), "is_deleted": False}
-    warehouse.append(
-        BRONZE_ENROLLMENT, frame(warehouse.spark, BRONZE_ENROLLMENT, [USUAL | lineage | row for row in rows])
-    )
-
-
 def test_batches_merge_once_even_across_a_stop(spark, warehouse):
     arrive(warehouse, 1, {"total_enrolled": 10}, {"academic_year": "2020-21"}, {"semester": " Fall ", "applicants": -1})
     merge_silver(warehouse)

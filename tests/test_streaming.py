@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import nullcontext
 from pathlib import Path
 
@@ -11,14 +12,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from termhouse.operators import ledger
+from termhouse.plans.warehouse_run import withdraw
 from termhouse.queries import cleaning_sql, streams_sql
 from termhouse.sources.files import Files
-from termhouse.sources.folder import Folder
+from termhouse.sources.folder import MANIFESTS, Folder
 from termhouse.sources.snapshot import Snapshot
-from termhouse.sources.table_stream import appended_rows
 from termhouse.sources.warehouse import Warehouse
 from termhouse.streaming import monitors
-from termhouse.streaming.export_pickup import pick_up_exports
+from termhouse.streaming.export_pickup import announce_dropped_exports, pick_up_exports
 from termhouse.streaming.live_silver import current_rows, follow_bronze
 from termhouse.tables import (
     BRONZE_ENROLLMENT,
@@ -31,18 +32,25 @@ from termhouse.tables import (
     TRANSFORMATION_LOG,
 )
 from termhouse.template import ENROLLMENT, OUTCOMES, SHEETS
+from tests.event_log import measured
+from tests.layers import arrive, as_snapshot
 from tests.submissions import deliver, sheet_lines
 from tests.support import NOON, assert_matches_sql, frame, rows_of
 
 WAVES = 4
 
 
+def publish_and_stop(files: Files, path: str, content: bytes, publish=Files.publish) -> None:
+    publish(files, path, content)
+    raise OSError("stopped")
+
+
 def start_all(spark, warehouse: Warehouse, arrivals: Path) -> list[StreamingQuery]:
-    stream = Snapshot(spark, str(arrivals)).stream
+    source = Snapshot(spark, str(arrivals))
     return [
-        follow_bronze(warehouse, {sheet: stream(sheet.bronze) for sheet in SHEETS}, fold_every=2),
-        monitors.monitor_ingestion(warehouse, stream(INGESTION_LOG)),
-        monitors.monitor_transformation_delay(warehouse, stream(INGESTION_LOG), stream(TRANSFORMATION_LOG)),
+        follow_bronze(warehouse, source, fold_every=2),
+        monitors.monitor_ingestion(warehouse, source),
+        monitors.monitor_transformation_delay(warehouse, source),
     ]
 
 
@@ -54,12 +62,6 @@ def fed(spark, odd_folder, tmp_path_factory) -> Warehouse:
     """
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("live")), buckets=2)
     arrivals = tmp_path_factory.mktemp("arrivals")
-    publish = Files.publish
-
-    def publish_and_stop(files: Files, path: str, content: bytes) -> None:
-        publish(files, path, content)
-        raise OSError("stopped")
-
     for wave in range(WAVES):
         for table in (BRONZE_ENROLLMENT, BRONZE_OUTCOMES, INGESTION_LOG, TRANSFORMATION_LOG):
             name = f"{table.dataset}.parquet"
@@ -100,7 +102,8 @@ def test_export_pickup_loads_each_content_once(spark, warehouse, tmp_path):
     inbox = tmp_path / "exports"
 
     def restart() -> Warehouse:
-        pick_up_exports(warehouse.reopened(), Folder(spark, str(inbox))).awaitTermination()
+        announce_dropped_exports(folder := Folder(spark, str(inbox)))
+        pick_up_exports(warehouse.reopened(), folder).awaitTermination()
         return warehouse.reopened()
 
     lines = sheet_lines(ENROLLMENT, {}, {"applicants": "3000000000"})
@@ -119,12 +122,67 @@ def test_export_pickup_loads_each_content_once(spark, warehouse, tmp_path):
     assert restart().version == loaded.version
 
 
+def test_manifests_give_the_order_and_an_idle_trigger_starts_no_job(spark, warehouse, tmp_path):
+    inbox = tmp_path / "exports"
+    for stem, enrolled in (("a correction", "40"), ("report", "400"), ("unannounced", "4")):
+        deliver(inbox, ENROLLMENT, stem, sheet_lines(ENROLLMENT, {"total_enrolled": enrolled}))
+    times = {"a correction": "2026-03-02T09:00:00Z", "report": "2026-03-02T12:00:00+08:00", "never sent": None}
+    lines = ({"source_file": f"enrollment_flow/{stem}.csv", "delivered_at": time} for stem, time in times.items())
+    (inbox / MANIFESTS).mkdir()
+    (inbox / MANIFESTS / "north.json").write_text("\n".join([*map(json.dumps, lines), "not a line of a manifest"]))
+
+    pick_up_exports(warehouse, Folder(spark, str(inbox))).awaitTermination()
+    loaded = warehouse.reopened()
+    assert [row.total_enrolled for row in loaded.read(BRONZE_ENROLLMENT).orderBy("id").collect()] == [400, 40]
+    assert rows_of(loaded.read(INGESTION_LOG).where("status = 'failed'"), "source_file", "error_message") == [
+        ("enrollment_flow/never sent.csv", "Enrollment_Flow: unreadable")
+    ]
+    with measured(spark, tmp_path) as idle:
+        pick_up_exports(loaded, Folder(spark, str(inbox))).awaitTermination()
+    assert idle["jobs"] == 0
+
+
+def test_withdrawals_reach_the_live_tables_once_even_across_a_stop(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "live"), buckets=2)
+
+    def load(batch: int, *rows: dict) -> None:
+        for sheet in SHEETS:
+            arrive(warehouse, batch, *(dict.fromkeys(sheet.counts, batch) | row for row in rows), sheet=sheet)
+
+    def assert_as_in_batch() -> None:
+        follow_bronze(warehouse).awaitTermination()
+        live, folder = warehouse.reopened(), as_snapshot(warehouse, tmp_path)
+        outcomes = current_rows(live, OUTCOMES).drop("college", "bronze_id")
+        quarantined = live.read(LIVE_QUARANTINE).select("source_table", "id", "batch_id", "source_file", "reasons")
+        assert_matches_sql(outcomes, streams_sql.STREAM_SILVER_UPSERT, folder)
+        assert_matches_sql(quarantined, cleaning_sql.SILVER_QUARANTINE, folder)
+        assert_matches_sql(live.read(LIVE_PROGRAM_TOTALS), streams_sql.STREAM_PROGRAM_TOTALS, folder)
+
+    load(1, {}, {"total_enrolled": 10}, {"semester": "fall"})
+    follow_bronze(warehouse).awaitTermination()
+    load(2, {}, {"program_course": "AB"}, {"semester": "spring"})
+    assert_as_in_batch()
+
+    # The third batch arrives in the same increment as its withdrawal, and that increment is delivered twice.
+    load(3, {}, {"major": "x"})
+    withdraw(warehouse, frame(spark, "batch_id string", [("b2",), ("b3",)]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Files, "publish", publish_and_stop)
+        follow_bronze(warehouse).awaitTermination()
+    assert_as_in_batch()
+    assert rows_of(warehouse.reopened().read(LIVE_PROGRAM_TOTALS), "program_code", "total_enrolled") == [("BSCS", 10)]
+
+    row = warehouse.read(BRONZE_ENROLLMENT).where("total_enrolled = 10")
+    withdraw(warehouse, rows=row.selectExpr(f"'{BRONZE_ENROLLMENT.name}' AS target_table", "id"))
+    assert_as_in_batch()
+    assert rows_of(current_rows(warehouse.reopened(), ENROLLMENT), "total_enrolled", "rows_seen") == [(1, 1)]
+
+
 def test_an_increment_of_the_delay_monitor_reads_only_its_buckets(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path), buckets=4)
 
     def catch_up() -> None:
-        logs = (appended_rows(warehouse, table) for table in (INGESTION_LOG, TRANSFORMATION_LOG))
-        monitors.monitor_transformation_delay(warehouse, *logs).awaitTermination()
+        monitors.monitor_transformation_delay(warehouse).awaitTermination()
 
     done = {"status": "success", "rows_inserted": 1, "started_at": NOON, "completed_at": NOON}
     loads = [done | {"batch_id": f"b{n}", "target_table": ENROLLMENT.bronze.name} for n in range(30)]

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from termhouse.sources.scratch import Scratch, scratch_folder
-from termhouse.sources.table_stream import appended_rows
+from termhouse.sources.table_stream import follow
 from termhouse.sources.warehouse import ConcurrentWrite, Warehouse
 from termhouse.tables import Table
 from tests.support import frame, rows_of
@@ -80,8 +80,8 @@ def test_empty_appends_add_no_part_and_small_parts_are_merged(spark, warehouse,
         assert len(warehouse.parts(NOTES)) <= 3
     assert "".join(row.note for row in warehouse.reopened().read(NOTES).orderBy("id").collect()) == "abcdefgh"
 
-    streamed = []
-    writer = appended_rows(warehouse, NOTES).writeStream.foreachBatch(lambda rows, _: streamed.extend(rows_of(rows)))
+    streamed, feed = [], follow(warehouse, [NOTES], lambda new: new[NOTES])
+    writer = feed.stream.writeStream.foreachBatch(lambda arrived, _: streamed.extend(rows_of(feed.rows_of(arrived))))
     writer.trigger(availableNow=True).start().awaitTermination()
     assert streamed == rows_of(warehouse.read(NOTES)), "a stream sees each row once, however often it is rewritten"
 
