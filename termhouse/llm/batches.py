@@ -25,11 +25,13 @@ def text_of(column: str) -> Column:
 
 
 def document_key() -> Column:
-    """Tells documents apart even where ids are null or used twice. Only rows that repeat each other share a key.
+    """Tells documents apart even where ids are null or used twice. Only rows that repeat each other share a key."""
+    return F.struct("doc_id", short_digest(F.col("text")).alias("text_digest"))
 
-    The hash is nullable, as it is once stored. Otherwise a join would cast the key, and lose its partitioning.
-    """
-    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.hash("text")).alias("text_hash"))
+
+def short_digest(content: Column) -> Column:
+    """The first 128 bits of the SHA-256."""
+    return F.unhex(F.left(F.sha2(content, 256), F.lit(32)))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

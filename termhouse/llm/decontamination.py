@@ -47,24 +47,28 @@ def find_contamination(
     ``item_ids`` and ``contaminated``: at least one word and ``min_percent`` of all are hit.
 
     Each row is judged by its own text, also if it is repeated or its id is null or shared. A null text has no
-    words. Items that share an id are listed once; one with a null id hits without being listed. Either table may
-    be empty, and other columns are ignored.
+    words, and a very long one is searched to its end. Items that share an id are listed once; one with a null id hits
+    without being listed. Either table may be empty, and other columns are ignored.
     """
-    found = _judge(docs, benchmark, window, gram, min_percent)
-    return found.select("key.doc_id", "n_words", "hit_spans", "n_hit", "item_ids", "contaminated")
+    with Scratch(docs.sparkSession) as scratch:
+        found = _judge(docs, benchmark, window, gram, min_percent, scratch)
+        return materialize(found.select("key.doc_id", "n_words", "hit_spans", "n_hit", "item_ids", "contaminated"))
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, gram: int = 8, min_percent: int = 5
 ) -> DataFrame:
     """The rows that ``find_contamination`` doesn't call contaminated, with all their columns."""
-    contaminated = materialize(_judge(docs, benchmark, window, gram, min_percent).where("contaminated").select("key"))
+    with Scratch(docs.sparkSession) as scratch:
+        found = _judge(docs, benchmark, window, gram, min_percent, scratch)
+        contaminated = materialize(found.where("contaminated").select("key").distinct())
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     return rows.join(contaminated, "key", "left_anti").select("row.*")
 
 
-def _judge(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, min_percent: int) -> DataFrame:
-    scratch = Scratch(docs.sparkSession)
+def _judge(
+    docs: DataFrame, benchmark: DataFrame, window: int, gram: int, min_percent: int, scratch: Scratch
+) -> DataFrame:
     items = scratch.materialize(_mark_items(benchmark, window, gram))
     scanned = scratch.materialize(_mark_documents(docs, items, gram))
     hits = having_keys_in(scanned.select("key", F.inline("marks")), items, ["fingerprint", "width"])

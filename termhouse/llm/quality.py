@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termhouse.llm.batches import map_texts, record_batch, slices, text_of
-from termhouse.llm.texts import ASCII_SPACE, RollingHash, Sequences, among, characters, mix, ranges, split
+from termhouse.llm.texts import ASCII_SPACE, Pieces, RollingHash, Sequences, among, characters, mix, ranges, split
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.shipping import ship_package
 
@@ -72,15 +72,16 @@ def assess_quality(docs: DataFrame, model: QualityModel, limits: Limits = Limits
     - ``base_failed``: too few words or too many repeated ones;
     - ``probability`` that the text is good, and ``kept``: not failed, and probable enough.
 
-    Each row is judged by itself, whatever its other columns hold, and nothing is shuffled. A null text has no
-    words and fails, an empty table stays empty, and existing columns of these names are replaced.
+    Each row is judged by itself, repeated or not and whatever its other columns hold, and nothing is shuffled. A null
+    text has no words and fails. A very long one is read whole, in some fifty bytes of memory for each of its own. An
+    empty table stays empty, and existing columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def assess(column: pa.Array) -> list:
         texts = Sequences.of_bytes(column)
-        words, points = _words_and_characters(texts)
-        repeats, probability = _repeated_words(words), shared.value.probabilities(words, points)
+        words, points, repeats = _read(texts)
+        probability = shared.value.probabilities(words, points)
         failed = limits.base_failed(words.lengths, repeats)
         return [
             words.lengths,
@@ -146,8 +147,10 @@ def _calibration(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def _words_and_characters(texts: Sequences) -> tuple[Sequences, Sequences]:
-    return split(texts, ~among(texts.values, ASCII_SPACE)).hashes(), characters(texts)[0]
+def _read(texts: Sequences) -> tuple[Sequences, Sequences, np.ndarray]:
+    """The hashes of the words, the code points, and each text's number of repeated words."""
+    pieces = split(texts, ~among(texts.values, ASCII_SPACE))
+    return (words := pieces.hashes()), characters(texts)[0], _repeated_words(pieces, words)
 
 
 def _windows(units: Sequences, hashes: RollingHash, length: int) -> tuple[Sequences, np.ndarray]:
@@ -167,14 +170,19 @@ def _ngram_buckets(words: Sequences, points: Sequences) -> Iterator[Sequences]:
             first += _BUCKETS
 
 
-def _repeated_words(words: Sequences) -> np.ndarray:
+def _repeated_words(pieces: Pieces, words: Sequences) -> np.ndarray:
+    """Hashes propose the windows that a text has twice, and the words' bytes confirm them."""
     windows, starts = _windows(words, RollingHash(words.values), _REPEAT_WINDOW)
     keys = windows.values + mix(windows.owners().view(np.uint64))
     ordered = np.sort(keys)
     covered = np.zeros(len(words.values), bool)
     if len(twice := ordered[1:][ordered[1:] == ordered[:-1]]):
-        repeated = starts[twice.take(np.searchsorted(twice, keys), mode="clip") == keys]
-        covered[repeated[:, None] + np.arange(_REPEAT_WINDOW)] = True
+        suspected = twice.take(np.searchsorted(twice, keys), mode="clip") == keys
+        places = starts[suspected, None] + np.arange(_REPEAT_WINDOW)
+        involved, among_involved = np.unique(places, return_inverse=True)
+        spelled = np.column_stack([windows.owners()[suspected], pieces[involved].contents().numbers()[among_involved]])
+        numbers = Sequences(spelled.ravel(), np.arange(len(spelled) + 1) * spelled.shape[1]).numbers()
+        covered[places[np.bincount(numbers)[numbers] > 1]] = True
     return words.count(covered)
 
 
@@ -191,7 +199,7 @@ def _vectorize(labelled: DataFrame, limits: Limits) -> DataFrame:
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            words, points = _words_and_characters(Sequences.of_bytes(rows["text"]))
+            words, points, repeats = _read(Sequences.of_bytes(rows["text"]))
             families = list(_ngram_buckets(words, points))
             cells = np.concatenate([family.owners() * _DIMENSIONS + family.values for family in families])
             cells, counts = np.unique(cells, return_counts=True)
@@ -201,7 +209,7 @@ def _vectorize(labelled: DataFrame, limits: Limits) -> DataFrame:
             sparse = [np.zeros(len(rows), np.int8), np.full(len(rows), _DIMENSIONS, np.int32)]
             sparse += [pa.ListArray.from_arrays(offsets, values) for values in (features.astype(np.int32), frequencies)]
             vectors = pa.StructArray.from_arrays(sparse, VectorUDT.sqlType().names)
-            passed = ~limits.base_failed(words.lengths, _repeated_words(words))
+            passed = ~limits.base_failed(words.lengths, repeats)
             yield record_batch([rows["label"], rows["held_out"], vectors], schema).filter(passed)
 
     return labelled.mapInArrow(vectorize, fields)

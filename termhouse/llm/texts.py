@@ -12,7 +12,7 @@ import pyarrow as pa
 
 ASCII_SPACE = string.whitespace.encode()
 ASCII_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
-_NOT_ASCII = bytes(range(0x80, 0x100))
+PLAIN_WORD_BYTES = ASCII_ALPHANUMERIC + bytes(range(0x80, 0x100))
 
 _ODD = 0x9E3779B97F4A7C15
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -83,8 +83,7 @@ class Sequences:
         return np.diff(self.offsets)
 
     def take(self, numbers: np.ndarray) -> Sequences:
-        lengths = self.lengths[numbers]
-        return Sequences(self.values.take(ranges(self.offsets[numbers], lengths)), offsets_of(lengths))
+        return excerpts(self.values, self.offsets[numbers], self.lengths[numbers])
 
     def owners(self) -> np.ndarray:
         """For each value, the number of its sequence."""
@@ -104,6 +103,10 @@ class Sequences:
         buffers = [None, pa.py_buffer(self.offsets * data.itemsize), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def numbers(self) -> np.ndarray:
+        """A number for each sequence that only equal ones share. Unlike hashes, these never collide."""
+        return self.to_binary().dictionary_encode().indices.to_numpy()
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -127,9 +130,16 @@ class Pieces:
     def hashes(self) -> Sequences:
         return Sequences(RollingHash.of_bytes(self.texts.values).between(self.starts, self.ends), self.offsets)
 
+    def contents(self) -> Sequences:
+        return excerpts(self.texts.values, self.starts, self.ends - self.starts)
+
     def to_binary(self) -> pa.Array:
-        lengths = self.ends - self.starts
-        return Sequences(self.texts.values[ranges(self.starts, lengths)], offsets_of(lengths)).to_binary()
+        return self.contents().to_binary()
+
+
+def excerpts(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Sequences:
+    """Ranges of values, which may overlap, as sequences of their own."""
+    return Sequences(values.take(ranges(starts, lengths)), offsets_of(lengths))
 
 
 def split(texts: Sequences, inside: np.ndarray, cuts: np.ndarray | None = None) -> Pieces:
@@ -147,7 +157,7 @@ def split(texts: Sequences, inside: np.ndarray, cuts: np.ndarray | None = None)
 def plain_words(texts: Sequences) -> Pieces:
     """Runs of ASCII letters, digits and any other than ASCII characters, with A to Z in lower case."""
     lowered = Sequences(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.offsets)
-    return split(lowered, among(lowered.values, ASCII_ALPHANUMERIC + _NOT_ASCII))
+    return split(lowered, among(lowered.values, PLAIN_WORD_BYTES))
 
 
 def characters(texts: Sequences) -> tuple[Sequences, np.ndarray]:
@@ -163,7 +173,10 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class RollingHash:
-    """64-bit polynomial hashes of any ranges of ``values``, each in constant time. Equal contents hash alike."""
+    """64-bit polynomial hashes of any ranges of ``values``, each in constant time.
+
+    Equal contents hash alike. Different ones can be made to, so these hashes may propose a match but not decide it.
+    """
 
     def __init__(self, values: np.ndarray) -> None:
         count = 1 << max(19, len(values).bit_length())

@@ -9,6 +9,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests import support
 
@@ -26,6 +27,8 @@ ODD_TEXTS = [
     "nul\0byte \0 1234567890 3.14, x_y-z",
     "-" * 64 + " " + "w" * 23 + " " + "w" * 24 + " " + "ab" * 300,
 ]
+# Two different words on which every polynomial hash modulo 2 ** 64 collides (Thue and Morse's sequence).
+COLLIDING_WORDS = ["".join(letters[at.bit_count() % 2] for at in range(2048)) for letters in ("ab", "ba")]
 # Names that the operators use for their results and intermediate columns.
 CLASHING = "key row spans data words marks digest node count n_tokens kept label weird.name".split()
 
@@ -48,6 +51,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return support.frame(spark, "doc_id long, text string", rows)
 
 
+def texts_with_one_short_hash(spark: SparkSession) -> list[str]:
+    """Two unrelated texts that Spark's 32-bit hash doesn't tell apart."""
+    texts = spark.range(400_000).selectExpr("md5(string(id)) AS text")
+    pairs = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a != b")
+    return list(min(pairs.select("a", "b").collect()))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
 

@@ -66,6 +66,13 @@ def test_contaminated_rows_go_whatever_the_gram(spark, tables, gram):
     support.assert_same_rows(support.rows_of(kept, "doc_id", "text"), expected)
 
 
+def test_colliding_hashes_contaminate_nothing(spark):
+    (item, clean), (word, other_word) = corpus.texts_with_one_short_hash(spark), corpus.COLLIDING_WORDS
+    docs = corpus.documents(spark, [(None, text) for text in (item, clean, word, other_word)])
+    kept = decontaminate(docs, support.frame(spark, "item_id long, text string", [(1, item), (2, word)]))
+    assert support.rows_of(kept, "text") == sorted(zip([clean, other_word]))
+
+
 def test_spans_count_from_each_texts_own_start(spark):
     docs = corpus.documents(spark, [(1, "one two"), *[(2, "a red fox, red fox and red fox")] * 2]).coalesce(1)
     found = find_contamination(docs, support.frame(spark, "item_id string, text string", [("q", "Red fox")]))

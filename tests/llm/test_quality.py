@@ -31,6 +31,7 @@ def test_measures_of_odd_rows_and_verdicts_without_usable_labels(spark, tmp_path
     texts = [corpus.prose(random, count) for count in (9, 10, 60_000)] + ["a b c", "d e a b c d e", "a " * 5, "a " * 6]
     texts += [f"v w x y z {corpus.prose(random, others)} v w x y z" for others in (39, 40)]
     texts += ["one\n \none\none\r\n \n#*$%&|<>\none", *(text for (text,) in corpus.sample("documents", "text"))]
+    texts += [" ".join(f"a b c d {word}" for word in corpus.COLLIDING_WORDS)]
     rows = corpus.with_odd_rows(texts)
     folder = corpus.write_corpus(tmp_path, rows, labels=[(1, None), (None, 1), (10**9, 0), (0, 0)])
     expected = [(doc_id, *(found := measures(text)), not found[-1], 0.5) for doc_id, text in rows]
