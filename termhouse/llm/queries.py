@@ -119,13 +119,16 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document goes when strings of 400 bytes that occur twice are removed."""
-    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    """How much of each document goes when strings of 400 bytes that occur twice are removed, and how many of its
+    words lie in passages of over fifty words that occur twice, however few bytes those have."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs, passage_words=51).select(
         "doc_id",
         _n_bytes(),
         total_length(F.col("removed")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        total_length(F.col("passages")).alias("n_repeated_words"),
     )
 
 

@@ -21,15 +21,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termhouse.llm.batches import document_key, map_texts, with_fields
+from termhouse.llm.batches import map_texts, short_digest, with_fields
 from termhouse.llm.spans import merged, replaced
 from termhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
-from termhouse.llm.texts import RollingHash, Sequences, lists_by_text, runs, winnow
+from termhouse.llm.texts import ASCII_SPACE, RollingHash, Sequences, among, lists_by_text, runs, split, winnow
 from termhouse.operators.common import skew_join
-from termhouse.sources.scratch import Scratch, materialize
+from termhouse.sources import catalog
+from termhouse.sources.scratch import Scratch, materialize, scratch_folder
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -39,7 +40,9 @@ class _Routing(NamedTuple):
     windows_per_home: int
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Adds ``removed``, the maximal byte spans that go, and ``kept``, the remaining bytes. Those may end in the
@@ -47,19 +50,58 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 2
     itself, but never reaches across documents. A task needs about 100 bytes of memory per byte of its shard, which
     holds up to about twice ``shard_bytes``.
 
+    A passage of many short words may stay below ``length``. With ``passage_words``, a second search, over 32-bit codes
+    of the words between white space, adds ``passages``: the maximal word spans covered by runs of so many words that
+    occur twice. They are reported, not removed.
+
     Every row is a document, also with a null or shared ``doc_id``, so repeated rows are copies of each other. A
-    null text is empty, an empty table stays empty, and existing columns of the two names are replaced.
+    null text is empty, and a very long one is searched whole. An empty table stays empty, and existing columns of
+    these names are replaced.
     """
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    routings = [_Routing((length + 1) // 2, 1 << 16), _Routing(length - length // 12, 1 << 8), _Routing(length, 1 << 5)]
-    texts = docs.select(document_key().alias("key"), F.lit(1).alias("copies"), data.alias("data"))
-    with Scratch(docs.sparkSession) as scratch:
-        found = materialize(_repeated_spans(texts, length, routings, shard_bytes, scratch))
 
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row")).join(found, "key", "left")
-    spans = F.coalesce("spans", F.array().cast(_SPANS))
-    marked = rows.select(F.col("row").withField("removed", spans).alias("row")).select("row.*")
-    return with_fields(marked, F.struct(replaced(data, F.col("removed"), lambda _: F.lit("")).alias("kept")))
+    def with_spans(rows: DataFrame, name: str, texts: DataFrame, window: int) -> DataFrame:
+        routings = list(map(_Routing, (window // 3 + 1, window - window // 12, window), (1 << 16, 1 << 8, 1 << 5)))
+        with Scratch(docs.sparkSession) as scratch:
+            found = materialize(_repeated_spans(texts, window, routings, shard_bytes, scratch))
+        marked = F.col("row").withField(name, F.coalesce("spans", F.array().cast(_SPANS)))
+        return rows.join(found.hint("shuffle_hash"), "key", "left").select("key", marked.alias("row"))
+
+    placed = _placed(docs)
+    texts = placed.select("key", F.lit(1).alias("copies"), _bytes_of("row.text").alias("data"))
+    rows = with_spans(placed, "removed", texts, length)
+    added = [replaced(_bytes_of("text"), F.col("removed"), lambda _: F.lit("")).alias("kept")]
+    if passage_words:
+        codes = map_texts(texts, F.col("data"), _word_codes, "data binary")
+        rows = with_spans(rows, "passages", codes, 4 * passage_words)
+        whole_words = "struct(int((span.start + 3) div 4) AS start, int(span.end div 4) AS end)"
+        added.append(F.expr(f"transform(passages, span -> {whole_words}) AS passages"))
+    return with_fields(rows.select("row.*"), F.struct(*added))
+
+
+def _bytes_of(text: str) -> Column:
+    return F.coalesce(text, F.lit("")).cast("binary")
+
+
+def _word_codes(data: pa.Array) -> list[pa.Array]:
+    texts = Sequences.of_bytes(data)
+    words = split(texts, ~among(texts.values, ASCII_SPACE)).hashes()
+    return [Sequences(words.values.astype(np.uint32), words.offsets).to_binary()]
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    """Each ``row`` in a table that is bucketed by its ``key``. This is the only shuffle of the texts, since Spark
+    brings whatever is joined on that key to their buckets.
+
+    Only repeats of a row within one partition share a key, so no bucket gets all repeats of a very common row.
+    """
+    spark = docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = short_digest(F.concat_ws(":", F.spark_partition_id(), F.xxhash64("doc_id"), "text"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).repartition(buckets, "key")
+    with catalog.passing_name(spark) as name:
+        writer = rows.write.option("compression", "zstd")
+        catalog.write_bucketed(writer, name, scratch_folder(spark, "documents"), "key", buckets)
+        return spark.table(name)
 
 
 def _repeated_spans(
@@ -124,7 +166,7 @@ def _passages(texts: DataFrame, length: int, routing: _Routing, scratch: Scratch
     excerpt = f"substring(data, start + 1, least(end - start, {longest}) + {length - 1})"
     return (
         texts.select("key", "copies", "data")
-        .join(windows, "key")
+        .join(windows.hint("shuffle_hash"), "key")
         .selectExpr("key", "copies", "home", "start AS offset", f"{excerpt} AS data")
         .withColumn("digest", F.unhex(F.sha2("data", 256)))
     )

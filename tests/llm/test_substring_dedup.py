@@ -34,6 +34,14 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def repeated_words(rows: list[tuple], length: int) -> list[int]:
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    windows = [[words[at : at + length] for at in range(len(words) - length + 1)] for words in texts]
+    seen = Counter(window for of_text in windows for window in of_text)
+    starts = [[at for at, window in enumerate(of_text) if seen[window] > 1] for of_text in windows]
+    return [len({at + step for at in of_text for step in range(length)}) for of_text in starts]
+
+
 def assert_as_brute_force(spark, rows: list[tuple], length: int, **options) -> None:
     result = remove_repeats(corpus.with_clashing_columns(corpus.documents(spark, rows)), length, **options).collect()
     assert {row.key for row in result} == {"mine"}
@@ -57,7 +65,7 @@ def test_the_sample_corpus(spark):
     expected = [(i, n, n - len(kept), len(spans), corpus.digest(kept)) for i, n, spans, kept in brute_force(rows, 400)]
     assert any(removed for _, _, removed, _, _ in expected)
     found = queries.repeated_substrings(spark, support.data_folder("sf0.001"))
-    support.assert_same_rows(support.rows_of(found), expected)
+    support.assert_same_rows(support.rows_of(found), [(*row, n) for row, n in zip(expected, repeated_words(rows, 51))])
 
 
 def test_borders_overlaps_and_odd_rows(spark):
@@ -71,7 +79,23 @@ def test_borders_overlaps_and_odd_rows(spark):
         # These share the first byte of their last character, and the last byte of their first.
         *(f"ä{halves[::-1]}é", f"Ĥ{halves[::-1]}è"),
     ]
-    assert_as_brute_force(spark, corpus.with_odd_rows(texts), 400)
+    unnamed = [(None, text) for text in corpus.texts_with_one_short_hash(spark)]
+    assert_as_brute_force(spark, corpus.with_odd_rows(texts + corpus.COLLIDING_WORDS) + unnamed, 400)
+
+
+def test_passages_of_short_words_are_reported_and_texts_are_shuffled_once(spark, capsys):
+    words = [f"w{number}" for number in range(102)]
+    texts = [" ".join(words), "\n".join(["before", *words[:51], "after"]), " ".join(words[52:]), None]
+    session = support.session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = remove_repeats(corpus.documents(session, enumerate(texts)), passage_words=51)
+    assert support.rows_of(found, "doc_id", "passages.start", "passages.end", "size(removed)") == [
+        (0, [0], [51], 0),
+        (1, [1], [52], 0),
+        (2, [], [], 0),
+        (3, [], [], 0),
+    ]
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Bucketed: true")[0]
 
 
 @pytest.mark.parametrize("shard_bytes", [600, 1 << 20])
