@@ -1,71 +1,33 @@
 """Extract a page's main text as the run of tokens with the highest score (Pasternack and Roth, 2009).
 
-Words score positive and tags negative, by weights that are learned from labelled pages. Marked furniture, such as
-menus, adverts and comments, is taken out first, so that an advert neither enters an article nor splits it.
+Weights learned from labelled pages give each token a probability p of belonging to the main text. A word scores
+-log(1 - p), which is positive, and a tag log(p), which is negative: each weighs as much as it would surprise on the
+other side of the border. An advert in mid-article gains nothing and costs little, so the run passes through it, and
+its improbable words are then left out.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termhouse.llm.batches import map_texts, text_of
-from termhouse.llm.html_tokens import Context, Token, tokenize
-from termhouse.sources.shipping import ship_package
+from termhouse.llm.html_features import Evidence, evidence
+from termhouse.llm.html_tokens import Token, tokenize
+from termhouse.sources.folder import rows_of_each
 
-# The weights of the method's untrained form, for what no labelled page shows.
-_UNTRAINED = {"word": 1.0, "tag": -3.25}
-_TAG_KINDS = {
-    **dict.fromkeys("p br blockquote pre h1 h2 h3 h4 h5 h6".split(), "prose"),
-    **dict.fromkeys("ul ol li dl dt dd table thead tbody tr td th figure figcaption".split(), "list"),
-    "a": "link",
-}
-
-
-def _marked_content(tokens: Sequence[Token], counts: Sequence[int]) -> Callable[[Context], bool] | None:
-    """A test for the part that the page marks as its content: its main article, or else all marked elements.
-
-    A mark is believed if it holds a headline and a paragraph, or a fifth of the words. A teaser has neither.
-    """
-    words, tags = Counter(), defaultdict(set)
-    for token, count in zip(tokens, counts):
-        parts = ("page", token.context.article, "marked" if token.context.marked else 0) if count else ()
-        for part in filter(None, parts):
-            words[part] += 0 if token.tag else count
-            tags[part].add(token.tag)
-
-    def standing(part: int | str) -> tuple[bool, int]:
-        return {"h1", "p"} <= tags[part], words[part]
-
-    believed = [part for part in words if standing(part)[0] or 5 * words[part] >= words["page"]]
-    if main := max((part for part in believed if isinstance(part, int)), key=standing, default=0):
-        return lambda context: context.article == main
-    return (lambda context: context.marked) if "marked" in believed else None
-
-
-def _features(page: str) -> tuple[list[Token], list[tuple[str, int]]]:
-    """The tokens outside furniture, and for each its feature and how often that counts: once per word or tag."""
-    tokens = [token for token in tokenize(page) if not token.context.furniture or token.breaks]
-    counts = [int(not token.context.furniture) if token.tag else len(token.text.split()) for token in tokens]
-    is_content = _marked_content(tokens, counts)
-
-    def kind(token: Token) -> str:
-        context = token.context
-        if is_content and not is_content(context):
-            return "outside"
-        if is_content and (context.article or context.role != "link"):
-            return "inside"
-        return _TAG_KINDS.get(token.tag, "block" if token.breaks else "inline") if token.tag else context.role
-
-    return tokens, [(f"{'tag' if token.tag else 'word'} {kind(token)}", count) for token, count in zip(tokens, counts)]
-
-
-def _text(tokens: Iterable[Token]) -> str:
-    return " ".join("".join(" " if token.breaks else token.text for token in tokens).split())
+# Without weights, these log odds give the scores of the method's untrained form: 1 for a word and -3.25 for a tag.
+_UNTRAINED = {"word": 0.54, "headline": 0.54, "tag": -3.21}
+# The score of a word with a probability of about a tenth.
+_LEAST_WORD_SCORE = 0.1
+_SHRINKAGE = 0.03
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -80,62 +42,101 @@ def best_run(scores: Iterable[float]) -> slice:
     return best
 
 
-def main_text(page: str, weights: Mapping[str, float]) -> str:
+def scorer(weights: Mapping[str, float]) -> Callable[[Evidence], float]:
+    """The score of a word or tag by the evidence on it."""
+
+    @lru_cache(maxsize=1 << 14)
+    def score(found: Evidence) -> float:
+        odds = sum(weights.get(name, 0.0) + _UNTRAINED.get(name, 0.0) for name in found.features())
+        return float(-np.logaddexp(0, -odds) if found.is_tag else np.logaddexp(0, odds))
+
+    return score
+
+
+def read_page(page: str) -> tuple[list[Token], list[int], list[Evidence]]:
+    """The tokens, their numbers of words, and the evidence on them."""
+    tokens, elements = tokenize(page)
+    counts = [len(token.text.split()) for token in tokens]
+    return tokens, counts, evidence(tokens, elements, counts)
+
+
+def main_text(page: str, score: Callable[[Evidence], float]) -> str:
     """The text of the best run, which is widened to whole blocks so that it never ends in mid-sentence."""
-    tokens, features = _features(page)
-    run = best_run(weights.get(name, _UNTRAINED[name.partition(" ")[0]]) * count for name, count in features)
+    tokens, counts, found = read_page(page)
+    scores = list(map(score, found))
+    run = best_run(each if token.tag else each * count for token, count, each in zip(tokens, counts, scores))
     start = next((at for at in range(run.start, 0, -1) if tokens[at - 1].breaks), 0)
     stop = next((at for at in range(run.stop, len(tokens)) if tokens[at].breaks), len(tokens))
-    return _text(tokens[start:stop])
+    shown = (
+        " " if token.breaks or token.text and each < _LEAST_WORD_SCORE else token.text
+        for token, each in zip(tokens[start:stop], scores[start:stop])
+    )
+    return " ".join("".join(shown).split())
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """Add ``text``: the article in the whole ``html``, with character references decoded, and its words and blocks
     separated by single spaces.
 
-    Each row is read by itself, whatever its other columns hold, and nothing is shuffled. Null, or a page without
-    content, gives an empty text; markup may be broken or cut off. An empty table stays empty, and an existing
-    ``text`` is replaced.
+    Each row is read by itself, repeated or not and whatever its other columns hold, and nothing is shuffled. Null, or
+    a page without content, gives an empty text. Markup may be broken or cut off, and time and memory are linear in
+    its length. Of equal runs or articles the first wins. An empty table stays empty, and an existing ``text`` is
+    replaced.
     """
     weights = dict(weights)
 
     def extract(column: pa.Array) -> list[list[str]]:
-        return [[main_text(page, weights) for page in column.to_pylist()]]
+        score = scorer(weights)
+        return [[main_text(page, score) for page in column.to_pylist()]]
 
     return map_texts(pages, text_of("html"), extract, "text string")
 
 
-def _labelled_run(tokens: Sequence[Token], text: str) -> slice | None:
-    """The tokens that spell ``text``, white space aside."""
-    spelled = ["".join(token.text.split()) for token in tokens]
-    wanted = "".join(text.split())
-    if (offset := "".join(spelled).find(wanted)) < 0:
+def _labels(tokens: Sequence[Token], text: str) -> list[bool] | None:
+    """Which words spell ``text``, block by block, and which tags lie among them; None if the page hasn't that text."""
+    wanted, matched, labels = "".join(text.split()), 0, []
+    for _, block in groupby(tokens, lambda token: token.breaks):
+        texts = [token.text for token in block]
+        letters = "".join("".join(texts).split())
+        belongs = bool(letters) and wanted.startswith(letters, matched)
+        matched += belongs * len(letters)
+        labels += [belongs] * len(texts)
+    if matched < len(wanted) or not tokens:
         return None
-    owners = [number for number, letters in enumerate(spelled) for _ in letters]
-    return slice(owners[offset], owners[offset + len(wanted) - 1] + 1) if wanted else slice(0, 0)
+    inside = [at for at, label in enumerate(labels) if label] or [-1]
+    return [inside[0] <= at <= inside[-1] if token.tag else labels[at] for at, token in enumerate(tokens)]
 
 
-def train_weights(labelled: DataFrame) -> dict[str, float]:
-    """Learn from pages with their ``html`` and their true main ``text``.
+def train_weights(labelled: DataFrame, max_pages: int = 5000) -> dict[str, float]:
+    """Fit a logistic regression on the tokens of at most ``max_pages`` pages, chosen by hash, that have their ``html``
+    and their true main ``text``. Pages whose text isn't made of whole blocks of theirs, in order, are ignored."""
 
-    With p as the smoothed share of a feature's occurrences that lie in main texts, a word weighs -log(1 - p) and a
-    tag log(p). So each weighs as much as it would surprise on the other side of the border. Pages whose text
-    isn't one contiguous part of them are ignored.
-    """
-    ship_package(labelled.sparkSession)
-
-    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, everywhere = Counter(), Counter()
-        for page in (row for batch in batches for row in batch.to_pylist()):
-            tokens, features = _features(page["html"])
-            if run := _labelled_run(tokens, page["text"]):
-                for number, (name, count) in enumerate(features):
-                    everywhere[name] += count
-                    inside[name] += count * (run.start <= number < run.stop)
-        if counted := [{"name": name, "inside": inside[name], "seen": seen} for name, seen in everywhere.items()]:
-            yield pa.RecordBatch.from_pylist(counted)
+    def observe(pages: Iterator[dict]) -> Iterator[tuple]:
+        seen = Counter()
+        for page in pages:
+            tokens, counts, found = read_page(page["html"])
+            labelled_tokens = zip(tokens, counts, found, _labels(tokens, page["text"]) or ())
+            seen.update((facts, label) for token, count, facts, label in labelled_tokens if token.tag or count)
+        return ((facts.features(), label * count, count) for (facts, label), count in seen.items())
 
     pages = labelled.select(text_of("html").alias("html"), text_of("text").alias("text"))
-    counts = pages.mapInArrow(observe, "name string, inside long, seen long").groupBy("name").sum().collect()
-    shares = {name: (inside + 0.5) / (seen + 1) for name, inside, seen in counts}
-    return {name: math.log(p) if name.startswith("tag") else -math.log(1 - p) for name, p in shares.items()}
+    sample = pages.orderBy(F.xxhash64("html", "text")).limit(max_pages)
+    sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    cases = rows_of_each(sample, observe, "features array<string>, inside long, seen long").groupBy("features").sum()
+    return _fit(sorted(cases.collect()))
+
+
+def _fit(cases: Sequence[tuple[list[str], int, int]]) -> dict[str, float]:
+    """Newton's method with short steps, on the distinct sets of features and how often each was inside and seen."""
+    names = {name: at for at, name in enumerate(sorted({name for features, _, _ in cases for name in features}))}
+    design = np.zeros((len(cases), len(names)))
+    for row, (features, _, _) in zip(design, cases):
+        row[[names[name] for name in features]] = 1
+    inside, seen = (np.array([case[at] for case in cases]) for at in (1, 2))
+    untrained, weights = np.array([_UNTRAINED.get(name, 0.0) for name in names]), np.zeros(len(names))
+    for _ in range(30):
+        expected = np.exp(-np.logaddexp(0, -design @ (untrained + weights)))
+        curvature = design.T * (seen * expected * (1 - expected)) @ design + _SHRINKAGE * np.eye(len(names))
+        step = np.linalg.solve(curvature, design.T @ (inside - seen * expected) - _SHRINKAGE * weights)
+        weights += step / max(1.0, abs(step).max(initial=0) / 2)
+    return dict(zip(names, weights.round(3).tolist()))

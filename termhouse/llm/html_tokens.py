@@ -1,12 +1,10 @@
-"""Split HTML into tags and runs of text in one linear pass, noting for each what kind of elements surround it."""
+"""Split HTML into tags and runs of text in one linear pass, and note the tree of elements that they lie in."""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import Counter
-from functools import lru_cache
-from itertools import count
 from typing import NamedTuple
 
 # Elements by the part that they play in the HTML standard.
@@ -16,109 +14,59 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = frozenset("p blockquote pre".split()) | _HEADINGS
 _ENDED_BY_SIBLING = frozenset("li dt dd tr td th option".split())
 
-# Elements, roles, and words in class names and ids that mark what is not the article, or what holds it.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion footer "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
-    "recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-# The ids and classes of these tell their topic or style, as in "related-work" or a table's "header" row.
-_NAMED_FREELY = _HEADINGS | {"thead", "tr", "th"}
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--(?:-?>|.*?(?:-->|\Z))|[!?][^>]*+>?|(?P<raw>{_RAW_TEXT})(?=[\s/>]).*?(?:</(?P=raw)(?![\w-])[^>]*+>?|\Z)"
     rf"|(?P<slash>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
-_DESCRIPTIVE = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|sidebar[-_](?:layout|wrap)\b)")
 _LONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,}+;?|(?<=&#)0{8,}(?=[0-9])")
 
 
-class Context(NamedTuple):
-    """What surrounds a token: a kind of ``furniture``, an ``article`` element by its number, another element that
-    is ``marked`` as content, and a link, a paragraph or neither as its ``role``."""
+class Element(NamedTuple):
+    """``parent`` is the number of an earlier element. Element 0 stands for the page."""
 
-    furniture: str = ""
-    article: int = 0
-    marked: bool = False
-    role: str = "loose"
+    name: str
+    attributes: str
+    parent: int
 
 
 class Token(NamedTuple):
-    """A tag, of which ``breaks`` tells whether it separates blocks, or a run of decoded ``text``."""
+    """A tag of the ``element``, of which ``breaks`` tells whether it separates blocks, or decoded ``text`` in it."""
 
     tag: str
     breaks: bool
     text: str
-    context: Context
-
-
-@lru_cache(maxsize=1 << 10)
-def _marking(name: str, attributes: str) -> tuple[str, bool]:
-    """Which kind of furniture an element is by its name and attributes, if any, and else whether it is content."""
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    labels = "" if name in _NAMED_FREELY else labels
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", labels))}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return "hidden", False
-    furniture = name if name in _FURNITURE_TAGS else min(words & _FURNITURE_WORDS, default="")
-    return furniture, not furniture and bool(words & _CONTENT_WORDS)
-
-
-def _inside(outer: Context, name: str, attributes: str, number: int) -> Context:
-    if name in ("html", "body"):
-        return outer
-    if name == "main":
-        return Context(article=outer.article, marked=True)
-    furniture, marked = _marking(name, attributes)
-    # Some sites wrap the whole page in a form, and the content's own header holds its headline.
-    headline = name == "h1" and outer.furniture == "header" and (outer.article or outer.marked)
-    inherited = "" if headline or (name == "article" and outer.furniture == "form") else outer.furniture
-    role = "link" if name == "a" else "prose" if name in _PROSE else outer.role
-    return Context(inherited or furniture, number if name == "article" else outer.article, marked or outer.marked, role)
+    element: int
 
 
 class _OpenElements:
     """The elements that are open, with the end tags that HTML lets authors leave out supplied."""
 
     def __init__(self) -> None:
-        self._stack = [("", Context())]
+        self.all, self.innermost = [Element("", "", 0)], 0
         self._open: Counter[str] = Counter()
-        self._numbers = count(1)
-
-    @property
-    def context(self) -> Context:
-        return self._stack[-1][1]
 
-    def start(self, name: str, attributes: str) -> Context:
+    def start(self, name: str, attributes: str) -> int:
         if name in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
-            return self.context
+            return self.innermost
         if name not in _INLINE:
             self.end("p")
-        if name in _ENDED_BY_SIBLING and self._stack[-1][0] == name:
+        if name in _ENDED_BY_SIBLING and self.all[self.innermost].name == name:
             self.end(name)
-        self._stack.append((name, _inside(self.context, name, attributes, next(self._numbers))))
+        self.all.append(Element(name, attributes, self.innermost))
+        self.innermost = len(self.all) - 1
         self._open[name] += 1
-        return self.context
+        return self.innermost
 
-    def end(self, name: str) -> Context:
-        closed, context = "", self.context
+    def end(self, name: str) -> int:
+        closed, number = "", self.innermost
         while self._open[name] and closed != name:
-            closed, context = self._stack.pop()
+            closed, _, self.innermost = self.all[number := self.innermost]
             self._open[closed] -= 1
-        return context
+        return number
 
 
 def _decoded(text: str) -> str:
@@ -128,17 +76,17 @@ def _decoded(text: str) -> str:
     return html.unescape(text)
 
 
-def tokenize(page: str) -> list[Token]:
-    """The tags and texts of a page, without its comments, declarations, scripts, styles and title."""
+def tokenize(page: str) -> tuple[list[Token], list[Element]]:
+    """The tags and texts of a page, without its comments, declarations, scripts, styles and title; and its elements."""
     elements, tokens, position = _OpenElements(), [], 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
-            tokens.append(Token("", False, _decoded(page[position : markup.start()]), elements.context))
+            tokens.append(Token("", False, _decoded(page[position : markup.start()]), elements.innermost))
         position = markup.end()
         if markup["name"]:
             name = markup["name"].lower()
-            context = elements.end(name) if markup["slash"] else elements.start(name, markup["attributes"])
-            tokens.append(Token(name, name not in _INLINE, "", context))
+            element = elements.end(name) if markup["slash"] else elements.start(name, markup["attributes"])
+            tokens.append(Token(name, name not in _INLINE, "", element))
     if position < len(page):
-        tokens.append(Token("", False, _decoded(page[position:]), elements.context))
-    return tokens
+        tokens.append(Token("", False, _decoded(page[position:]), elements.innermost))
+    return tokens, elements.all

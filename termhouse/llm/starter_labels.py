@@ -1,15 +1,20 @@
 """Small labelled tables of URLs and pages, for use until a team has labelled its own crawl.
 
-Both are made up: they are assembled by rule from the word lists and page layouts below, the same on every call.
+Both are made up. Apart from ``judged_urls``, they are assembled by rule from the word lists and page layouts below, the
+same on every call.
 """
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from termhouse.llm import judged_urls
+from termhouse.llm.html_features import HINT_WORDS
+
 # Words of the usual blocklist categories: gambling, drug spam, adult content, advertising, scams and piracy.
 BLOCKED_WORDS = """
     bets betting casino gamble jackpot lottery poker roulette slots
@@ -19,6 +24,8 @@ BLOCKED_WORDS = """
     linkfarm payday phishing replica scam spam
     crack keygen torrent warez
 """.split()
+# Those of them that ordinary sites use too, in another sense.
+AMBIGUOUS_WORDS = "adult affiliate banner crack pharmacy popup replica torrent track tracker".split()
 # Words of ordinary sites, and words that sites of both kinds use.
 ALLOWED_WORDS = """
     academy archive atlas bakery biology books campus city climate college cooking council courses culture docs
@@ -35,14 +42,17 @@ _SYLLABLE_PARTS = (
 )
 _ENDINGS = ["", "", "", "", *"al ed er es ic ing ly ment s tion".split()]
 
-# Page furniture as sites mark it, and as some leave it unmarked.
-_MARKED_FURNITURE = (
-    "<header><h2>{short}</h2><nav>{links}</nav></header>",
-    '<div class="cookie-notice"><p>{long}</p><button>{short}</button></div>',
-    "<aside><h3>{short}</h3><p>{long}</p>{links}</aside>",
-    '<section id="comments"><div class="comment"><p>{long}</p></div></section>',
-    "<footer>&copy; {short}</footer>",
-)
+# What furniture of each kind holds. Kinds in angle brackets are elements, and the others get a class or an id.
+_NAVIGATION = ("{links}", '<a href="/">{short}</a> | <a href="/more">{short}</a>', "<h4>{short}</h4>{links}", "{short}")
+_MESSAGES = ("<p>{long}</p>", "{long}", "{short}", "<p>{short}</p>", "<h3>{short}</h3><p>{long}</p>{links}")
+_MASTHEADS = ("<h1>{short}</h1>", "<h1>{short}</h1><p>{short}</p>{links}", "<h2>{short}</h2>{links}", "{short}")
+_FURNITURE = {
+    **dict.fromkeys("menu sharing widget <menu> <nav>".split(), _NAVIGATION),
+    **dict.fromkeys("advert comments footer notice offer related sidebar hidden".split(), _MESSAGES),
+    **dict.fromkeys("<aside> <dialog> <footer> <form> <template>".split(), _MESSAGES),
+    **dict.fromkeys("header <header>".split(), _MASTHEADS),
+    **dict.fromkeys("<button> <select> <svg>".split(), ("{short}",)),
+}
 _UNMARKED_FURNITURE = (
     "<div><div>{links}</div></div>",
     "<div><div><span>{short}</span></div></div>",
@@ -50,6 +60,8 @@ _UNMARKED_FURNITURE = (
     "<div><div><h4>{short}</h4>{links}</div></div>",
     "<div><div>{links}<div><small>{short}</small></div></div></div>",
 )
+# Only where the content is marked can these be told from it.
+_STRAY_TEXTS = ("<div><p>{long}</p></div>", "<div>{long}</div>", "<article><h3>{short}</h3><p>{long}</p></article>")
 _BLOCKS = (
     *["<p>{long}</p>"] * 6,
     "<p>{short}</p>",
@@ -57,13 +69,12 @@ _BLOCKS = (
     "<p><b>{short}</b><br>{long}</p>",
     "<h2>{short}</h2><blockquote>{long}</blockquote>",
     "<ul><li>{short}</li><li>{long}</li></ul>",
+    "<div>{long}<br>{short}<br>{long}</div>",
+    '<h2 id="{topic}">{short}</h2><p>{long}</p>',
+    '<section id="{topic}"><h2>{short}</h2><p>{long}</p></section>',
+    '<table><tr class="header"><th>{short}</th></tr><tr><td>{short}</td><td>{long}</td></tr></table>',
 )
-_CONTAINERS = (
-    "<article>{}</article>",
-    "<main>{}</main>",
-    '<div class="post">{}</div>',
-    *["<div><div>{}</div></div>"] * 3,
-)
+_MARKS = ("<article>{}</article>", "<main><article>{}</article></main>", "<main>{}</main>", '<div id="post">{}</div>')
 
 
 def _name(random: Random) -> str:
@@ -76,6 +87,10 @@ def example_url(random: Random, blocked: bool) -> str:
     topic = random.choice(BLOCKED_WORDS) if blocked else random.choice([random.choice(ALLOWED_WORDS), _name(random)])
     in_path = random.random() < 0.2
     words = [_name(random) if in_path else topic, *random.sample([*NEUTRAL_WORDS, _name(random)], random.randint(0, 1))]
+    if topic in AMBIGUOUS_WORDS:
+        words.append(random.choice(BLOCKED_WORDS))
+    elif topic in ALLOWED_WORDS and random.random() < 0.25:
+        words.append(random.choice(AMBIGUOUS_WORDS))
     random.shuffle(words)
     host = random.choice(["", "www.", "m.", "blog."]) + random.choice(["-", "-", ""]).join(words)
     domain = random.choice(["example.com", "example.net", "example.org", "example", "test"])
@@ -83,21 +98,69 @@ def example_url(random: Random, blocked: bool) -> str:
     return f"https://{host}.{domain}/{section}{random.randrange(10_000)}{random.choice(['', '/', '.html'])}"
 
 
+def _hinted(random: Random, kind: str, content: str) -> str:
+    """The content in an element that gives this hint."""
+    if kind.startswith("<"):
+        return f"{kind}{content}</{kind[1:]}"
+    if kind == "hidden":
+        return f"<div hidden>{content}</div>"
+    label = "-".join(random.sample([random.choice(HINT_WORDS[kind].split()), _name(random)], 2))
+    return f'<div {random.choice(["class", "id"])}="{label}">{content}</div>'
+
+
 def example_page(random: Random) -> tuple[str, str]:
-    """A page and its main text."""
+    """A page and its main text. Hints mark furniture around and within the article, and also its frames."""
 
     def words(least: int, most: int) -> str:
         return " ".join(_name(random) for _ in range(random.randint(least, most)))
 
-    def filled(layouts: tuple[str, ...], least: int, most: int) -> str:
-        links = "".join(f'<li><a href="/{n}">{words(1, 3)}</a></li>' for n in range(random.randint(2, 8)))
-        chosen = random.choices(layouts, k=random.randint(least, most))
-        return "".join(part.format(short=words(1, 6), long=words(10, 70), links=f"<ul>{links}</ul>") for part in chosen)
-
-    article = f"<h1>{words(2, 9)}</h1><p>{words(10, 70)}</p>{filled(_BLOCKS, 0, 8)}"
-    before, after = (filled(_MARKED_FURNITURE + _UNMARKED_FURNITURE, 1, 4) for _ in range(2))
-    text = " ".join(" ".join(part.partition(">")[2] for part in article.split("<")).split())
-    return f"<html><body>{before}{random.choice(_CONTAINERS).format(article)}{after}</body></html>", text
+    def filled(*layouts: str) -> str:
+        def filling(field: re.Match) -> str:
+            if field[1] == "links":
+                items = (f'<li><a href="/{n}">{words(1, 3)}</a></li>' for n in range(random.randint(2, 6)))
+                return f"<ul>{''.join(items)}</ul>"
+            if field[1] == "topic":
+                kind = random.choice(sorted(HINT_WORDS.keys() - {"comments"}))
+                return f"{random.choice(HINT_WORDS[kind].split())}-{_name(random)}"
+            return words(2, 6) if field[1] == "short" else words(10, 40)
+
+        return re.sub(r"\{(\w+)\}", filling, random.choice(layouts))
+
+    def thread() -> str:
+        return "".join(filled("<div><b>{short}</b><p>{long} {long}</p></div>") for _ in range(random.randint(1, 15)))
+
+    def furniture(*but: str) -> str:
+        if sometimes(0.04):
+            return _hinted(random, random.choice(["advert", "comments", "comments", "notice", "<aside>"]), thread())
+        kind = random.choice([kind for kind in _FURNITURE if kind not in but])
+        return _hinted(random, kind, filled(*_FURNITURE[kind]))
+
+    def sometimes(share: float) -> bool:
+        return random.random() < share
+
+    mark = random.choice(_MARKS) if sometimes(0.7) else None
+    blocks = [filled("<h1>{short}</h1>" if sometimes(0.8) else "<h3>{short}</h3>"), filled("<p>{long} {long}</p>")]
+    blocks += [filled(*_BLOCKS) for _ in range(random.randint(0, 8))]
+    text = " ".join(re.sub("<[^>]*>", " ", "".join(blocks)).split())
+    if sometimes(0.1):
+        blocks = [_hinted(random, "widget", block) for block in blocks]
+    elif mark and "<h1>" in blocks[0] and sometimes(0.3):
+        for kind in random.sample(["header", "<header>"], random.randint(1, 2)):
+            blocks[0] = _hinted(random, kind, blocks[0] + filled("", "{short}"))
+    for _ in range(random.randint(0, 3) if mark else sometimes(0.2)):
+        insert = furniture("header", "<header>") if sometimes(0.8) else filled("{links}")
+        blocks.insert(random.randrange(1, len(blocks)), insert)
+    content = (mark or "<div><div>{}</div></div>").format("".join(blocks))
+    if sometimes(0.4):
+        frames = [*HINT_WORDS, "<form>"] if "<h1>" in blocks[0] else ["<form>", "header", "sidebar", "widget"]
+        content = _hinted(random, random.choice(frames), content)
+    if sometimes(0.1):
+        content += f'<section id="user-comments">{thread()}</section>'
+
+    plain = _UNMARKED_FURNITURE + (_STRAY_TEXTS if mark else ())
+    parts = [furniture() if sometimes(0.6) else filled(*plain) for _ in range(random.randint(2, 8))]
+    parts.insert(random.randrange(1, len(parts)), content)
+    return f"<html><body>{''.join(parts)}</body></html>", text
 
 
 def labelled_urls(spark: SparkSession, rows: int = 4000, seed: int = 0) -> DataFrame:
@@ -106,7 +169,19 @@ def labelled_urls(spark: SparkSession, rows: int = 4000, seed: int = 0) -> DataF
     return spark.createDataFrame(pa.table({"url": [example_url(random, label) for label in labels], "blocked": labels}))
 
 
-def labelled_pages(spark: SparkSession, rows: int = 300, seed: int = 0) -> DataFrame:
+def hard_urls(spark: SparkSession) -> DataFrame:
+    """``judged_urls`` with the same columns."""
+    urls = [f"https://{url}" for url in judged_urls.ALLOWED + judged_urls.BLOCKED]
+    labels = [False] * len(judged_urls.ALLOWED) + [True] * len(judged_urls.BLOCKED)
+    return spark.createDataFrame(pa.table({"url": urls, "blocked": labels}))
+
+
+def with_hard_urls(labelled: DataFrame, hard: DataFrame, weight: int = 10) -> DataFrame:
+    """Add the few hard URLs, each of which counts as ``weight`` of the others."""
+    return labelled.unionByName(hard.selectExpr(f"explode(array_repeat(url, {weight})) AS url", "blocked"))
+
+
+def labelled_pages(spark: SparkSession, rows: int = 1000, seed: int = 0) -> DataFrame:
     """``html`` and its main ``text``."""
     random = Random(seed)
     pages, texts = zip(*(example_page(random) for _ in range(rows)))

@@ -6,9 +6,11 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from termhouse.llm import queries, starter_labels
-from termhouse.llm.html_extraction import best_run, extract_main_text, main_text, train_weights
+from termhouse.llm.html_extraction import best_run, extract_main_text, main_text, read_page, scorer, train_weights
 from tests import support
 from tests.llm import corpus
 
@@ -32,9 +34,29 @@ PAGES = {
     "&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;": "\ufffd A",
     f"<nav>{MENU}</nav><footer>{LONG}</footer>": "",
     '<article><h2 id="related-work">Work</h2><table><tr class="header"><th>A<th>B<tr><td>1<td>2': "Work A B 1 2",
+    f"<article><h1>Hi</h1>{MENU}<p>{LONG}</p>{MENU}<p>{LONG}</p>{MENU}</article>": f"Hi {LONG} {LONG}",
     "no markup at all": "no markup at all",
     "": "",
 }
+# Skeletons in the manner of common site builders, none of which the labelled pages are made from.
+LAYOUTS = [
+    '<article class="post comments-open">{title}{first}{second}</article>',
+    '<div class="site-content right-sidebar"><article>{title}{first}{second}</article></div>',
+    '<div class="site-content right-sidebar"><div>{title}{first}{second}</div><div class="sidebar">About</div></div>',
+    '<div class="widget Blog"><h3 class="post-title">A title</h3><div>{first}{second}</div></div>',
+    '<div class="widget Blog"><div class="post">{title}<div class="post-body">{first}{second}</div></div></div>',
+    '<form id="aspnetForm"><div>{title}{first}{second}</div><input type="submit"></form>',
+    '<div class="page sticky-header"><article>{title}{first}{second}</article></div>',
+    '<article><div class="elementor-widget-container">{title}</div>'
+    '<div class="elementor-widget-container">{first}</div>'
+    '<div class="elementor-widget"><div class="elementor-widget-container">{second}</div></div></article>',
+    '<article>{title}{first}<section id="social-history">{second}</section></article>',
+    '<div class="layout nav-open modal-closed"><main>{title}{first}<div class="ad">Buy now</div>{second}</main></div>',
+    '<table><tr><td class="menu"><a href="/">Home</a></td><td>{title}{first}{second}</td></tr></table>',
+    '<div id="content">{title}<div class="output">{first}{second}</div></div><div id="comments"><p>Nice!</p></div>',
+    '<article><header class="entry-header">{title}</header><div class="entry-content">{first}{second}</div>'
+    '<footer class="entry-footer">Posted in News</footer></article><ol class="commentlist"><li><p>First!</p></ol>',
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,13 +69,34 @@ def test_the_best_run_is_the_first_with_the_greatest_sum():
     assert best_run([-1, 0]) == best_run([]) == slice(0, 0)
 
 
-def test_words_weigh_positive_and_tags_negative(weights):
-    assert weights and all((weight > 0) == name.startswith("word") for name, weight in weights.items())
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(-5, 5), max_size=14))
+def test_no_run_beats_the_best(scores):
+    sums = [sum(scores[start:stop]) for stop in range(len(scores) + 1) for start in range(stop + 1)]
+    assert sum(scores[best_run(scores)]) == max(sums)
+
+
+def test_words_score_positive_and_tags_negative(weights):
+    seen = {found for page in PAGES for found in read_page(page)[2]}
+    assert weights and all((scorer(weights)(found) < 0) == found.is_tag for found in seen)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_a_hint_on_what_frames_an_article_does_not_cost_the_article(weights, layout):
+    page = layout.format(title="<h1>A title</h1>", first=f"<p>{LONG} {LONG}</p>", second=f"<p>{LONG}</p>")
+    for surrounded in (page, f"<body><nav>{MENU}</nav>{page}<footer>All rights reserved.</footer></body>"):
+        assert main_text(surrounded, scorer(weights)) == f"A title {LONG} {LONG} {LONG}"
+
+
+def test_the_scan_tells_apart_paragraphs_that_look_alike(weights):
+    story = f"<p>{LONG} {LONG}</p>" * 3
+    assert main_text(f"<div>{story}<p>So it ends.</p></div>", scorer(weights)).endswith("So it ends.")
+    assert main_text(f"<div>{story}</div><div>{MENU * 3}<p>So it ends.</p></div>", scorer(weights)).endswith(LONG)
 
 
 @pytest.mark.parametrize("page", PAGES, ids=range(len(PAGES)))
 def test_hand_written_pages(weights, page):
-    assert main_text(page, weights) == PAGES[page]
+    assert main_text(page, scorer(weights)) == PAGES[page]
 
 
 def test_held_out_pages(spark, weights):
@@ -71,7 +114,7 @@ def test_odd_and_huge_pages(spark, weights):
 
 def test_useless_labels_leave_the_default_weights(spark):
     weights = train_weights(support.frame(spark, "html string, text string", [(None, None), ("<p>a</p>", "other")]))
-    assert weights == {} and main_text(f"<div>{MENU}</div><p>{LONG}</p>", weights) == LONG
+    assert weights == {} and main_text(f"<div>{MENU}</div><p>{LONG}</p>", scorer(weights)) == LONG
 
 
 def test_the_sample_pages_give_their_articles(spark):
