@@ -67,7 +67,8 @@ def _n_bytes() -> Column:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule if not by the model."""
-    model = train_url_model(starter_labels.labelled_urls(spark))
+    labelled = starter_labels.with_hard_urls(starter_labels.labelled_urls(spark), starter_labels.hard_urls(spark))
+    model = train_url_model(labelled)
     judged = filter_urls(read_table(spark, folder, "pages"), model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 

@@ -98,8 +98,9 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str], thr
     and all subdomains. The longest fitting one decides, and of equally long ones that with the longer host. If none
     fits, a URL is blocked when its probability exceeds ``threshold``.
 
-    Each row is judged by itself, whatever its other columns hold, and nothing is shuffled. A null or malformed URL
-    is judged as an empty host and path, an empty table stays empty, and existing columns of these names are replaced.
+    Each row is judged by itself, repeated or not and whatever its other columns hold, and nothing is shuffled. A null
+    or malformed URL is judged as an empty host and path, and a very long one by all its n-grams. An empty table stays
+    empty, and existing columns of these names are replaced.
     """
     host, path = host_and_path(F.col("url"))
 

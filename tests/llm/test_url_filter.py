@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from random import Random
 
 import pytest
 
@@ -55,6 +57,39 @@ def test_held_out_urls(spark):
     assert judged.selectExpr("avg(int(blocked = (verdict = 'block')))").first()[0] > 0.95
 
 
+def test_rules_and_scores_equal_a_plain_recomputation(spark):
+    random, paths = Random(0), ["/en", "/fr", "/", "/7"]
+    hosts = ["", "www.", "a.", "example.", "Example.", "com", "net"]
+    parts = [("".join(random.choices(hosts, k=3)), "".join(random.choices(paths, k=2))) for _ in range(400)]
+    model = UrlModel(tuple(round(random.gauss(0, 0.3), 3) for _ in range(64)), -0.2)
+
+    def grams(host: str, path: str) -> set[tuple[str, str]]:
+        marked = {name: f"^{re.sub('[0-9]', '0', part)}$" for name, part in (("host", host.lower()), ("path", path))}
+        return {(name, s[at : at + n]) for name, s in marked.items() for n in (3, 4, 5) for at in range(len(s) - n + 1)}
+
+    every_gram = support.frame(spark, "name string, gram string", set().union(*(grams(*part) for part in parts)))
+    hashed = support.rows_of(every_gram, "name", "gram", "pmod(hash(hash(name, gram)), 64)")
+    buckets, expected = {(name, gram): bucket for name, gram, bucket in hashed}, []
+    for host, path in parts:
+        odds = model.bias + sum(model.weights[bucket] for bucket in {buckets[gram] for gram in grams(host, path)})
+        split = ((rule, *rule.split("/", 1)) for rule in queries.URL_RULES)
+        fits = [rule for rule, h, p in split if f".{host.lower()}".endswith(f".{h}") and path.startswith(f"/{p}")]
+        rule = max(fits, key=len, default=None)
+        verdict = queries.URL_RULES.get(rule, "block" if odds > 0 else "allow")
+        expected.append((host.lower(), path, rule, verdict, 1 / (1 + math.exp(-odds))))
+    pages = support.frame(spark, "url string", [(f"http://{host}{path}?q=/",) for host, path in parts])
+    support.assert_same_rows(support.rows_of(filter_urls(pages, model, queries.URL_RULES).drop("url")), expected)
+
+
+def test_hard_urls_of_unseen_hosts_are_judged_better_than_by_the_word_list(spark):
+    hard, is_held_out = starter_labels.hard_urls(spark), "pmod(hash(parse_url(url, 'HOST')), 2) = 0"
+    labelled = starter_labels.with_hard_urls(starter_labels.labelled_urls(spark), hard.where(f"NOT {is_held_out}"))
+    judged = filter_urls(hard.where(is_held_out), train_url_model(labelled), {})
+    verdicts = "verdict = 'block'", f"url RLIKE '{'|'.join(starter_labels.BLOCKED_WORDS)}'"
+    by_model, by_list = judged.selectExpr(*(f"avg(int(blocked = ({v})))" for v in verdicts)).first()
+    assert by_model > 2 * by_list
+
+
 def test_the_sample_pages_are_judged_natively(spark):
     judged = queries.url_verdicts(spark, support.data_folder("sf0.1"))
     assert not re.search("Python|Arrow|UDF|Exchange", judged._jdf.queryExecution().executedPlan().toString())
