@@ -134,8 +134,9 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = False) -> Dat
 
     With ``round_trip``, also add what ``decode`` makes of those ids, in the same pass.
 
-    Each row is encoded by itself, whatever its other columns hold, and nothing is shuffled. A null text has no
-    tokens, an empty table stays empty, and existing columns of these names are replaced.
+    Each row is encoded by itself, repeated or not and whatever its other columns hold, and nothing is shuffled. A null
+    text has no tokens, and a very long one is never truncated. An empty table stays empty, and existing columns of
+    these names are replaced.
     """
 
     def step(bpe: ByteBpe, texts: Sequences) -> list:
@@ -147,7 +148,10 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = False) -> Dat
 
 
 def decode(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for. Null is empty, and an unknown id is an error."""
+    """Add ``decoded``, the bytes that ``token_ids`` stand for. Null is empty, and an unknown id is an error.
+
+    As in ``encode``, each row is taken whole and by itself, repeated or not, and an empty table stays empty.
+    """
 
     def step(bpe: ByteBpe, packed: Sequences) -> list:
         return [bpe.decode(Sequences(packed.values.view("<u4"), packed.offsets // 4)).to_binary()]

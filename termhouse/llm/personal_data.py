@@ -194,7 +194,8 @@ def mask_personal_data(
 ) -> DataFrame:
     """Replace each span in ``text`` by its kind, such as ``[EMAIL]``.
 
-    Overlapping spans become one, of the first's kind. A null text stays null, and no row or other column changes.
+    Overlapping spans become one, of the first's kind. A null text stays null, and a very long one is masked to its
+    end. No row or other column changes, so repeated rows stay repeated and an empty table stays empty.
     """
 
     def in_bytes(span: Column) -> Column:

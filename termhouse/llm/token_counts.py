@@ -32,8 +32,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, sample_rows: int = 1000,
     The broadcast table takes 128 bytes for each of its ``entries``. The sample that fills it decides only which
     tier answers for a pre-token, never a count.
 
-    Each row is counted by itself, whatever its other columns hold. A null text counts 0, an empty table stays
-    empty, and an existing ``n_tokens`` is replaced.
+    Each row is counted by itself, repeated or not and whatever its other columns hold. A null text counts 0, and a
+    very long one is never truncated. An empty table stays empty, and an existing ``n_tokens`` is replaced.
     """
     table = frequent_lengths(docs, tokenizer, sample_rows, entries)
     shared = docs.sparkSession.sparkContext.broadcast((table, tokenizer))

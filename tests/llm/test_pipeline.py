@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from random import Random
 
 import pytest
 
@@ -42,6 +43,39 @@ def test_each_stage_removes_its_own_cases(spark):
     assert decoded == [(doc_id, corpus.digest(text)) for doc_id, text in final.items()]
 
 
+@pytest.fixture(scope="module")
+def odd_corpus(tmp_path_factory) -> tuple[list[tuple], str]:
+    """Odd rows, a very long text with a made-up address at its end, and a text that is a benchmark item."""
+    random = Random(0)
+    texts = [corpus.prose(random, 50), f"{corpus.prose(random, 100_000)} jo@example.org", corpus.prose(random, 30)]
+    rows = corpus.with_odd_rows(texts)
+    return rows, corpus.write_corpus(tmp_path_factory.mktemp("odd corpus"), rows, benchmark=[(1, texts[2])])
+
+
+def test_every_stage_takes_odd_and_very_long_rows_by_itself(spark, odd_corpus):
+    rows, folder = odd_corpus
+    docs = queries.read_table(spark, folder, "documents")
+    stages = {name: partial(stage, spark, docs, folder) for name, stage in corpus_pipeline.STAGES}
+    results, without_text = support.run_together(stages), [row for row in rows if not row[1]]
+    expected = {
+        "quality": [row for row in rows if len((row[1] or "").encode().split()) >= 10],
+        "near_duplicates": set(rows) - set(without_text[1:]),
+        "decontamination": [row for row in rows if row != rows[2]],
+        "personal_data": [(doc_id, text and text.replace("jo@example.org", "[EMAIL]")) for doc_id, text in rows],
+    }
+    for name, staying in expected.items():
+        support.assert_same_rows(support.rows_of(results[name].result(), "doc_id", "text"), staying)
+    decoded = support.rows_of(results["byte_bpe"].result(), "doc_id", "decoded_sha256")
+    support.assert_same_rows(decoded, [(doc_id, corpus.digest(text or "")) for doc_id, text in rows])
+
+
+def test_the_whole_run_on_odd_and_very_long_rows(spark, odd_corpus):
+    rows, folder = odd_corpus
+    kept = {row for row in rows if len((row[1] or "").encode().split()) >= 10} - {rows[2]}
+    expected = [(doc_id, corpus.digest(text.replace("jo@example.org", "[EMAIL]"))) for doc_id, text in kept]
+    support.assert_same_rows(support.rows_of(corpus_pipeline.run(spark, folder), "doc_id", "decoded_sha256"), expected)
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory):
     folder = corpus.write_corpus(tmp_path_factory.mktemp("empty"))
