@@ -4,8 +4,8 @@ Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``. The
 tables ``documents``, ``labels`` and ``benchmark``.
 
 Each stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns that they were given. Every
-stage accepts an empty table, nulls in any column, repeated rows and further columns; the operator that it calls
-says what becomes of them.
+stage accepts an empty table, nulls in any column, repeated rows and further columns, and works on whole texts however
+long; the operator that it calls says what becomes of them.
 """
 
 from __future__ import annotations
