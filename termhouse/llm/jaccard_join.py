@@ -4,6 +4,9 @@ No row is ever made for a pair. Copies are folded into one *node*. Nodes that sh
 of bounded size, so that similar ones tend to be together, and two blocks that share a band form a *tile*. A task
 compares the nodes of its tile with one matrix product, and returns for each node only its number of links and one
 edge that keeps its class connected.
+
+A *crowd* that needs several blocks, such as the pages of one template, is first measured against that template. Its
+*core* is so close to it that all its nodes are provably linked, and needs no tiles with itself.
 """
 
 from __future__ import annotations
@@ -14,16 +17,19 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.llm.batches import document_key, map_texts
 from termhouse.llm.components import connected_components
-from termhouse.llm.texts import RollingHash, Sequences, mix, offsets_of, plain_words, ranges
-from termhouse.operators.common import skew_join
+from termhouse.llm.texts import PLAIN_WORD_BYTES, RollingHash, Sequences, excerpts, mix, offsets_of, plain_words, ranges
+from termhouse.operators.common import skew_join, union_all
 from termhouse.sources.scratch import Scratch, materialize
 
 _COLUMNS_PER_PRODUCT = 1 << 12
+# A crowd's template is the n-grams that most of so many of its texts have. Any template gives the same result.
+_TEMPLATE_TEXTS = 7
+_ONLY_WORDS = bytes(byte if byte in PLAIN_WORD_BYTES else ord(" ") for byte in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -58,24 +64,30 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """For each row: ``doc_id``, ``n_links``, the number of other rows that it is linked to, and ``class_id``, the
     least id that it is connected to by links.
 
-    Copies cost linear time. Counting the links among m different texts that all share bands takes time m squared,
-    spread over tiles of bounded memory.
+    Copies cost linear time, and so do near copies that keep within half of the threshold's leeway from a template.
+    Any other text is compared with all those of the groups that it shares a band with, in tiles of bounded memory.
 
     Every row is a document, also with a null or shared ``doc_id``, so repeated rows are copies of each other. A
-    null id sorts last. A null text is empty, an empty table gives no rows, and other columns are ignored.
+    null id sorts last. A null text is empty, and a very long one counts whole. An empty table gives no rows, and other
+    columns are ignored.
     """
-    return _classify(docs, similarity).selectExpr("key.doc_id", "keeper.doc_id AS class_id", "n_links")
+    return _classify(docs, similarity, counting=True).selectExpr("key.doc_id", "keeper.doc_id AS class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep exactly one row of each class of ``jaccard_classes``, one with its least id, with all its columns."""
-    keepers = _classify(docs, similarity).where("key = keeper")
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row")).join(keepers, "key", "left_semi")
-    return rows.dropDuplicates(["key"]).select("row.*")
+    """Keep exactly one row of each class of ``jaccard_classes``, one with its least id, with all its columns.
+
+    No links are counted, so the near copies that are linked to their crowd's most typical text cost linear time too.
+    """
+    keepers = _classify(docs, similarity, counting=False).where("key = keeper").groupBy("key").count()
+    rows = skew_join(docs.select(document_key().alias("key"), F.struct("*").alias("row")), keepers, ["key"])
+    if not keepers.where("count > 1").isEmpty():
+        rows = rows.where("count = 1").union(rows.where("count > 1").dropDuplicates(["key"]))
+    return rows.select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row its ``key``, ``n_links``, and the key of its class's ``keeper``."""
+def _classify(docs: DataFrame, similarity: Similarity, counting: bool) -> DataFrame:
+    """For each row its ``key``, the key of its class's ``keeper``, and, if ``counting``, its true ``n_links``."""
     texts = docs.select(document_key().alias("key"), "text")
     least_key = F.expr("min(struct(key.doc_id IS NULL, key)).key")
     with Scratch(docs.sparkSession) as scratch:
@@ -84,8 +96,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         folded = sketches.groupBy("digest").agg(least_key.alias("key"), F.count("*").alias("copies"), *shared)
         nodes = scratch.materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
-        tiled = texts.join(_tiles(nodes, similarity, scratch), "key").dropDuplicates(["key"])
-        verified = scratch.materialize(_verify(tiled, similarity))
+        verified = scratch.materialize(_links(nodes, texts, similarity, counting, scratch))
         roots = connected_components(verified.selectExpr("node AS a", "root AS b"), scratch)
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
         linked = (
@@ -98,12 +109,24 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return materialize(rows.select("key", "keeper", "n_links"))
 
 
-def _ngrams(words: Sequences, length: int) -> Sequences:
-    """The hashes of each text's n-grams, with repeats."""
-    widths = np.minimum(words.lengths, length)
-    counts = np.where(widths > 0, words.lengths - widths + 1, 0)
-    starts = ranges(words.offsets[:-1], counts)
-    return Sequences(RollingHash(words.values).between(starts, starts + widths.repeat(counts)), offsets_of(counts))
+def _ngram_ranges(word_offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each n-gram's first word and its number of words, and how many n-grams come before each text."""
+    widths = np.minimum(np.diff(word_offsets), length)
+    counts = np.where(widths > 0, np.diff(word_offsets) - widths + 1, 0)
+    return ranges(word_offsets[:-1], counts), widths.repeat(counts), offsets_of(counts)
+
+
+def _ngram_sets(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct pairs of an n-gram's number and a text that has it. The words' bytes decide, not hashes."""
+    words = plain_words(Sequences.of_bytes(texts.combine_chunks()))
+    starts, widths, offsets = _ngram_ranges(words.offsets, length)
+    grams = Sequences(excerpts(words.contents().numbers(), starts, widths).numbers().astype(np.int64), offsets)
+    cells = np.sort(grams.values * len(grams) + grams.owners())
+    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(grams))
+
+
+def _digest(text: bytes) -> bytes:
+    return blake2b(b" ".join(text.translate(_ONLY_WORDS).split()) or text, digest_size=16).digest()
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,24 +137,26 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(column: pa.Array) -> list:
         batch = Sequences.of_bytes(column)
-        grams = _ngrams(plain_words(batch).hashes(), similarity.ngram)
+        words = plain_words(batch)
+        first, widths, gram_offsets = _ngram_ranges(words.offsets, similarity.ngram)
+        grams = Sequences(RollingHash(words.hashes().values).between(first, first + widths), gram_offsets)
         worded = grams.lengths > 0
         values, starts = grams.values.astype(np.uint32), grams.offsets[:-1][worded]
         minima = np.array([np.minimum.reduceat(band[:, None] * values, starts, axis=1) for band in permutations])
         hashes = np.arange(bands, dtype=np.uint64)[:, None] << np.uint64(32)
         for row in range(rows):
             hashes = mix(hashes + minima[:, row])
-        digests = [blake2b((grams if worded[at] else batch)[at], digest_size=16).digest() for at in range(len(batch))]
+        digests = [_digest(batch[at].tobytes()) for at in range(len(batch))]
         offsets = offsets_of(worded * bands).astype(np.int32)
         return [digests, grams.lengths, pa.ListArray.from_arrays(offsets, hashes.T.ravel().view(np.int64))]
 
     return map_texts(texts, F.col("text"), sketch, "digest binary, n_ngrams long, bands array<long>").drop("text")
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The nodes that share a band, each with its ``block`` and the blocks of its ``partners``.
+def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, counting: bool, scratch: Scratch) -> DataFrame:
+    """Rows of a ``node``, some of its ``links``, and a ``root`` that it is connected to.
 
-    Any choice of blocks finds all candidates. Following the least partner twice keeps most groups in one block.
+    Any choice of groups finds all candidates. Following the least partner twice keeps most near copies in one.
     """
     banded = nodes.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
@@ -139,17 +164,66 @@ def _tiles(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFr
 
     leaders = members.groupBy("node").agg(F.min("leader").alias("leader"))
     share = F.greatest(F.lit(1 / similarity.block_nodes), F.col("n_ngrams") / similarity.block_ngrams)
-    grouped = skew_join(leaders, leaders.selectExpr("node AS leader", "leader AS group"), ["leader"]).join(
-        nodes.select("node", "key", "copies", F.ceil(share * 1e6).alias("millionths")), "node"
-    )
-    sizes = grouped.groupBy("group").agg(F.ceil(F.sum("millionths") / 1e6).alias("blocks"))
-    block = "xxhash64(group, pmod(xxhash64(node), blocks)) AS block"
-    blocks = scratch.materialize(skew_join(grouped, sizes, ["group"]).selectExpr("node", "key", "copies", block))
-
-    placed = members.join(blocks.select("node", "block"), "node")
-    present = placed.groupBy("band").agg(F.sort_array(F.collect_set("block")).alias("present"))
-    partners = F.array_distinct(F.flatten(F.collect_set("present"))).alias("partners")
-    return blocks.join(skew_join(members, present, ["band"]).groupBy("node").agg(partners), "node")
+    described = nodes.select("node", "key", "copies", F.ceil(share * 1e6).alias("millionths"))
+    grouped = skew_join(leaders, leaders.selectExpr("node AS leader", "leader AS group"), ["leader"])
+    dealt = scratch.materialize(_in_blocks(grouped.join(described, "node")))
+    candidates = scratch.materialize(skew_join(texts, dealt, ["key"]).drop("key").dropDuplicates(["node"]))
+
+    if not (crowds := candidates.where("blocks > 1")).isEmpty():
+        # A core becomes a group of its own, with a negative number.
+        regrouped = dealt.join(_cores(crowds, similarity, counting, scratch), "node", "left")
+        dealt = scratch.materialize(_in_blocks(regrouped.selectExpr(*described.columns, "nvl(core, group) AS group")))
+    in_cores = dealt.where("group < 0").selectExpr("node", "first AS root", "group_copies - copies AS links")
+    tiled = candidates.select("node", "copies", "text").join(_tiles(members, dealt), "node")
+    return union_all([in_cores, _verify(tiled, similarity)])
+
+
+def _in_blocks(nodes: DataFrame) -> DataFrame:
+    """Add how many ``blocks`` each node's group needs, and which ``block`` of them is the node's."""
+    measures = "ceil(sum(millionths) / 1e6) AS blocks", "min(node) AS first", "sum(copies) AS group_copies"
+    sizes = nodes.groupBy("group").agg(*map(F.expr, measures))
+    return skew_join(nodes, sizes, ["group"]).withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+
+
+def _cores(crowds: DataFrame, similarity: Similarity, counting: bool, scratch: Scratch) -> DataFrame:
+    """The nodes that need no comparison with each other, and the number of their ``core``.
+
+    Let t be the threshold. A text that lacks m of the template's p n-grams and has e others strays by
+    (m + t e) / ((1 - t) p). Two texts share at least p - m - m' of at most p + e + e' n-grams, so they are linked if
+    they stray by less than 1 together. For counting, that must hold for any two of a core; for classes alone, it is
+    enough that it holds with the text that strays least.
+    """
+    threshold = similarity.threshold
+
+    def measure(block: pa.Table, examples: pa.Table) -> pa.Table:
+        grams, owners = _ngram_sets(pa.chunked_array(block["text"].chunks + examples["text"].chunks), similarity.ngram)
+        in_template = 2 * np.bincount(grams, owners >= len(block)) > len(examples)
+        common, sizes = (np.bincount(owners, weights)[: len(block)] for weights in (in_template[grams], None))
+        # The thousandth keeps rounding on the safe side, and the quotient defined.
+        differing = in_template.sum() - common + threshold * (sizes - common) + 1e-3
+        strays = differing / max((1 - threshold) * in_template.sum(), 1e-3)
+        return pa.table({"node": block["node"], "group": block["group"], "strays": strays})
+
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("node")))
+    chosen = crowds.withColumn("place", place).where(F.col("place") <= _TEMPLATE_TEXTS)
+    examples = chosen.selectExpr("group", "explode(sequence(0, blocks - 1)) AS block", "text").groupBy("group", "block")
+    blocks = crowds.select("group", "block", "node", "text").groupBy("group", "block")
+    fields = "node long, group long, strays double"
+    measured = scratch.materialize(blocks.cogroup(examples).applyInArrow(measure, fields))
+    if counting:
+        close = measured.where("2 * strays < 1")
+    else:
+        least = measured.groupBy("group").agg(F.min("strays").alias("least"))
+        close = skew_join(measured, least, ["group"]).where("strays + least < 1")
+    return close.selectExpr("node", "~group AS core")
+
+
+def _tiles(members: DataFrame, dealt: DataFrame) -> DataFrame:
+    """For each node and each group that it shares a band with: its ``own`` block, and that group's ``blocks``."""
+    placed = members.select("node", "band").join(dealt.select("node", "group", "block", "blocks"), "node")
+    present = placed.selectExpr("band", "group AS other", "blocks").distinct()
+    meetings = skew_join(placed.drop("blocks"), present, ["band"]).where("other != group OR group >= 0")
+    return meetings.selectExpr("node", "xxhash64(group, block) AS own", "other", "blocks").distinct()
 
 
 def _verify(tiled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,32 +231,26 @@ def _verify(tiled: DataFrame, similarity: Similarity) -> DataFrame:
 
     def verify_tile(pair: tuple, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        words = plain_words(Sequences.of_bytes(tile["text"].combine_chunks())).hashes()
-        linked = _jaccard(_ngrams(words, similarity.ngram)) >= similarity.threshold
+        nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "own"))
+        linked = _jaccard(*_ngram_sets(tile["text"], similarity.ngram)) >= similarity.threshold
         # Two nodes of one block are left to the tile of that block with itself.
         sides = nodes if pair[0] == pair[1] else blocks
         linked &= sides[:, None] != sides
         return pa.table({"node": nodes, "root": nodes[_roots(linked)], "links": linked @ copies}).filter(linked.any(1))
 
-    sent = tiled.select("node", "copies", "block", "text", F.explode("partners").alias("partner"))
-    named = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    sent = tiled.selectExpr("*", "explode(transform(sequence(0, blocks - 1), n -> xxhash64(other, n))) AS partner")
+    named = sent.withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
     return named.groupBy("low", "high").applyInArrow(verify_tile, "node long, root long, links long")
 
 
-def _jaccard(grams: Sequences) -> np.ndarray:
-    """The similarity of every two different sets, none of which is empty."""
-    _, columns = np.unique(grams.values, return_inverse=True)
-    cells = np.sort(columns * len(grams) + grams.owners())
-    columns, owners = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(grams))
-    sizes = np.bincount(owners)
-
-    shared = np.bincount(columns) > 1
+def _jaccard(columns: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The similarity of every two different sets of ``_ngram_sets``, none of which is empty."""
+    sizes, shared = np.bincount(owners), np.bincount(columns) > 1
     columns, owners = (shared.cumsum() - 1)[columns[shared[columns]]], owners[shared[columns]]
-    common = np.zeros((len(grams), len(grams)))
+    common = np.zeros((len(sizes), len(sizes)))
     for first in range(0, shared.sum(), _COLUMNS_PER_PRODUCT):
         part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_PER_PRODUCT]))
-        incidence = np.zeros((len(grams), columns[part][-1] - first + 1), np.float32)
+        incidence = np.zeros((len(sizes), columns[part][-1] - first + 1), np.float32)
         incidence[owners[part], columns[part] - first] = 1
         common += incidence @ incidence.T
     return common / (sizes[:, None] + sizes - common)

@@ -13,6 +13,7 @@ from termhouse.llm.components import connected_components
 from termhouse.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 from termhouse.sources.scratch import Scratch
 from tests import support
+from tests.event_log import measured
 from tests.llm import corpus
 
 
@@ -40,7 +41,7 @@ def rows() -> list[tuple]:
     chain = [" ".join(words[at : at + 104]) for at in random.sample(range(0, 200, 10), 20)]
     at_threshold = [" ".join(words[310 : 310 + size]) for size in (54, 44, 43)]
     crowd = [" ".join(word if random.random() > 0.01 else corpus.prose(random, 1) for word in base) for _ in range(90)]
-    same_words = ["Two words", "two, WORDS!", "words two", "???"]
+    same_words = ["Two words", "two, WORDS!", "words two", "???", *corpus.COLLIDING_WORDS]
     return corpus.with_odd_rows([*chain, *at_threshold, *crowd, *same_words, long, f"{long} more", *[crowd[0]] * 60])
 
 
@@ -51,15 +52,27 @@ def test_all_links_are_found_in_blocks_of_any_size(spark, rows, block_nodes):
     support.assert_same_rows(support.rows_of(found), brute_force(rows))
 
 
-def test_one_row_of_each_class_stays(spark, rows):
-    identified = [row for row in rows if row[0] is not None]
-    docs = corpus.with_clashing_columns(corpus.documents(spark, identified))
-    kept = drop_near_duplicates(docs)
+@pytest.mark.parametrize("block_nodes", [7, 512])
+def test_one_row_of_each_class_stays(spark, rows, block_nodes):
+    rows = rows + [(None, text) for text in corpus.texts_with_one_short_hash(spark)]
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    kept = drop_near_duplicates(docs, Similarity(block_nodes=block_nodes))
     assert kept.columns == docs.columns
-    expected = {row for row, (doc_id, class_id, _) in zip(identified, brute_force(identified)) if doc_id == class_id}
+    expected = {row for row, (doc_id, class_id, _) in zip(rows, brute_force(rows)) if doc_id == class_id}
     support.assert_same_rows(support.rows_of(kept, "doc_id", "text"), expected)
 
 
+def test_near_copies_of_a_template_cost_linear_shuffle(spark, tmp_path):
+    words, shuffled = corpus.prose(Random(1), 120).split(), []
+    for count in (1000, 4000):
+        pages = [(n, " ".join([*words[: n % 120], f"page{n}", *words[n % 120 + 1 :]])) for n in range(count)]
+        with measured(spark, tmp_path) as cost:
+            found = jaccard_classes(corpus.documents(spark, pages), Similarity(block_nodes=16))
+        assert set(support.rows_of(found, "class_id", "n_links")) == {(0, count - 1)}
+        shuffled.append(cost["rows_shuffled"])
+    assert shuffled[1] < 4.2 * shuffled[0]
+
+
 def test_the_sample_corpus(spark):
     expected = brute_force(corpus.sample("documents", "doc_id", "text"))
     found = queries.near_duplicate_classes(spark, support.data_folder("sf0.01"))
