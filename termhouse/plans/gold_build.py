@@ -39,6 +39,8 @@ logger = logging.getLogger(__name__)
 SILVER_SEEN = "gold.holds_silver_up_to"
 # The parts of the warehouse's lookups that the dimensions were last synced with.
 _LOOKUPS_SEEN = "gold.lookups_seen"
+# Silver renews the first of these marks whenever it changes without noting how, and a build copies it to the second.
+SILVER_EDITION, _EDITION_SEEN = "silver.edition", "gold.silver_edition"
 _YEAR_ONE = -62_135_596_800_000_000
 _PLACE_IN_TIME = ("time_id", "year_start", "previous_academic_year", "previous_semester")
 
@@ -73,7 +75,8 @@ def refresh_gold(warehouse: Warehouse, silver: Silver | None = None) -> GoldRun:
     If a program changed college, the college totals are summed anew from the program totals. The first time, and
     when a period got another predecessor, this falls back to a rebuild.
     """
-    return _build(warehouse, silver, warehouse.mark(SILVER_SEEN))
+    is_behind = warehouse.mark(_EDITION_SEEN) != warehouse.mark(SILVER_EDITION)
+    return _build(warehouse, silver, None if is_behind else warehouse.mark(SILVER_SEEN))
 
 
 def sync_time_dimension(warehouse: Warehouse, periods: DataFrame) -> DataFrame:
@@ -144,6 +147,7 @@ def _build(warehouse: Warehouse, silver: Silver | None, seen: int | None) -> Gol
             else:
                 dimensions = _sync_and_build(warehouse, silver, seen)
                 warehouse.set_mark(_LOOKUPS_SEEN, lookups)
+                warehouse.set_mark(_EDITION_SEEN, warehouse.mark(SILVER_EDITION))
             log_changes(warehouse, dimensions)
     except Exception as error:
         logger.exception("The Gold build failed")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from termhouse.operators import aliases, merging, silver
 from termhouse.operators.bronze import active
 from termhouse.operators.common import union_all
-from termhouse.plans.gold_build import SILVER_SEEN
+from termhouse.plans.gold_build import SILVER_EDITION, SILVER_SEEN
 from termhouse.session import concurrently
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.warehouse import Warehouse
@@ -117,7 +118,10 @@ def take_steps(warehouse: Warehouse, sheet: Sheet, steps: DataFrame, at: datetim
 
 def note_changes(warehouse: Warehouse, steps: Mapping[Sheet, DataFrame]) -> None:
     """Leave the signed changes of steps that were taken for Gold, unless that has to be rebuilt anyway."""
-    if steps and warehouse.mark(SILVER_SEEN) is not None:
+    if warehouse.mark(SILVER_SEEN) is None:
+        # Another job may be building Gold right now, from the Silver before these steps.
+        warehouse.set_mark(SILVER_EDITION, uuid4().hex)
+    elif steps:
         warehouse.append(PENDING_CHANGES, union_all(merging.signed_changes(steps[sheet], sheet) for sheet in steps))
 
 

@@ -9,6 +9,8 @@ import pytest
 
 from termhouse.operators import merging, silver
 from termhouse.plans.bronze_load import withdraw_batches
+from termhouse.plans.gold_build import refresh_gold
+from termhouse.plans.silver_merge import merge_silver
 from termhouse.plans.warehouse_run import bring_up_to_date, run_warehouse, withdraw
 from termhouse.sources.snapshot import Snapshot
 from termhouse.sources.warehouse import Warehouse
@@ -123,6 +125,17 @@ def test_any_mix_of_batches_and_withdrawals_equals_a_rebuild(spark, tmp_path, mo
     assert warehouse.version == version and not warehouse.parts(PENDING_CHANGES)
 
 
+def test_a_merge_during_the_first_gold_build_is_not_lost(warehouse):
+    arrive(warehouse, 1, {"total_enrolled": 1})
+    merge_silver(warehouse)
+    builder = warehouse.reopened()
+    arrive(warehouse, 2, {"total_enrolled": 2})
+    merge_silver(warehouse)
+    for expected in (1, 2):
+        refresh_gold(builder).raise_if_failed()
+        assert rows_of(builder.read(COLLEGE_SUMMARY), "total_enrolled") == [(expected,)]
+
+
 def test_steps_are_the_same_in_slices(spark, odd_folder):
     rows = silver.standardize(Snapshot(spark, odd_folder).read(BRONZE_ENROLLMENT), ENROLLMENT)
     in_slices, whole = (merging.batch_steps(rows, ENROLLMENT, sliced) for sliced in (True, False))
