@@ -80,12 +80,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     No links are counted, so the near copies that are linked to their crowd's most typical text cost linear time too.
     """
     keepers = _classify(docs, similarity, counting=False).where("key = keeper").groupBy("key").count()
-    rows = skew_join(docs.select(document_key().alias("key"), F.struct("*").alias("row")), keepers, ["key"])
+    rows = _with_texts(keepers, docs.select(document_key().alias("key"), F.struct("*").alias("row")))
     if not keepers.where("count > 1").isEmpty():
         rows = rows.where("count = 1").union(rows.where("count > 1").dropDuplicates(["key"]))
     return rows.select("row.*")
 
 
+def _with_texts(keyed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Both sides grow with the corpus, so neither is broadcast. Hashing the narrow one spares the texts a sort."""
+    return skew_join(texts, keyed.hint("shuffle_hash"), ["key"])
+
+
 def _classify(docs: DataFrame, similarity: Similarity, counting: bool) -> DataFrame:
     """For each row its ``key``, the key of its class's ``keeper``, and, if ``counting``, its true ``n_links``."""
     texts = docs.select(document_key().alias("key"), "text")
@@ -167,7 +172,7 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, counting:
     described = nodes.select("node", "key", "copies", F.ceil(share * 1e6).alias("millionths"))
     grouped = skew_join(leaders, leaders.selectExpr("node AS leader", "leader AS group"), ["leader"])
     dealt = scratch.materialize(_in_blocks(grouped.join(described, "node")))
-    candidates = scratch.materialize(skew_join(texts, dealt, ["key"]).drop("key").dropDuplicates(["node"]))
+    candidates = scratch.materialize(_with_texts(dealt, texts).drop("key").dropDuplicates(["node"]))
 
     if not (crowds := candidates.where("blocks > 1")).isEmpty():
         # A core becomes a group of its own, with a negative number.
