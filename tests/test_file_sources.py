@@ -10,10 +10,12 @@ import tracemalloc
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem
 
 from termhouse.sources import csv_exports, reports
+from termhouse.sources.csv_landing import land
 from termhouse.sources.folder import Folder, entries
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.workbooks import read_workbooks
@@ -117,6 +119,23 @@ def test_neither_a_huge_cell_nor_a_very_wide_row_loses_anything(spark, tmp_path)
     ]
 
 
+@pytest.mark.parametrize("piece_bytes", [1000, 1 << 20])
+def test_rows_padded_to_a_spreadsheets_full_width_are_parsed_at_their_real_width(spark, tmp_path, piece_bytes):
+    lines = ["note,n", "a,1", "", ",,,late", '"b,,\n,",""']
+    content = "".join(line + "," * 16_382 + "\r\n" for line in lines).encode().rstrip()
+    assert land(pa.BufferReader(content), "hash", f"file:{tmp_path}/landed", piece_bytes) == [16]
+
+    (tmp_path / "student_outcomes").mkdir()
+    (tmp_path / "student_outcomes/padded.csv").write_bytes(content)
+    files, rows = csv_exports.read_exports(Folder(spark, str(tmp_path)), Scratch(spark), piece_bytes=piece_bytes)
+    assert [without_empty_tail(cells) for *_, cells in rows_of(files, "header") + rows_of(rows)] == [
+        ["note", "n"],
+        ["a", "1"],
+        ["", "", "", "late"],
+        ["b,,\n,"],
+    ]
+
+
 def test_records_are_parsed_by_sparks_own_reader(spark, tmp_path, capsys):
     (tmp_path / "16").mkdir()
     csv_exports.landed_records(spark, str(tmp_path), [16]).explain()
