@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from termhouse.functions.text import quoted_list
 from termhouse.sources import catalog
 from termhouse.sources.files import literal_path
 from termhouse.tables import BUCKET_KEY, Table
 
+FILE_NAME = "_metadata.file_name"
 
-def scan(spark: SparkSession, table: Table, paths: Iterable[str]) -> DataFrame:
-    """Read Parquet files or folders with the table's declared schema. No paths give an empty table."""
+
+def scan(spark: SparkSession, table: Table, paths: Iterable[str], retired: Collection[str] = ()) -> DataFrame:
+    """Read Parquet files or folders with the table's declared schema. No paths give an empty table.
+
+    Files with a ``retired`` name are left out, and never opened.
+    """
     if escaped := [literal_path(path) for path in paths]:
-        return spark.read.schema(table.schema).parquet(*escaped)
+        rows = spark.read.schema(table.schema).parquet(*escaped)
+        return rows.where(f"{FILE_NAME} NOT IN ({quoted_list(retired)})") if retired else rows
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
     return spark.sql(f"SELECT {nulls} WHERE false")
 

@@ -6,6 +6,8 @@ table, such as ``silver_enrollment.parquet``.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termhouse.sources.files import ANY_FILE_AGE, literal_path
@@ -28,7 +30,7 @@ class Snapshot:
         return [f"{self.published.root}/{table.dataset}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
-        return scan(self.spark, table, self.paths(table))
+        return scan(self.spark, table, self.paths(table), self.published.retired(table))
 
     def stream(self, table: Table, bytes_per_increment: int = 1 << 40) -> DataFrame:
         """A plain snapshot's table as a file stream. ``table_stream.follow`` takes warehouses too."""
@@ -42,5 +44,11 @@ class Snapshot:
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         with warehouse.transaction():
             for table in tables:
-                warehouse.adopt(table, *self.paths(table))
+                warehouse.adopt(table, *self._current_paths(table))
         return warehouse
+
+    def _current_paths(self, table: Table) -> list[str]:
+        """The table's folders, or its single files if some in those folders no longer count."""
+        if not (retired := set(self.published.retired(table))):
+            return self.paths(table)
+        return [file for file in map(unquote, self.read(table).inputFiles()) if file.rpartition("/")[2] not in retired]

@@ -19,8 +19,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termhouse.functions.text import quoted_list
 from termhouse.sources.files import Files
-from termhouse.sources.layout import Layout, scan
+from termhouse.sources.layout import FILE_NAME, Layout, scan
 from termhouse.tables import Table
 
 # Appended parts of fewer rows than this are merged once a table or partition has so many of them.
@@ -29,10 +30,11 @@ MOST_SMALL_PARTS = 32
 # A table is dealt into buckets of about this size whenever its own have grown to twice that.
 BUCKET_ROWS = 2_000_000
 
-_ADOPTED = "adopted-"
-_SECTIONS = ("parts", "small_parts", "bucket_counts", "sizes", "ids", "marks")
+_SECTIONS = ("parts", "retired", "small_parts", "bucket_counts", "sizes", "ids", "marks")
 _PUBLISHING = Lock()
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job changed a table that this one has written too. Nothing was published; run the job again."""
@@ -95,10 +97,15 @@ class Warehouse:
         """The table's folders by part name: one per append, or one per partition if it has those."""
         return {part: self.located(path) for part, path in self._listing["parts"].get(table.name, {}).items()}
 
+    def retired(self, table: Table) -> list[str]:
+        """The names of those files in the table's parts that have been rewritten, and so no longer count."""
+        return self._listing["retired"].get(table.name, [])
+
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its parts. Later writes don't change what the DataFrame holds."""
         folders = self.parts(table)
-        return scan(self.spark, table, folders.values() if parts is None else [folders[part] for part in parts])
+        paths = folders.values() if parts is None else [folders[part] for part in parts]
+        return scan(self.spark, table, paths, self.retired(table))
 
     def layout(self, table: Table) -> Layout:
         buckets, home = self._listing["bucket_counts"].get(table.name), self.located(_folder_of(table))
@@ -122,24 +129,14 @@ class Warehouse:
     def parts_for(self, table: Table, rows: DataFrame) -> list[str]:
         return self.layout(table).parts_for(rows)
 
-    def parts_holding(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The appended parts that have any of the rows which ``pick`` keeps, and all adopted parts."""
-        adopted = [part for part in self.parts(table) if part.startswith(_ADOPTED)]
-        appended = {path.rpartition("/")[2]: part for part, path in self.parts(table).items() if part not in adopted}
-        if not appended:
-            return adopted
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        found = pick(self.read(table, appended.values()).withColumn("folder", folder)).select("folder").distinct()
-        return adopted + [appended[row.folder] for row in found.collect()]
-
     def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor ever changed."""
         located = [Files(self.spark, path).qualified(path) for path in paths]
         with self.transaction():
-            self._listing["parts"][table.name] = {f"{_ADOPTED}{uuid4().hex}": path for path in located}
+            self._listing["parts"][table.name] = {f"adopted-{uuid4().hex}": path for path in located}
             self._listing["bucket_counts"][table.name] = self._listing["sizes"][table.name] = None
             self._listing["ids"][table.name] = [0, located]
-            self._listing["appended"][table.name] = list(located)
+            self._listing["appended"][table.name], self._listing["retired"][table.name] = list(located), []
 
     def clear(self, table: Table) -> None:
         with self.transaction():
@@ -190,6 +187,24 @@ class Warehouse:
         """Remove rows by the table's key, and return what remains in their partitions."""
         return self.upsert(table, self.read(table, []), keys)
 
+    def rewrite(self, table: Table, pick: Transform, change: Transform) -> DataFrame | None:
+        """In a table without partitions, ``change`` only those files that have a row which ``pick`` keeps.
+
+        Returns the picked rows as they were, or None if there are none. Only the names of their files are collected.
+        """
+        if not self.parts(table):
+            return None
+        found = pick(self.read(table).withColumn("file", F.col(FILE_NAME))).select("file").distinct()
+        if not (names := [row.file for row in found.collect()]):
+            return None
+        before = self.read(table).where(f"{FILE_NAME} IN ({quoted_list(names)})")
+        with self.transaction():
+            self.replace(table, [], change(before))
+            self._listing["retired"][table.name] = [*self.retired(table), *names]
+            if self._listing["sizes"][table.name] is not None:
+                self._listing["sizes"][table.name] -= before.where(table.counted).count()
+        return pick(before)
+
     def replace(
         self, table: Table, parts: Iterable[str], rows: DataFrame, name: str = "", staying: DataFrame | None = None
     ) -> DataFrame:

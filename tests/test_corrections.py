@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from random import Random
 
 import pytest
@@ -88,6 +89,30 @@ def test_a_correction_and_its_withdrawal_read_a_few_buckets_and_shuffle_no_table
     assert_equals_a_rebuild(large, as_snapshot(large, tmp_path))
 
 
+@pytest.mark.parametrize("adopted", [False, True])
+def test_a_batch_is_withdrawn_from_a_large_load_by_rewriting_only_its_file(spark, warehouse, tmp_path, adopted):
+    given = {"id": "id", "batch_id": "'b' || (id div 200)", "is_deleted": "false"}
+    columns = (f"{kind}({given.get(name, 'NULL')}) AS {name}" for name, kind in BRONZE_ENROLLMENT.columns.items())
+    load = spark.range(ROWS, numPartitions=40).selectExpr(*columns)
+    if adopted:
+        load.write.parquet(str(tmp_path / "elsewhere"))
+        warehouse.adopt(BRONZE_ENROLLMENT, str(tmp_path / "elsewhere"))
+    else:
+        warehouse.append(BRONZE_ENROLLMENT, load)
+    withdraw_batches(warehouse, batches(spark, "b0"))
+    assert warehouse.size(BRONZE_ENROLLMENT) == ROWS - 200
+
+    for batch in ("b1", "b77"):
+        with measured(spark, tmp_path) as cost:
+            withdraw_batches(warehouse, batches(spark, batch))
+        assert 0 < cost["rows_read"] < ROWS / 5, cost
+
+    shutil.copytree(warehouse.root.removeprefix("file:"), moved := str(tmp_path / "moved [%41] é"))
+    for view in (warehouse, Warehouse(spark, moved), Snapshot(spark, moved).working_copy(BRONZE_ENROLLMENT)):
+        counts = rows_of(view.read(BRONZE_ENROLLMENT), "count(*)", "count(DISTINCT id)", "count_if(is_deleted)")
+        assert counts == [(ROWS, ROWS, 600)] and view.size(BRONZE_ENROLLMENT) == ROWS - 600
+
+
 def test_any_mix_of_batches_and_withdrawals_equals_a_rebuild(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("termhouse.sources.warehouse.MOST_SMALL_PARTS", 2)
     random, warehouse = Random(3), Warehouse(spark, str(tmp_path / "ware house [2]"), buckets=2)
