@@ -39,6 +39,13 @@ def resolved(aliases: DataFrame, programs: DataFrame, scratch: Scratch) -> DataF
     )
 
 
+def newly_known(aliases: DataFrame, programs: DataFrame) -> DataFrame:
+    """The programs at which a chain ends that was refused because the catalogue lacked them then."""
+    waiting = aliases.where("refusal = 'unknown_program'")
+    ends = waiting.selectExpr("target_code AS program_code").subtract(waiting.select("alias_code"))
+    return programs.join(ends, "program_code", "left_semi")
+
+
 def _applied(aliases: DataFrame, resolved_as: str = "resolved_code") -> DataFrame:
     applied = aliases.where("alias_status = 'applied'")
     return applied.selectExpr("alias_code AS program_code", f"resolved_code AS {resolved_as}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from termhouse.operators import aliases
-from termhouse.plans.warehouse_run import apply_aliases, bring_up_to_date, withdraw
+from termhouse.plans.warehouse_run import apply_aliases, bring_up_to_date, update_catalogue, withdraw
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.snapshot import Snapshot
 from termhouse.sources.warehouse import Warehouse
@@ -13,6 +13,7 @@ from termhouse.tables import (
     ACADEMIC_PERIODS,
     BRONZE_ENROLLMENT,
     DIM_PROGRAM,
+    PROGRAM_ALIASES,
     PROGRAMS,
     SILVER_ENROLLMENT,
     TRANSFORMATION_LOG,
@@ -76,6 +77,23 @@ def test_a_typo_is_folded_into_its_program_stays_there_and_can_be_set_apart_agai
     assert_equals_a_rebuild(warehouse, as_snapshot(warehouse, tmp_path))
 
 
+def test_an_alias_takes_effect_once_its_program_is_reported_or_catalogued(spark, warehouse, tmp_path):
+    arrive(warehouse, 1, report("OLD", 1, 10), report("OLD", 2, 20), report("GONE", 1, 3))
+    bring_up_to_date(warehouse)
+    stored = apply_aliases(warehouse, links(spark, ("OLD", "MID"), ("MID", "NEW"), ("GONE", "PLANNED")))
+    assert rows_of(stored, "refusal") == [("unknown_program",)] * 3
+
+    arrive(warehouse, 2, report("NEW", 2, 21))
+    bring_up_to_date(warehouse)
+    assert enrolled(warehouse) == [("GONE", 1, 3), ("NEW", 1, 10), ("NEW", 2, 21)]
+
+    planned = {"program_code": "PLANNED", "program_name": "Planned", "college": "Arts", "duration_years": 4}
+    update_catalogue(warehouse, frame(spark, PROGRAMS, [planned | {"is_active": True}]))
+    assert enrolled(warehouse) == [("NEW", 1, 10), ("NEW", 2, 21), ("PLANNED", 1, 3)]
+    assert rows_of(warehouse.read(PROGRAM_ALIASES), "alias_status") == [("applied",)] * 3
+    assert_gold_equals_a_rebuild(warehouse, as_snapshot(warehouse, tmp_path))
+
+
 def test_silver_from_elsewhere_is_indexed_when_first_needed(spark, warehouse, tmp_path):
     arrive(warehouse, 1, report("OLD", 1, 10), report("NEW", 2, 20))
     arrive(warehouse, 2, report("OLD", 2, 21))
