@@ -8,6 +8,9 @@ spends its one edit to enter another branch. A state that ends at a leaf with it
 Two savings lose nothing. Neighbourhood is mutual, so a word tries only deletions and replacements by a greater
 character. And it spends its edit only in its second half, where the trie branches little; the first half is the
 second half of the reversed word, which walks a trie of reversed words (Mihov and Schulz, 2004).
+
+Neighbours differ in length by one at most, so each *band* of lengths has a trie of its own, and bands overlap in one
+length. Words that are stretched ever longer, like "noooo", would otherwise take a level each.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from termhouse.operators.common import skew_join, union_all
 from termhouse.sources.scratch import Scratch, materialize
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
-_NODE = ["node", "backward"]
+_NODE = ["node", "backward", "band"]
+_BAND_LENGTHS = 16
 
 # How many characters the strings least and most have in common at their start, by binary search.
 _COMMON_PREFIX = """aggregate(
@@ -85,8 +89,9 @@ def group_variants(occurrences: DataFrame, min_length: int = 5, min_count: int =
 
 def near_pairs(words: DataFrame, scratch: Scratch) -> DataFrame:
     """Each pair ``a``, ``b`` of the distinct values of ``word`` that are one edit apart, once."""
+    bands = f"explode(sequence((length(word) - 1) div {_BAND_LENGTHS}, length(word) div {_BAND_LENGTHS})) AS band"
     frontier = words.selectExpr("stack(2, word, false, reverse(word), true) AS (word, backward)").selectExpr(
-        "*", "0 AS position", "'' AS node", "0 AS edits", "false AS at_leaf"
+        "*", bands, "0 AS position", "'' AS node", "0 AS edits", "false AS at_leaf"
     )
     arrived = [frontier.where("at_leaf")]
     while not frontier.isEmpty():
@@ -131,7 +136,7 @@ def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
         union_all([following.withColumn("skipped", F.lit(0)), editing])
         .where("if(at_leaf, edits = 1 AND rest = label, startswith(rest, label))")
         .selectExpr(
-            "word", "backward", "position + skipped + length(label) AS position", "node || label AS node",
+            "word", "backward", "band", "position + skipped + length(label) AS position", "node || label AS node",
             "edits", "at_leaf",
         )
     )

@@ -12,6 +12,7 @@ import pytest
 from termhouse.llm.spelling_variants import group_variants, near_pairs, words_in
 from termhouse.sources.scratch import Scratch
 from tests import support
+from tests.event_log import measured
 from tests.llm import corpus
 
 
@@ -87,3 +88,13 @@ def test_the_words_of_odd_rows(spark):
 
 def test_no_words_give_no_rows(spark):
     assert group_variants(words_in(corpus.documents(spark, []))).count() == 0
+
+
+def test_words_that_are_stretched_ever_longer_take_few_levels(spark, tmp_path):
+    # These made-up words are each a prefix of the next, and have a rival of the same length.
+    lengths = range(4, 304)
+    words = [first + "o" * length for length in lengths for first in "nnnnnnggg"]
+    with measured(spark, tmp_path) as cost:
+        found = group_variants(support.frame(spark, "word string", zip(words)))
+    support.assert_same_rows(support.rows_of(found), brute_force(words))
+    assert cost["jobs"] < len(lengths)
