@@ -46,6 +46,8 @@ VIEWS = {
 
 # The warehouse's root under each schema name, so that a copy of the warehouse doesn't take over the original's views.
 _PUBLISHED_AS = "gold.published_as"
+# The schema's property that names the warehouse which was last published under it.
+_OWNER = "termhouse.warehouse"
 _SWITCHING = RLock()
 
 
@@ -53,7 +55,8 @@ def publish_views(warehouse: Warehouse, schema: str) -> list[str]:
     """Offer the six stored Gold tables and both dashboard views under ``schema``, and return their qualified names.
 
     Every session that shares the catalog sees them, and every later build switches them over. Nothing is rebuilt or
-    copied, and publishing again is harmless.
+    copied, and publishing again is harmless. Publishing another warehouse under the same name hands the schema over to
+    that one, after which the builds of this one leave it alone.
     """
     _switch(warehouse.reopened(), schema)
     warehouse.set_mark(_PUBLISHED_AS, warehouse.mark(_PUBLISHED_AS, {}) | {schema: warehouse.root})
@@ -64,8 +67,9 @@ def renew_views(warehouse: Warehouse) -> None:
     """Point this session's views and all published ones to the Gold that has just been stored."""
     _register(warehouse)
     for schema, root in warehouse.mark(_PUBLISHED_AS, {}).items():
-        if root == warehouse.root:
-            _switch(warehouse.reopened(), schema)
+        with _SWITCHING:
+            if root == warehouse.root and not _was_handed_over(warehouse, schema):
+                _switch(warehouse.reopened(), schema)
 
 
 def select_from_views(warehouse: Warehouse, statement: str) -> DataFrame:
@@ -83,12 +87,25 @@ def _register(warehouse: Warehouse) -> None:
             warehouse.spark.sql(definition, **tables).createOrReplaceTempView(name)
 
 
+def _identity(warehouse: Warehouse) -> str:
+    """A digest of the root, since Spark hides properties whose values look like secrets."""
+    return sha256(warehouse.root.encode()).hexdigest()
+
+
+def _was_handed_over(warehouse: Warehouse, schema: str) -> bool:
+    if not warehouse.spark.catalog.databaseExists(identifier(schema)):
+        return False
+    properties = dict(warehouse.spark.sql(f"DESCRIBE SCHEMA EXTENDED {identifier(schema)}").collect())["Properties"]
+    return _OWNER in properties and _identity(warehouse) not in properties
+
+
 def _switch(warehouse: Warehouse, schema: str) -> None:
     spark, files = warehouse.spark, f"{schema}_files"
     with _SWITCHING:
         for name in (schema, files):
             location = quoted(f"{warehouse.root}/schemas/{name}")
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(name)} LOCATION {location}")
+        spark.sql(f"ALTER SCHEMA {identifier(schema)} SET PROPERTIES ('{_OWNER}' = '{_identity(warehouse)}')")
         declared = sorted(row.tableName for row in spark.sql(f"SHOW TABLES IN {identifier(files)}").collect())
         tables, outdated = {}, []
         for table in GOLD_TABLES:

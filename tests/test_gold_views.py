@@ -8,12 +8,12 @@ from uuid import uuid4
 
 import pytest
 
-from termhouse.plans.gold_views import publish_views, select_from_views
+from termhouse.plans.gold_views import publish_views, renew_views, select_from_views
 from termhouse.plans.warehouse_run import bring_up_to_date
 from termhouse.sources.warehouse import Warehouse
-from termhouse.tables import FACT_METRICS, GOLD_TABLES
+from termhouse.tables import DIM_PROGRAM, FACT_METRICS, GOLD_TABLES
 from tests.layers import arrive
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 @pytest.fixture
@@ -56,6 +56,21 @@ def test_an_open_session_sees_every_finished_build_and_no_other(spark, warehouse
     assert len(states) == 2 and states == rows_of(spark.sql(f"SHOW TABLES IN {schema}_files LIKE 'fact*'"))
 
 
+def test_a_schema_follows_the_warehouse_that_was_last_published_under_it(spark, schema, tmp_path):
+    old, new = (Warehouse(spark, str(tmp_path / name)) for name in ("old", "new"))
+
+    def shown_after_building(warehouse: Warehouse, code: str) -> list[tuple]:
+        warehouse.overwrite(DIM_PROGRAM, frame(spark, DIM_PROGRAM, [{"program_code": code}]))
+        renew_views(warehouse)
+        return rows_of(spark.newSession().table(f"{schema}.dim_program"), "program_code")
+
+    publish_views(old, schema)
+    publish_views(new, schema)
+    assert shown_after_building(new, "NEW") == shown_after_building(old, "OLD") == [("NEW",)]
+    publish_views(old, schema)
+    assert shown_after_building(new, "NEWER") == [("OLD",)]
+
+
 def test_a_published_view_filtered_on_a_year_opens_only_that_year(spark, warehouse, schema):
     arrive(warehouse, 1, {"total_enrolled": 5}, {"academic_year": "2020-21"})
     bring_up_to_date(warehouse)
