@@ -10,6 +10,7 @@ Senders may also *announce* their files, once those are complete. A manifest is
 
 from __future__ import annotations
 
+import errno
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -65,6 +66,21 @@ def entries(system: FileSystem, path: str) -> Iterator[tuple[str, int]]:
             yield from ((entry.name, entry.stat().st_mtime_ns // 1000) for entry in listed if entry.is_file())
 
 
+def opened(system: FileSystem, path: str) -> pa.NativeFile | None:
+    """The file, or None if the path names none: a manifest may name a folder, or something no file could be called.
+
+    Other errors may pass, so they are raised and the read is tried again.
+    """
+    try:
+        return system.open_input_file(path)
+    except (FileNotFoundError, NotADirectoryError, pa.ArrowInvalid):
+        return None
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG or system.get_file_info(path).type == FileType.Directory:
+            return None
+        raise
+
+
 @dataclass(frozen=True)
 class Folder:
     """The files below ``path``, each known by its relative path, ``source_file``.
@@ -101,10 +117,18 @@ class Folder:
         Files(self.spark, uri).reveal(draft, f"{uri}/{MANIFESTS}/{name}")
 
     def announced(self) -> DataFrame:
-        """The lines of all manifests."""
+        """The lines of all manifests, each with its manifest's own time as ``announced_at``."""
         if not Files(self.spark, self.path).exists(manifests := f"{self._uri()}/{MANIFESTS}"):
-            return self.spark.createDataFrame([], _DELIVERY).limit(0)
-        return self.spark.read.schema(_DELIVERY).options(**_MANIFEST_FILES).json(literal_path(manifests))
+            return self.spark.createDataFrame([], f"{_DELIVERY}, announced_at timestamp").limit(0)
+        lines = self.spark.read.schema(_DELIVERY).options(**_MANIFEST_FILES).json(literal_path(manifests))
+        return lines.selectExpr("*", "_metadata.file_modification_time AS announced_at")
+
+    def unannounced(self, files: DataFrame) -> DataFrame:
+        """Those of the listed ``files`` that no manifest names, or that were written again after the last one did."""
+        last = F.expr("max(greatest(announced_at, delivered_at)) AS announced_at")
+        compared = files.join(self.announced().groupBy("source_file").agg(last), "source_file", "left")
+        # Hadoop tells a manifest's time only to the millisecond.
+        return compared.where("coalesce(unix_millis(delivered_at) > unix_millis(announced_at), true)")
 
     def deliveries(self) -> DataFrame:
         """The lines of all manifests, those to come too, as a stream."""
@@ -129,9 +153,7 @@ class Folder:
         def parsed(listed: Iterator[dict]) -> Iterator[tuple]:
             system, root = arrow_file_system(uri)
             for file in listed:
-                try:
-                    stream = system.open_input_file(f"{root}/{file['source_file']}")
-                except FileNotFoundError:
+                if (stream := opened(system, f"{root}/{file['source_file']}")) is None:
                     yield from ((*file.values(), *row) for row in if_absent)
                     continue
                 with stream:

@@ -35,9 +35,12 @@ def pick_up_exports(
 
 
 def announce_dropped_exports(folder: Folder) -> None:
-    """Write the manifest for exports that were put into the folder without one. This lists the folder."""
+    """Write the manifest for exports that were put into the folder without one. This lists the folder.
+
+    A file that was written again is announced again, so one that failed may be corrected under the same name.
+    """
     present = csv_exports.among(folder.files(csv_exports.SUBFOLDERS))
     with Scratch(folder.spark) as scratch:
-        dropped = scratch.materialize(present.join(folder.announced(), "source_file", "left_anti"))
+        dropped = scratch.materialize(folder.unannounced(present))
         if not dropped.isEmpty():
             folder.announce(dropped)

@@ -142,6 +142,23 @@ def test_manifests_give_the_order_and_an_idle_trigger_starts_no_job(spark, wareh
     assert idle["jobs"] == 0
 
 
+def test_a_failed_export_loads_once_it_is_corrected_and_impossible_names_stop_nothing(spark, warehouse, tmp_path):
+    folder = Folder(spark, str(inbox := tmp_path / "exports"))
+    (inbox / "enrollment_flow/a folder.csv").mkdir(parents=True)
+    # These names are made up to be ones that no file can have.
+    impossible = [(f"enrollment_flow/{stem}.csv", NOON) for stem in ("a folder", "nul\0", "x" * 300)]
+    folder.announce(frame(spark, "source_file string, delivered_at timestamp", impossible))
+    for enrolled in ("many", "40"):
+        deliver(inbox, ENROLLMENT, "north", sheet_lines(ENROLLMENT, {"total_enrolled": enrolled}))
+        announce_dropped_exports(folder)
+        pick_up_exports(warehouse.reopened(), folder).awaitTermination()
+
+    loaded = warehouse.reopened()
+    assert rows_of(loaded.read(BRONZE_ENROLLMENT), "total_enrolled") == [(40,)]
+    assert rows_of(loaded.read(INGESTION_LOG), "status") == [("failed",)] * 4 + [("success",)]
+    assert folder.unannounced(folder.files([ENROLLMENT.folder])).isEmpty()
+
+
 def test_withdrawals_reach_the_live_tables_once_even_across_a_stop(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path / "live"), buckets=2)
 
