@@ -15,7 +15,7 @@ from termhouse.operators.totals import Silver
 from termhouse.plans.gold_build import rebuild_gold, table_report
 from termhouse.plans.gold_views import publish_views, select_from_views
 from termhouse.plans.silver_merge import upsert_catalogue
-from termhouse.plans.warehouse_run import apply_aliases, run_warehouse, update_catalogue, withdraw
+from termhouse.plans.warehouse_run import apply_aliases, reinstate, run_warehouse, update_catalogue, withdraw
 from termhouse.queries import analytics, cleaning, forecasts, gold, ingestion, streams
 from termhouse.session import build_session
 from termhouse.sources import reports
@@ -27,7 +27,7 @@ from termhouse.sources.workbooks import read_workbooks, uploads
 from termhouse.streaming.export_pickup import announce_dropped_exports, pick_up_exports
 from termhouse.streaming.live_silver import follow_bronze
 from termhouse.streaming.monitors import monitor_ingestion, monitor_transformation_delay
-from termhouse.tables import COLLEGE_CHANGES, INGESTION_LOG, PROGRAMS, RUN_LOG
+from termhouse.tables import ALIAS_MOVES, COLLEGE_CHANGES, INGESTION_LOG, PROGRAMS, RUN_LOG
 
 QUERIES = {
     name: query
@@ -100,11 +100,22 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         pass
 
 
+def _batches_and_rows(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame | None, DataFrame | None]:
+    batches = spark.createDataFrame(zip(args.batch_id), "batch_id string") if args.batch_id else None
+    return batches, _listed(spark, args.rows, "target_table string, id long") if args.rows else None
+
+
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flag batches or single rows as deleted in Bronze, and take them out of Silver and Gold."""
     warehouse = Warehouse(spark, args.warehouse)
-    batches = spark.createDataFrame(zip(args.batch_id), "batch_id string") if args.batch_id else None
-    withdraw(warehouse, batches, _listed(spark, args.rows, "target_table string, id long") if args.rows else None)
+    withdraw(warehouse, *_batches_and_rows(spark, args))
+    _present(table_report(warehouse), args)
+
+
+def _reinstate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo the withdrawal of batches or single rows, in Bronze, Silver and Gold."""
+    warehouse = Warehouse(spark, args.warehouse)
+    reinstate(warehouse, *_batches_and_rows(spark, args))
     _present(table_report(warehouse), args)
 
 
@@ -114,6 +125,11 @@ def _aliases(spark: SparkSession, args: argparse.Namespace) -> None:
     _present(apply_aliases(Warehouse(spark, args.warehouse), given).orderBy(F.desc("alias_status"), "alias_code"), args)
 
 
+def _moves(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List when aliases made each program code count under another, newest first."""
+    _present(Warehouse(spark, args.warehouse).read(ALIAS_MOVES).orderBy(F.desc("move_id")), args)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Offer Gold and its views under a schema of the session's catalog, now and after every build."""
     names = publish_views(Warehouse(spark, args.warehouse), args.schema)
@@ -182,10 +198,11 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--announced-only", action="store_true", help="go by manifests, and never list a folder")
     for options in (watch, command(_follow, "warehouse")):
         options.add_argument("--every", help="keep going at this interval, for example '5 minutes'")
-    withdrawal = command(_withdraw, "warehouse")
-    withdrawal.add_argument("batch_id", nargs="*")
-    withdrawal.add_argument("--rows", help="CSV file of single rows, with the columns target_table and id")
+    for options in (command(_withdraw, "warehouse"), command(_reinstate, "warehouse")):
+        options.add_argument("batch_id", nargs="*")
+        options.add_argument("--rows", help="CSV file of single rows, with the columns target_table and id")
     command(_aliases, "warehouse", "file")
+    command(_moves, "warehouse")
     command(_publish, "warehouse", "schema")
     command(_changes, "warehouse")
     command(_files, "warehouse")

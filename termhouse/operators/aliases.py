@@ -68,3 +68,10 @@ def moved_codes(before: DataFrame, after: DataFrame) -> DataFrame:
     compared = _applied(before, "old_code").join(_applied(after, "new_code"), "program_code", "full")
     codes = (f"coalesce({code}, program_code) AS {code}" for code in ("old_code", "new_code"))
     return compared.selectExpr("program_code", *codes).where("old_code != new_code")
+
+
+def after_moves(applied: DataFrame, moves: DataFrame) -> DataFrame:
+    """The aliases that apply once each ``program_code`` has made the last of its ``moves``, by ``move_id``."""
+    last = moves.groupBy(F.expr("program_code AS alias_code")).agg(F.expr("max_by(new_code, move_id) AS target_code"))
+    links = updated(applied, last).where("alias_code != target_code")
+    return links.selectExpr("*", "target_code AS resolved_code", "'applied' AS alias_status", "string(NULL) AS refusal")

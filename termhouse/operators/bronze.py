@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.functions import cells
@@ -111,16 +111,31 @@ def abandoned_batches(ingestion_log: DataFrame) -> DataFrame:
     return finished.where("NOT finished").select("batch_id")
 
 
-def soft_delete(bronze: DataFrame, listed: DataFrame, at: datetime, by: str = "batch_id") -> DataFrame:
-    """Flag the active rows whose batch, or other column ``by``, is ``listed`` as deleted. No row is removed."""
-    withdrawn = F.expr("listed IS NOT NULL AND NOT is_deleted")
+def soft_delete(bronze: DataFrame, listed: DataFrame, at: datetime | None, by: str = "batch_id") -> DataFrame:
+    """Flag the active rows whose batch, or other column ``by``, is ``listed`` as deleted. No row is removed.
+
+    With ``at`` None, the listed rows become active again instead.
+    """
+    deleted = F.lit(at is not None)
+    changing = F.col("listed").isNotNull() & (F.col("is_deleted") != deleted)
     return (
         skew_join(bronze, listed.selectExpr(by, "true AS listed").distinct(), [by], "left")
         .withColumns(
             {
-                "is_deleted": F.col("is_deleted") | withdrawn,
-                "deleted_at": F.when(withdrawn, F.lit(at)).otherwise(F.col("deleted_at")),
+                "is_deleted": F.when(changing, deleted).otherwise(F.col("is_deleted")),
+                "deleted_at": F.when(changing, F.lit(at)).otherwise(F.col("deleted_at")),
             }
         )
         .drop("listed")
     )
+
+
+def withdrawn(withdrawals: DataFrame) -> DataFrame:
+    """The rows that these entries of a table of withdrawals withdraw, even if a later one reinstates them."""
+    return withdrawals.where("is_deleted")
+
+
+def reinstated(withdrawals: DataFrame) -> DataFrame:
+    """The rows whose last entry among these makes them active again."""
+    from_last = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("withdrawal_id")))
+    return active(withdrawals.withColumn("from_last", from_last).where("from_last = 1").drop("from_last"))

@@ -13,7 +13,7 @@ from termhouse.operators.sheets import Inbox
 from termhouse.operators.silver import outline, row_fates, standardize
 from termhouse.operators.totals import Silver
 from termhouse.plans import gold_build, gold_views, silver_merge
-from termhouse.plans.warehouse_run import bring_up_to_date, run_warehouse, withdraw
+from termhouse.plans.warehouse_run import bring_up_to_date, reinstate, run_warehouse, withdraw
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.snapshot import Snapshot
 from termhouse.sources.warehouse import Warehouse
@@ -206,6 +206,26 @@ def silver_rebuild_after_withdrawal(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def reinstatement_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse from Bronze, reinstate every deleted row, and compare each program's terms.
+
+    ``regained_rows`` counts the Silver rows that are new, and ``replaced_rows`` those that now come from another batch.
+    """
+    warehouse = built_from_bronze(Snapshot(spark, folder))
+    silver_before = {sheet: warehouse.read(sheet.silver) for sheet in SHEETS}
+    totals_before = by_natural_key(warehouse, PROGRAM_PERFORMANCE)
+
+    reinstate(warehouse, union_all(both_tables(warehouse).values()).where("is_deleted"))
+    key = list(_NATURAL_KEYS[PROGRAM_PERFORMANCE])
+    in_reverse = union_all(row_fates(warehouse.read(sheet.silver), rows) for sheet, rows in silver_before.items())
+    return (
+        in_reverse.groupBy(*key)
+        .agg(F.count_if("removed").alias("regained_rows"), F.count_if("restored").alias("replaced_rows"))
+        .join(totals_before.selectExpr(*key, "total_enrolled AS enrolled_before"), key, "left")
+        .join(by_natural_key(warehouse, PROGRAM_PERFORMANCE).select(*key, *_HEADLINES), key)
+    )
+
+
 def corrections_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Build Gold from the stored Silver, carry the waiting batches through, and show how each moved each college."""
     layers = (table for sheet in SHEETS for table in (sheet.bronze, sheet.silver))

@@ -142,6 +142,24 @@ WITH received AS (WITH {BRONZE} FROM bronze), all_periods AS ({ALL_PERIODS}), wi
 SELECT fates.*, total_enrolled, total_graduates, total_dropouts, avg_dropout_rate, enrollment_change_pct
 FROM fates LEFT JOIN afterwards USING (program_code, academic_year, semester)"""
 
+_FROM_REINSTATED = f"bronze AS (SELECT * REPLACE (false AS is_deleted) FROM received), {CLEANING}"
+
+REINSTATEMENT_TO_GOLD = f"""
+WITH received AS (WITH {BRONZE} FROM bronze), all_periods AS (
+    {ALL_PERIODS.replace(f"{BRONZE}, {CLEANING}", _FROM_REINSTATED)}
+), fates AS (
+    SELECT n.program_code, n.academic_year, n.semester, count(*) FILTER (o.id IS NULL) AS regained_rows,
+        count(*) FILTER (n.batch_id != o.batch_id) AS replaced_rows, sum(o.total_enrolled)::BIGINT AS enrolled_before
+    FROM (WITH {_FROM_REINSTATED} FROM latest) n LEFT JOIN (WITH {_FROM_ALL} FROM latest) o ON {SAME_KEY}
+    GROUP BY ALL
+), afterwards AS (
+    WITH academic_periods AS (FROM all_periods), {_FROM_REINSTATED},
+        used AS (SELECT * REPLACE ('' AS college) FROM latest), {ROLLUPS}
+    {PERFORMANCE}
+)
+SELECT fates.*, total_enrolled, total_graduates, total_dropouts, avg_dropout_rate, enrollment_change_pct
+FROM fates JOIN afterwards USING (program_code, academic_year, semester)"""
+
 _MOVED = {"enrolled": "total_enrolled", "graduates": "graduates", "dropouts": "dropouts"}
 _REPLACED = f"coalesce(lag(@) OVER history, (SELECT sum(o.@) FROM stored o WHERE {SAME_KEY}), 0) AS old_@"
 

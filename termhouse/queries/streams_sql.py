@@ -1,5 +1,6 @@
 """The final results of ``streams.py`` as batch DuckDB SQL."""
 
+from termhouse.queries.cleaning_sql import PROGRAM_CODE_NEAR_MATCHES
 from termhouse.queries.common_sql import BRONZE, CLEANING, DONE, DROPOUT_RATE, KEY, OUTCOME_COUNTS, each, percent, sums
 
 STREAM_SILVER_UPSERT = f"""
@@ -15,6 +16,21 @@ SELECT *, {DROPOUT_RATE}
 FROM (SELECT academic_year, semester, program_code, {sums("total_enrolled", "graduates", "dropouts")}
       FROM latest GROUP BY ALL)"""
 
+STREAM_PROGRAM_ALIASES = f"""
+WITH reports AS (WITH {BRONZE}, {CLEANING} FROM clean), links AS (
+    SELECT unknown_code AS program_code, suggested_code FROM ({PROGRAM_CODE_NEAR_MATCHES}) WHERE candidate_count = 1
+), counted AS (
+    FROM (SELECT * REPLACE (coalesce(suggested_code, program_code) AS program_code)
+          FROM reports LEFT JOIN links USING (program_code))
+    QUALIFY row_number() OVER (PARTITION BY source_table, {KEY} ORDER BY ingested_at DESC, id DESC) = 1
+), afterwards AS (
+    SELECT *, {DROPOUT_RATE}
+    FROM (SELECT academic_year, semester, program_code, {sums("total_enrolled", "graduates", "dropouts")}
+          FROM counted GROUP BY ALL)
+)
+FROM (SELECT academic_year, semester, program_code, total_enrolled AS enrolled_before FROM ({STREAM_PROGRAM_TOTALS}))
+FULL JOIN afterwards USING (academic_year, semester, program_code)"""
+
 STREAM_INGESTION_MONITOR = f"""
 SELECT to_timestamp(floor(epoch_us(started_at) / 86400e6) * 86400) AS day_start, target_table, count(*) AS entries,
     count(*) FILTER (status = 'failed') AS failed_entries, count(*) FILTER (status = 'pending') AS pending_entries,

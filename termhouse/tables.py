@@ -80,7 +80,7 @@ def _bronze(name: str, dataset: str, counts: tuple[str, ...]) -> Table:
 
 
 def _withdrawals(bronze: Table) -> Table:
-    """Every row that was flagged as deleted, once more. Silver and the live tables follow these retractions."""
+    """A row once more each time it is withdrawn or reinstated. Silver and the live tables follow these entries."""
     return Table(f"{bronze.name}_withdrawals", {"withdrawal_id": "bigint", **bronze.columns}, id_column="withdrawal_id")
 
 
@@ -270,6 +270,12 @@ PROGRAMS = Table(
 PROGRAM_ALIASES = Table(
     "silver.program_aliases", _of("string", "alias_code", "target_code", "resolved_code", "alias_status", "refusal")
 )
+ALIAS_MOVES = Table(
+    "silver.alias_moves",
+    {"move_id": "bigint", **_of("string", "program_code", "old_code", "new_code"), "moved_at": "timestamp"},
+    id_column="move_id",
+)
+LIVE_ALIASES = Table("silver.live_program_aliases", PROGRAM_ALIASES.columns)
 COHORT_CENSUS = Table(
     "silver.cohort_census",
     {
