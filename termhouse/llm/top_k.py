@@ -2,7 +2,8 @@
 
 Vectors are dealt into *shards* from the longest down, and queries into *blocks*, both of a bounded size. A task
 searches one shard for one block, bucket by bucket (``norm_buckets``). The longest shard goes first and gives every
-query a score to beat. After that, a query is sent only to the shards that are long enough to beat it.
+query a score to beat. The others follow in *waves* of growing size, each of which raises that score. A query is sent
+only to the shards that are long enough to beat it, and what comes back grows with the waves, not with the shards.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from termhouse.sources.shipping import ship_package
 
 # How many shards' lengths are collected to route the queries. With more shards, a query visits a few in vain.
 _MOST_SIGNPOSTS = 256
+# A wave has so many times the shards of all before it, and thus gives a query about so many times k new leaders.
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -68,13 +71,19 @@ def top_k(
             return _search_tiles(routed, copies, k, skip_own, blocking.bucket_rows)
 
         unanswered = asked.selectExpr("*", "0 AS shard", "bigint(NULL) AS last_score", "bigint(NULL) AS last_id")
-        first = scratch.materialize(_best(candidates(unanswered, F.col("shard") == 0), k))
-        marks = first.where(F.col("rank") == k).selectExpr("row_no", "score AS last_score", "vec_id AS last_id")
-        routed = scratch.materialize(asked.join(marks, "row_no", "left").withColumn("reach", _reach(sharded, shards)))
-        furthest = routed.agg(F.max("reach")).first()[0] or 0
-        visits = routed.where("reach > 0").withColumn("shard", F.expr("explode(sequence(1, reach))"))
-        found = first.drop("rank").unionByName(candidates(visits, F.col("shard").between(1, furthest)))
-        return materialize(_best(found, k).select("query_id", "rank", "vec_id", "score"))
+        leaders = _best(candidates(unanswered, F.col("shard") == 0), k)
+        reach, first = _reach(sharded, shards), 1
+        while first < shards:
+            leaders, last = scratch.materialize(leaders), first * (1 + _WAVE_GROWTH) - 1
+            marks = leaders.where(F.col("rank") == k).selectExpr("row_no", "score AS last_score", "vec_id AS last_id")
+            reaching = asked.join(marks, "row_no", "left").withColumn("reach", F.least(reach, F.lit(last)))
+            routed = scratch.materialize(reaching.where(F.col("reach") >= first))
+            if (furthest := routed.agg(F.max("reach")).first()[0]) is None:
+                break
+            visits = routed.withColumn("shard", F.expr(f"explode(sequence({first}, reach))"))
+            found = candidates(visits, F.col("shard").between(first, furthest))
+            leaders, first = _best(leaders.drop("rank").unionByName(found), k), last + 1
+        return materialize(leaders.select("query_id", "rank", "vec_id", "score"))
 
 
 def _measured(rows: DataFrame) -> DataFrame:

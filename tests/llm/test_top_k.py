@@ -97,7 +97,24 @@ def test_queries_are_not_sent_to_shards_that_are_too_short(spark, monkeypatch):
     monkeypatch.setattr(searching, "_search_tiles", counting)
     found = top_k(vectors, vectors, blocking=Blocking(task_values=150))
     support.assert_same_rows(support.rows_of(found), brute_force(rows, rows))
-    assert visits[0] == len(rows) and visits[1] < len(rows) * spark.sparkContext.defaultParallelism / 8
+    assert visits[0] == len(rows) and sum(visits[1:]) < len(rows) * spark.sparkContext.defaultParallelism / 8
+
+
+def test_the_candidates_of_a_query_are_fewer_than_the_shards(spark, monkeypatch):
+    values = np.random.default_rng(2).normal(size=(3000, 8))
+    values *= 1000 / np.linalg.norm(values, axis=1, keepdims=True)
+    rows, shards = list(enumerate(values.astype(int).tolist())), 150
+    vectors = support.frame(spark, "vec_id long, vector array<long>", rows)
+    candidates, search_tiles = [], searching._search_tiles
+
+    def counting(*arguments):
+        candidates.append(search_tiles(*arguments).toArrow())
+        return spark.createDataFrame(candidates[-1])
+
+    monkeypatch.setattr(searching, "_search_tiles", counting)
+    found = top_k(vectors.where("vec_id % 150 = 0"), vectors, blocking=Blocking(task_values=len(rows) * 9 // shards))
+    support.assert_same_rows(support.rows_of(found), brute_force(asked := rows[::150], rows))
+    assert len(candidates) == 4 and sum(map(len, candidates)) < len(asked) * shards
 
 
 def test_the_sample_with_odd_embeddings(spark, tmp_path):
