@@ -7,19 +7,21 @@ very long conversation nor a very common one is ever gathered in one task. The c
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from secrets import token_hex
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termhouse.llm.batches import text_of
 from termhouse.llm.trie_shards import ROOT, build_trie
 from termhouse.operators.common import skew_join, union_all
-from termhouse.operators.ordering import in_slices, with_totals_before
+from termhouse.operators.ordering import crowded, in_slices, with_totals_before
 from termhouse.sources.scratch import Scratch, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_TURN_ORDER = ("turn", "role", "digest")
 _LIMBS = ("limb_0", "limb_1", "limb_2", "limb_3")
 _SUMMED = ("n_convs", "n_leaves", "surplus")
 
@@ -49,7 +51,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_
     """
     listed = turns.where("false") if conversations is None else conversations.where("conv_id IS NOT NULL")
     with Scratch(turns.sparkSession) as scratch:
-        prefixes = scratch.materialize(_prefixes(turns, scratch))
+        prefixes = scratch.materialize(_prefixes(turns, shard_turns, scratch))
         reached = union_all([prefixes, listed.selectExpr("bigint(conv_id) AS sequence", f"{ROOT} AS prefix")])
         whole = scratch.materialize(reached.groupBy("sequence").agg(F.max("prefix").alias("prefix")))
         distinct = scratch.materialize(
@@ -64,12 +66,19 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_
         )
 
 
-def _prefixes(turns: DataFrame, scratch: Scratch) -> DataFrame:
+def _prefixes(turns: DataFrame, task_turns: int, scratch: Scratch) -> DataFrame:
     """For each turn its ``n_words`` and the ``prefix`` that it completes, whose weight is the words so far.
 
-    The signature is made of running sums of 128-bit digests of depth and turn, which slices can add up side by side.
-    The digests are keyed anew for each call, so no input can be crafted to make two sums meet.
+    A single shuffle serves the conversations of up to about ``task_turns`` turns. Longer ones are cut into slices.
     """
+
+    def totals_in_slices(rows: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:
+        return scratch.materialize(with_totals_before(rows, ["sequence"], order, **amounts))
+
+    def totals_in_one_task(rows: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:
+        so_far = Window.partitionBy("sequence").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: F.sum(amount).over(so_far) - amount for name, amount in amounts.items()})
+
     text = F.coalesce("text", F.lit(""))
     digested = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long").alias("sequence"),
@@ -78,18 +87,27 @@ def _prefixes(turns: DataFrame, scratch: Scratch) -> DataFrame:
         F.unhex(F.sha2(text, 256)).alias("digest"),
         F.regexp_count(text_of("text"), F.lit(_WORD)).cast("long").alias("n_words"),
     )
-    order = ["turn", "role", "digest"]
-    sliced = in_slices(scratch.materialize(digested), ["sequence", *order], scratch)
-    keyed = f"sha2(concat_ws(':', '{token_hex(16)}', earlier, hex(digest), role), 256)"
-    numbered = scratch.materialize(
-        with_totals_before(sliced, ["sequence"], order, earlier=F.lit(1)).selectExpr(
-            "sequence", "slice", "n_words", "earlier + 1 AS depth",
-            *(f"bigint(conv(substr({keyed}, {8 * at + 1}, 8), 16, 10)) AS {limb}" for at, limb in enumerate(_LIMBS)),
-        )
+    digested, key = scratch.materialize(digested), token_hex(16)
+    if (is_long := crowded(digested, ["sequence"], task_turns)) is None:
+        return _signed(digested, key, totals_in_one_task)
+    short, sliced = digested.where(~is_long), in_slices(digested.where(is_long), ["sequence", *_TURN_ORDER], scratch)
+    return union_all([_signed(short, key, totals_in_one_task), _signed(sliced, key, totals_in_slices)])
+
+
+def _signed(digested: DataFrame, key: str, totals_before: Callable[..., DataFrame]) -> DataFrame:
+    """Give each turn its prefix, with ``totals_before`` to sum over the earlier turns of a conversation.
+
+    The signature is made of running sums of 128-bit digests of depth and turn, which slices can add up side by side.
+    The digests have a new ``key`` for each trie, so no input can be crafted to make two sums meet.
+    """
+    keyed = f"sha2(concat_ws(':', '{key}', earlier, hex(digest), role), 256)"
+    numbered = totals_before(digested, _TURN_ORDER, earlier=F.lit(1)).selectExpr(
+        f"* EXCEPT (earlier, {', '.join(_TURN_ORDER)})", "earlier + 1 AS depth",
+        *(f"bigint(conv(substr({keyed}, {8 * at + 1}, 8), 16, 10)) AS {limb}" for at, limb in enumerate(_LIMBS)),
     )
     earlier = {f"earlier_{name}": F.col(name) for name in (*_LIMBS, "n_words")}
     signature = f"unhex(md5(concat_ws(':', {', '.join(f'earlier_{limb} + {limb}' for limb in _LIMBS)})))"
-    return with_totals_before(numbered, ["sequence"], ["depth"], **earlier).selectExpr(
+    return totals_before(numbered, ["depth"], **earlier).selectExpr(
         "sequence", "n_words", f"struct(depth, {signature} AS signature, earlier_n_words + n_words AS weight) AS prefix"
     )
 
