@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, NamedTuple
@@ -105,13 +106,23 @@ def plan_steps(warehouse: Warehouse, sheet: Sheet, standardized: Standardized, s
 def take_steps(warehouse: Warehouse, sheet: Sheet, steps: DataFrame, at: datetime, scratch: Scratch) -> DataFrame:
     """Rewrite the Silver buckets that the steps touch, and return the steps with what they replaced.
 
-    Only the steps are shuffled. Stored rows are read, joined and written again in the task of their bucket.
+    The rows that stay are read, joined and written again in the task of their year and bucket.
     """
     layout, lookups = warehouse.layout(sheet.silver), (warehouse.read(ACADEMIC_PERIODS), warehouse.read(PROGRAMS))
-    with layout.read_by_bucket(parts := layout.parts_for(steps)) as stored:
-        steps, staying = merging.from_stored(stored, steps, sheet), None
+    parts = layout.parts_for(steps)
+    steps, staying = merging.from_stored(stored := layout.read_with_key(parts), steps, sheet), None
+
+    def staying_in(group: list[str]) -> DataFrame:
+        of_years = steps.where(F.expr(sheet.silver.year).isin(set(layout.years(group).values())))
+        return merging.staying_rows(declared.enter_context(layout.read_by_bucket(group)), of_years, sheet)
+
+    with ExitStack() as declared:
         if parts:
-            staying = merging.staying_rows(stored, steps := scratch.materialize(steps), sheet)
+            steps = scratch.materialize(steps)
+            if layout.in_order:
+                staying = union_all(map(staying_in, warehouse.year_groups(sheet.silver, parts)))
+            else:
+                staying = merging.staying_rows(stored, steps, sheet)
         warehouse.replace(sheet.silver, parts, merging.new_rows(steps, sheet, *lookups, at), staying=staying)
     return steps
 

@@ -58,6 +58,23 @@ class Layout:
         """The year of each part's folder, or 0 if it has none."""
         return {self.folders[part]: int(re.match(r"(?:year=(-?\d+))?", part)[1] or 0) for part in parts}
 
+    def year_sizes(self, parts: Iterable[str]) -> dict[int, int]:
+        """How many rows of each year these parts hold."""
+        years = scan(self.spark, self.table, self.years(parts)).selectExpr(f"{self.table.year or 0} AS year")
+        return dict(years.groupBy("year").count().collect())
+
+    def year_groups(self, parts: Collection[str], bucketful: int) -> list[list[str]]:
+        """The parts by year, with small years put together up to ``bucketful`` rows a bucket."""
+        years, groups, room = self.years(parts), [], 0
+        for year, size in sorted(self.year_sizes(parts).items()):
+            of_year = [part for part in parts if years[self.folders[part]] == year]
+            if (per_bucket := size / len(of_year)) > room:
+                groups.append([])
+                room = bucketful
+            groups[-1] += of_year
+            room -= per_bucket
+        return groups
+
     def parts_for(self, rows: DataFrame) -> list[str]:
         """The parts in which ``rows`` belong: those of their partitions, or all if the table has none."""
         if not (self.folders and self.partitioning and self.in_order):
@@ -75,12 +92,19 @@ class Layout:
         rows = reader.option("basePath", self.home).parquet(*map(literal_path, self.folders.values()))
         return rows.withColumn(self.table.year, F.col("year")).select(*self.table.columns)
 
+    def read_with_key(self, parts: Iterable[str]) -> DataFrame:
+        """Parts of a clustered table with their ``bucket_key``, split over tasks like any other files."""
+        return scan(self.spark, self.table, self.years(parts)).withColumn(BUCKET_KEY, F.expr(self.table.bucket_by))
+
     @contextmanager
-    def read_by_bucket(self, parts: Iterable[str]) -> Iterator[DataFrame]:
-        """Parts of a clustered table with their ``bucket_key``, on which they join without being shuffled."""
+    def read_by_bucket(self, parts: Collection[str]) -> Iterator[DataFrame]:
+        """Parts of a clustered table with their ``bucket_key``, on which they join without being shuffled.
+
+        One task reads a bucket of all these years, so read a large table in ``year_groups``.
+        """
         years = self.years(parts)
         if not (years and self.in_order):
-            yield scan(self.spark, self.table, years).withColumn(BUCKET_KEY, F.expr(self.table.bucket_by))
+            yield self.read_with_key(parts)
             return
         with catalog.passing_name(self.spark) as name:
             clustering = f"CLUSTERED BY ({BUCKET_KEY}) INTO {self.buckets} BUCKETS"

@@ -29,6 +29,8 @@ SMALL_PART_ROWS = 1_000_000
 MOST_SMALL_PARTS = 32
 # A table is dealt into buckets of about this size whenever its own have grown to twice that.
 BUCKET_ROWS = 2_000_000
+# One task sorts a whole bucket of a clustered table, so those are kept smaller.
+SORTED_BUCKET_ROWS = 500_000
 
 _SECTIONS = ("parts", "retired", "small_parts", "bucket_counts", "sizes", "ids", "marks")
 _PUBLISHING = Lock()
@@ -129,6 +131,11 @@ class Warehouse:
     def parts_for(self, table: Table, rows: DataFrame) -> list[str]:
         return self.layout(table).parts_for(rows)
 
+    def year_groups(self, table: Table, parts: list[str]) -> list[list[str]]:
+        """The parts in groups of whole years. Years share a group only while a bucket of them all is a bucketful."""
+        layout, bucketful = self.layout(table), _bucket_rows(table)
+        return [parts] if self.size(table) <= layout.buckets * bucketful else layout.year_groups(parts, bucketful)
+
     def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor ever changed."""
         located = [Files(self.spark, path).qualified(path) for path in paths]
@@ -164,7 +171,7 @@ class Warehouse:
         """Rewrite the table with more buckets if it has outgrown its own, or is about to."""
         layout = self.layout(table)
         years = len(set(layout.years(layout.folders).values())) or 1
-        if (needed := (self.size(table) // years + more_per_year) // BUCKET_ROWS) >= 2 * layout.buckets:
+        if (needed := (self.size(table) // years + more_per_year) // _bucket_rows(table)) >= 2 * layout.buckets:
             with self.transaction():
                 self._listing["bucket_counts"][table.name] = needed
                 self.overwrite(table, self.read(table))
@@ -272,5 +279,9 @@ class Warehouse:
         self._listing = latest
 
 
+def _bucket_rows(table: Table) -> int:
+    return min(BUCKET_ROWS, SORTED_BUCKET_ROWS) if table.clustered else BUCKET_ROWS
+
+
 def _folder_of(table: Table) -> str:
     return f"./{table.name.replace('.', '/')}"
