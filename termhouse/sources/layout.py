@@ -16,6 +16,8 @@ from termhouse.sources.files import literal_path
 from termhouse.tables import BUCKET_KEY, Table
 
 FILE_NAME = "_metadata.file_name"
+# When a clustered table is dealt into its buckets, only years that are a multiple of this apart share a task.
+_YEARS_APART = 16
 
 
 def scan(spark: SparkSession, table: Table, paths: Iterable[str], retired: Collection[str] = ()) -> DataFrame:
@@ -120,7 +122,12 @@ class Layout:
         moving, *placed = (self._typed(given) for given in (rows, staying) if given is not None)
         if placed and not self.in_order:
             moving = moving.union(placed.pop())
-        rows = moving.hint("rebalance", *partitioning) if partitioning else moving
+        if table.clustered and self.buckets > 1 and not placed:
+            # Rebalancing goes by compressed bytes, and would give a task millions of these rows to sort.
+            task = F.expr(f"pmod(year, {_YEARS_APART}) * {self.buckets} + bucket")
+            rows = moving.repartitionById(_YEARS_APART * self.buckets, task)
+        else:
+            rows = moving.hint("rebalance", *partitioning) if partitioning else moving
         rows = rows.union(*placed) if placed else rows
         if table.clustered:
             rows = rows.withColumn(BUCKET_KEY, F.expr(table.bucket_by))
