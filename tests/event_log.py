@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Counts of ``jobs``, ``rows_read`` and ``rows_shuffled``, which are filled in when the block ends."""
+    """Counts of ``jobs``, ``tasks``, ``rows_read`` and ``rows_shuffled``, which are filled in when the block ends."""
     jvm, context, name, counts = spark._jvm, spark._jsc.sc(), uuid4().hex, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -33,5 +33,6 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         for event in map(json.loads, lines):
             counts["jobs"] += event["Event"] == "SparkListenerJobStart"
             if metrics := event.get("Task Metrics"):
+                counts["tasks"] += 1
                 counts["rows_read"] += metrics["Input Metrics"]["Records Read"]
                 counts["rows_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

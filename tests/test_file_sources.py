@@ -19,9 +19,10 @@ from termhouse.sources.csv_landing import land
 from termhouse.sources.folder import Folder, entries
 from termhouse.sources.scratch import Scratch
 from termhouse.sources.workbooks import read_workbooks
+from tests.event_log import measured
 from tests.odd_tables import BYTE_ORDER_MARK, COLLEGES
 from tests.submissions import write_xlsx
-from tests.support import NOON, assert_same_rows, frame, rows_of
+from tests.support import NOON, assert_same_rows, frame, rows_of, session_with
 
 
 def without_empty_tail(cells: list[str]) -> list[str]:
@@ -213,3 +214,17 @@ def test_reports_keep_names_exactly_in_one_file_per_college_and_replace_earlier_
 
     reports.write_college_reports(rows.where("college = 'Law'"), str(tmp_path))
     assert rows_of(reports.read_college_reports(spark, str(tmp_path))) == lines[:1]
+
+
+def test_more_small_exports_take_no_more_tasks(spark, tmp_path):
+    session, tasks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), []
+    (tmp_path / "student_outcomes").mkdir()
+    for count in (100, 300):
+        for number in range(count):
+            (tmp_path / f"student_outcomes/{number}.csv").write_text(f"n\n{number}\nlast\n")
+        with measured(spark, tmp_path) as cost:
+            rows = csv_exports.read_exports(Folder(session, str(tmp_path)), Scratch(session)).rows
+        tasks.append(cost["tasks"])
+    expected = [(f"student_outcomes/{n}.csv", *row) for n in range(count) for row in ((1, str(n)), (2, "last"))]
+    assert_same_rows(rows_of(rows, "source_file", "row_no", "cells[0]"), expected)
+    assert tasks[1] < 1.2 * tasks[0], tasks
