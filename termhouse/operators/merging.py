@@ -65,7 +65,8 @@ def _keys(steps: DataFrame) -> DataFrame:
 
 def from_stored(stored: DataFrame, steps: DataFrame, sheet: Sheet) -> DataFrame:
     """Let each key's first step replace all its ``stored`` rows, and add the lowest of their ids as ``id``."""
-    replaced = stored.join(_keys(steps), BUCKET_KEY, "left_semi").groupBy(BUCKET_KEY)
+    contested, _ = screened(stored, steps, PROGRAM_PERIOD)
+    replaced = contested.join(_keys(steps), BUCKET_KEY, "left_semi").groupBy(BUCKET_KEY)
     tallies = replaced.agg(F.min("id").alias("id"), F.expr(f"{_tally(sheet, 'count(*)', 'sum({})')} AS stored"))
     joined = skew_join(steps, tallies, [BUCKET_KEY], "left")
     return joined.withColumn("before", F.coalesce("before", "stored")).drop("stored")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from termhouse.operators import merging, silver
 from termhouse.operators.common import screened
 from termhouse.operators.ordering import dealt_by
 from termhouse.sources.snapshot import Snapshot
-from termhouse.tables import PROGRAM_PERIOD
+from termhouse.tables import BUCKET_KEY, PROGRAM_PERIOD
 from termhouse.template import ENROLLMENT
-from tests.support import assert_same_rows, data_folder, rows_of
+from tests.event_log import measured
+from tests.submissions import USUAL
+from tests.support import NOON, assert_same_rows, data_folder, frame, rows_of
 
 
 def test_steps_of_dealt_rows_are_the_same_and_take_one_shuffle(spark, monkeypatch, capsys):
@@ -35,3 +39,15 @@ def test_a_full_screen_lets_more_through_but_loses_no_row_and_no_match(spark, mo
     candidates, others = ([key for (key,) in rows_of(side)] for side in sides)
     assert set(range(100)) < set(candidates) and others
     assert len(candidates + others) == 1000 and {*candidates, *others} == {*range(999), None}
+
+
+def test_steps_find_what_they_replace_without_shuffling_the_other_programs(spark, tmp_path):
+    place = {"academic_year": "2023-2024", "semester": 1, "year_level": 1, "gender": "Female", "total_enrolled": 3}
+    stored = frame(spark, ENROLLMENT.silver, [place | {"id": n, "program_code": f"P{n // 2}"} for n in range(4000)])
+    report = USUAL | {"id": 1, "batch_id": "b1", "ingested_at": NOON, "program_course": "P7"}
+    steps = merging.batch_steps(silver.standardize(frame(spark, ENROLLMENT.bronze, [report]), ENROLLMENT), ENROLLMENT)
+    stored = stored.withColumn(BUCKET_KEY, F.expr(ENROLLMENT.silver.bucket_by))
+    with measured(spark, tmp_path) as cost:
+        steps = merging.from_stored(stored, steps, ENROLLMENT)
+        assert rows_of(steps, "id", "before.silver_rows", "before.total_enrolled") == [(14, 2, 6)]
+    assert cost["rows_shuffled"] < 100, cost
