@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from termhouse.functions.spellings import NOT_SPECIFIED
 from termhouse.operators.common import union_all
+from termhouse.operators.ordering import dealt_by
 from termhouse.sources.snapshot import Snapshot
 from termhouse.sources.warehouse import Warehouse
 from termhouse.tables import (
@@ -21,9 +22,11 @@ from termhouse.tables import (
     ALL_COUNTS,
     CLASS,
     ENROLLMENT_COUNTS,
+    GROUP,
     NATURAL_KEY,
     OUTCOME_COUNTS,
     PERIOD,
+    PROGRAM_PERIOD,
     PROGRAMS,
     SILVER_ENROLLMENT,
     SILVER_OUTCOMES,
@@ -73,7 +76,8 @@ def totals(silver: Silver, by: Sequence[str], counts: Sequence[str]) -> DataFram
     A group that one table lacks has 0 for that table's counts. Empty majors are null and null genders
     ``Not Specified``. ``enrollment_rows``, ``outcome_rows`` and ``silver_rows`` may be asked for like counts.
     """
-    return sum_by(_stacked(silver, counts), by, counts)
+    rows = _stacked(silver, counts)
+    return sum_by(dealt_by(rows, PROGRAM_PERIOD) if set(GROUP) <= set(by) else rows, by, counts)
 
 
 def _in_known_periods(silver: Silver, by: Sequence[str], counts: Sequence[str]) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from termhouse.operators import merging, silver
 from termhouse.operators.common import screened
 from termhouse.operators.ordering import dealt_by
+from termhouse.queries import gold, gold_sql
 from termhouse.sources.snapshot import Snapshot
 from termhouse.tables import BUCKET_KEY, PROGRAM_PERIOD
 from termhouse.template import ENROLLMENT
 from tests.event_log import measured
 from tests.submissions import USUAL
-from tests.support import NOON, assert_same_rows, data_folder, frame, rows_of
+from tests.support import NOON, assert_matches_sql, assert_same_rows, data_folder, frame, rows_of
 
 
 def test_steps_of_dealt_rows_are_the_same_and_take_one_shuffle(spark, monkeypatch, capsys):
@@ -51,3 +52,12 @@ def test_steps_find_what_they_replace_without_shuffling_the_other_programs(spark
         steps = merging.from_stored(stored, steps, ENROLLMENT)
         assert rows_of(steps, "id", "before.silver_rows", "before.total_enrolled") == [(14, 2, 6)]
     assert cost["rows_shuffled"] < 100, cost
+
+
+def test_no_task_holds_a_whole_split_of_silver_to_sum_it_by_major(spark, monkeypatch, capsys):
+    monkeypatch.setattr("termhouse.operators.ordering.DEALT_ROWS", 1000)
+    joined = gold.enrollment_outcomes_join(spark, folder := data_folder("sf0.001"))
+    joined.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+    assert_matches_sql(joined, gold_sql.ENROLLMENT_OUTCOMES_JOIN, folder)
