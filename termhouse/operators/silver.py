@@ -11,8 +11,9 @@ from termhouse.functions import periods, spellings
 from termhouse.functions.spellings import NOT_SPECIFIED
 from termhouse.functions.text import labels_where, trimmed_or_null
 from termhouse.operators.common import computed_once, having_keys_in, is_done, lacking_keys_in, union_all
+from termhouse.operators.ordering import dealt_by
 from termhouse.operators.totals import calendar
-from termhouse.tables import ALL_COUNTS, PERIOD, TEXT_COLUMNS
+from termhouse.tables import ALL_COUNTS, PERIOD, PROGRAM_PERIOD, TEXT_COLUMNS
 from termhouse.template import SHEETS, Sheet
 
 # The natural key with its most selective column first, on which sorts then settle nearly every comparison.
@@ -81,7 +82,8 @@ def outline(standardized: DataFrame) -> DataFrame:
     alone = F.expr("CASE WHEN reasons != '' THEN id END AS unclean_id")
     first = F.expr("min(struct(ingested_at, id, program_name, college, year_start, year_end, original)) AS first")
     return (
-        standardized.groupBy("program_code", "batch_id", *PERIOD, "reasons", alone)
+        dealt_by(standardized, PROGRAM_PERIOD)
+        .groupBy("program_code", "batch_id", *PERIOD, "reasons", alone)
         .agg(first, F.count("*").alias("rows"))
         .selectExpr("* EXCEPT (first, unclean_id)", "first.*")
     )

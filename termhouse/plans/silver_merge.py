@@ -186,7 +186,7 @@ def _transform(warehouse: Warehouse, bronze: Mapping[Sheet, DataFrame], scratch:
 
     def index(sheet: Sheet) -> None:
         if warehouse.mark(index_is_complete(sheet)):
-            warehouse.append(sheet.reports, silver.clean(standardized[sheet].typed))
+            warehouse.append(sheet.reports, reports := silver.clean(standardized[sheet].typed), like=reports)
 
     def merge() -> None:
         planned, *_ = concurrently(

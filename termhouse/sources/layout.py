@@ -6,8 +6,10 @@ import re
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termhouse.functions.text import quoted_list
@@ -19,6 +21,9 @@ FILE_NAME = "_metadata.file_name"
 # When a clustered table is dealt into its buckets, only years that are a multiple of this apart share a task.
 _YEARS_APART = 16
 
+# A number of tasks, and the one that writes each row.
+Tasks = tuple[int, Column]
+
 
 def scan(spark: SparkSession, table: Table, paths: Iterable[str], retired: Collection[str] = ()) -> DataFrame:
     """Read Parquet files or folders with the table's declared schema. No paths give an empty table.
@@ -113,7 +118,32 @@ class Layout:
             catalog.declare(self.spark, name, f"{self.table.schema}, {BUCKET_KEY} binary", self.home, years, clustering)
             yield self.spark.table(name).drop("year", "folder")
 
-    def write(self, rows: DataFrame, staying: DataFrame | None, folder: str, last_id: int) -> dict[str, int]:
+    def tasks_for(self, rows: DataFrame, rows_per_task: int) -> Tasks | None:
+        """Even shares for writing rows that fall into partitions as these do; None if one task can sort them all.
+
+        The partitions are laid end to end and cut into equal lengths, so large ones are split and small ones share.
+        """
+        table, cores = self.table, self.spark.sparkContext.defaultParallelism
+        places = (f"{self.partitioning.get(column, 0)} AS {column}" for column in ("year", "bucket"))
+        counted = rows.selectExpr(*places).groupBy("year", "bucket").count()
+        sizes = {(year, bucket): size for year, bucket, size in counted.dropna().collect()}
+        if sum(sizes.values()) <= rows_per_task:
+            return None
+        total, borders = 0, []
+        for year in sorted({year for year, _ in sizes}):
+            of_year = list(accumulate((sizes.get((year, bucket), 0) for bucket in range(self.buckets)), initial=total))
+            borders.append(f"{year}, array({', '.join(f'{border}L' for border in of_year)})")
+            total = of_year[-1]
+        year, bucket = (column if column in self.partitioning else 0 for column in ("year", "bucket"))
+        start, end = (f"try_element_at(map({', '.join(borders)}), {year})[{bucket} + {step}]" for step in (0, 1))
+        hashed = f"xxhash64({table.runs_by or ', '.join(table.key)})"
+        position = f"coalesce({start} + pmod({hashed}, nullif({end} - {start}, 0)), pmod({hashed}, {total}L))"
+        tasks = cores * ceil(total / (cores * rows_per_task))
+        return tasks, F.expr(f"int({position} * {tasks} div {total}L)")
+
+    def write(
+        self, rows: DataFrame, staying: DataFrame | None, folder: str, last_id: int, tasks: Tasks | None = None
+    ) -> dict[str, int]:
         """Write rows into a new folder, and return their ``count``, their ``size`` and the table's ``last_id``.
 
         Rows that are ``staying`` in the buckets from which they were read are written from where they are.
@@ -122,8 +152,10 @@ class Layout:
         moving, *placed = (self._typed(given) for given in (rows, staying) if given is not None)
         if placed and not self.in_order:
             moving = moving.union(placed.pop())
-        if table.clustered and self.buckets > 1 and not placed:
-            # Rebalancing goes by compressed bytes, and would give a task millions of these rows to sort.
+        # Rebalancing goes by compressed bytes, and would give a task millions of a large table's rows to sort.
+        if tasks:
+            rows = moving.repartitionById(*tasks)
+        elif table.clustered and self.buckets > 1 and not placed:
             task = F.expr(f"pmod(year, {_YEARS_APART}) * {self.buckets} + bucket")
             rows = moving.repartitionById(_YEARS_APART * self.buckets, task)
         else:

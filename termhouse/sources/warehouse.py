@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
+from math import ceil
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -29,7 +30,7 @@ SMALL_PART_ROWS = 1_000_000
 MOST_SMALL_PARTS = 32
 # A table is dealt into buckets of about this size whenever its own have grown to twice that.
 BUCKET_ROWS = 2_000_000
-# One task sorts a whole bucket of a clustered table, so those are kept smaller.
+# One task sorts a whole bucket of a clustered table, so those are kept smaller. Large writes are cut to this too.
 SORTED_BUCKET_ROWS = 500_000
 
 _SECTIONS = ("parts", "retired", "small_parts", "bucket_counts", "sizes", "ids", "marks")
@@ -152,12 +153,14 @@ class Warehouse:
         with self.transaction():
             self._listing["parts"][table.name], self._listing["sizes"][table.name] = {}, 0
 
-    def append(self, table: Table, rows: DataFrame, part: str | None = None) -> DataFrame:
+    def append(
+        self, table: Table, rows: DataFrame, part: str | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
         """Add rows as a new part. Unless the caller names the parts, and so keeps track of them, small ones merge."""
         with self.transaction():
             if part is None:
                 self.compact(table)
-            stored = self.replace(table, [], rows, part := part or uuid4().hex)
+            stored = self.replace(table, [], rows, part := part or uuid4().hex, like=like)
             if folder := self._listing["parts"].get(table.name, {}).get(part):
                 self._listing["appended"].setdefault(table.name, []).append(folder)
         return stored
@@ -180,11 +183,14 @@ class Warehouse:
             per_year = self.size(table) // (len(set(layout.years(layout.folders).values())) or 1)
         else:
             per_year = max(layout.year_sizes(layout.folders).values(), default=0)
-        if (needed := (per_year + more_per_year) // _bucket_rows(table)) >= 2 * layout.buckets:
+        bucketfuls = (per_year + more_per_year) / _bucket_rows(table)
+        # An empty table has nothing to rewrite, so it need not put up with overfull buckets.
+        needed, fewest = (int(bucketfuls), 2 * layout.buckets) if layout.folders else (ceil(bucketfuls), 0)
+        if needed > layout.buckets and needed >= fewest:
             with self.transaction():
                 self._listing["bucket_counts"][table.name] = needed
                 if layout.in_order:
-                    self.overwrite(table, self.read(table))
+                    self.replace(table, layout.folders, rows := self.read(table), like=rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         return self.replace(table, self.parts(table), rows)
@@ -197,8 +203,11 @@ class Warehouse:
         """
         keys = rows if keys is None else keys
         parts = self.parts_for(table, keys)
-        kept = self.read(table, parts).join(keys, [name for name in table.key if name in keys.columns], "left_anti")
-        return self.replace(table, parts, kept.unionByName(rows, allowMissingColumns=True))
+        stored = self.read(table, parts)
+        kept = stored.join(keys, [name for name in table.key if name in keys.columns], "left_anti")
+        is_large = parts and table.bucket_by and self.size(table) > SORTED_BUCKET_ROWS
+        like = stored.unionByName(keys, allowMissingColumns=True) if is_large else None
+        return self.replace(table, parts, kept.unionByName(rows, allowMissingColumns=True), like=like)
 
     def delete(self, table: Table, keys: DataFrame) -> DataFrame:
         """Remove rows by the table's key, and return what remains in their partitions."""
@@ -223,11 +232,22 @@ class Warehouse:
         return pick(before)
 
     def replace(
-        self, table: Table, parts: Iterable[str], rows: DataFrame, name: str = "", staying: DataFrame | None = None
+        self,
+        table: Table,
+        parts: Iterable[str],
+        rows: DataFrame,
+        name: str = "",
+        staying: DataFrame | None = None,
+        like: DataFrame | None = None,
     ) -> DataFrame:
-        """Store ``rows``, and those ``staying``, in place of ``parts``. Returns them as stored; none make no part."""
+        """Store ``rows``, and those ``staying``, in place of ``parts``. Returns them as stored; none make no part.
+
+        Many rows are shared evenly among the writing tasks if ``like`` is given: rows that are cheap to count, and
+        of which each partition gets about as many.
+        """
         layout, folder, replaced = self.layout(table), f"{_folder_of(table)}/write={uuid4().hex}", set(parts)
-        tally = layout.write(rows, staying, self.located(folder), self.last_id(table) if table.id_column else 0)
+        tasks = None if like is None else layout.tasks_for(like, SORTED_BUCKET_ROWS)
+        tally = layout.write(rows, staying, self.located(folder), self.last_id(table) if table.id_column else 0, tasks)
         if pattern := "/".join(f"{column}=*" for column in layout.partitioning):
             partitions = self._files.names(self.located(folder), pattern)
             written = {f"{partition}/{name}".rstrip("/"): f"{folder}/{partition}" for partition in partitions}

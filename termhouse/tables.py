@@ -32,6 +32,7 @@ class Table:
         year: For tables stored by year, the SQL expression that gives a row's year.
         bucket_by: For tables stored in hash buckets, the SQL expression that decides a row's bucket.
         clustered: Whether that value is stored too, as ``bucket_key``, and the buckets are declared to Spark.
+        runs_by: An SQL expression that a few similar rows share. They compress better if one task writes them.
         counted: The SQL condition for the rows that make up the table's size.
         bookkeeping: Sums and counts that are stored only so that changes can be added to them.
         dataset: The table's name in a snapshot folder.
@@ -44,6 +45,7 @@ class Table:
     year: str | None = None
     bucket_by: str | None = None
     clustered: bool = False
+    runs_by: str | None = None
     counted: str = "true"
     bookkeeping: tuple[str, ...] = ()
     dataset: str | None = None
@@ -198,7 +200,8 @@ def _reports(name: str, counts: tuple[str, ...]) -> Table:
         "batch_id": "string",
         "ingested_at": "timestamp",
     }
-    return Table(name, columns, ("id",), year=_FIRST_YEAR, bucket_by=_KEY_BYTES)
+    neighbours = f"coalesce(id div 128, hash({_KEY_BYTES}))"
+    return Table(name, columns, ("id",), year=_FIRST_YEAR, bucket_by=_KEY_BYTES, runs_by=neighbours)
 
 
 def _live(name: str, reports: Table) -> Table:
@@ -358,6 +361,7 @@ FACT_METRICS = Table(
     key=("time_id", "program_id", "year_level_id", "gender"),
     year="year_start",
     bucket_by="program_id",
+    runs_by="program_id",
     bookkeeping=("silver_rows",),
 )
 PROGRAM_PERFORMANCE = Table(
