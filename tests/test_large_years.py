@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 
 import pytest
@@ -13,6 +14,7 @@ from termhouse.plans import bronze_load, silver_repair
 from termhouse.plans.silver_merge import merge_silver
 from termhouse.sources.warehouse import Warehouse
 from termhouse.template import ENROLLMENT
+from tests.event_log import measured
 from tests.submissions import USUAL
 from tests.support import frame, minutes, rows_of
 
@@ -79,3 +81,27 @@ def test_no_task_sorts_a_whole_split_for_the_outline(merged, monkeypatch, capsys
     _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
     assert "Sort" not in before_the_shuffle
     assert rows_of(outline) == expected
+
+
+def test_a_large_withdrawal_broadcasts_no_natural_keys(spark, uneven, monkeypatch, tmp_path):
+    monkeypatch.setattr("termhouse.operators.ordering.DEALT_ROWS", TASKFUL)
+    before = uneven.read(ENROLLMENT.silver)
+    bronze_load.withdraw_batches(uneven, frame(spark, "batch_id string", [("b1",)]))
+    (events := tmp_path / "events").mkdir()
+    with measured(spark, events):
+        silver_repair.remove_withdrawn(uneven)
+        fates = silver.row_fates(before, uneven.read(ENROLLMENT.silver))
+        assert rows_of(fates.groupBy("removed", "restored").count()) == [(False, False, 7), (True, None, ROWS - 4)]
+    assert rows_by_enrolment(uneven.read(ENROLLMENT.silver)) == {3: 4, 4: 3}
+    broadcast_keys = set(re.findall(r"BroadcastHashJoin \[([^]]*)]", next(events.glob("[!.]*")).read_text()))
+    assert broadcast_keys and not [key for key in broadcast_keys if "major" in key]
+
+
+def test_fates_tell_restored_rows_and_leave_out_new_keys(spark):
+    place = {"academic_year": "2023-2024", "semester": 1, "year_level": 1}
+    before, after = (
+        frame(spark, ENROLLMENT.silver, [place | {"program_code": code, "bronze_batch_id": at} for code, at in rows])
+        for rows in (("A1", "B2", "C1"), ("A1", "B1", "D1"))
+    )
+    fates = rows_of(silver.row_fates(before, after), "program_code", "removed", "restored")
+    assert fates == [("A", False, False), ("B", False, True), ("C", True, None)]
