@@ -126,7 +126,9 @@ def take_steps(warehouse: Warehouse, sheet: Sheet, steps: DataFrame, at: datetim
                 staying = union_all(map(staying_in, warehouse.year_groups(sheet.silver, parts)))
             else:
                 staying = merging.staying_unbucketed_rows(stored, steps, sheet)
-        warehouse.replace(sheet.silver, parts, merging.new_rows(steps, sheet, *lookups, at), staying=staying)
+        # Adopted rows all move into their buckets, so there the steps don't tell the size of the write.
+        like = steps.where("is_last AND batch_id IS NOT NULL") if layout.in_order or not parts else None
+        warehouse.replace(sheet.silver, parts, merging.new_rows(steps, sheet, *lookups, at), staying=staying, like=like)
     return steps
 
 

@@ -32,6 +32,8 @@ MOST_SMALL_PARTS = 32
 BUCKET_ROWS = 2_000_000
 # One task sorts a whole bucket of a clustered table, so those are kept smaller. Large writes are cut to this too.
 SORTED_BUCKET_ROWS = 500_000
+# Counting a table's years costs little beside a write of at least this share of its rows.
+_LARGE_WRITE = 1 / 16
 
 _SECTIONS = ("parts", "retired", "small_parts", "bucket_counts", "sizes", "ids", "marks")
 _ADOPTED = "adopted-"
@@ -173,15 +175,18 @@ class Warehouse:
         if merging := [part for part in small if crowds[partition_of(part)] >= MOST_SMALL_PARTS]:
             self.replace(table, merging, self.read(table, merging).hint("rebalance"), uuid4().hex)
 
-    def make_room(self, table: Table, more_per_year: int = 0) -> None:
+    def make_room(self, table: Table, more_per_year: int = 0, just_written: int = 0) -> None:
         """Rewrite the table with more buckets if it has outgrown its own, or is about to.
 
+        Around a large write, a clustered table goes by its largest year, which may have nearly all of its rows.
         Adopted files only get their number of buckets, since the next update rewrites them all anyway.
         """
-        layout = self.layout(table)
+        layout, by_largest = self.layout(table), True
         if layout.in_order or not layout.folders:
-            per_year = self.size(table) // (len(set(layout.years(layout.folders).values())) or 1)
-        else:
+            per_year = (size := self.size(table)) // (len(set(layout.years(layout.folders).values())) or 1)
+            may_be_full = size + more_per_year >= 2 * layout.buckets * _bucket_rows(table)
+            by_largest = table.clustered and may_be_full and 0 < _LARGE_WRITE * size <= more_per_year + just_written
+        if by_largest:
             per_year = max(layout.year_sizes(layout.folders).values(), default=0)
         bucketfuls = (per_year + more_per_year) / _bucket_rows(table)
         # An empty table has nothing to rewrite, so it need not put up with overfull buckets.
@@ -268,7 +273,7 @@ class Warehouse:
             self._listing["bucket_counts"][table.name], self._listing["sizes"][table.name] = layout.buckets, size
             self._listing["ids"][table.name] = [tally["last_id"], []]
             if table.bucket_by:
-                self.make_room(table)
+                self.make_room(table, just_written=tally["count"])
         return scan(self.spark, table, map(self.located, written.values()))
 
     def _count(self, table: Table, parts: Iterable[str]) -> int:

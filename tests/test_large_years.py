@@ -105,3 +105,19 @@ def test_fates_tell_restored_rows_and_leave_out_new_keys(spark):
     )
     fates = rows_of(silver.row_fates(before, after), "program_code", "removed", "restored")
     assert fates == [("A", False, False), ("B", False, True), ("C", True, None)]
+
+
+def test_a_later_load_gets_buckets_for_the_largest_year_and_not_the_average(spark, uneven, monkeypatch):
+    monkeypatch.setattr("termhouse.sources.warehouse.SORTED_BUCKET_ROWS", TASKFUL)
+    uneven.append(ENROLLMENT.bronze, reports(spark, 5, TASKFUL))
+    merge_silver(uneven)
+    assert rows_by_enrolment(uneven.read(ENROLLMENT.silver)) == {1: ROWS - TASKFUL, 4: 3, 5: TASKFUL}
+    assert most_rows_of_a_task(uneven.read(ENROLLMENT.silver)) < 1.5 * TASKFUL
+
+
+def test_the_new_rows_of_a_later_load_are_shared_among_tasks(spark, uneven, monkeypatch):
+    monkeypatch.setattr("termhouse.sources.warehouse.SORTED_BUCKET_ROWS", TASKFUL)
+    uneven.append(ENROLLMENT.bronze, reports(spark, 5, ROWS, year=2022))
+    merge_silver(uneven)
+    assert rows_by_enrolment(uneven.read(ENROLLMENT.silver)) == {1: ROWS - 4, 3: 4, 4: 2, 5: ROWS}
+    assert most_rows_of_a_task(uneven.read(ENROLLMENT.silver)) < 1.5 * TASKFUL
